@@ -10,7 +10,7 @@ from loanlake.functions.names import named
 from loanlake.functions.text import clean_text
 from loanlake.months import MONTH
 from loanlake.operators.dedup import ranked
-from loanlake.plans.gold import label_preference
+from loanlake.plans.gold import LABEL_PREFERENCE
 from loanlake.plans.silver import cleaned_features
 from loanlake.sources.feeds import CUSTOMER_MONTH, Feed
 
@@ -49,7 +49,7 @@ def label_conflicts(labels: DataFrame) -> DataFrame:
             F.sum("labels").alias("label_count"),
             F.count("loan_id").alias("loan_count"),
             F.sum("bads").alias("bad_count"),
-            F.min(ranked(["label"], label_preference()))["label"].alias("kept_label"),
+            F.min(ranked(["label"], LABEL_PREFERENCE))["label"].alias("kept_label"),
         )
         .where(F.col("label_count") > 1)
         .withColumn("default_hidden", (F.col("kept_label") == 0) & (F.col("bad_count") > 0))

@@ -11,9 +11,14 @@ class SchemaError(ValueError):
     """A table's columns do not allow the requested work."""
 
 
+def quoted(name: str) -> str:
+    """A column name in the form that Spark takes literally, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """The column with literally this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with literally this name."""
+    return F.expr(quoted(name))
 
 
 def find_column(columns: Iterable[str], name: str) -> str | None:

@@ -1,14 +1,14 @@
 """Numbers read from text, and arithmetic that tolerates missing values."""
 
+import math
 import operator
-import sys
 from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loanlake.functions.text import empty_to_null, strip_garbage, tidy_underscores
+from loanlake.functions.text import only_if, strip_garbage, tidy_underscores
 
 DECIMAL_NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 
@@ -20,7 +20,8 @@ _PLAIN_NUMBER = r"^-?\d++\.?\d*+\z"
 
 def finite(number: Column) -> Column:
     """Null for NaN and the infinities, which would poison every sum that they enter."""
-    return F.when(number.between(-sys.float_info.max, sys.float_info.max), number)
+    # The remainder leaves a finite number as it is and turns an infinite one into NaN.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def to_integer(text: Column) -> Column:
@@ -30,7 +31,8 @@ def to_integer(text: Column) -> Column:
 
 def to_money(text: Column, money_type: str = "float") -> Column:
     """An amount as a 32-bit float, or as another ``money_type`` such as ``decimal(18,2)``."""
-    return finite(text.try_cast(money_type))
+    amount = text.try_cast(money_type)
+    return finite(amount).cast(money_type) if money_type in ("float", "double") else amount
 
 
 def to_cents(amount: Column) -> Column:
@@ -41,15 +43,15 @@ def to_cents(amount: Column) -> Column:
 def clean_number(text: Column) -> Column:
     """A dirty feature cell such as ``$1,200_`` as a double; null if it holds no decimal number."""
     bare = F.regexp_replace(tidy_underscores(strip_garbage(text)), NUMBER_DECORATION, "")
-    repaired = F.regexp_extract(bare, rf"^{DECIMAL_NUMBER}\z", 0)
-    digits = F.when(text.rlike(_PLAIN_NUMBER), text).otherwise(repaired)
-    return finite(empty_to_null(digits).cast("double"))
+    repaired = only_if(bare, lambda left: left.rlike(rf"^{DECIMAL_NUMBER}\z"))
+    return finite(F.when(text.rlike(_PLAIN_NUMBER), text).otherwise(repaired).cast("double"))
 
 
 def to_count(cleaned: Column) -> Column:
     """Cleaned text as a whole number. A fraction is dropped; exponents and overflow give null."""
     bare = F.regexp_replace(cleaned, NUMBER_DECORATION, "")
-    return empty_to_null(F.regexp_extract(bare, r"^([+-]?\d++)(?:\.\d*+)?\z", 1)).try_cast("int")
+    number = only_if(bare, lambda left: left.rlike(r"^[+-]?\d++\.?\d*+\z"))
+    return F.substring_index(number, ".", 1).try_cast("int")
 
 
 def strict_sum(terms: Iterable[Column]) -> Column:

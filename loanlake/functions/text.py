@@ -1,5 +1,7 @@
 """Repair of text that went through wrong encodings and careless exports."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,9 +13,18 @@ _ASCII_WORD = "[!-^`-~]++"
 _ALREADY_CLEAN = rf"^{_ASCII_WORD}(?:[ _]{_ASCII_WORD})*+(?<!_p)\z"
 
 
+def only_if(value: Column, test: Callable[[Column], Column]) -> Column:
+    """A costly ``value`` if it passes ``test``, else null.
+
+    ``when`` and ``nullif`` would evaluate it twice. A higher-order function also keeps it out of Spark's
+    generated method, which for a wide table would otherwise grow too long for the JVM to compile.
+    """
+    return F.get(F.filter(F.array(value), test), 0)
+
+
 def empty_to_null(text: Column) -> Column:
     """Null for the empty string; any other text is unchanged."""
-    return F.nullif(text, F.lit(""))
+    return F.when(text != "", text)
 
 
 def strip_garbage(text: Column) -> Column:
@@ -24,8 +35,7 @@ def strip_garbage(text: Column) -> Column:
 
 def tidy_underscores(text: Column) -> Column:
     """Collapse and trim underscores, then drop one final ``_p`` export marker."""
-    single = F.regexp_replace(text, "^_++|(?<=_)_++", "")
-    return F.regexp_replace(single, r"_(?:p_?)?\z", "")
+    return F.regexp_replace(text, r"^_++|(?<=_)_++|_++(?:p_*+)?\z", "")
 
 
 def clean_text(text: Column) -> Column:
@@ -33,5 +43,5 @@ def clean_text(text: Column) -> Column:
 
     Most cells are plain ASCII words, which one match recognises and spares the rewrites.
     """
-    repaired = tidy_underscores(strip_garbage(text))
-    return empty_to_null(F.when(text.rlike(_ALREADY_CLEAN), text).otherwise(repaired))
+    repaired = only_if(tidy_underscores(strip_garbage(text)), lambda left: left != "")
+    return F.when(text.rlike(_ALREADY_CLEAN), text).otherwise(repaired)

@@ -9,23 +9,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.functions.names import named
+from loanlake.functions.names import quoted
 
 
-def ranked(columns: Sequence[str], prefer: Sequence[Column] = ()) -> Column:
-    """A struct of ``columns`` that sorts by ``prefer`` and then by them: ascending, nulls last."""
-    terms = [(f"_prefer{place}", term) for place, term in enumerate(prefer)]
-    terms += [(name, named(name)) for name in columns]
-    fields = []
-    for place, (name, term) in enumerate(terms):
-        fields += [term.isNull().alias(f"_null{place}"), term.alias(name)]
-    return F.struct(*fields)
+def ranked(columns: Sequence[str], prefer: Sequence[str] = ()) -> Column:
+    """A struct of ``columns`` that sorts by the SQL terms ``prefer``, then by them: ascending, nulls last."""
+    terms = [(term, f"_prefer{place}") for place, term in enumerate(prefer)]
+    terms += [(quoted(name), quoted(name)) for name in columns]
+    fields = (f"isnull({term}) AS _null{place}, {term} AS {name}" for place, (term, name) in enumerate(terms))
+    return F.expr(f"struct({', '.join(fields)})")
 
 
 def first_row_per_key(
     rows: DataFrame,
     keys: Sequence[str],
-    prefer: Sequence[Column] = (),
+    prefer: Sequence[str] = (),
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Keep each key's row that sorts first by ``prefer`` and then by the other columns, in table order.
@@ -39,11 +37,11 @@ def first_row_per_key(
         return rows.select(*keys).distinct()
     deciding = others[: max(map(others.index, wanted)) + 1]
     best = rows.groupBy(*keys).agg(F.min(ranked(deciding, prefer)).alias("_best")).select(*keys, "_best.*")
-    return best.select(*(named(name) for name in rows.columns if name in keys or name in wanted))
+    return best.select(*(quoted(name) for name in rows.columns if name in keys or name in wanted))
 
 
 def latest_row_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Keep each key's row with the highest ``version`` columns. Rows of equal version must be copies."""
-    others = [named(name) for name in rows.columns if name not in keys]
+    others = [quoted(name) for name in rows.columns if name not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*version)).alias("_latest"))
-    return latest.select(*keys, "_latest.*").select(*map(named, rows.columns))
+    return latest.select(*keys, "_latest.*").select(*map(quoted, rows.columns))

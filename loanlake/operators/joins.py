@@ -1,13 +1,11 @@
 """Joins from many rows to few, in which one key may hold a large share of the many."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlake.functions.names import named
-
-SALT = "_salt"
+from loanlake.functions.names import named, quoted
 
 # A heavy key is cut into pieces of about this many rows, and into no more than this many pieces.
 ROWS_PER_PIECE = 10_000
@@ -19,39 +17,7 @@ MAX_HEAVY_KEYS = 10_000
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 48
 
-
-class KeySpread:
-    """Cuts the heavy keys of a table into pieces that separate tasks can join.
-
-    The heavy keys are counted within the same plan and broadcast as 64-bit hashes, so the broadcast is
-    at most ``MAX_HEAVY_KEYS`` fixed-width rows whatever the table holds. Light keys are not replicated.
-    """
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_piece: int = ROWS_PER_PIECE):
-        self._key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-        self._heavy = (
-            rows.groupBy(self._key_hash.alias("_key_hash"))
-            .count()
-            .where(F.col("count") > rows_per_piece)
-            .orderBy(F.desc("count"), "_key_hash")
-            .limit(MAX_HEAVY_KEYS)
-            .select(
-                "_key_hash",
-                F.least(F.ceil(F.col("count") / rows_per_piece), F.lit(MAX_PIECES)).alias("_pieces"),
-            )
-        )
-
-    def scatter(self, rows: DataFrame, row_id: Column) -> DataFrame:
-        """Put each row in one piece of its key. ``row_id`` must come out the same when a task is retried."""
-        return self._with_salt(rows, F.pmod(F.xxhash64(row_id), F.coalesce("_pieces", F.lit(1))))
-
-    def replicate(self, lookup: DataFrame) -> DataFrame:
-        """Copy each row to all the pieces of its key."""
-        return self._with_salt(lookup, F.explode(F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1)))
-
-    def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
-        sized = rows.withColumn("_key_hash", self._key_hash).join(F.broadcast(self._heavy), "_key_hash", "left")
-        return sized.withColumn(SALT, salt).drop("_key_hash", "_pieces")
+_PIECE, _PIECES = "_piece", "_pieces"
 
 
 def salted_join(
@@ -62,11 +28,17 @@ def salted_join(
     how: str = "inner",
     rows_per_piece: int = ROWS_PER_PIECE,
 ) -> DataFrame:
-    """An inner, left, semi or anti join in which heavy keys of ``rows`` are spread by ``row_id``."""
+    """An inner, left, semi or anti join in which the heavy keys of ``rows`` are cut into pieces.
+
+    ``row_id`` deals a key's rows among its pieces, and must come out the same when a task is retried.
+    Only the lookup rows of heavy keys are copied.
+    """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join would return the copies made of lookup rows")
-    spread = KeySpread(rows, keys, rows_per_piece)
-    return spread.scatter(rows, row_id).join(spread.replicate(lookup), [*keys, SALT], how).drop(SALT)
+    count_pieces = _piece_counter(rows, keys, rows_per_piece)
+    dealt = count_pieces(rows).withColumn(_PIECE, _own_piece(row_id)).drop(_PIECES)
+    copied = count_pieces(lookup).withColumn(_PIECE, F.explode(_all_pieces())).drop(_PIECES)
+    return dealt.join(copied, [*keys, _PIECE], how).drop(_PIECE)
 
 
 def measured_bytes(rows: DataFrame) -> int:
@@ -94,9 +66,9 @@ def lookup_join(
     return salted_join(rows, lookup, keys, row_id, how)
 
 
-def scan_position() -> Column:
-    """A ``row_id`` that separates even exact copies. It is stable only for rows read straight from files."""
-    return F.monotonically_increasing_id()
+def source_partition() -> Column:
+    """A ``row_id`` for rows that may be exact copies: the partition they are in, whatever its order."""
+    return F.spark_partition_id()
 
 
 def as_of_join(
@@ -110,23 +82,54 @@ def as_of_join(
     """From each history, attach the row of the same ``key`` that was the latest on the day ``at``.
 
     ``histories`` maps the name of each history's date column to the history, which has one row per key
-    and date. Its rows become validity periods, so that every input row meets at most one of them.
-    All the windows and joins share one partitioning, so each table is shuffled once.
+    and date. No rows are paired. All tables are merged into one timeline per key, along which the latest
+    row of each history is carried forward, so any number of histories costs a single shuffle. Heavy keys
+    are cut into pieces as in :func:`salted_join`.
     """
-    spread = KeySpread(rows, [key], rows_per_piece)
-    joined = spread.scatter(rows, row_id)
-    for valid_from, history in histories.items():
-        timeline = Window.partitionBy(key, SALT).orderBy(valid_from)
-        periods = (
-            spread.replicate(history)
-            .withColumn("_valid_to", F.lead(valid_from).over(timeline))
-            .withColumnsRenamed({key: "_history_key", SALT: "_history_salt"})
-        )
-        in_force = [
-            F.col(key) == F.col("_history_key"),
-            F.col(SALT) == F.col("_history_salt"),
-            F.col(valid_from) <= F.col(at),
-            F.col("_valid_to").isNull() | (F.col(at) < F.col("_valid_to")),
-        ]
-        joined = joined.join(periods, in_force, "left").drop("_history_key", "_history_salt", "_valid_to")
-    return joined.drop(SALT)
+    slots = [f"_history{place}" for place in range(len(histories))]
+    events = rows.select(key, F.col(at).alias("_day"), row_id.alias("_row_id"), F.struct("*").alias("_row"))
+    for slot, (day, history) in zip(slots, histories.items()):
+        values = F.struct(*(quoted(name) for name in history.columns if name != key)).alias(slot)
+        known = history.select(key, F.col(day).alias("_day"), values).dropna(subset=[key, "_day"])
+        events = events.unionByName(known, allowMissingColumns=True)
+
+    is_row = F.col("_row").isNotNull()
+    pieces = F.when(is_row, F.array(_own_piece(F.col("_row_id")))).otherwise(_all_pieces())
+    timeline = Window.partitionBy(key, _PIECE).orderBy("_day", is_row).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        events.transform(_piece_counter(rows, [key], rows_per_piece))
+        .withColumn(_PIECE, F.explode(pieces))
+        .select("_row", *(F.last(slot, ignorenulls=True).over(timeline).alias(slot) for slot in slots))
+        .where(is_row)
+        .select(*(f"{slot}.*" for slot in ("_row", *slots)))
+    )
+
+
+def _piece_counter(rows: DataFrame, keys: Sequence[str], rows_per_piece: int) -> Callable[[DataFrame], DataFrame]:
+    """A transformation that gives any table the number of pieces that each key of ``rows`` is cut into.
+
+    Heavy keys are broadcast as 64-bit hashes, so the broadcast is at most ``MAX_HEAVY_KEYS`` rows of fixed
+    width whatever the table holds. A key that shares a heavy key's hash is merely cut without need.
+    """
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    heavy = (
+        rows.groupBy(key_hash.alias("_key_hash"))
+        .agg(F.ceil(F.count("*") / rows_per_piece).alias(_PIECES))
+        .where(F.col(_PIECES) > 1)
+        .orderBy(F.desc(_PIECES), "_key_hash")
+        .limit(MAX_HEAVY_KEYS)
+    )
+
+    def count_pieces(table: DataFrame) -> DataFrame:
+        matched = table.withColumn("_key_hash", key_hash).join(F.broadcast(heavy), "_key_hash", "left")
+        return matched.withColumn(_PIECES, F.least(F.coalesce(_PIECES, F.lit(1)), F.lit(MAX_PIECES))).drop("_key_hash")
+
+    return count_pieces
+
+
+def _own_piece(row_id: Column) -> Column:
+    return F.pmod(F.xxhash64(row_id), _PIECES)
+
+
+def _all_pieces() -> Column:
+    return F.sequence(F.lit(0), F.col(_PIECES) - 1)

@@ -11,7 +11,7 @@ from loanlake.functions.names import SchemaError, find_column, named, require_co
 from loanlake.functions.numbers import strict_sum
 from loanlake.months import MONTH
 from loanlake.operators.dedup import first_row_per_key
-from loanlake.operators.joins import lookup_join, scan_position
+from loanlake.operators.joins import lookup_join, source_partition
 from loanlake.policy import LABEL_NAME_FORMAT, STANDARD_RULE, LabelRule
 from loanlake.sources.feeds import CLICK_MEASURES, CLICKSTREAM, CUSTOMER_MONTH, Feed
 
@@ -19,6 +19,9 @@ LABEL_SCHEMA = "loan_id string, customer_id string, label int, label_def string,
 LABEL_COLUMNS = ("label", "label_def")
 DERIVED_COLUMNS = ("click_sum", "income_per_click")
 
+# Which of a customer's labels in one month counts: the smallest loan id's, then the higher.
+LABEL_PREFERENCE = ("loan_id", "-label")
+
 
 def labels(loans: DataFrame, rule: LabelRule = STANDARD_RULE) -> DataFrame:
     """One label per silver loan row at the rule's month on book: 1 if it is bad by the rule, else 0."""
@@ -34,19 +37,14 @@ def rule_definitions(rules: DataFrame) -> DataFrame:
 def labels_for_rules(loans: DataFrame, rules: DataFrame) -> DataFrame:
     """The labels of every distinct rule in a table of rules, from one pass over the loans."""
     definitions = rule_definitions(rules).withColumnRenamed("label_mob", "mob")
-    judged = lookup_join(loans, definitions, ["mob"], scan_position())
+    judged = lookup_join(loans, definitions, ["mob"], source_partition())
     return _labelled(judged, F.col("min_dpd"), F.col("label_def"))
 
 
-def label_preference() -> list[Column]:
-    """Which of a customer's labels in one month counts: the smallest loan id's, then the higher."""
-    return [F.col("loan_id"), -F.col("label")]
-
-
 def customer_labels(loan_labels: DataFrame) -> DataFrame:
     """One label per customer and month. Null ids count as one customer."""
     rows = _typed_keys(loan_labels).select(*CUSTOMER_MONTH, *LABEL_COLUMNS, "loan_id")
-    return first_row_per_key(rows, CUSTOMER_MONTH, label_preference(), keep=LABEL_COLUMNS)
+    return first_row_per_key(rows, CUSTOMER_MONTH, LABEL_PREFERENCE, keep=LABEL_COLUMNS)
 
 
 def check_distinct_columns(columns: Mapping[Feed, Iterable[str]]) -> None:

@@ -24,9 +24,12 @@ class Layers:
         self.spark = spark
         self.months = months
         self._lake = Lake(spark, data_dir)
+        self._extracts: dict[str, DataFrame] = {}
 
     def source(self, table: str) -> DataFrame:
-        return read_extract(self.spark, self._lake.root, table)
+        if table not in self._extracts:
+            self._extracts[table] = read_extract(self.spark, self._lake.root, table)
+        return self._extracts[table]
 
     def raw_loans(self) -> DataFrame:
         return self._read(self._lake.raw_loans, lambda: bronze.raw_loans(self.source(LOANS.table), self.months))

@@ -8,7 +8,7 @@ from loanlake.functions.names import named
 from loanlake.functions.text import empty_to_null
 from loanlake.months import MONTH, Months, in_months
 from loanlake.operators.dedup import latest_row_per_key
-from loanlake.operators.joins import lookup_join, scan_position
+from loanlake.operators.joins import lookup_join, source_partition
 from loanlake.plans import bronze, silver
 from loanlake.sources.feeds import LOAN_MONTH
 
@@ -46,7 +46,7 @@ def corrected(loans: DataFrame, winners: DataFrame) -> DataFrame:
         originals = loans.where(~restated)
         rivals = loans.where(restated).unionByName(winners, allowMissingColumns=True)
         contenders = latest_row_per_key(rivals, LOAN_MONTH, MESSAGE_VERSION)
-    untouched = lookup_join(originals, winners.select(*LOAN_MONTH), LOAN_MONTH, scan_position(), "anti")
+    untouched = lookup_join(originals, winners.select(*LOAN_MONTH), LOAN_MONTH, source_partition(), "anti")
     return untouched.select(*map(named, loans.columns)).unionByName(contenders, allowMissingColumns=True)
 
 

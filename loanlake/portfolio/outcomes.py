@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanlake.functions.delinquency import bad_flag, is_bad
 from loanlake.months import MONTH
-from loanlake.operators.joins import lookup_join, scan_position
+from loanlake.operators.joins import lookup_join, source_partition
 from loanlake.policy import BAD_DPD, COMPLETED_BEFORE, FINAL_MOB, STANDARD_RULE, LabelRule
 from loanlake.portfolio.curves import completed
 
@@ -60,7 +60,7 @@ def rule_backtest(
     identified = completed(loans, started_before).where(F.col("loan_id").isNotNull())
     ends_bad = F.max(F.when(F.col("mob") == outcome.mob, is_bad(outcome.dpd))).over(Window.partitionBy("loan_id"))
     histogram = (
-        lookup_join(identified, judged_mobs, ["mob"], scan_position(), "semi")
+        lookup_join(identified, judged_mobs, ["mob"], source_partition(), "semi")
         .groupBy("loan_id", "mob")
         .agg(F.max("dpd").alias("dpd"))
         .withColumn("bad", ends_bad)

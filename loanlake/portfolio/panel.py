@@ -31,7 +31,7 @@ def loan_panel(loans: DataFrame, keep: Sequence[str] | None = None) -> DataFrame
         order = ["dpd", *(name for name in loans.columns if name not in ("dpd", "mob"))]
         order.insert(order.index("installment_num") + 1, "mob")
         values = [name for name in wanted if name not in LOAN_MONTH]
-        worst = first_row_per_key(identified.select(*map(named, order)), LOAN_MONTH, [-F.col("dpd")], values)
+        worst = first_row_per_key(identified.select(*map(named, order)), LOAN_MONTH, ["-dpd"], values)
     return worst.select(*map(named, wanted), bucket(F.col("dpd")).alias("bucket"))
 
 

@@ -34,10 +34,13 @@ def split_cells(line: Column) -> Column:
 
 def split_files(files: DataFrame) -> DataFrame:
     """Each file's ``header`` cells (null if it has no line at all) and its non-empty data ``lines``."""
-    text = F.regexp_replace("body", "^﻿", "")
-    all_lines = files.select("file_id", "feed", "file_name", F.array_remove(F.split(text, r"\r?\n"), "").alias("lines"))
-    return all_lines.withColumns(
-        {"header": split_cells(F.get("lines", 0)), "lines": F.slice("lines", 2, F.array_size("lines"))}
+    all_lines = F.array_remove(F.split(F.regexp_replace("body", r"^\x{FEFF}", ""), r"\r?\n"), "")
+    # Spark would paste the whole split into every test of the header. Filters stop at a generator.
+    header = F.explode(F.array(split_cells(F.get("lines", 0))))
+    return (
+        files.select("file_id", "feed", "file_name", all_lines.alias("lines"))
+        .withColumn("header", header)
+        .withColumn("lines", F.slice("lines", 2, F.array_size("lines")))
     )
 
 
