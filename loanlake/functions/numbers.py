@@ -40,6 +40,11 @@ def to_cents(amount: Column) -> Column:
     return amount.cast("double").try_cast("decimal(28,2)")
 
 
+def total_cents(cents: Column) -> Column:
+    """The aggregate sum of amounts in cents, in which nulls count as 0."""
+    return F.coalesce(F.sum(cents), F.lit(0)).try_cast("decimal(28,2)")
+
+
 def clean_number(text: Column) -> Column:
     """A dirty feature cell such as ``$1,200_`` as a double; null if it holds no decimal number."""
     bare = F.regexp_replace(tidy_underscores(strip_garbage(text)), NUMBER_DECORATION, "")
@@ -57,3 +62,8 @@ def to_count(cleaned: Column) -> Column:
 def strict_sum(terms: Iterable[Column]) -> Column:
     """The sum across columns, null as soon as one of them is."""
     return reduce(operator.add, terms)
+
+
+def array_sum(terms: Column) -> Column:
+    """The sum of an array of numbers as a double, null as soon as one of them is."""
+    return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)

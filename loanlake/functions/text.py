@@ -14,11 +14,7 @@ _ALREADY_CLEAN = rf"^{_ASCII_WORD}(?:[ _]{_ASCII_WORD})*+(?<!_p)\z"
 
 
 def only_if(value: Column, test: Callable[[Column], Column]) -> Column:
-    """A costly ``value`` if it passes ``test``, else null.
-
-    ``when`` and ``nullif`` would evaluate it twice. A higher-order function also keeps it out of Spark's
-    generated method, which for a wide table would otherwise grow too long for the JVM to compile.
-    """
+    """A costly ``value`` if it passes ``test``, else null. ``when`` and ``nullif`` would evaluate it twice."""
     return F.get(F.filter(F.array(value), test), 0)
 
 

@@ -62,7 +62,7 @@ def resume_label_backfill(
     log.info("run %d: %d months remain", run, len(remaining))
     for first in range(0, len(remaining), months_per_step):
         months = remaining[first : first + months_per_step]
-        ledger.reopen(run, months)
+        ledger.begin(run, months)
         counts = _write_layers(source, lake, months, rule)
         if verify:
             verify(months)

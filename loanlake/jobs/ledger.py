@@ -28,11 +28,10 @@ _ENTRY = pa.schema(
 
 
 class Ledger:
-    """An append-only table in the lake. Every append is one file, so it is recorded whole or not at all."""
+    """An append-only table. An append is one file with a row per month, so it is recorded whole or not at all."""
 
     def __init__(self, lake: Lake):
         self._table = lake.table("ledger/label_backfill")
-        self._listed: set[date] = set()
 
     def entries(self) -> DataFrame:
         """The latest entry of each month."""
@@ -41,15 +40,15 @@ class Ledger:
     def progress(self, rule: LabelRule) -> tuple[set[date], int]:
         """The months that are finished under ``rule``, and the number of the next run."""
         entries = self.entries().collect() if self._table.exists() else []
-        self._listed = {entry[MONTH] for entry in entries if entry.finished}
         finished = {entry[MONTH] for entry in entries if entry.finished and entry.label_def == rule.name}
         return finished, 1 + max((entry.run for entry in entries), default=0)
 
-    def reopen(self, run: int, months: Months) -> None:
-        """Strike out those of ``months`` that are finished under another rule, before they are rebuilt."""
-        self._append([{MONTH: month, "run": run, "finished": False} for month in months if month in self._listed])
+    def begin(self, run: int, months: Months) -> None:
+        """Note that ``months`` are being written, which voids whatever an earlier run finished there."""
+        self._append([{MONTH: month, "run": run, "finished": False} for month in months])
 
     def finish(self, run: int, rule: LabelRule, label_counts: RowCounts) -> None:
+        """Note that the months of ``label_counts``, empty ones included, are complete in all layers."""
         shared = {"run": run, "finished": True, "label_def": rule.name}
         self._append([{MONTH: month, "label_count": count, **shared} for month, count in label_counts.items()])
 
@@ -59,6 +58,5 @@ class Ledger:
         return rows.join(F.broadcast(runs), MONTH, "left").select(*rows.columns, "built_in_run")
 
     def _append(self, entries: list[dict]) -> None:
-        if entries:
-            rows = self._table.spark.createDataFrame(pa.Table.from_pylist(entries, _ENTRY))
-            self._table.append(rows.coalesce(1))
+        rows = self._table.spark.createDataFrame(pa.Table.from_pylist(entries, _ENTRY))
+        self._table.append(rows.coalesce(1))

@@ -1,6 +1,8 @@
 """One step per table: read the layer below for some months, write those months, return the row counts."""
 
 import logging
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -24,6 +26,14 @@ def land_feed(source: DataFrame, feed: Feed, lake: Lake, months: Months) -> RowC
     return lake.bronze(feed).replace_months(bronze.normalized(source, feed, months), months)
 
 
+def quarantine_rejects(sources: Mapping[Feed, DataFrame], lake: Lake, months: Months) -> DataFrame:
+    """Replace the bronze quarantine by the source rows that fall in none of ``months``, and read it back."""
+    quarantine = lake.quarantine("bronze")
+    quarantine.overwrite(reduce(DataFrame.union, (bronze.rejects(sources[feed], feed, months) for feed in sources)))
+    log.info("the rejected source rows are in %s", quarantine.path)
+    return quarantine.read()
+
+
 def build_loans(lake: Lake, months: Months) -> RowCounts:
     """Type the raw bronze loans and derive their days past due, keeping nulls."""
     return lake.loans.replace_months(silver.loans(lake.raw_loans.read(months)), months, by_month=True)

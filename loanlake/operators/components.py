@@ -3,12 +3,10 @@
 The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.operators.joins import lookup_join, measured_bytes
+from loanlake.operators.joins import ROW_OVERHEAD_BYTES, lookup_join
 from loanlake.sources.storage import checkpoint
 
 
@@ -22,20 +20,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     steps = []
     edges = _simple_graph(edges)
-    for seed in count():
-        size = measured_bytes(edges)
-        if steps and not size:
-            break
-        leaders = _leaders(edges, seed)
-        leader_bytes = measured_bytes(leaders)
+    while leader_bytes := _labelling_bytes(edges):
+        leaders = _leaders(edges, seed=len(steps))
         steps.append((leaders, leader_bytes))
         edges = _simple_graph(_contract(edges, leaders, leader_bytes))
+    if not steps:
+        return edges.toDF("node", "component")
 
     labels, label_bytes = steps.pop()
     for leaders, leader_bytes in reversed(steps):
-        later = labels.toDF("leader", "final")
-        labels = lookup_join(leaders, later, ["leader"], F.col("node"), "left", label_bytes)
-        labels, label_bytes = labels.select("node", F.coalesce("final", "leader")), leader_bytes
+        followed = lookup_join(leaders, labels.toDF("leader", "final"), ["leader"], F.col("node"), "left", label_bytes)
+        labels, label_bytes = followed.select("node", F.coalesce("final", "leader")), leader_bytes
     return labels.toDF("node", "component")
 
 
@@ -44,6 +39,12 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
     return checkpoint(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
+def _labelling_bytes(edges: DataFrame) -> int:
+    """An upper bound on the size of a table that gives each node of ``edges`` the id of one of them."""
+    longest_id = F.max(F.greatest(*(F.octet_length(F.col(end).cast("string")) for end in "ab")))
+    return edges.agg(2 * F.count("*") * (ROW_OVERHEAD_BYTES + 2 * longest_id)).first()[0] or 0
+
+
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     draws = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id")) for end in "ab"]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*draws).alias("offer"))

@@ -20,28 +20,33 @@ def ranked(columns: Sequence[str], prefer: Sequence[str] = ()) -> Column:
     return F.expr(f"struct({', '.join(fields)})")
 
 
+def deciding_columns(columns: Sequence[str], keys: Sequence[str], keep: Sequence[str] | None) -> list[str]:
+    """The non-key columns that decide the values of ``keep`` in a key's first row.
+
+    Columns after the last one kept can only separate rows that agree in all that is kept.
+    """
+    others = [name for name in columns if name not in keys]
+    return others if keep is None else others[: max(map(others.index, keep), default=-1) + 1]
+
+
 def first_row_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    prefer: Sequence[str] = (),
-    keep: Sequence[str] | None = None,
+    rows: DataFrame, keys: Sequence[str], prefer: Sequence[str] = (), keep: Sequence[str] | None = None
 ) -> DataFrame:
     """Keep each key's row that sorts first by ``prefer`` and then by the other columns, in table order.
 
-    Null keys form a key of their own. ``keep`` names the non-key columns wanted. Columns after the last
-    of them can only separate rows that agree in all that is wanted, so they are never read or shuffled.
+    Null keys form a key of their own. ``keep`` names the non-key columns wanted; those that cannot affect
+    them are then neither read nor shuffled.
     """
-    others = [name for name in rows.columns if name not in keys]
-    wanted = others if keep is None else keep
-    if not wanted:
-        return rows.select(*keys).distinct()
-    deciding = others[: max(map(others.index, wanted)) + 1]
-    best = rows.groupBy(*keys).agg(F.min(ranked(deciding, prefer)).alias("_best")).select(*keys, "_best.*")
-    return best.select(*(quoted(name) for name in rows.columns if name in keys or name in wanted))
+    deciding = deciding_columns(rows.columns, keys, keep)
+    wanted = [quoted(name) for name in rows.columns if name in keys or keep is None or name in keep]
+    if not deciding:
+        return rows.selectExpr(*wanted).distinct()
+    best = rows.groupBy(*keys).agg(F.min(ranked(deciding, prefer)).alias("_best"))
+    return best.selectExpr(*keys, "_best.*").selectExpr(*wanted)
 
 
 def latest_row_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Keep each key's row with the highest ``version`` columns. Rows of equal version must be copies."""
-    others = [quoted(name) for name in rows.columns if name not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*version)).alias("_latest"))
-    return latest.select(*keys, "_latest.*").select(*map(quoted, rows.columns))
+    others = ", ".join(quoted(name) for name in rows.columns if name not in keys)
+    latest = rows.groupBy(*keys).agg(F.max_by(F.expr(f"struct({others})"), F.struct(*version)).alias("_latest"))
+    return latest.selectExpr(*keys, "_latest.*").selectExpr(*map(quoted, rows.columns))

@@ -15,7 +15,7 @@ MAX_PIECES = 10_000
 MAX_HEAVY_KEYS = 10_000
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
-_ROW_OVERHEAD_BYTES = 48
+ROW_OVERHEAD_BYTES = 80
 
 _PIECE, _PIECES = "_piece", "_pieces"
 
@@ -44,7 +44,7 @@ def salted_join(
 def measured_bytes(rows: DataFrame) -> int:
     """About how much memory a flat table takes as the build side of a join. This runs a job."""
     cells = F.concat_ws("", *(named(name).cast("string") for name in rows.columns))
-    fixed = _ROW_OVERHEAD_BYTES + 16 * len(rows.columns)
+    fixed = ROW_OVERHEAD_BYTES + 16 * len(rows.columns)
     return rows.agg(F.sum(F.octet_length(cells) + fixed)).first()[0] or 0
 
 
@@ -71,6 +71,15 @@ def source_partition() -> Column:
     return F.spark_partition_id()
 
 
+def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """The ``rows``, read from files, whose key is (``"semi"``) or is not (``"anti"``) among the distinct ``keys``.
+
+    Null equals null, as it does when rows are grouped by the same key.
+    """
+    key = F.struct(*keys.columns).alias("_key")
+    return lookup_join(rows.select("*", key), keys.select(key), ["_key"], source_partition(), how).drop("_key")
+
+
 def as_of_join(
     rows: DataFrame,
     histories: Mapping[str, DataFrame],

@@ -58,12 +58,12 @@ def check_distinct_columns(columns: Mapping[Feed, Iterable[str]]) -> None:
         raise SchemaError(f"columns would collide in the feature store: {'; '.join(shared)}")
 
 
-def with_click_sum(clicks: DataFrame) -> DataFrame:
-    """Add ``click_sum`` over whichever click measures the table has, if it has any."""
-    measures = CLICK_MEASURES.pick(clicks.columns)
+def with_click_sum(rows: DataFrame, among: Iterable[str] | None = None) -> DataFrame:
+    """Add ``click_sum`` over whichever click measures the table, or its columns ``among``, has, if any."""
+    measures = CLICK_MEASURES.pick(rows.columns if among is None else among)
     if not measures:
-        return clicks
-    return clicks.withColumn("click_sum", strict_sum(map(named, measures)).cast("double"))
+        return rows
+    return rows.withColumn("click_sum", strict_sum(map(named, measures)).cast("double"))
 
 
 def with_income_per_click(rows: DataFrame) -> DataFrame:

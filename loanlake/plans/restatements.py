@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.functions.dates import midnight_date
-from loanlake.functions.names import named
 from loanlake.functions.text import empty_to_null
 from loanlake.months import MONTH, Months, in_months
 from loanlake.operators.dedup import latest_row_per_key
-from loanlake.operators.joins import lookup_join, source_partition
+from loanlake.operators.joins import filter_by_keys
 from loanlake.plans import bronze, silver
 from loanlake.sources.feeds import LOAN_MONTH
 
@@ -38,7 +37,7 @@ def corrected(loans: DataFrame, winners: DataFrame) -> DataFrame:
 
     Rows that an earlier merge corrected compete with the new winners by their version, which makes
     merging independent of order and repetition. Only those few rows are ranked. The rest are merely
-    tested against the corrected keys, without a shuffle as long as the keys can be broadcast.
+    tested against the corrected keys.
     """
     originals, contenders = loans, winners
     if "restatement_id" in loans.columns:
@@ -46,8 +45,8 @@ def corrected(loans: DataFrame, winners: DataFrame) -> DataFrame:
         originals = loans.where(~restated)
         rivals = loans.where(restated).unionByName(winners, allowMissingColumns=True)
         contenders = latest_row_per_key(rivals, LOAN_MONTH, MESSAGE_VERSION)
-    untouched = lookup_join(originals, winners.select(*LOAN_MONTH), LOAN_MONTH, source_partition(), "anti")
-    return untouched.select(*map(named, loans.columns)).unionByName(contenders, allowMissingColumns=True)
+    untouched = filter_by_keys(originals, winners.select(*LOAN_MONTH), "anti")
+    return untouched.unionByName(contenders, allowMissingColumns=True)
 
 
 def label_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from loanlake.functions import delinquency
 from loanlake.functions.dates import date_without_time, key_date
-from loanlake.functions.names import named
 from loanlake.functions.numbers import clean_number, to_integer, to_money
 from loanlake.functions.text import clean_text
 from loanlake.months import MONTH
-from loanlake.operators.dedup import first_row_per_key
+from loanlake.operators.columns import map_text_columns
+from loanlake.operators.dedup import deciding_columns, first_row_per_key
 from loanlake.plans.bronze import declared_names
 from loanlake.sources.feeds import CUSTOMER_MONTH, LOAN_AMOUNTS, LOAN_COUNTS, LOANS, Feed
 
@@ -56,17 +56,18 @@ def loans(bronze: DataFrame, fill_missing: bool = False, money_type: str = "floa
 def cleaned_features(bronze: DataFrame, feed: Feed) -> DataFrame:
     """Every bronze row with typed keys, clean text, and doubles in the columns that are numeric by name."""
     rows = declared_names(bronze, feed)
-    numeric = feed.numeric.pick(rows.columns)
-
-    def cleaned(name: str, column_type: str) -> Column:
-        text = named(name) if column_type == "string" else named(name).cast("string")
-        if name == MONTH:
-            return named(name) if column_type == "date" else key_date(text)
-        if name in numeric:
-            return clean_number(text)
-        return clean_text(text) if column_type == "string" or name == "customer_id" else named(name)
-
-    return rows.select(*(cleaned(name, column_type).alias(name) for name, column_type in rows.dtypes))
+    types = dict(rows.dtypes)
+    values = [name for name in rows.columns if name not in CUSTOMER_MONTH]
+    numbers = feed.numeric.pick(values)
+    texts = [name for name in values if name not in numbers and types[name] == "string"]
+    keys = {"customer_id": clean_text(F.col("customer_id").cast("string"))}
+    if types[MONTH] != "date":
+        keys[MONTH] = key_date(F.col(MONTH).cast("string"))
+    return (
+        rows.withColumns(keys)
+        .transform(map_text_columns, numbers, clean_number)
+        .transform(map_text_columns, texts, clean_text)
+    )
 
 
 def features(bronze: DataFrame, feed: Feed, keep: Sequence[str] | None = None) -> DataFrame:
@@ -74,4 +75,7 @@ def features(bronze: DataFrame, feed: Feed, keep: Sequence[str] | None = None) -
 
     ``keep`` narrows the result to the keys and these columns, without changing which row is chosen.
     """
-    return first_row_per_key(cleaned_features(bronze, feed), CUSTOMER_MONTH, keep=keep)
+    rows = declared_names(bronze, feed)
+    needed = {*CUSTOMER_MONTH, *deciding_columns(rows.columns, CUSTOMER_MONTH, keep)}
+    narrowed = rows.drop(*(name for name in rows.columns if name not in needed))
+    return first_row_per_key(cleaned_features(narrowed, feed), CUSTOMER_MONTH, keep=keep)

@@ -5,7 +5,7 @@ import logging
 from collections.abc import Callable, Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -45,21 +45,21 @@ class Table:
 
     def declare(self, rows: DataFrame) -> DataFrame:
         """Add any new columns of ``rows`` to the table, and return the rows in the table's column order."""
-        known = self._schema() or StructType()
-        schema = StructType(list(known.fields))
+        known = self._schema()
+        schema = StructType(list(known or ()))
         for field in rows.schema.toNullable():
-            stored = find_column(known.names, field.name)
+            stored = find_column(schema.names, field.name)
             if stored is None:
                 schema.add(field.name, field.dataType)
-            elif known[stored].dataType != field.dataType:
-                raise SchemaError(f"{self.path} holds {stored} as {known[stored].dataType.simpleString()}")
+            elif schema[stored].dataType != field.dataType:
+                raise SchemaError(f"{self.path} holds {stored} as {schema[stored].dataType.simpleString()}")
         if schema != known:
             storage.write_note(self.spark, self._schema_note, schema.jsonValue())
         return rows if rows.columns == schema.names else rows.to(schema)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows and columns."""
-        rows.write.options(**self._options).save(self.path, self.file_format, "overwrite", list(self.partition_columns))
+        self._writer(rows).save(self.path, mode="overwrite")
         self.declare(rows)
 
     def append(self, rows: DataFrame) -> int:
@@ -68,25 +68,32 @@ class Table:
 
     def append_new(self, rows: DataFrame, key: str) -> int:
         """Add the rows whose unique ``key`` the table does not hold yet, so that a rerun adds nothing."""
-        return self.append(rows.join(self.read(), key, "anti") if self.exists() else rows)
+        return self.append(rows.join(self.read(), key, "anti") if self._has_files() else rows)
 
     def append_stream(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends each batch exactly once, through the commit log of Spark's file sink."""
-        if not self._is_streamed() and any(name[0] not in "._" for name in storage.list_names(self.spark, self.path)):
+        if self._has_files() and not self._is_streamed():
             raise RuntimeError(f"{self.path} was written in batch; a stream's commit log would hide those rows")
         writer = self.declare(rows).writeStream.format(self.file_format).options(**self._options)
         return writer.partitionBy(*self.partition_columns).option("path", self.path)
 
     def rewrite(self, update: Callable[[DataFrame | None], DataFrame]) -> None:
-        """Replace the table by ``update`` of its own rows, or of ``None`` if it does not exist yet."""
+        """Replace the table by ``update`` of its own rows, or of ``None`` if it has none yet.
+
+        After a stop the update is simply run again, so applying it twice must do no harm.
+        """
         self.recover()
-        self._stage_and_publish(update(self.read() if self.exists() else None), ())
+        if self._has_files():
+            self._stage_and_publish(update(self.read()), ())
+        else:
+            self.overwrite(update(None))
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped while it was being published."""
         if pending := storage.read_note(self.spark, self._pending_note):
             log.warning("%s: finishing an interrupted rewrite from %s", self.path, pending["folder"])
-            self._publish(self.spark.read.parquet(pending["folder"]), list(map(date.fromisoformat, pending["months"])))
+            months = [date.fromisoformat(month) for month in pending["months"]]
+            self._publish(self.spark.read.parquet(pending["folder"]), months)
             storage.write_note(self.spark, self._pending_note, None)
 
     def _stage_and_publish(self, rows: DataFrame, months: Months) -> None:
@@ -105,15 +112,16 @@ class Table:
         noted = storage.read_note(self.spark, self._schema_note)
         return StructType.fromJson(noted) if noted else None
 
+    def _has_files(self) -> bool:
+        return any(not name.startswith((".", "_")) for name in storage.list_names(self.spark, self.path))
+
     def _is_streamed(self) -> bool:
         return storage.exists(self.spark, f"{self.path}/_spark_metadata")
 
     def _load(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.format(self.file_format).options(**self._options, basePath=self.path)
         schema = self._schema()
-        if schema is None:
-            return reader.load(folders)
-        return reader.schema(schema).load(folders).to(schema)
+        return reader.load(folders) if schema is None else reader.schema(schema).load(folders).to(schema)
 
     def _gather(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together so that they are written as few, full files.
@@ -125,22 +133,28 @@ class Table:
             return rows.hint("rebalance", *self.partition_columns)
         return rows
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format(self.file_format).options(**self._options).partitionBy(*self.partition_columns)
+
     def _write(self, rows: DataFrame, mode: str, metric: Column) -> list:
         """Append ``rows`` or overwrite the partitions they fall in, measuring an array in the same pass."""
         if self._is_streamed():
             raise RuntimeError(f"{self.path} belongs to a stream, whose readers would ignore a batch write")
         measured = Observation()
-        writer = rows.observe(measured, F.to_json(metric).alias("metric")).write
-        writer.options(**self._options, partitionOverwriteMode="dynamic")
-        writer.save(self.path, self.file_format, mode, list(self.partition_columns))
+        writer = self._writer(rows.observe(measured, F.to_json(metric).alias("metric")))
+        writer.option("partitionOverwriteMode", "dynamic").save(self.path, mode=mode)
         return json.loads(measured.get["metric"])
 
-    def _overwrite_empty(self, folder: str, months: Iterable[date], like: DataFrame) -> None:
+    def _month_folders(self, parent: str, months: Iterable[date]) -> list[str]:
+        """The folders that exist under ``parent`` for any of ``months``."""
+        names = {f"{MONTH}={month}" for month in months} & storage.list_names(self.spark, parent)
+        return [f"{parent}/{name}" for name in sorted(names)]
+
+    def _write_empty_months(self, parent: str, months: Iterable[date], like: DataFrame) -> None:
         """Replace months that have lost all their rows, which a partitioned write would not touch."""
-        emptied = {f"{MONTH}={month}" for month in months}
-        for name in emptied & storage.list_names(self.spark, folder):
-            writer = like.drop(*self.partition_columns).limit(0).write.options(**self._options)
-            writer.save(f"{folder}/{name}", self.file_format, "overwrite")
+        for folder in self._month_folders(parent, months):
+            no_rows = like.drop(*self.partition_columns).limit(0)
+            no_rows.write.options(**self._options).save(folder, self.file_format, "overwrite")
 
 
 class MonthlyTable(Table):
@@ -152,14 +166,12 @@ class MonthlyTable(Table):
         """All rows, or those of ``months``. The files of other months are then not even listed."""
         if months is None:
             return super().read()
-        names = {f"{MONTH}={month}" for month in months} & storage.list_names(self.spark, self.path)
-        if not names or self._is_streamed():
-            return super().read().where(in_months(months))
-        return self._load([f"{self.path}/{name}" for name in sorted(names)]).where(in_months(months))
+        folders = [] if self._is_streamed() else self._month_folders(self.path, months)
+        return self._load(folders or [self.path]).where(in_months(months))
 
     def row_counts(self, months: Months) -> RowCounts:
         """The number of stored rows in each of ``months``."""
-        stored = dict(self.read(months).groupBy(MONTH).count().collect()) if self.exists() else {}
+        stored = dict(self.read(months).groupBy(MONTH).count().collect()) if self._has_files() else {}
         return {month: stored.get(month, 0) for month in months}
 
     def replace_months(self, rows: DataFrame, months: Months, by_month: bool = False) -> RowCounts:
@@ -176,17 +188,19 @@ class MonthlyTable(Table):
         return self._write_months(rows, months, "append", by_month=False)
 
     def rewrite_months(self, update: Callable[[DataFrame], DataFrame], months: Months) -> None:
-        """Replace ``months`` by ``update`` of their own rows."""
+        """Replace ``months`` by ``update`` of their own rows. Applying it twice must do no harm."""
         self.recover()
-        if months:
+        if self._month_folders(self.path, months):
             self._stage_and_publish(update(self.read(months)), months)
+        elif months:
+            self._replace(update(self.read([])), months, by_month=False)
 
     def _publish(self, staged: DataFrame, months: Months) -> None:
         self._replace(staged, months, by_month=True)
 
     def _replace(self, rows: DataFrame, months: Months, by_month: bool) -> RowCounts:
         counts = self._write_months(rows, months, "overwrite", by_month)
-        self._overwrite_empty(self.path, (month for month in months if not counts[month]), rows)
+        self._write_empty_months(self.path, (month for month in months if not counts[month]), rows)
         return counts
 
     def _write_months(self, rows: DataFrame, months: Months, mode: str, by_month: bool) -> RowCounts:
@@ -212,7 +226,7 @@ class DefinitionTable(Table):
         written = {(partition["label_def"], date.fromisoformat(partition[MONTH])) for partition in partitions}
         for label_def in definitions:
             emptied = (month for month in months if (label_def, month) not in written)
-            self._overwrite_empty(f"{self.path}/label_def={label_def}", emptied, rows)
+            self._write_empty_months(f"{self.path}/label_def={label_def}", emptied, rows)
 
 
 def describe_counts(counts: RowCounts) -> str:

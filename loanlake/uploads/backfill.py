@@ -13,7 +13,15 @@ from loanlake.jobs.steps import build_clean_features, labelled_months
 from loanlake.months import MONTH, Day, Months, month_range
 from loanlake.parallel import run_together
 from loanlake.plans import gold
-from loanlake.sources.feeds import CLICK_MEASURES, CLICKSTREAM, CUSTOMER_KEY, CUSTOMER_MONTH, DATE_KEY, FEATURE_FEEDS, Feed
+from loanlake.sources.feeds import (
+    CLICK_MEASURES,
+    CLICKSTREAM,
+    CUSTOMER_KEY,
+    CUSTOMER_MONTH,
+    DATE_KEY,
+    FEATURE_FEEDS,
+    Feed,
+)
 from loanlake.sources.lake import Lake
 from loanlake.sources.storage import staged
 from loanlake.sources.tables import MonthlyTable, RowCounts

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.functions.dates import key_date
-from loanlake.functions.numbers import clean_number
+from loanlake.functions.numbers import array_sum, clean_number
 from loanlake.functions.text import clean_text
 from loanlake.months import MONTH
 from loanlake.sources.feeds import CLICK_MEASURES, CLICKSTREAM, CUSTOMER_KEY, DATE_KEY, FEATURE_FEEDS
@@ -47,7 +47,8 @@ def value_columns() -> Column:
 
     def describe(name: Column, index: Column) -> Column:
         by_feed = [F.when(F.col("feed") == feed.name, feed.numeric.matches(name)) for feed in FEATURE_FEEDS]
-        return F.struct((index + 1).alias("position"), name.alias("column_name"), F.coalesce(*by_feed).alias("is_numeric"))
+        numeric = F.coalesce(*by_feed).alias("is_numeric")
+        return F.struct((index + 1).alias("position"), name.alias("column_name"), numeric)
 
     keys = F.col("id_position"), F.col("date_position")
     return F.filter(F.transform("header", describe), lambda column: ~column["position"].isin(*keys))
@@ -72,7 +73,7 @@ def measure_positions() -> Column:
 
 def line_click_sum(positions: Column) -> Column:
     """The sum of a line's cells at ``positions``; null if one is no number or there are none."""
-    total = F.aggregate(positions, F.lit(0.0), lambda so_far, position: so_far + clean_number(cell(position)))
+    total = array_sum(F.transform(positions, lambda position: clean_number(cell(position))))
     return F.when(F.array_size(positions) > 0, total)
 
 

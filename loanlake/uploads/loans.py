@@ -14,13 +14,12 @@ def check_loan_files(files: DataFrame) -> DataFrame:
     """The split loan files with the ``positions`` of the declared columns, or a ``reason`` to reject them."""
     declared = F.lit(list(LOANS.columns))
     missing = F.array_except(declared, "names")
-    reason = F.when(F.col("header").isNull(), "no header").when(
-        F.array_size(missing) > 0, F.concat(F.lit("missing columns: "), F.array_join(missing, ","))
-    )
+    complaint = F.concat(F.lit("missing columns: "), F.array_join(missing, ","))
     return (
         split_files(files.where(F.col("feed") == LOANS.name))
         .withColumn("names", lower_header())
-        .withColumns({"positions": F.transform(declared, lambda name: F.array_position("names", name)), "reason": reason})
+        .withColumn("positions", F.transform(declared, lambda name: F.array_position("names", name)))
+        .withColumn("reason", F.when(F.col("header").isNull(), "no header").when(F.array_size(missing) > 0, complaint))
     )
 
 

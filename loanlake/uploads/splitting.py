@@ -18,6 +18,9 @@ LINES_PER_CHUNK = 1_000
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _CELL_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
+_BYTE_ORDER_MARK = r"^\x{FEFF}"
+_LINE_END = r"\r?\n"
+_FIRST_LINE = rf"(?s){_BYTE_ORDER_MARK}?+(?:{_LINE_END})*+(.+?)(?:{_LINE_END}|\z)"
 
 
 def split_cells(line: Column) -> Column:
@@ -33,14 +36,18 @@ def split_cells(line: Column) -> Column:
 
 
 def split_files(files: DataFrame) -> DataFrame:
-    """Each file's ``header`` cells (null if it has no line at all) and its non-empty data ``lines``."""
-    all_lines = F.array_remove(F.split(F.regexp_replace("body", r"^\x{FEFF}", ""), r"\r?\n"), "")
+    """Each file's ``header`` cells (null if it has no line at all) and its non-empty data ``lines``.
+
+    The header is found on its own, so a file is cut into lines only if these are wanted.
+    """
+    all_lines = F.array_remove(F.split(F.regexp_replace("body", _BYTE_ORDER_MARK, ""), _LINE_END), "")
+    lines = F.filter(all_lines, lambda _, index: index > 0).alias("lines")
     # Spark would paste the whole split into every test of the header. Filters stop at a generator.
-    header = F.explode(F.array(split_cells(F.get("lines", 0))))
+    header = F.explode(F.array(split_cells(empty_to_null(F.col("first_line")))))
     return (
-        files.select("file_id", "feed", "file_name", all_lines.alias("lines"))
+        files.withColumn("first_line", F.regexp_extract("body", _FIRST_LINE, 1))
         .withColumn("header", header)
-        .withColumn("lines", F.slice("lines", 2, F.array_size("lines")))
+        .select("file_id", "feed", "file_name", "header", lines)
     )
 
 
@@ -79,9 +86,8 @@ def accepted(checked: DataFrame) -> DataFrame:
 
 def quarantine_rejected(checked: DataFrame, lake: Lake, name: str) -> int:
     """Add the files that a header check rejected to a quarantine table, once each and with the ``reason``."""
-    rejected = checked.where(F.col("reason").isNotNull())
+    rejected = checked.select("file_id", "feed", "file_name", "reason", "header", "lines").dropna(subset="reason")
     table = lake.quarantine(name)
-    added = table.append_new(rejected.select("file_id", "feed", "file_name", "reason", "header", "lines"), "file_id")
-    if added:
+    if added := table.append_new(rejected, "file_id"):
         log.warning("%d files were rejected; see %s", added, table.path)
     return added
