@@ -1,9 +1,20 @@
 """Starting streams and waiting for them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loanlake.sources.lake import Lake
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start(writer: DataStreamWriter, lake: Lake, name: str, every: str | None) -> StreamingQuery:
     """Start a stream that keeps its progress in the lake under ``name``.
@@ -15,11 +26,28 @@ def start(writer: DataStreamWriter, lake: Lake, name: str, every: str | None) ->
     return writer.option("checkpointLocation", lake.stream_state(name)).trigger(**trigger).start()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this block keep their state in RocksDB, as state that grows would fill the heap.
+
+    Settings that the session makes itself are respected, and the session is left as it was.
+    """
+    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_ON_DISK[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def wait_for(queries: list[StreamingQuery]) -> None:
     """Wait until all ``queries`` have ended. If one fails, stop the others and raise its error."""
+    running = queries
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            continue
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
     finally:
         for query in queries:
             query.stop()

@@ -4,15 +4,17 @@ Any customer-month can be revised at any time, so what is known about it lives i
 grow with the lake, rather than in a state store on the executors.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loanlake.functions.names import quoted
 from loanlake.months import Months, months_in
-from loanlake.operators.dedup import first_row_per_key
+from loanlake.operators.dedup import first_row_per_key, latest_row_per_key, ranked
+from loanlake.operators.joins import filter_by_keys
 from loanlake.plans import bronze, gold, silver
 from loanlake.policy import STANDARD_RULE, LabelRule
 from loanlake.sources.feeds import CLICKSTREAM, CUSTOMER_MONTH, FEATURE_FEEDS, LOANS, Feed
@@ -33,11 +35,7 @@ def stream_silver(
 
     def upsert(batch: DataFrame, _: int) -> None:
         with staged(batch) as arrived:
-
-            def merged(stored: DataFrame) -> DataFrame:
-                return first_row_per_key(stored.unionByName(arrived, allowMissingColumns=True), CUSTOMER_MONTH)
-
-            table.rewrite_months(merged, months_in(arrived))
+            table.rewrite_months(partial(_first_of_both, arrived), months_in(arrived))
 
     return [start(cleaned.writeStream.foreachBatch(upsert), lake, f"silver_{feed.name}", every)]
 
@@ -51,31 +49,53 @@ def stream_feature_store(
 ) -> list[StreamingQuery]:
     """Keep the feature store current from the four feeds, whether a label or its features come first.
 
-    Labels and cleaned feature rows are appended to one table of arrivals, and the store's months that a
-    batch touches are rebuilt from it by the batch plan. That plan keeps one row per key, so arrivals
-    that a replayed batch appends twice do no harm. The feeds form a single stream, and so a single writer.
+    Labels and cleaned feature rows are appended to one table of arrivals. The customer-months that a batch
+    names are then worked out again from all their arrivals and upserted into the store. Only the best
+    row of each feed counts, so arrivals that a replayed batch appends twice do no harm. The feeds form a
+    single stream, and so a single writer.
     """
-    parts = {LOANS: gold.labels(silver.loans(bronze.raw_loans(sources[LOANS], months)), rule)}
-    parts |= {feed: _cleaned(sources[feed], feed, months) for feed in FEATURE_FEEDS}
-    gold.check_distinct_columns({feed: parts[feed].columns for feed in FEATURE_FEEDS})
-    tagged = (rows.withColumn("_feed", F.lit(feed.name)) for feed, rows in parts.items())
+    labels = gold.labels(silver.loans(bronze.raw_loans(sources[LOANS], months)), rule)
+    features = {feed: _cleaned(sources[feed], feed, months).dropna(subset="customer_id") for feed in FEATURE_FEEDS}
+    columns = {feed: rows.drop(*CUSTOMER_MONTH).columns for feed, rows in features.items()}
+    lake.features.declare(gold.feature_store(labels, features))
+    tagged = [rows.withColumn("_feed", F.lit(feed.name)) for feed, rows in {LOANS: labels, **features}.items()]
     arriving = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
 
-    def publish(touched: Months) -> None:
-        known = lake.feature_arrivals.read(touched)
-        rows = {feed: known.where(F.col("_feed") == feed.name).select(*part.columns) for feed, part in parts.items()}
-        features = {feed: first_row_per_key(rows[feed], CUSTOMER_MONTH) for feed in FEATURE_FEEDS}
-        lake.features.replace_months(gold.feature_store(rows[LOANS], features), touched)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        added = lake.feature_arrivals.append_months(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), months)
+        touched = [month for month, count in added.items() if count]
+        arrivals = lake.feature_arrivals.read(touched)
+        keys = arrivals.where(F.col("_batch") == batch_id).select(*CUSTOMER_MONTH).distinct()
+        revised = _store_rows(filter_by_keys(arrivals, keys, "semi"), columns)
+        lake.features.rewrite_months(partial(_revised_or_stored, revised), touched)
 
-    def upsert(batch: DataFrame, _: int) -> None:
-        added = lake.feature_arrivals.append_months(batch, months)
-        publish([month for month, count in added.items() if count])
-
-    lake.feature_arrivals.declare(arriving)
-    if not lake.features.exists():
-        publish([])
     return [start(arriving.writeStream.foreachBatch(upsert), lake, "feature_store", every)]
 
 
 def _cleaned(source: DataFrame, feed: Feed, months: Months) -> DataFrame:
     return silver.cleaned_features(bronze.normalized(source, feed, months), feed)
+
+
+def _first_of_both(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    return first_row_per_key(stored.unionByName(arrived, allowMissingColumns=True), CUSTOMER_MONTH)
+
+
+def _revised_or_stored(revised: DataFrame, stored: DataFrame) -> DataFrame:
+    both = stored.unionByName(revised.withColumn("_revised", F.lit(True)), allowMissingColumns=True)
+    return latest_row_per_key(both, CUSTOMER_MONTH, ["_revised"]).drop("_revised")
+
+
+def _store_rows(arrivals: DataFrame, columns: Mapping[Feed, Sequence[str]]) -> DataFrame:
+    """The store row of each labelled customer-month. One aggregation picks its label and every feed's row."""
+    rankings = {LOANS: ranked(gold.LABEL_COLUMNS, gold.LABEL_PREFERENCE)}
+    rankings |= {feed: ranked(names) for feed, names in columns.items() if names}
+    firsts = [F.min(F.when(F.col("_feed") == feed.name, row)).alias(feed.name) for feed, row in rankings.items()]
+    fields = {LOANS: gold.LABEL_COLUMNS, **columns}
+    return (
+        arrivals.groupBy(*CUSTOMER_MONTH)
+        .agg(*firsts)
+        .where(F.col(LOANS.name).isNotNull())
+        .selectExpr(*CUSTOMER_MONTH, *(f"{feed.name}.{quoted(name)}" for feed in fields for name in fields[feed]))
+        .transform(gold.with_click_sum, columns[CLICKSTREAM])
+        .transform(gold.with_income_per_click)
+    )

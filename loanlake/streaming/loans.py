@@ -13,7 +13,7 @@ from loanlake.policy import BAD_DPD, STANDARD_RULE, LabelRule
 from loanlake.portfolio.curves import bad_rate_curve
 from loanlake.sources.feeds import LOANS, Feed
 from loanlake.sources.lake import Lake
-from loanlake.streaming.control import start
+from loanlake.streaming.control import start, state_on_disk
 
 
 def stream_bronze(
@@ -72,7 +72,8 @@ def stream_watchlist(
     changes = lake.watchlist_changes
     changes.declare(stamped(watched, 0))
     writer = watched.writeStream.outputMode("update").foreachBatch(lambda *batch: changes.append(stamped(*batch)))
-    return [start(writer, lake, "watchlist", every)]
+    with state_on_disk(source.sparkSession):
+        return [start(writer, lake, "watchlist", every)]
 
 
 def current_watchlist(lake: Lake) -> DataFrame:
