@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
 
@@ -39,16 +39,19 @@ class Challenger:
     forest: RandomForestClassificationModel | None = None
 
     def inputs(self) -> Column:
-        numbers = [F.coalesce(name, F.lit(_MISSING)) for name in self.numeric]
-        indicators = [F.col(name).eqNullSafe(value).cast("double") for name, values in self.categories.items() for value in values]
-        return array_to_vector(F.array(self.scorecard.log_odds(self.scorecard.inputs()), *numbers, *indicators))
+        """A row's features as the vector that the forest takes."""
+        features = [self.scorecard.log_odds(), *(F.coalesce(name, F.lit(_MISSING)) for name in self.numeric)]
+        for name, values in self.categories.items():
+            features += [F.col(name).eqNullSafe(value).cast("double") for value in values]
+        return array_to_vector(F.array(*features))
 
     def score(self, applications: DataFrame) -> DataFrame:
         """Add ``default_probability``, which is null only if training lacked one of the labels."""
         if self.forest is None:
             return applications.withColumn("default_probability", F.lit(None).cast("double"))
         scored = self.forest.transform(applications.withColumn("features", self.inputs()))
-        return scored.select(*applications.columns, vector_to_array(F.col("probability"))[1].alias("default_probability"))
+        chance = vector_to_array(F.col("probability"))[1]
+        return scored.select(*applications.columns, chance.alias("default_probability"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save the model in a new folder."""
@@ -77,27 +80,15 @@ def train_challenger(
     The model is returned as loaded from there. A freshly fitted forest holds on to its Spark session,
     which cannot always be shipped to executors.
     """
-    _fit(training, linear, numeric, categorical, seed).save(training.sparkSession, folder)
-    return Challenger.load(training.sparkSession, folder)
-
-
-def _fit(
-    training: DataFrame, linear: Sequence[str], numeric: Sequence[str], categorical: Sequence[str], seed: int
-) -> Challenger:
     spark = training.sparkSession
-    commonest = [partial(_commonest, training, name) for name in categorical]
-    scorecard, loan_count, *values = run_together(spark, [partial(fit_scorecard, training, linear), training.count, *commonest])
+    tasks = [partial(fit_scorecard, training, linear), training.count]
+    tasks += [partial(_commonest, training, name) for name in categorical]
+    scorecard, loan_count, *values = run_together(spark, tasks)
     model = Challenger(scorecard, [*linear, *numeric], dict(zip(categorical, values)))
-    if scorecard.intercept is None:
-        return model
-
-    # Bagging draws by position, so a layout fixed by the loan ids makes the forest reproducible.
-    tasks = max(math.ceil(loan_count / _ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-    examples = training.repartition(tasks, "loan_id").sortWithinPartitions("loan_id").select("label", model.inputs().alias("features"))
-    learner = RandomForestClassifier(
-        numTrees=40, maxDepth=6, minInstancesPerNode=min(50, 1 + loan_count // 40), featureSubsetStrategy="onethird", seed=seed
-    )
-    return Challenger(scorecard, model.numeric, model.categories, learner.fit(storage.checkpoint(examples)))
+    if scorecard.intercept is not None:
+        model = replace(model, forest=_grow_forest(training, model.inputs(), loan_count, seed))
+    model.save(spark, folder)
+    return Challenger.load(spark, folder)
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
@@ -108,6 +99,20 @@ def area_under_roc(scored: DataFrame) -> float | None:
     return BinaryClassificationEvaluator(rawPredictionCol="default_probability").evaluate(rows)
 
 
+def _grow_forest(training: DataFrame, inputs: Column, loan_count: int, seed: int) -> RandomForestClassificationModel:
+    # Bagging draws by position, so a layout fixed by the loan ids makes the forest reproducible.
+    tasks = max(math.ceil(loan_count / _ROWS_PER_TASK), training.sparkSession.sparkContext.defaultParallelism)
+    laid_out = training.repartition(tasks, "loan_id").sortWithinPartitions("loan_id")
+    learner = RandomForestClassifier(
+        numTrees=40,
+        maxDepth=6,
+        minInstancesPerNode=min(50, 1 + loan_count // 40),
+        featureSubsetStrategy="onethird",
+        seed=seed,
+    )
+    return learner.fit(storage.checkpoint(laid_out.select("label", inputs.alias("features"))))
+
+
 def _commonest(rows: DataFrame, name: str) -> list[str]:
     counts = rows.where(F.col(name).isNotNull()).groupBy(name).count()
     return [row[name] for row in counts.orderBy(F.desc("count"), name).take(INDICATORS_PER_CATEGORY)]

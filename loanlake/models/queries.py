@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.features.queries import application_time_features
-from loanlake.models import challenger, income, segments, tuning
+from loanlake.models import challenger, explain, income, segments, tuning
 from loanlake.models.scorecard import Scorecard, fit_scorecard
 from loanlake.months import Months
 from loanlake.plans.layers import Layers
@@ -32,10 +32,22 @@ def default_scorecard(
 ) -> DataFrame:
     """Train the scorecard on completed loans, save it, and score every labelled loan from the saved file."""
     applications = _applications(spark, data_dir, months, RISK_FEATURES)
-    path = f"{model_dir or work_folder(spark, 'model')}/scorecard.json"
-    fit_scorecard(applications.where("in_training"), RISK_FEATURES).save(spark, path)
-    log.info("saved the scorecard as %s", path)
-    return applications.withColumn("default_probability", Scorecard.load(spark, path).probability()).select(*_SCORE_COLUMNS)
+    return _saved_scorecard(applications, model_dir).score(applications).select(*_SCORE_COLUMNS)
+
+
+def scorecard_calibration(
+    spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS, model_dir: str | None = None
+) -> DataFrame:
+    """The scorecard's predicted against observed default rates per risk grade, in and after training."""
+    return explain.calibration(default_scorecard(spark, data_dir, months, model_dir))
+
+
+def score_reason_codes(
+    spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS, model_dir: str | None = None
+) -> DataFrame:
+    """The three features that count most against each loan in the scorecard."""
+    applications = _applications(spark, data_dir, months, RISK_FEATURES)
+    return explain.reason_codes(applications, _saved_scorecard(applications, model_dir))
 
 
 def default_model_tuning(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
@@ -72,3 +84,11 @@ def _applications(spark: SparkSession, data_dir: str, months: Months, features:
     rows = application_time_features(spark, data_dir, months, features)
     in_training = F.coalesce(F.col("loan_start_date") < COMPLETED_BEFORE, F.lit(False)).alias("in_training")
     return checkpoint(rows.select("loan_id", "loan_start_date", "label", in_training, *features))
+
+
+def _saved_scorecard(applications: DataFrame, model_dir: str | None) -> Scorecard:
+    spark = applications.sparkSession
+    path = f"{model_dir or work_folder(spark, 'model')}/scorecard.json"
+    fit_scorecard(applications.where("in_training"), RISK_FEATURES).save(spark, path)
+    log.info("saved the scorecard as %s", path)
+    return Scorecard.load(spark, path)

@@ -2,38 +2,33 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import partial
 from typing import Self
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.parallel import run_together
+from loanlake.functions.names import quoted
+from loanlake.functions.numbers import finite
+from loanlake.models.logistic import Problem, fit_logistic
 from loanlake.sources import storage
 
 DEFAULT_PENALTY = 0.01
 
-# Tight enough that the fit is the optimum to about six digits, whatever the partitioning.
-_TOLERANCE = 1e-12
-_MAX_ITERATIONS = 500
-
 
 @dataclass(frozen=True)
 class Term:
     """A feature with its training mean and deviation. One that did not vary in training has no scale."""
 
     feature: str
-    mean: float | None
-    scale: float | None
+    mean: float | None = None
+    scale: float | None = None
     weight: float = 0.0
 
     def standardized(self) -> Column:
         """The feature in training deviations from its mean; a missing value counts as the mean."""
         if not self.scale:
             return F.lit(0.0)
-        return F.coalesce((F.col(self.feature) - self.mean) / self.scale, F.lit(0.0))
+        return F.expr(f"coalesce(({quoted(self.feature)} - {self.mean!r}D) / {self.scale!r}D, 0D)")
 
 
 @dataclass(frozen=True)
@@ -41,19 +36,32 @@ class Scorecard:
     """A fitted scorecard. It has no intercept, and scores null, if training lacked one of the labels."""
 
     terms: tuple[Term, ...]
-    intercept: float | None
+    intercept: float | None = None
 
     def inputs(self) -> Column:
         """A row's standardised features as an array."""
         return F.array(*(term.standardized() for term in self.terms))
 
-    def log_odds(self, inputs: Column) -> Column:
-        weighted = F.zip_with(inputs, F.lit([term.weight for term in self.terms]), lambda value, weight: value * weight)
-        return F.aggregate(weighted, F.lit(self.intercept).cast("double"), lambda so_far, term: so_far + term)
+    def effects(self, inputs: Column | None = None) -> Column:
+        """How far each feature moves a row's log odds. Pass its ``inputs`` if they are at hand already."""
+        weights = F.lit([term.weight for term in self.terms])
+        return F.zip_with(self.inputs() if inputs is None else inputs, weights, lambda value, weight: value * weight)
+
+    def log_odds(self, inputs: Column | None = None) -> Column:
+        intercept = F.lit(self.intercept).cast("double")
+        return F.aggregate(self.effects(inputs), intercept, lambda so_far, effect: so_far + effect)
 
     def probability(self) -> Column:
         """A row's chance of default."""
-        return 1 / (1 + F.exp(-self.log_odds(self.inputs())))
+        return 1 / (1 + F.exp(-self.log_odds()))
+
+    def score(self, applications: DataFrame) -> DataFrame:
+        """Add ``default_probability``."""
+        return applications.withColumn("default_probability", self.probability())
+
+    def with_weights(self, intercept: float, *weights: float) -> Self:
+        terms = tuple(replace(term, weight=weight) for term, weight in zip(self.terms, weights, strict=True))
+        return replace(self, terms=terms, intercept=intercept)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the weights, means and scales as one JSON file that a risk officer can read."""
@@ -69,26 +77,42 @@ class Scorecard:
 
 def fit_scorecard(training: DataFrame, features: Sequence[str], penalty: float = DEFAULT_PENALTY) -> Scorecard:
     """Minimise the mean log loss plus ``penalty / 2`` times the squared weights; the intercept is free."""
-    return fit_scorecards(training, features, [penalty])[0]
-
-
-def fit_scorecards(training: DataFrame, features: Sequence[str], penalties: Sequence[float]) -> list[Scorecard]:
-    """One scorecard per penalty, fitted side by side on the same scaling. ``training`` is read repeatedly."""
-    summary = training.agg(
-        (F.min("label") < F.max("label")).alias("has_both_labels"),
-        F.array(*map(F.avg, features)).alias("means"),
-        F.array(*(F.when(F.min(name) < F.max(name), F.stddev_samp(name)) for name in features)).alias("scales"),
-    ).first()
-    terms = tuple(map(Term, features, summary.means, summary.scales))
-    unfitted = Scorecard(terms, None)
-    if not summary.has_both_labels:
-        return [unfitted for _ in penalties]
-    examples = training.select("label", array_to_vector(unfitted.inputs()).alias("features"))
-
-    def fit(penalty: float) -> Scorecard:
-        learner = LogisticRegression(regParam=penalty, standardization=False, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS)
-        model = learner.fit(examples)
-        weights = model.coefficients.toArray().tolist()
-        return Scorecard(tuple(replace(term, weight=weight) for term, weight in zip(terms, weights)), model.intercept)
-
-    return run_together(training.sparkSession, [partial(fit, penalty) for penalty in penalties])
+    return fit_scorecards(training, features, [F.lit(True)], [penalty])[Problem(0, penalty)]
+
+
+def fit_scorecards(
+    applications: DataFrame, features: Sequence[str], samples: Sequence[Column], penalties: Sequence[float]
+) -> dict[Problem, Scorecard]:
+    """One scorecard for each of the ``samples``, given as tests of a row, and each penalty.
+
+    All are fitted in the same few passes, so ``applications`` should be a written table or a checkpoint.
+    """
+    membership = F.posexplode(F.array(*samples)).alias("sample", "member")
+    members = applications.select("label", *map(quoted, features), membership).where("member")
+    scaled, learnable = _scalings(members, features, len(samples))
+    inputs = F.coalesce(*(F.when(F.col("sample") == sample, card.inputs()) for sample, card in enumerate(scaled)))
+    examples = members.select("sample", "label", inputs.alias("inputs"))
+
+    problems = [Problem(sample, penalty) for sample in range(len(samples)) for penalty in penalties]
+    fitted = fit_logistic(examples, len(features), [problem for problem in problems if problem.sample in learnable])
+    unfitted = {problem: scaled[problem.sample] for problem in problems}
+    return unfitted | {problem: unfitted[problem].with_weights(*weights) for problem, weights in fitted.items()}
+
+
+def _scalings(members: DataFrame, features: Sequence[str], sample_count: int) -> tuple[list[Scorecard], set[int]]:
+    """An unfitted scorecard with the means and scales of each sample, and the samples that have both labels."""
+    summaries = (
+        members.unpivot(["sample", "label"], list(map(quoted, features)), "feature", "value")
+        .groupBy("sample", "feature")
+        .agg(
+            (F.min("label") < F.max("label")).alias("has_both_labels"),
+            finite(F.avg("value")).alias("mean"),
+            F.when(F.min("value") < F.max("value"), finite(F.stddev_samp("value"))).alias("scale"),
+        )
+        .collect()
+    )
+    terms = {(row.sample, row.feature): Term(row.feature, row.mean, row.scale) for row in summaries}
+    scaled = [
+        Scorecard(tuple(terms.get((sample, name), Term(name)) for name in features)) for sample in range(sample_count)
+    ]
+    return scaled, {row.sample for row in summaries if row.has_both_labels}

@@ -10,13 +10,14 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlake.functions.numbers import array_sum
 from loanlake.operators.running import with_running_totals
 from loanlake.sources.feeds import CLICK_MEASURES
 from loanlake.sources.storage import checkpoint
 
 log = logging.getLogger(__name__)
 
-Centres = list[list[float]]
+Point = list[float]
 
 MAX_PASSES = 300
 
@@ -32,25 +33,22 @@ def behaviour_segments(clickstream: DataFrame, count: int = 5, unsettled_share:
         .groupBy("customer_id")
         .agg(F.count("*").cast("int").alias("month_count"), F.array(*map(F.avg, measures)).alias("profile"))
     )
-    mean_profile = F.array(*(F.avg(F.col("profile")[index]) for index in range(len(measures)))).alias("mean")
-    centres = _best_single_split(profiles, mean_profile, count) or [[0.0] * len(measures)]
-    centres, means = _settle(profiles, mean_profile, centres, unsettled_share)
-    return profiles.withColumn("segment", _nearest(centres)).select(
-        "customer_id", "month_count", "segment", _distances(means)[F.col("segment")].alias("squared_distance")
-    )
+    start = _best_single_split(profiles, len(measures), count) or [[0.0] * len(measures)]
+    centres, means = _settle(profiles, start, unsettled_share)
+    return _assigned(profiles, centres, means).drop("profile")
 
 
-def _best_single_split(profiles: DataFrame, mean_profile: Column, count: int) -> Centres:
+def _best_single_split(profiles: DataFrame, width: int, count: int) -> list[Point]:
     """The group means of the tightest split into equal groups by one measure, earlier ones larger."""
-    values = profiles.select("customer_id", "profile", F.posexplode("profile").alias("measure", "value"), F.lit(1).alias("rank"))
+    values = profiles.select("customer_id", "profile", F.posexplode("profile").alias("measure", "value"))
+    ranked = with_running_totals(values.withColumn("rank", F.lit(1)), ["measure"], ["value", "customer_id"], ["rank"])
     rank, size, remainder = F.col("rank_before"), F.floor(F.col("rank_total") / count), F.col("rank_total") % count
     group = F.greatest(F.floor(rank / (size + 1)), F.floor(F.try_divide(rank - remainder, size)))
     # The total scatter is fixed, so the least scatter within groups is the most between their means.
-    between = F.col("customers") * F.aggregate("mean", F.lit(0.0), lambda so_far, value: so_far + value * value)
+    between = F.col("customers") * array_sum(F.transform("mean", lambda value: value * value))
     best = (
-        with_running_totals(values, ["measure"], ["value", "customer_id"], ["rank"])
-        .groupBy("measure", group)
-        .agg(F.count("*").alias("customers"), mean_profile)
+        ranked.groupBy("measure", group)
+        .agg(F.count("*").alias("customers"), _mean_profile(width))
         .groupBy("measure")
         .agg(F.sum(between).alias("between"), F.sort_array(F.collect_list("mean")).alias("centres"))
         .orderBy(F.desc("between"), "measure")
@@ -59,38 +57,43 @@ def _best_single_split(profiles: DataFrame, mean_profile: Column, count: int) ->
     return best.centres if best else []
 
 
-def _settle(profiles: DataFrame, mean_profile: Column, centres: Centres, unsettled_share: float) -> tuple[Centres, Centres]:
-    """Lloyd's passes. Returns the centres that define the segments, and the means of those segments."""
+def _settle(profiles: DataFrame, centres: list[Point], unsettled_share: float) -> tuple[list[Point], list[Point]]:
+    """Lloyd's passes. Returns the centres that define the segments, and the means of those segments.
+
+    Each pass also counts the customers that it moves, which is the test of the pass before it.
+    """
     earlier = None
     for _ in range(MAX_PASSES):
+        moved = F.col("segment") != _nearest(earlier or centres)
         segments = (
             profiles.withColumn("segment", _nearest(centres))
             .groupBy("segment")
-            .agg(
-                F.count("*").alias("customers"),
-                F.count_if(F.col("segment") != _nearest(earlier or centres)).alias("moved"),
-                mean_profile,
-            )
+            .agg(F.count("*").alias("customers"), F.count_if(moved).alias("moved"), _mean_profile(len(centres[0])))
             .collect()
         )
         if earlier and sum(row.moved for row in segments) <= unsettled_share * sum(row.customers for row in segments):
             return earlier, centres
+
         found = {row.segment: row.mean for row in segments}
         means = [found.get(segment, centre) for segment, centre in enumerate(centres)]
-        settled, earlier, centres = (centres, means), centres, list(means)
-        if len(found) < len(centres) and (outlier := _farthest_in_mixed_segment(profiles, earlier, means)):
-            centres[min(set(range(len(centres))) - set(found))], earlier = outlier, None
+        latest = centres, means
+        empty = [segment for segment in range(len(centres)) if segment not in found]
+        if empty and (outlier := _farthest_in_mixed_segment(_assigned(profiles, centres, means))):
+            earlier, centres = None, [outlier if segment == empty[0] else mean for segment, mean in enumerate(means)]
+        else:
+            earlier, centres = latest
     log.warning("the segments were still moving after %d passes", MAX_PASSES)
-    return settled
+    return latest
 
 
-def _farthest_in_mixed_segment(profiles: DataFrame, centres: Centres, means: Centres) -> list[float] | None:
+def _farthest_in_mixed_segment(assigned: DataFrame) -> Point | None:
     """A profile from which to restart an empty segment; ``None`` if no segment holds two different ones."""
-    distance = _distances(means)[F.col("segment")]
     farthest = (
-        profiles.withColumn("segment", _nearest(centres))
-        .groupBy("segment")
-        .agg((F.min("profile") != F.max("profile")).alias("mixed"), F.max(F.struct(distance, "profile")).alias("outlier"))
+        assigned.groupBy("segment")
+        .agg(
+            (F.min("profile") != F.max("profile")).alias("mixed"),
+            F.max(F.struct("squared_distance", "profile")).alias("outlier"),
+        )
         .where("mixed")
         .orderBy(F.desc("outlier"))
         .first()
@@ -98,16 +101,22 @@ def _farthest_in_mixed_segment(profiles: DataFrame, centres: Centres, means: Cen
     return farthest.outlier.profile if farthest else None
 
 
-def _distances(centres: Centres) -> Column:
-    """A row's squared distance to each centre. As SQL text, the many terms cost one call to build."""
+def _assigned(profiles: DataFrame, centres: list[Point], means: list[Point]) -> DataFrame:
+    distance = F.array(*map(_squared_distance, means))[F.col("segment")]
+    return profiles.withColumn("segment", _nearest(centres)).withColumn("squared_distance", distance)
+
+
+def _mean_profile(width: int) -> Column:
+    return F.expr("array(" + ", ".join(f"avg(profile[{index}])" for index in range(width)) + ") AS mean")
 
-    def squared_distance(centre: list[float]) -> str:
-        gaps = [f"(profile[{index}] - {value!r}D)" for index, value in enumerate(centre)]
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
-    return F.expr(f"array({', '.join(map(squared_distance, centres))})")
+def _squared_distance(point: Point) -> Column:
+    return F.expr(" + ".join(f"pow(profile[{index}] - {value!r}D, 2)" for index, value in enumerate(point)))
 
 
-def _nearest(centres: Centres) -> Column:
-    distances = _distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _nearest(centres: list[Point]) -> Column:
+    offers = [
+        F.struct(_squared_distance(centre).alias("distance"), F.lit(segment).alias("segment"))
+        for segment, centre in enumerate(centres)
+    ]
+    return F.array_min(F.array(*offers))["segment"]

@@ -2,13 +2,11 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.models.scorecard import Scorecard, fit_scorecards
-from loanlake.parallel import run_together
+from loanlake.models.scorecard import fit_scorecards
 
 
 def compare_penalties(
@@ -20,32 +18,30 @@ def compare_penalties(
 ) -> DataFrame:
     """For each cutoff and penalty, train on the loans started before it and give the log loss of the next.
 
-    ``applications`` is read many times, so it should be a written table or a checkpoint.
+    All models share their passes over ``applications``, which should be a written table or a checkpoint.
     """
-    folds = [partial(_validate, applications, features, cutoff, penalties, validation_months) for cutoff in cutoffs]
-    return reduce(DataFrame.union, run_together(applications.sparkSession, folds))
-
-
-def _validate(
-    applications: DataFrame, features: Sequence[str], cutoff: date, penalties: Sequence[float], months: int
-) -> DataFrame:
     start = F.col("loan_start_date")
-    scorecards = fit_scorecards(applications.where(start < cutoff), features, penalties)
-    losses = F.array(*(F.avg(_log_loss(scorecard, F.col("inputs"))) for scorecard in scorecards))
-    return (
-        applications.where(start < F.add_months(F.lit(cutoff), months))
-        .withColumn("inputs", F.when(start >= cutoff, scorecards[0].inputs()))
-        .agg(
-            F.count_if(start < cutoff).alias("training_count"),
-            F.count_if(start >= cutoff).alias("validation_count"),
-            F.map_from_arrays(F.lit([float(penalty) for penalty in penalties]), losses).alias("losses"),
+    training = [start < cutoff for cutoff in cutoffs]
+    validation = [(start >= cutoff) & (start < F.add_months(F.lit(cutoff), validation_months)) for cutoff in cutoffs]
+    scorecards = fit_scorecards(applications, features, training, penalties)
+
+    # A cutoff's scorecards have the same scaling, so a loan is standardised once for all of them.
+    inputs = [F.when(chosen, scorecards[fold, penalties[0]].inputs()) for fold, chosen in enumerate(validation)]
+    results = [
+        F.struct(
+            F.lit(cutoffs[fold]).alias("cutoff_date"),
+            F.lit(float(penalty)).alias("penalty"),
+            F.count_if(training[fold]).alias("training_count"),
+            F.count_if(validation[fold]).alias("validation_count"),
+            F.avg(_log_loss(scorecard.log_odds(F.col("inputs")[fold]))).alias("log_loss"),
         )
-        .select("*", F.explode("losses").alias("penalty", "log_loss"))
-        .select(F.lit(cutoff).alias("cutoff_date"), "penalty", "training_count", "validation_count", "log_loss")
-    )
+        for (fold, penalty), scorecard in scorecards.items()
+    ]
+    summary = applications.withColumn("inputs", F.array(*inputs)).agg(F.array(*results).alias("results"))
+    return summary.select(F.inline("results"))
 
 
-def _log_loss(scorecard: Scorecard, inputs: Column) -> Column:
+def _log_loss(log_odds: Column) -> Column:
     # Written so that a confident mistake gives a large loss rather than an overflow.
-    against = scorecard.log_odds(inputs) * (1 - 2 * F.col("label"))
+    against = log_odds * (1 - 2 * F.col("label"))
     return F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
