@@ -63,9 +63,10 @@ def join_coverage(labels: DataFrame, silver: Mapping[Feed, DataFrame]) -> DataFr
     it stands. The second moves the unmatched labels to their cleaned id, where they meet the features.
     """
     sides = {"label": labels} | {feed.name: rows for feed, rows in silver.items()}
-    stacked = reduce(DataFrame.union, (rows.select(*CUSTOMER_MONTH, F.lit(side).alias("side")) for side, rows in sides.items()))
+    tagged = [rows.select(*CUSTOMER_MONTH, F.lit(side).alias("side")) for side, rows in sides.items()]
     keys = (
-        stacked.where(F.col("customer_id").isNotNull() | (F.col("side") == "label"))
+        reduce(DataFrame.union, tagged)
+        .where(F.col("customer_id").isNotNull() | (F.col("side") == "label"))
         .groupBy(*CUSTOMER_MONTH)
         .agg(*(F.bool_or(F.col("side") == side).alias(side) for side in sides))
     )

@@ -5,9 +5,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlake.audits import cleaning, keys, loans, sketches, volumes
+from loanlake.audits import cleaning, keys, labelling, loans, sketches, volumes
+from loanlake.jobs.steps import quarantine_rejects
 from loanlake.months import MONTH, Months
-from loanlake.plans import bronze
 from loanlake.plans.layers import Layers
 from loanlake.policy import HISTORY_MONTHS
 from loanlake.sources.feeds import FEATURE_FEEDS, FEEDS, FINANCIALS, LOANS, REQUESTS_TABLE, read_extract
@@ -41,6 +41,13 @@ def label_store_preview(spark: SparkSession, data_dir: str, months: Months = HIS
     return volumes.preview(labels, [MONTH, "loan_id", "customer_id", "label"])
 
 
+def store_column_report(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+    """The columns and types of the label store and the feature store, and how often each column is filled."""
+    layers = Layers(spark, data_dir, months)
+    labels = volumes.column_report("label_store", layers.labels())
+    return labels.union(volumes.column_report("feature_store", layers.feature_store()))
+
+
 def backfill_month_plan(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
     """The months of each requested backfill, and whether they have labels to build on."""
     layers = Layers(spark, data_dir, months)
@@ -53,10 +60,8 @@ def backfill_month_plan(spark: SparkSession, data_dir: str, months: Months = HIS
 
 def bronze_reject_quarantine(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
     """Quarantine the source rows that fall into no month, and count them by feed and date text."""
-    rejects = (bronze.rejects(read_extract(spark, data_dir, feed.table), feed, months) for feed in FEEDS)
-    quarantine = Lake.fresh(spark).quarantine("bronze")
-    log.info("%d source rows went to %s", quarantine.append(reduce(DataFrame.union, rejects)), quarantine.path)
-    return volumes.reject_counts(quarantine.read())
+    sources = {feed: read_extract(spark, data_dir, feed.table) for feed in FEEDS}
+    return volumes.reject_counts(quarantine_rejects(sources, Lake.fresh(spark), months))
 
 
 def loan_cast_failures(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
@@ -107,6 +112,16 @@ def loan_snapshot_gaps(spark: SparkSession, data_dir: str, months: Months = HIST
     return loans.snapshot_gaps(Layers(spark, data_dir, months).loans())
 
 
+def label_coverage_by_vintage(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+    """Per loan cohort, the loans that got a label, why the others did not, and how many of each went bad."""
+    return labelling.label_coverage(Layers(spark, data_dir, months).loans(), months)
+
+
+def loan_route_differences(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+    """Per month, the loan rows that only one of the two bronze tables lands, and the labels lost by that."""
+    return labelling.route_differences(read_extract(spark, data_dir, LOANS.table), months)
+
+
 def approx_active_borrowers(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
     """Estimated distinct borrowers and loans per month, per year and overall."""
     return sketches.active_borrowers(Layers(spark, data_dir, months).raw_loans())

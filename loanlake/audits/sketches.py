@@ -55,9 +55,10 @@ def heavy_customers(loans: DataFrame, share: float = 0.01) -> DataFrame:
     the two bounds keeps both. No customer id is shuffled.
     """
     candidates, tracked = int(2 / share) + 1, int(100 / share)
+    commonest = F.expr(f"approx_top_k(customer_id, {candidates}, {tracked})")
     return (
         loans.where(F.col("customer_id").isNotNull())
-        .agg(F.expr(f"approx_top_k(customer_id, {candidates}, {tracked})").alias("top"), F.count("*").alias("total_rows"))
+        .agg(commonest.alias("top"), F.count("*").alias("total_rows"))
         .select(F.inline("top").alias("customer_id", "approx_rows"), "total_rows")
         .where(F.col("approx_rows") >= 0.75 * share * F.col("total_rows"))
     )

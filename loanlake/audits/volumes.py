@@ -1,4 +1,4 @@
-"""How many rows each table holds, and which months a backfill would build."""
+"""What each table holds, and which months a backfill would build."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlake.functions.dates import hyphenated_date
+from loanlake.functions.names import quoted
 from loanlake.months import MONTH, Months, in_months
 
 
@@ -24,6 +25,25 @@ def row_counts(tables: Mapping[str, DataFrame], months: Months) -> DataFrame:
     return with_totals.agg(F.sum("rows").alias("row_count"))
 
 
+def column_report(name: str, rows: DataFrame) -> DataFrame:
+    """A table's columns in order, each with its type and the number of rows in which it is filled."""
+    filled = F.expr("array(" + ", ".join(f"count({quoted(column)})" for column in rows.columns) + ")")
+    names, types = (F.lit(list(part)) for part in zip(*rows.dtypes))
+    index = F.col("index")
+    return (
+        rows.agg(F.count("*").alias("row_count"), filled.alias("filled"))
+        .select("row_count", F.posexplode("filled").alias("index", "filled_count"))
+        .select(
+            F.lit(name).alias("table_name"),
+            (index + 1).alias("column_index"),
+            names[index].alias("column_name"),
+            types[index].alias("column_type"),
+            "row_count",
+            "filled_count",
+        )
+    )
+
+
 def preview(rows: DataFrame, order: list[str], size: int = 20) -> DataFrame:
     """The first rows by ``order``, nulls last, numbered from 1 and with the size of the whole table."""
     ordering = [F.asc_nulls_last(name) for name in order]
@@ -44,7 +64,10 @@ def invalid_requests(requests: DataFrame) -> DataFrame:
 
 
 def month_plan(requests: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each valid request's months, to ``build`` if they have labels and else to ``skip``."""
+    """Each valid request's months, to ``build`` if they have labels and else to ``skip``.
+
+    The labels are reduced to one row per month, and only that is broadcast.
+    """
     first, last = F.trunc("first", "month"), F.col("last")
     months = F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
     per_month = labels.groupBy(MONTH).count()
@@ -67,4 +90,5 @@ def reject_counts(quarantined: DataFrame) -> DataFrame:
 
 
 def _dated(requests: DataFrame) -> DataFrame:
-    return requests.withColumns({"first": hyphenated_date(F.col("start_date")), "last": hyphenated_date(F.col("end_date"))})
+    first, last = hyphenated_date(F.col("start_date")), hyphenated_date(F.col("end_date"))
+    return requests.withColumns({"first": first, "last": last})

@@ -56,17 +56,17 @@ def prior_loans(loans: DataFrame, min_dpd: int = BAD_DPD) -> DataFrame:
     are counted per day and accumulated, and each loan looks up the day on which it started.
     """
     customer, start = map(F.col, ORIGINATION)
-    originated = (
+    month_if_known = F.when(customer.isNotNull() & start.isNotNull(), F.col(MONTH))
+    originated = checkpoint(
         loan_panel(loans, ORIGINATION)
         .groupBy("loan_id")
         .agg(
-            F.min_by(F.struct(*ORIGINATION), F.when(customer.isNotNull() & start.isNotNull(), F.col(MONTH))).alias("origin"),
+            F.min_by(F.struct(*ORIGINATION), month_if_known).alias("origin"),
             F.min(F.when(is_bad(min_dpd), F.col(MONTH))).alias("first_bad"),
         )
         .where(F.col("origin").isNotNull())
         .select("loan_id", "origin.*", "first_bad")
     )
-    originated = checkpoint(originated)
 
     # A bad loan counts against those that start after it did, once it has been seen to be bad.
     counts_from = F.when(F.col("first_bad").isNotNull(), F.greatest("first_bad", F.date_add(start, 1)))

@@ -32,7 +32,7 @@ def customer_groups(attributes: DataFrame, forms: Mapping[str, str] = IDENTIFIER
         .agg(F.min(customer).alias("first_holder"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    links = salted_join(held, shared, ["identifier"], customer).select(customer.alias("a"), F.col("first_holder").alias("b"))
+    links = salted_join(held, shared, ["identifier"], customer).select(customer, "first_holder").toDF("a", "b")
 
     members = checkpoint(connected_components(links).toDF("customer_id", "component"))
     groups = members.groupBy("component").agg(F.min(customer).alias("group_id"), F.count("*").alias("group_size"))

@@ -5,6 +5,7 @@ or cohort is ever sorted in a single task.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,23 +44,25 @@ def segment_bad_rates(applications: DataFrame) -> DataFrame:
 
 def score_separation(applications: DataFrame, score: str) -> DataFrame:
     """Per vintage, the area under the ROC curve and the KS statistic of a score where higher is safer."""
-    counts = (
-        applications.where(F.col(score).isNotNull())
-        .groupBy(F.trunc("loan_start_date", "month").alias("vintage"), score)
-        .agg(F.count_if(F.col("label") == 0).alias("good"), F.count_if(F.col("label") == 1).alias("bad"))
-    )
-    good, bad, bad_before = F.col("good"), F.col("bad"), F.col("bad_before")
-    ordered_pairs = F.try_divide(good, "good_total") * F.try_divide(bad_before + bad / 2, "bad_total")
-    gap = F.try_divide(bad_before + bad, "bad_total") - F.try_divide(F.col("good_before") + good, "good_total")
+    return _separation(applications.withColumn("vintage", F.trunc("loan_start_date", "month")), ["vintage"], score)
+
+
+def leakage(applications: DataFrame, same_month: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each feature's Gini coefficient at application and in the store of the label's own month.
+
+    A feature that gains much has taken in the outcome by then, and would flatter a model trained on that store.
+    """
+    timings = {"gini_at_application": applications, "gini_at_label": same_month}
+    values = [
+        rows.unpivot("label", list(features), "feature_name", "value").withColumn("timing", F.lit(timing))
+        for timing, rows in timings.items()
+    ]
     return (
-        with_running_totals(counts, ["vintage"], [score], ["good", "bad"])
-        .groupBy("vintage")
-        .agg(
-            F.sum(good + bad).alias("loan_count"),
-            F.sum(bad).alias("bad_count"),
-            F.sum(ordered_pairs).alias("auc"),
-            F.max(F.abs(gap)).alias("ks"),
-        )
+        _separation(reduce(DataFrame.union, values), ["feature_name", "timing"], "value")
+        .groupBy("feature_name")
+        .pivot("timing", list(timings))
+        .agg(F.max(F.abs(2 * F.col("auc") - 1)))
+        .withColumn("gini_gain", F.col("gini_at_label") - F.col("gini_at_application"))
     )
 
 
@@ -89,3 +92,24 @@ def information_value(applications: DataFrame, features: Sequence[str], bins: in
         .withColumn("information_value", F.sum((good - bad) * F.col("woe")).over(feature))
         .drop(*shares)
     )
+
+
+def _separation(labelled: DataFrame, group: Sequence[str], score: str) -> DataFrame:
+    counts = (
+        labelled.where(F.col(score).isNotNull())
+        .groupBy(*group, score)
+        .agg(F.count_if(F.col("label") == 0).alias("good"), F.count_if(F.col("label") == 1).alias("bad"))
+    )
+    good, bad, bad_before = F.col("good"), F.col("bad"), F.col("bad_before")
+    ordered_pairs = F.try_divide(good, "good_total") * F.try_divide(bad_before + bad / 2, "bad_total")
+    gap = F.try_divide(bad_before + bad, "bad_total") - F.try_divide(F.col("good_before") + good, "good_total")
+    return (
+        with_running_totals(counts, group, [score], ["good", "bad"])
+        .groupBy(*group)
+        .agg(
+            F.sum(good + bad).alias("loan_count"),
+            F.sum(bad).alias("bad_count"),
+            F.sum(ordered_pairs).alias("auc"),
+            F.max(F.abs(gap)).alias("ks"),
+        )
+    )

@@ -75,6 +75,12 @@ def feature_information_value(spark: SparkSession, data_dir: str, months: Months
     return power.information_value(application_time_features(spark, data_dir, months, RISK_FEATURES), RISK_FEATURES)
 
 
+def same_month_leakage(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+    """How much better each risk feature seems in the same-month store than it really was at application."""
+    applications = application_time_features(spark, data_dir, months, RISK_FEATURES)
+    return power.leakage(applications, Layers(spark, data_dir, months).feature_store(RISK_FEATURES), RISK_FEATURES)
+
+
 def feature_correlations(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
     """Correlations among the risk features at application, and with the label."""
     applications = application_time_features(spark, data_dir, months, RISK_FEATURES)

@@ -23,7 +23,7 @@ def newest_features(silver: Mapping[Feed, DataFrame], served: DataFrame | None =
     parts += [dated_by_feed(table, feed) for feed, table in silver.items()]
     groups = _column_groups(parts)
     check_distinct_columns(groups)
-    newest = [F.max_by(F.struct(*map(named, names)), feed.date_column).alias(feed.name) for feed, names in groups.items()]
+    newest = [F.max_by(F.struct(*map(named, groups[feed])), feed.date_column).alias(feed.name) for feed in groups]
     return (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         .where(F.col("customer_id").isNotNull())

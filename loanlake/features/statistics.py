@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from loanlake.functions.names import named
+from loanlake.functions.numbers import array_sum
 from loanlake.months import MONTH, Months, in_months
 from loanlake.operators.running import with_running_totals
 from loanlake.sources.feeds import CUSTOMER_MONTH
@@ -68,31 +69,26 @@ def population_stability(tables: Iterable[DataFrame], baseline: Months, bins: in
     The bins are the exact quantiles of the baseline, plus one for null.
     """
     value, in_baseline = F.col("value"), F.col("in_baseline")
-    values = reduce(DataFrame.union, (table.unpivot(list(CUSTOMER_MONTH), None, "feature_name", "value") for table in tables))
+    values = [table.unpivot(list(CUSTOMER_MONTH), None, "feature_name", "value") for table in tables]
     counts = (
-        values.withColumn("in_baseline", in_months(baseline))
+        reduce(DataFrame.union, values)
+        .withColumn("in_baseline", in_months(baseline))
         .groupBy("feature_name", value, in_baseline, F.when(~in_baseline, F.col(MONTH)).alias(MONTH))
         .agg(F.count("*").alias("rows"), F.count(F.when(in_baseline, value)).alias("baseline"))
     )
-    # The baseline sorts last among equal values, so each row is preceded by the baseline values below it.
-    ranked = with_running_totals(counts, ["feature_name"], ["value", "in_baseline", MONTH], ["baseline"])
     quantile = F.least(F.floor(F.try_divide(bins * F.col("baseline_before"), "baseline_total")), F.lit(bins - 1))
-    histogram = F.array(*(F.sum(F.when(F.col("bin") == number, F.col("rows")).otherwise(0)) for number in range(bins + 1)))
-    periods = (
-        ranked.where(F.col("baseline_total") > 0)
-        .withColumn("bin", F.when(value.isNull(), bins).otherwise(quantile))
-        .groupBy("feature_name", in_baseline, MONTH)
-        .agg(F.sum("rows").alias("row_count"), histogram.alias("histogram"))
-        .withColumn("shares", F.transform("histogram", lambda rows: F.greatest(rows / F.col("row_count"), F.lit(_MIN_SHARE))))
-    )
+    shares = [F.sum(F.when(F.col("bin") == number, F.col("rows"))) / F.sum("rows") for number in range(bins + 1)]
+    floored = F.transform(F.array(*shares), lambda share: F.greatest(share, F.lit(_MIN_SHARE)))
     expected = F.max(F.when(in_baseline, F.col("shares"))).over(Window.partitionBy("feature_name"))
+    divergence = array_sum(F.zip_with("shares", "expected", lambda now, then: (now - then) * F.log(now / then)))
+    # The baseline sorts last among equal values, so each row is preceded by the baseline values below it.
     return (
-        periods.withColumn("expected", expected)
+        with_running_totals(counts, ["feature_name"], ["value", "in_baseline", MONTH], ["baseline"])
+        .where(F.col("baseline_total") > 0)
+        .withColumn("bin", F.when(value.isNull(), bins).otherwise(quantile))
+        .groupBy("feature_name", in_baseline, MONTH)
+        .agg(F.sum("rows").alias("row_count"), floored.alias("shares"))
+        .withColumn("expected", expected)
         .where(~in_baseline)
-        .select("feature_name", MONTH, "row_count", _divergence(F.col("shares"), F.col("expected")).alias("psi"))
+        .select("feature_name", MONTH, "row_count", divergence.alias("psi"))
     )
-
-
-def _divergence(actual: Column, expected: Column) -> Column:
-    terms = F.zip_with(actual, expected, lambda a, e: (a - e) * F.log(a / e))
-    return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)

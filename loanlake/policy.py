@@ -10,6 +10,9 @@ BAD_DPD = 30
 LABEL_MOB = 6
 FINAL_MOB = 10
 
+# Days past due from which a loan counts as defaulted in the accounts.
+DEFAULTED_DPD = 90
+
 # Loans that started before this day have had time to run to their end.
 COMPLETED_BEFORE = date(2024, 1, 1)
 

@@ -1,18 +1,19 @@
 """Who owes how much, and for how long."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlake.functions.numbers import to_cents
+from loanlake.functions.numbers import to_cents, total_cents
 from loanlake.months import MONTH
-from loanlake.portfolio.panel import loan_history, loan_panel, next_month
+from loanlake.portfolio.panel import loan_history, loan_panel, next_month, previous_month
 
 ALL_BUCKETS = "all"
 
 
 def ageing(loans: DataFrame) -> DataFrame:
     """Loans, borrowers and money per month and delinquency bucket, and for each month as a whole."""
-    month_balance = F.max(F.when(F.col("bucket") == ALL_BUCKETS, F.col("balance_total"))).over(Window.partitionBy(MONTH))
+    whole_month = F.when(F.col("bucket") == ALL_BUCKETS, F.col("balance_total"))
+    month_balance = F.max(whole_month).over(Window.partitionBy(MONTH))
     return (
         loan_panel(loans, ["customer_id", "overdue_amt", "balance"])
         .withColumns({name: to_cents(F.col(name)) for name in ("balance", "overdue_amt")})
@@ -21,8 +22,8 @@ def ageing(loans: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("loan_count"),
             F.count_distinct("customer_id").alias("customer_count"),
-            _total(F.col("balance")).alias("balance_total"),
-            _total(F.col("overdue_amt")).alias("overdue_total"),
+            total_cents(F.col("balance")).alias("balance_total"),
+            total_cents(F.col("overdue_amt")).alias("overdue_total"),
         )
         .withColumn("balance_share", F.try_divide(F.col("balance_total").cast("double"), month_balance))
     )
@@ -39,7 +40,7 @@ def top_overdue(loans: DataFrame, places: int = 20) -> DataFrame:
         .where(F.col("customer_id").isNotNull() & (F.col("overdue_amt") > 0))
         .groupBy(MONTH, "customer_id")
         .agg(
-            _total(to_cents(F.col("overdue_amt"))).alias("overdue_total"),
+            total_cents(to_cents(F.col("overdue_amt"))).alias("overdue_total"),
             F.count("*").alias("loan_count"),
             F.max("dpd").alias("worst_dpd"),
         )
@@ -71,5 +72,20 @@ def episodes(loans: DataFrame) -> DataFrame:
     )
 
 
-def _total(cents: Column) -> Column:
-    return F.coalesce(F.sum(cents), F.lit(0)).try_cast("decimal(28,2)")
+def collection_rates(loans: DataFrame) -> DataFrame:
+    """Money billed and paid per month, by the bucket in which the loans stood the month before.
+
+    Loans without a row in that month are ``new``. A rate above 1 means that arrears are being repaid.
+    """
+    opening_bucket = F.coalesce(previous_month("bucket"), F.lit("new"))
+    return (
+        loan_panel(loans, ["due_amt", "paid_amt"])
+        .withColumn("opening_bucket", opening_bucket)
+        .groupBy(MONTH, "opening_bucket")
+        .agg(
+            F.count("*").alias("loan_count"),
+            total_cents(to_cents(F.col("due_amt"))).alias("billed_total"),
+            total_cents(to_cents(F.col("paid_amt"))).alias("paid_total"),
+        )
+        .withColumn("collection_rate", F.try_divide(F.col("paid_total").cast("double"), "billed_total"))
+    )

@@ -29,11 +29,12 @@ def vintage_curves(loans: DataFrame, min_dpd: int = BAD_DPD) -> DataFrame:
     """Per monthly cohort and month on book, the loans that are bad and those that have ever been."""
     loan = Window.partitionBy("loan_id").orderBy("mob")
     whole_loan = loan.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    vintage = F.trunc(F.min("started").over(whole_loan), "month")
     return (
         _on_book(loans)
         .groupBy("loan_id", "mob")
         .agg(F.min("loan_start_date").alias("started"), F.bool_or(is_bad(min_dpd)).alias("bad"))
-        .withColumns({"vintage": F.trunc(F.min("started").over(whole_loan), "month"), "ever_bad": F.max("bad").over(loan)})
+        .withColumns({"vintage": vintage, "ever_bad": F.max("bad").over(loan)})
         .where(F.col("vintage").isNotNull())
         .groupBy("vintage", "mob")
         .agg(

@@ -68,3 +68,13 @@ def roll_rate_matrix(spark: SparkSession, data_dir: str, months: Months = HISTOR
 def delinquency_forecast(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
     """The last month's loan book projected twelve months ahead by the observed roll rates."""
     return rolls.forecast(Layers(spark, data_dir, months).loans(), months[-1])
+
+
+def provision_matrix(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+    """Per delinquency bucket, the last month's balance that is expected to default within a year."""
+    return rolls.provisions(Layers(spark, data_dir, months).loans(), months[-1])
+
+
+def collection_rates(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+    """The share of each month's bills that was paid, by the bucket in which the loans began the month."""
+    return arrears.collection_rates(Layers(spark, data_dir, months).loans())

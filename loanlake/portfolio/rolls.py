@@ -1,12 +1,15 @@
 """How loans roll between delinquency buckets, and where that takes today's book."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlake.functions.delinquency import BUCKETS
-from loanlake.months import MONTH
+from loanlake.functions.delinquency import BUCKETS, is_bad
+from loanlake.functions.numbers import array_sum, to_cents, total_cents
+from loanlake.months import MONTH, shift_month
+from loanlake.policy import DEFAULTED_DPD
 from loanlake.portfolio.panel import loan_panel, next_month
 
 EXIT = "exit"
@@ -25,47 +28,79 @@ def forecast(loans: DataFrame, last_month: date, horizon: int = 12) -> DataFrame
     The book follows a Markov chain with the roll rates of all earlier months. A state from which no
     move was seen keeps its loans. One pass yields both the chain and the opening book, as a row per state.
     """
-
-    def loans_where(test: Column) -> Column:
-        return F.sum(F.when(test, F.col("loan_count")).otherwise(0)).cast("double")
-
-    def per_state(value) -> Column:
-        return F.transform(F.lit(list(STATES)), value)
-
-    def total(terms: Column) -> Column:
-        return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
-
-    def chance(origin: Column, target: Column, index: Column) -> Column:
-        moved = F.col("seen")[origin]["moved"]
-        return F.coalesce(F.try_divide(moved[index], total(moved)), (origin == target).cast("double"))
-
-    def month_later(book: Column) -> Column:
-        return per_state(lambda target, to: total(per_state(lambda origin, at: book[at] * chance(origin, target, to))))
-
     observed = F.col(MONTH) < last_month
-    per_bucket = _moves(loans).groupBy("from_bucket").agg(
-        F.struct(
-            loans_where(F.col(MONTH) == last_month).alias("opening"),
-            F.array(*(loans_where(observed & (F.col("to_bucket") == state)) for state in STATES)).alias("moved"),
-        ).alias("counts")
+    counts = F.struct(
+        _loans_where(F.col(MONTH) == last_month).alias("opening"),
+        F.array(*(_loans_where(observed & (F.col("to_bucket") == state)) for state in STATES)).alias("moved"),
     )
-    opening = per_state(lambda state: F.coalesce(F.col("seen")[state]["opening"], F.lit(0.0)))
+    by_state = F.map_from_entries(F.collect_list(F.struct("from_bucket", "counts")))
+    opening = _per_state(lambda state: F.coalesce(F.col("seen")[state]["opening"], F.lit(0.0)))
     books = F.aggregate(
         F.array_repeat(F.lit(0), horizon),
         F.array(opening),
-        lambda earlier, _: F.array_append(earlier, month_later(F.element_at(earlier, -1))),
+        lambda earlier, _: F.array_append(earlier, _month_later(F.element_at(earlier, -1), F.col("seen"))),
     )
+    named_book = F.map_from_arrays(F.lit(list(STATES)), "book")
     return (
-        per_bucket.agg(F.map_from_entries(F.collect_list(F.struct("from_bucket", "counts"))).alias("seen"))
+        _moves(loans)
+        .groupBy("from_bucket")
+        .agg(counts.alias("counts"))
+        .agg(by_state.alias("seen"))
         .select(F.posexplode(books).alias("months_ahead", "book"))
-        .select("months_ahead", F.explode(F.map_from_arrays(F.lit(list(STATES)), "book")).alias("bucket", "expected_loans"))
+        .select("months_ahead", F.explode(named_book).alias("bucket", "expected_loans"))
+    )
+
+
+def provisions(loans: DataFrame, last_month: date, horizon: int = 12, min_dpd: int = DEFAULTED_DPD) -> DataFrame:
+    """Per bucket, the balance of ``last_month`` that is expected to be in default within ``horizon`` months.
+
+    A bucket's default rate is the share of its loan-months that were at ``min_dpd`` then or within the
+    horizon. Only months whose horizon has passed in full are counted.
+    """
+    # Looking back from the end makes this a running minimum, which Spark computes in a single sweep.
+    from_the_end = Window.partitionBy("loan_id").orderBy(F.desc(MONTH))
+    next_default = F.min(F.when(is_bad(min_dpd), F.col(MONTH))).over(from_the_end)
+    observed, is_open = F.col(MONTH) <= shift_month(last_month, -horizon), F.col(MONTH) == last_month
+    defaulted = F.count_if(observed & (F.col("next_default") <= F.add_months(MONTH, horizon)))
+    return (
+        loan_panel(loans, ["balance"])
+        .withColumn("next_default", next_default)
+        .groupBy("bucket")
+        .agg(
+            F.count_if(observed).alias("observed_count"),
+            F.try_divide(defaulted, F.count_if(observed)).alias("default_rate"),
+            F.count_if(is_open).alias("open_loans"),
+            total_cents(to_cents(F.when(is_open, F.col("balance")))).alias("open_balance"),
+        )
+        .withColumn("expected_default_balance", F.col("default_rate") * F.col("open_balance"))
     )
 
 
 def _moves(loans: DataFrame) -> DataFrame:
     return (
         loan_panel(loans, keep=[])
-        .select(MONTH, F.col("bucket").alias("from_bucket"), F.coalesce(next_month("bucket"), F.lit(EXIT)).alias("to_bucket"))
+        .withColumns({"from_bucket": F.col("bucket"), "to_bucket": F.coalesce(next_month("bucket"), F.lit(EXIT))})
         .groupBy(MONTH, "from_bucket", "to_bucket")
         .agg(F.count("*").alias("loan_count"))
     )
+
+
+def _loans_where(test: Column) -> Column:
+    return F.sum(F.when(test, F.col("loan_count")).otherwise(0)).cast("double")
+
+
+def _per_state(value: Callable[..., Column]) -> Column:
+    return F.transform(F.lit(list(STATES)), value)
+
+
+def _month_later(book: Column, seen: Column) -> Column:
+    """The loans per state a month after ``book``, given the moves ``seen`` from each state."""
+
+    def chance(origin: Column, target: Column, target_index: Column) -> Column:
+        moved = seen[origin]["moved"]
+        return F.coalesce(F.try_divide(moved[target_index], array_sum(moved)), (origin == target).cast("double"))
+
+    def arriving(target: Column, target_index: Column) -> Column:
+        return array_sum(_per_state(lambda origin, index: book[index] * chance(origin, target, target_index)))
+
+    return _per_state(arriving)
