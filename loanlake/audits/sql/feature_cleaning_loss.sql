@@ -20,12 +20,17 @@ WITH cells AS (
             '\xC2|\xA0|\xEF\xBB\xBF', ' ', 'g'), ' +', ' ', 'g'), ' '), '_+', '_', 'g'), '_'), '_p$', ''), '')
         AS text_value
     FROM cells
+), declared AS (
+    SELECT 'clickstream' AS feed, column_name FROM (DESCRIBE feature_clickstream)
+    UNION ALL SELECT 'attributes', column_name FROM (DESCRIBE feature_attributes)
+    UNION ALL SELECT 'financials', column_name FROM (DESCRIBE feature_financials)
 )
-SELECT feed, column_name, count(*) AS row_count, count(*) - count(cell) AS missing_count,
+SELECT feed, column_name, count(is_numeric) AS row_count, row_count - count(cell) AS missing_count,
     count(cell) - count(text_value) AS emptied_count,
     count(*) FILTER (cell <> text_value) AS changed_count,
     count(text_value) FILTER (is_numeric AND try_cast(regexp_extract(
         regexp_replace(text_value, '[%$, ]', '', 'g'),
         '^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$') AS DOUBLE) IS NULL) AS unreadable_count
-FROM cleaned
+FROM declared LEFT JOIN cleaned USING (feed, column_name)
+WHERE column_name <> 'snapshot_date'
 GROUP BY ALL

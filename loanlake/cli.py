@@ -89,6 +89,12 @@ def backfill_labels(lake: Lake, args: Namespace) -> None:
     job(_feed(lake, args, LOANS), lake, args.start, args.end, args.rule)
 
 
+@_command("--snapshot-date")
+def silver_month(lake: Lake, args: Namespace) -> None:
+    """Type one landed month of loans and derive its days past due."""
+    steps.build_loans(lake, [args.snapshot_date])
+
+
 @_command("--snapshot-date", *_RULE)
 def label_month(lake: Lake, args: Namespace) -> None:
     """Label one month of the silver loans."""

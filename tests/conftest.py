@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from loanlake.sources.lake import Lake
+from tests import deliveries
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -13,22 +14,52 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    if session.conf.get("spark.checkpoint.dir", None) is None:
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     return session
 
 
-@pytest.fixture(scope="session")
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+@pytest.fixture
+def configure(spark):
+    """A function that changes a session setting until the end of the test."""
+    earlier = {}
+
+    def change(key: str, value: str) -> None:
+        earlier.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in earlier.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture(scope="session")
+def data_root() -> str:
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root, tmp_path_factory) -> str:
+    return deliveries.write_odd(f"{data_root}/sf0.001", tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(data_root, tmp_path_factory) -> str:
+    return deliveries.write_empty(f"{data_root}/sf0.001", tmp_path_factory.mktemp("empty"))
