@@ -1,18 +1,19 @@
 """The cells that typing and cleaning change or lose."""
 
-from collections.abc import Mapping
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.functions.names import named
-from loanlake.functions.numbers import clean_number
+from loanlake.functions.names import quoted
+from loanlake.functions.numbers import clean_number, is_plain_number
 from loanlake.functions.text import clean_text
 from loanlake.months import MONTH
+from loanlake.operators.columns import map_text_columns
 from loanlake.plans.silver import loan_casts
 from loanlake.sources.feeds import Feed
 
+# What can befall a feature cell. It may be both changed and unreadable, so each fate has a bit of its own.
+_FATE_BITS = {"missing": 1, "emptied": 2, "changed": 4, "unreadable": 8}
+
 
 def cast_failures(bronze_loans: DataFrame) -> DataFrame:
     """Per month and typed loan column, the cells that were missing and those that could not be read."""
@@ -44,35 +45,30 @@ def cast_failures(bronze_loans: DataFrame) -> DataFrame:
     )
 
 
-def cleaning_loss(bronze: Mapping[Feed, DataFrame]) -> DataFrame:
-    """Per feature column, the cells that cleaning empties or changes, and those that hold no number."""
-    sent, cleaned = F.col("sent"), F.col("cleaned")
+def cleaning_loss(bronze: DataFrame, feed: Feed) -> DataFrame:
+    """Per column of a feature feed, the cells that cleaning empties or changes, and those that hold no number."""
+    cells = bronze.drop(MONTH)
+    numbers = feed.numeric.pick(cells.columns)
+    texts = [name for name in cells.columns if name not in numbers]
+    fates = map_text_columns(map_text_columns(cells, numbers, _number_fates), texts, _text_fates)
+
+    def counts(name: str) -> Column:
+        tallies = (f"count_if(({quoted(name)} & {bit}) > 0) AS {fate}_count" for fate, bit in _FATE_BITS.items())
+        return F.expr(f"struct(count(*) AS row_count, {', '.join(tallies)})")
+
+    by_column = F.map_from_arrays(F.lit(cells.columns), F.array(*map(counts, cells.columns)))
     return (
-        reduce(DataFrame.union, (_cells(rows, feed) for feed, rows in bronze.items()))
-        .withColumns({"cleaned": clean_text(sent), "number": clean_number(F.when(F.col("numeric"), sent))})
-        .groupBy("feed", "column_name")
-        .agg(
-            F.count_if("is_row").alias("row_count"),
-            F.count_if(F.col("is_row") & sent.isNull()).alias("missing_count"),
-            F.count_if(sent.isNotNull() & cleaned.isNull()).alias("emptied_count"),
-            F.count_if(sent != cleaned).alias("changed_count"),
-            F.count_if(F.col("numeric") & cleaned.isNotNull() & F.col("number").isNull()).alias("unreadable_count"),
-        )
+        fates.agg(by_column.alias("by_column"))
+        .select(F.explode("by_column").alias("column_name", "counts"))
+        .select(F.lit(feed.name).alias("feed"), "column_name", "counts.*")
     )
 
 
-def _cells(rows: DataFrame, feed: Feed) -> DataFrame:
-    """A feed's cells in long form, and a blank placeholder per column so that an empty feed shows too."""
-    numeric = feed.numeric.pick(rows.columns)
-    cells = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(name in numeric).alias("numeric"),
-            named(name).cast("string").alias("sent"),
-        )
-        for name in rows.columns
-        if name != MONTH
-    ]
-    placeholder = rows.sparkSession.sql("SELECT false AS is_row")
-    padded = rows.withColumn("is_row", F.lit(True)).unionByName(placeholder, allowMissingColumns=True)
-    return padded.select(F.lit(feed.name).alias("feed"), "is_row", F.inline(F.array(*cells)))
+def _text_fates(sent: Column) -> Column:
+    changed = (clean_text(sent) != sent).cast("int") * _FATE_BITS["changed"]
+    return F.coalesce(changed, F.when(sent.isNull(), _FATE_BITS["missing"]).otherwise(_FATE_BITS["emptied"]))
+
+
+def _number_fates(sent: Column) -> Column:
+    unreadable = (clean_text(sent).isNotNull() & clean_number(sent).isNull()).cast("int") * _FATE_BITS["unreadable"]
+    return F.when(is_plain_number(sent), 0).otherwise(_text_fates(sent) + unreadable)

@@ -10,14 +10,21 @@ from loanlake.functions.names import named
 from loanlake.functions.text import clean_text
 from loanlake.months import MONTH
 from loanlake.operators.dedup import ranked
+from loanlake.operators.joins import filter_by_keys
 from loanlake.plans.gold import LABEL_PREFERENCE
-from loanlake.plans.silver import cleaned_features
+from loanlake.plans.silver import cleaned_keys, cleaned_values
 from loanlake.sources.feeds import CUSTOMER_MONTH, Feed
+from loanlake.sources.storage import checkpoint
 
 
 def key_conflicts(bronze: DataFrame, feed: Feed) -> DataFrame:
-    """The customer-months with several rows in a feature feed, and the columns in which these disagree."""
-    rows = cleaned_features(bronze, feed)
+    """The customer-months with several rows in a feature feed, and the columns in which these disagree.
+
+    The repeated keys are found first, from the key columns alone. Only their rows are cleaned and compared.
+    """
+    keyed = cleaned_keys(bronze, feed)
+    repeated = checkpoint(keyed.groupBy(*CUSTOMER_MONTH).count().where(F.col("count") > 1).drop("count"))
+    rows = cleaned_values(filter_by_keys(keyed, repeated, "semi"), feed)
 
     def differs(name: str) -> Column:
         value = named(name)
@@ -33,7 +40,6 @@ def key_conflicts(bronze: DataFrame, feed: Feed) -> DataFrame:
             F.count("*").alias("version_count"),
             differing.alias("differing_columns"),
         )
-        .where(F.col("row_count") > 1)
         .select(F.lit(feed.name).alias("feed"), "*")
     )
 

@@ -1,13 +1,14 @@
 """Audits of a data folder, which may be a lake or a delivery of source extracts."""
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlake.audits import cleaning, keys, labelling, loans, sketches, volumes
 from loanlake.jobs.steps import quarantine_rejects
 from loanlake.months import MONTH, Months
+from loanlake.parallel import run_together
 from loanlake.plans.layers import Layers
 from loanlake.policy import HISTORY_MONTHS
 from loanlake.sources.feeds import FEATURE_FEEDS, FEEDS, FINANCIALS, LOANS, REQUESTS_TABLE, read_extract
@@ -72,13 +73,14 @@ def loan_cast_failures(spark: SparkSession, data_dir: str, months: Months = HIST
 def feature_cleaning_loss(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
     """Per feature column, what cleaning changes and how many values the numeric name rules destroy."""
     layers = Layers(spark, data_dir, months)
-    return cleaning.cleaning_loss({feed: layers.bronze(feed) for feed in FEATURE_FEEDS})
+    return reduce(DataFrame.union, (cleaning.cleaning_loss(layers.bronze(feed), feed) for feed in FEATURE_FEEDS))
 
 
 def feature_key_conflicts(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
     """Customer-months that come more than once in a feature feed, as harmless repeats or as conflicts."""
     layers = Layers(spark, data_dir, months)
-    return reduce(DataFrame.union, (keys.key_conflicts(layers.bronze(feed), feed) for feed in FEATURE_FEEDS))
+    audits = [partial(keys.key_conflicts, layers.bronze(feed), feed) for feed in FEATURE_FEEDS]
+    return reduce(DataFrame.union, run_together(spark, audits))
 
 
 def customer_label_conflicts(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:

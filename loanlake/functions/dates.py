@@ -13,7 +13,9 @@ _MIDNIGHT = r"[ T]00?:00?(?::00?(?:\.0*+)?)?Z?"
 
 
 def _date_if(text: Column, spelling: str, separators: str = "") -> Column:
-    hyphenated = F.translate(text, separators, "-" * len(separators)) if separators else text
+    hyphenated = text
+    for separator in separators:
+        hyphenated = F.replace(hyphenated, F.lit(separator), F.lit("-"))
     return F.when(text.rlike(rf"^{spelling}\z"), hyphenated.try_cast("date"))
 
 

@@ -15,8 +15,6 @@ DECIMAL_NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 # Signs that people write around a number: percent, dollar, thousands separator, space.
 NUMBER_DECORATION = "[%$, ]"
 
-_PLAIN_NUMBER = r"^-?\d++\.?\d*+\z"
-
 
 def finite(number: Column) -> Column:
     """Null for NaN and the infinities, which would poison every sum that they enter."""
@@ -45,11 +43,16 @@ def total_cents(cents: Column) -> Column:
     return F.coalesce(F.sum(cents), F.lit(0)).try_cast("decimal(28,2)")
 
 
+def is_plain_number(text: Column) -> Column:
+    """Whether a cell is a number that needs no cleaning, as nearly all are."""
+    return text.rlike(r"^-?\d{1,300}+(?:\.\d*+)?\z")
+
+
 def clean_number(text: Column) -> Column:
     """A dirty feature cell such as ``$1,200_`` as a double; null if it holds no decimal number."""
     bare = F.regexp_replace(tidy_underscores(strip_garbage(text)), NUMBER_DECORATION, "")
     repaired = only_if(bare, lambda left: left.rlike(rf"^{DECIMAL_NUMBER}\z"))
-    return finite(F.when(text.rlike(_PLAIN_NUMBER), text).otherwise(repaired).cast("double"))
+    return F.when(is_plain_number(text), text.try_cast("double")).otherwise(finite(repaired.cast("double")))
 
 
 def to_count(cleaned: Column) -> Column:

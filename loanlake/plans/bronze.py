@@ -1,5 +1,7 @@
 """Bronze: the feed's cells as sent, with a real snapshot date, restricted to the months being run."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +24,12 @@ def declared_names(source: DataFrame, feed: Feed) -> DataFrame:
 
 def raw_loans(source: DataFrame, months: Months) -> DataFrame:
     """Loan rows whose date, as it was sent, names midnight on the first day of one of ``months``."""
-    return _landed(declared_names(source, LOANS), midnight_date(_sent_date()), months)
+    return _landed(declared_names(source, LOANS), midnight_date, months)
 
 
 def normalized(source: DataFrame, feed: Feed, months: Months) -> DataFrame:
     """Rows dated on the first day of one of ``months``, with dots and slashes accepted as separators."""
-    return _landed(declared_names(source, feed), normalized_date(_sent_date()), months)
+    return _landed(declared_names(source, feed), normalized_date, months)
 
 
 def rejects(source: DataFrame, feed: Feed, months: Months) -> DataFrame:
@@ -39,7 +41,7 @@ def rejects(source: DataFrame, feed: Feed, months: Months) -> DataFrame:
     dated = source.select(
         F.struct("*").alias("record"),
         F.nullif(_sent_date(), F.lit("")).alias("raw_date"),
-        normalized_date(_sent_date()).alias(MONTH),
+        _snapshot(normalized_date, months).alias(MONTH),
     )
     rejected = dated.where(~F.coalesce(in_months(months), F.lit(False))).withColumn(MONTH, F.trunc(MONTH, "month"))
     reason = (
@@ -60,5 +62,11 @@ def _sent_date() -> Column:
     return F.col(MONTH).cast("string")
 
 
-def _landed(source: DataFrame, snapshot: Column, months: Months) -> DataFrame:
-    return source.withColumn(MONTH, snapshot).where(in_months(months)).replace("", None)
+def _snapshot(read_date: Callable[[Column], Column], months: Months) -> Column:
+    """The sent date by ``read_date``. Most rows spell one of ``months`` exactly and need no pattern match."""
+    sent = _sent_date()
+    return F.when(sent.isin(list(map(str, months))), sent.try_cast("date")).otherwise(read_date(sent))
+
+
+def _landed(source: DataFrame, read_date: Callable[[Column], Column], months: Months) -> DataFrame:
+    return source.withColumn(MONTH, _snapshot(read_date, months)).where(in_months(months)).replace("", None)

@@ -53,21 +53,26 @@ def loans(bronze: DataFrame, fill_missing: bool = False, money_type: str = "floa
     )
 
 
-def cleaned_features(bronze: DataFrame, feed: Feed) -> DataFrame:
-    """Every bronze row with typed keys, clean text, and doubles in the columns that are numeric by name."""
+def cleaned_keys(bronze: DataFrame, feed: Feed) -> DataFrame:
+    """Feature rows with a clean ``customer_id`` and a typed ``snapshot_date``, whatever these were called."""
     rows = declared_names(bronze, feed)
-    types = dict(rows.dtypes)
-    values = [name for name in rows.columns if name not in CUSTOMER_MONTH]
-    numbers = feed.numeric.pick(values)
-    texts = [name for name in values if name not in numbers and types[name] == "string"]
     keys = {"customer_id": clean_text(F.col("customer_id").cast("string"))}
-    if types[MONTH] != "date":
+    if (MONTH, "date") not in rows.dtypes:
         keys[MONTH] = key_date(F.col(MONTH).cast("string"))
-    return (
-        rows.withColumns(keys)
-        .transform(map_text_columns, numbers, clean_number)
-        .transform(map_text_columns, texts, clean_text)
-    )
+    return rows.withColumns(keys)
+
+
+def cleaned_values(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Feature rows with doubles in the columns that are numeric by name, and clean text in the other non-keys."""
+    types = {name: column_type for name, column_type in rows.dtypes if name not in CUSTOMER_MONTH}
+    numbers = feed.numeric.pick(types)
+    texts = [name for name in types if name not in numbers and types[name] == "string"]
+    return map_text_columns(map_text_columns(rows, numbers, clean_number), texts, clean_text)
+
+
+def cleaned_features(bronze: DataFrame, feed: Feed) -> DataFrame:
+    """Every bronze row of a feature feed, cleaned and typed. Repeated keys stay."""
+    return cleaned_values(cleaned_keys(bronze, feed), feed)
 
 
 def features(bronze: DataFrame, feed: Feed, keep: Sequence[str] | None = None) -> DataFrame:

@@ -207,9 +207,10 @@ class MonthlyTable(Table):
         rows = self.declare(rows).where(in_months(months))
         if not months:
             return {}
-        tallies = ", ".join(f"count_if({MONTH} = DATE '{month}')" for month in months)
-        written = self._write(rows if by_month else self._gather(rows), mode, F.expr(f"array({tallies})"))
-        counts = dict(zip(months, written))
+        # With room for every month this sketch counts exactly, and far more cheaply than a counter per month.
+        tally = F.expr(f"approx_top_k({MONTH}, {len(months)}, {4 * len(months)})")
+        written = self._write(rows if by_month else self._gather(rows), mode, tally)
+        counts = dict.fromkeys(months, 0) | {date.fromisoformat(entry["item"]): entry["count"] for entry in written}
         log.info("%s: wrote %s", self.path, describe_counts(counts))
         return counts
 

@@ -49,8 +49,8 @@ def stream_feature_store(
 ) -> list[StreamingQuery]:
     """Keep the feature store current from the four feeds, whether a label or its features come first.
 
-    Labels and cleaned feature rows are appended to one table of arrivals. The customer-months that a batch
-    names are then worked out again from all their arrivals and upserted into the store. Only the best
+    Labels and cleaned feature rows are appended to one table of arrivals. The labelled customer-months that
+    a batch names are then worked out again from all their arrivals and upserted into the store. Only the best
     row of each feed counts, so arrivals that a replayed batch appends twice do no harm. The feeds form a
     single stream, and so a single writer.
     """
@@ -65,9 +65,9 @@ def stream_feature_store(
         added = lake.feature_arrivals.append_months(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), months)
         touched = [month for month, count in added.items() if count]
         arrivals = lake.feature_arrivals.read(touched)
-        keys = arrivals.where(F.col("_batch") == batch_id).select(*CUSTOMER_MONTH).distinct()
-        revised = _store_rows(filter_by_keys(arrivals, keys, "semi"), columns)
-        lake.features.rewrite_months(partial(_revised_or_stored, revised), touched)
+        with staged(_changed_keys(arrivals, batch_id)) as changed:
+            revised = _store_rows(filter_by_keys(arrivals, changed, "semi"), columns)
+            lake.features.rewrite_months(partial(_revised_or_stored, revised), months_in(changed))
 
     return [start(arriving.writeStream.foreachBatch(upsert), lake, "feature_store", every)]
 
@@ -85,8 +85,20 @@ def _revised_or_stored(revised: DataFrame, stored: DataFrame) -> DataFrame:
     return latest_row_per_key(both, CUSTOMER_MONTH, ["_revised"]).drop("_revised")
 
 
+def _changed_keys(arrivals: DataFrame, batch_id: int) -> DataFrame:
+    """The customer-months that have a label, from any batch, and some row in this one."""
+    is_new, is_label = F.col("_batch") == batch_id, F.col("_feed") == LOANS.name
+    return (
+        arrivals.where(is_new | is_label)
+        .groupBy(*CUSTOMER_MONTH)
+        .agg((F.bool_or(is_new) & F.bool_or(is_label)).alias("changed"))
+        .where("changed")
+        .drop("changed")
+    )
+
+
 def _store_rows(arrivals: DataFrame, columns: Mapping[Feed, Sequence[str]]) -> DataFrame:
-    """The store row of each labelled customer-month. One aggregation picks its label and every feed's row."""
+    """The store row of each customer-month. One aggregation picks its label and every feed's row."""
     rankings = {LOANS: ranked(gold.LABEL_COLUMNS, gold.LABEL_PREFERENCE)}
     rankings |= {feed: ranked(names) for feed, names in columns.items() if names}
     firsts = [F.min(F.when(F.col("_feed") == feed.name, row)).alias(feed.name) for feed, row in rankings.items()]
@@ -94,7 +106,6 @@ def _store_rows(arrivals: DataFrame, columns: Mapping[Feed, Sequence[str]]) -> D
     return (
         arrivals.groupBy(*CUSTOMER_MONTH)
         .agg(*firsts)
-        .where(F.col(LOANS.name).isNotNull())
         .selectExpr(*CUSTOMER_MONTH, *(f"{feed.name}.{quoted(name)}" for feed in fields for name in fields[feed]))
         .transform(gold.with_click_sum, columns[CLICKSTREAM])
         .transform(gold.with_income_per_click)

@@ -43,7 +43,8 @@ def test_a_csv_file_with_another_header_fails_instead_of_shifting_cells(spark, t
 
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
 def test_any_text_survives_a_round_trip(spark, tmp_path, file_format):
-    texts = [" x ", "a,b", '"', '""', '"a" b', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "a\r", "\t", "#x", "\ufeffx", None]
+    texts = [" x ", "a,b", '"', '""', '"a" b', "\\", '\\"', "\t", "#x", "\ufeffx", None]
+    texts += ["a\nb", "a\r\nb", "a\rb", "a\r"]
     rows = table(spark, "first string, snapshot_date date, last string", [(text, JULY, text) for text in texts])
     monthly = MonthlyTable(spark, str(tmp_path / "table"), file_format)
     monthly.replace_months(rows, [JULY])
