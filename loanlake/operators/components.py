@@ -13,15 +13,17 @@ from loanlake.sources.storage import checkpoint
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every linked ``node`` of the undirected edges ``(a, b)`` with a ``component``.
 
-    The label is the id of some node in the component. In each step every node merges into the
-    neighbour with the lowest hash. Whatever the graph's shape, that is expected to remove at least a
-    quarter of the nodes, so even a long chain takes a logarithmic number of ever smaller steps, and
-    finished components drop out. Hubs meet only partial aggregations and skew-proof joins.
+    The label is the id of some node in the component. In each step every node picks the neighbour with
+    the lowest hash, itself included, and merges into that neighbour's own pick. Whatever the graph's shape,
+    this is expected to remove at least a quarter of the nodes, so even a long chain takes a logarithmic
+    number of ever smaller steps, and finished components drop out. Hubs meet only partial aggregations
+    and skew-proof joins.
     """
     steps = []
     edges = _simple_graph(edges)
     while leader_bytes := _labelling_bytes(edges):
-        leaders = _leaders(edges, seed=len(steps))
+        picks = _lowest_neighbours(edges, seed=len(steps))
+        leaders = checkpoint(_followed(picks, picks, leader_bytes))
         steps.append((leaders, leader_bytes))
         edges = _simple_graph(_contract(edges, leaders, leader_bytes))
     if not steps:
@@ -29,8 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels, label_bytes = steps.pop()
     for leaders, leader_bytes in reversed(steps):
-        followed = lookup_join(leaders, labels.toDF("leader", "final"), ["leader"], F.col("node"), "left", label_bytes)
-        labels, label_bytes = followed.select("node", F.coalesce("final", "leader")), leader_bytes
+        labels, label_bytes = _followed(leaders, labels, label_bytes), leader_bytes
     return labels.toDF("node", "component")
 
 
@@ -45,12 +46,18 @@ def _labelling_bytes(edges: DataFrame) -> int:
     return edges.agg(2 * F.count("*") * (ROW_OVERHEAD_BYTES + 2 * longest_id)).first()[0] or 0
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     draws = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id")) for end in "ab"]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*draws).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
 
 
+def _followed(leaders: DataFrame, onward: DataFrame, onward_bytes: int) -> DataFrame:
+    """Each node with the leader that ``onward`` gives to its own leader, if it gives one."""
+    met = lookup_join(leaders, onward.toDF("leader", "next"), ["leader"], F.col("node"), "left", onward_bytes)
+    return met.select("node", F.coalesce("next", "leader").alias("leader"))
+
+
 def _contract(edges: DataFrame, leaders: DataFrame, leader_bytes: int) -> DataFrame:
     for end, other in ("ab", "ba"):
         edges = lookup_join(edges, leaders.toDF(end, f"new_{end}"), [end], F.col(other), "inner", leader_bytes)

@@ -29,15 +29,14 @@ def ever_bad(loans: DataFrame, rule: LabelRule = STANDARD_RULE) -> DataFrame:
     The label is null for a loan that was never bad but was not seen in that month either.
     """
     mob = F.col("mob")
-    # The months seen are kept as bits, 64 to a word, which spares a distinct count its second shuffle.
-    month_bit = F.expr("shiftleft(1L, mob % 64)")
-    words = [F.bit_or(F.when(F.floor(mob / 64) == word, month_bit).otherwise(0)) for word in range(rule.mob // 64 + 1)]
+    # A flag per month spares a distinct count its second shuffle.
+    mobs_seen = sum(F.bool_or(mob == month).cast("int") for month in range(1, rule.mob + 1))
     first_bad_mob = F.min(F.when(is_bad(rule.dpd), mob))
     return (
         loans.where(F.col("loan_id").isNotNull() & mob.between(1, rule.mob))
         .groupBy("loan_id")
         .agg(
-            sum(map(F.bit_count, words)).alias("mobs_seen"),
+            F.lit(mobs_seen).alias("mobs_seen"),
             F.max("dpd").alias("worst_dpd"),
             first_bad_mob.alias("first_bad_mob"),
             F.when(first_bad_mob.isNotNull(), 1).when(F.max(mob) == rule.mob, 0).alias("label"),

@@ -8,11 +8,11 @@ from loanlake.functions.numbers import array_sum, clean_number
 from loanlake.functions.text import clean_text
 from loanlake.months import MONTH
 from loanlake.sources.feeds import CLICK_MEASURES, CLICKSTREAM, CUSTOMER_KEY, DATE_KEY, FEATURE_FEEDS
-from loanlake.uploads.splitting import accepted, cell, data_lines, split_files
+from loanlake.uploads.splitting import accepted, cell, data_lines, with_header
 
 
 def check_feature_files(files: DataFrame) -> DataFrame:
-    """The split feature files with the positions of their two keys, or a ``reason`` to reject them."""
+    """The feature files with their headers and the positions of both keys, or a ``reason`` to reject them."""
     header = F.col("header")
     reason = (
         F.when(header.isNull(), "no header")
@@ -20,7 +20,7 @@ def check_feature_files(files: DataFrame) -> DataFrame:
         .when(F.col("date_position").isNull(), "no date column")
     )
     return (
-        split_files(files.where(F.col("feed").isin([feed.name for feed in FEATURE_FEEDS])))
+        with_header(files.where(F.col("feed").isin([feed.name for feed in FEATURE_FEEDS])))
         .withColumns({"id_position": CUSTOMER_KEY.position(header), "date_position": DATE_KEY.position(header)})
         .withColumn("reason", reason)
     )

@@ -7,16 +7,16 @@ from loanlake.functions.dates import normalized_date
 from loanlake.months import MONTH
 from loanlake.plans.silver import typed_loans
 from loanlake.sources.feeds import LOANS
-from loanlake.uploads.splitting import accepted, cell, data_lines, lower_header, split_files
+from loanlake.uploads.splitting import accepted, cell, data_lines, lower_header, with_header
 
 
 def check_loan_files(files: DataFrame) -> DataFrame:
-    """The split loan files with the ``positions`` of the declared columns, or a ``reason`` to reject them."""
+    """The loan files with the ``positions`` of the declared columns, or a ``reason`` to reject them."""
     declared = F.lit(list(LOANS.columns))
     missing = F.array_except(declared, "names")
     complaint = F.concat(F.lit("missing columns: "), F.array_join(missing, ","))
     return (
-        split_files(files.where(F.col("feed") == LOANS.name))
+        with_header(files.where(F.col("feed") == LOANS.name))
         .withColumn("names", lower_header())
         .withColumn("positions", F.transform(declared, lambda name: F.array_position("names", name)))
         .withColumn("reason", F.when(F.col("header").isNull(), "no header").when(F.array_size(missing) > 0, complaint))
@@ -25,7 +25,7 @@ def check_loan_files(files: DataFrame) -> DataFrame:
 
 def loan_lines(checked: DataFrame) -> DataFrame:
     """One typed row per data line of the accepted files; ``well_formed`` if it is as wide as the header."""
-    files = accepted(checked).select("file_id", "positions", F.array_size("header").alias("width"), "lines")
+    files = accepted(checked).select("file_id", "positions", F.array_size("header").alias("width"), "body")
     cells = data_lines(files).select(
         "file_id",
         *(cell(F.col("positions")[index]).alias(name) for index, name in enumerate(LOANS.columns)),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loanlake.functions.dates import iso_date
 from loanlake.functions.numbers import DECIMAL_NUMBER
 from loanlake.sources.feeds import FEATURE_FEEDS, FEEDS, LOANS
-from loanlake.uploads.splitting import data_lines, lower_header, split_files
+from loanlake.uploads.splitting import data_lines, lower_header, with_header
 
 # Candidate types, narrowest first, each with its bit in the set of types that a cell fits.
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8}
@@ -14,12 +14,11 @@ _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8}
 
 def column_types(files: DataFrame) -> DataFrame:
     """The narrowest type that fits all cells of each column of each file, and the number of its values."""
-    split = split_files(files)
     key = ["file_id", "index"]
-    columns = split.select("file_id", "feed", F.posexplode("header").alias("index", "column_name"))
+    columns = with_header(files).select("file_id", "feed", F.posexplode("header").alias("index", "column_name"))
     values = (
-        data_lines(split.select("file_id", "lines"))
-        .select("file_id", F.posexplode("cells").alias("index", "cell"))
+        data_lines(files.select("file_id", "body"))
+        .select("file_id", F.posexplode_outer("cells").alias("index", "cell"))
         .where(F.col("cell").isNotNull())
         .groupBy(*key)
         .agg(F.count("*").alias("value_count"), F.bit_and(_fitting_types(F.col("cell"))).alias("fits"))
@@ -46,7 +45,7 @@ def header_drift(files: DataFrame) -> DataFrame:
 
     colliding = F.when(F.col("feed") == LOANS.name, "").otherwise(listed(F.array_intersect(extra, feature_names)))
     return (
-        split_files(files.where(F.col("feed").isin([feed.name for feed in FEEDS])))
+        with_header(files.where(F.col("feed").isin([feed.name for feed in FEEDS])))
         .withColumns({"names": lower_header(), "declared": declared})
         .select(
             "file_id",

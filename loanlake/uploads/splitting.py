@@ -1,7 +1,7 @@
 """Cutting uploaded file bodies into a header, lines and cells.
 
 Spark's CSV reader wants one header for all files and cannot say how many cells a line had, so uploads
-are split with array functions instead.
+are split with string and array functions instead.
 """
 
 import logging
@@ -14,13 +14,13 @@ from loanlake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
-LINES_PER_CHUNK = 1_000
+CHUNK_LENGTH = 100_000
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _CELL_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
 _BYTE_ORDER_MARK = r"^\x{FEFF}"
 _LINE_END = r"\r?\n"
-_FIRST_LINE = rf"(?s){_BYTE_ORDER_MARK}?+(?:{_LINE_END})*+(.+?)(?:{_LINE_END}|\z)"
+_FIRST_LINE = rf"(?s){_BYTE_ORDER_MARK}?+(?:{_LINE_END})*+(.*?)(?:{_LINE_END}|\z)"
 
 
 def split_cells(line: Column) -> Column:
@@ -35,36 +35,31 @@ def split_cells(line: Column) -> Column:
     return F.transform(cells, empty_to_null)
 
 
-def split_files(files: DataFrame) -> DataFrame:
-    """Each file's ``header`` cells (null if it has no line at all) and its non-empty data ``lines``.
-
-    The header is found on its own, so a file is cut into lines only if these are wanted.
-    """
-    all_lines = F.array_remove(F.split(F.regexp_replace("body", _BYTE_ORDER_MARK, ""), _LINE_END), "")
-    lines = F.filter(all_lines, lambda _, index: index > 0).alias("lines")
+def with_header(files: DataFrame) -> DataFrame:
+    """Each file with the ``header`` cells of its first non-empty line; null if it has no such line."""
     # Spark would paste the whole split into every test of the header. Filters stop at a generator.
     header = F.explode(F.array(split_cells(empty_to_null(F.col("first_line")))))
     return (
         files.withColumn("first_line", F.regexp_extract("body", _FIRST_LINE, 1))
         .withColumn("header", header)
-        .select("file_id", "feed", "file_name", "header", lines)
+        .drop("first_line")
     )
 
 
-def data_lines(split: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
-    """One row per data line, with its ``cells`` next to the file's other columns.
+def data_lines(files: DataFrame, chunk_length: int = CHUNK_LENGTH) -> DataFrame:
+    """One row per non-empty line below the header, with its ``cells`` in place of the file's ``body``.
 
-    Files are cut into chunks that are shuffled before their lines are parsed, so that one huge upload
-    is shared among tasks. What was worked out per file, such as column positions, travels once per chunk.
+    Bodies are cut into chunks of whole lines, which are shuffled before they are parsed, so that one huge
+    upload is shared among tasks. What was worked out per file, such as column positions, travels once per chunk.
     """
-    line_count = F.array_size("lines")
-    starts = F.when(line_count > 0, F.sequence(F.lit(1), line_count, F.lit(lines_per_chunk)))
-    chunks = F.transform(starts, lambda start: F.slice("lines", start, lines_per_chunk))
-    per_file = [name for name in split.columns if name != "lines"]
+    below_header = F.regexp_replace("body", _FIRST_LINE, "")
+    chunks = F.regexp_extract_all(below_header, F.lit(rf"(?s).{{1,{chunk_length}}}+[^\n]*+\n?"), 0)
+    per_file = [name for name in files.columns if name != "body"]
     return (
-        split.select(*per_file, F.posexplode(chunks).alias("chunk", "lines"))
+        files.select(*per_file, F.posexplode(chunks).alias("chunk", "text"))
         .repartition("file_id", "chunk")
-        .select(*per_file, F.explode("lines").alias("line"))
+        .select(*per_file, F.explode(F.split("text", _LINE_END)).alias("line"))
+        .where(F.col("line") != "")
         .select(*per_file, split_cells(F.col("line")).alias("cells"))
     )
 
@@ -86,7 +81,7 @@ def accepted(checked: DataFrame) -> DataFrame:
 
 def quarantine_rejected(checked: DataFrame, lake: Lake, name: str) -> int:
     """Add the files that a header check rejected to a quarantine table, once each and with the ``reason``."""
-    rejected = checked.select("file_id", "feed", "file_name", "reason", "header", "lines").dropna(subset="reason")
+    rejected = checked.select("file_id", "feed", "file_name", "reason", "body").dropna(subset="reason")
     table = lake.quarantine(name)
     if added := table.append_new(rejected, "file_id"):
         log.warning("%d files were rejected; see %s", added, table.path)

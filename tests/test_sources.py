@@ -4,9 +4,11 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from loanlake.functions.names import SchemaError
+from loanlake.months import month_range
 from loanlake.sources import storage
 from loanlake.sources.feeds import read_csv
 from loanlake.sources.tables import MonthlyTable, Table
@@ -89,6 +91,26 @@ def test_a_large_month_is_written_by_several_tasks_and_a_small_one_by_one(spark,
     assert len(files_in(monthly.path, JUNE)) == 1 and len(files_in(monthly.path, JULY)) > 2
 
 
+def test_tasks_that_fail_halfway_neither_double_rows_nor_counts(spark, tmp_path):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    rows = spark.range(0, 1000, 1, 4).mapInArrow(fail_once, "id bigint")
+    month = F.when(F.col("id") < 100, F.lit(JUNE)).otherwise(F.lit(JULY))
+    monthly = MonthlyTable(spark, str(tmp_path / "table"))
+    counts = monthly.replace_months(rows.withColumn("snapshot_date", month), SUMMER, by_month=True)
+    assert counts == monthly.row_counts(SUMMER) == {JUNE: 100, JULY: 900, AUGUST: 0}
+
+
+def test_row_counts_stay_exact_over_many_months(spark, tmp_path):
+    months = month_range("2015-01-01", "2024-12-01")
+    rows = spark.range(len(months) ** 2).withColumn("snapshot_date", F.lit(list(months))[F.sqrt("id").cast("int")])
+    counts = MonthlyTable(spark, str(tmp_path / "table")).replace_months(rows, months)
+    assert counts == {month: 2 * number + 1 for number, month in enumerate(months)}
+
+
 def test_a_new_column_is_null_in_older_months(spark, stored):
     stored.replace_months(table(spark, f"note string, {SCHEMA}", [("new", "c", JULY, 3)]), [JULY])
     assert listed(stored.read()) == [("a", JUNE, 1, None), ("c", JULY, 3, "new")]

@@ -31,15 +31,16 @@ def test_cells_are_split_as_a_csv_reader_splits_them(spark):
 
 def test_the_header_is_the_first_line_that_is_not_empty(spark):
     bodies = ["\ufeff\r\n\na,b\r\n1,2\r\n\r\n3\n", "a", "\ufeff", "\n\r\n", "", None]
-    split = splitting.split_files(uploads(spark, *(("loans", body) for body in bodies))).orderBy("file_id").collect()
-    assert [row.header for row in split] == [["a", "b"], ["a"], None, None, None, None]
-    assert [row.lines or [] for row in split] == [["1,2", "3"], [], [], [], [], []]
+    files = splitting.with_header(uploads(spark, *(("loans", body) for body in bodies)))
+    assert [row.header for row in files.orderBy("file_id").collect()] == [["a", "b"], ["a"], None, None, None, None]
+    assert [row.cells for row in splitting.data_lines(files).collect()] == [["1", "2"], ["3"]]
 
 
-def test_a_long_file_keeps_every_line_across_chunks(spark):
-    split = splitting.split_files(uploads(spark, ("loans", "n\n" + "\n".join(map(str, range(25))))))
-    lines = splitting.data_lines(split, lines_per_chunk=4).collect()
-    assert sorted(int(row.cells[0]) for row in lines) == list(range(25))
+@pytest.mark.parametrize("chunk_length", [1, 2, 3, 4, 17])
+def test_a_file_keeps_every_line_wherever_its_chunks_end(spark, chunk_length):
+    files = uploads(spark, ("loans", "n\n" + "\r\n".join(map(str, range(25)))))
+    lines = splitting.data_lines(files, chunk_length).collect()
+    assert sorted(row.cells for row in lines) == sorted([str(number)] for number in range(25))
 
 
 def test_loan_files_are_read_by_header_and_unusable_ones_quarantined(spark, lake):
