@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlake.months import MONTH
@@ -13,20 +13,25 @@ _HLL_LOG_REGISTERS = 14
 # A quantile is at most one part in this many off in rank.
 _QUANTILE_ACCURACY = 2_000
 
+# Sketches are merged in this many groups first, so that no task has to take in those of all input tasks.
+_MERGE_GROUPS = 512
+
 
 def active_borrowers(loans: DataFrame) -> DataFrame:
     """Rows and estimated distinct customers and loans per month, per year and overall.
 
     The loans are sketched once, by month. Years and the total are unions of those sketches.
     """
-    monthly = loans.groupBy(MONTH).agg(
-        F.count("*").alias("rows"),
-        F.hll_sketch_agg("customer_id", _HLL_LOG_REGISTERS).alias("customers"),
-        F.hll_sketch_agg("loan_id", _HLL_LOG_REGISTERS).alias("loans"),
-    )
     periods = F.array(F.date_format(MONTH, "yyyy-MM"), F.date_format(MONTH, "yyyy"), F.lit("all"))
     return (
-        monthly.withColumn("period_name", F.explode(periods))
+        loans.select(MONTH, "customer_id", "loan_id", _merge_group())
+        .groupBy(MONTH, "merge_group")
+        .agg(
+            F.count("*").alias("rows"),
+            F.hll_sketch_agg("customer_id", _HLL_LOG_REGISTERS).alias("customers"),
+            F.hll_sketch_agg("loan_id", _HLL_LOG_REGISTERS).alias("loans"),
+        )
+        .withColumn("period_name", F.explode(periods))
         .groupBy("period_name")
         .agg(
             F.sum("rows").alias("row_count"),
@@ -51,19 +56,32 @@ def monthly_quantiles(rows: DataFrame, columns: Sequence[str], percents: Sequenc
 def heavy_customers(loans: DataFrame, share: float = 0.01) -> DataFrame:
     """Every customer id with at least ``share`` of the rows, and none with under half of that.
 
-    A frequent-items sketch errs by a few hundredths of ``share`` at this size, so a cut midway between
-    the two bounds keeps both. No customer id is shuffled.
+    Each merge group nominates its commonest ids from a frequent-items sketch, and only those are shuffled.
+    Their summed counts err by under a tenth of ``share``, so a cut midway between the two bounds keeps both.
     """
-    candidates, tracked = int(2 / share) + 1, int(100 / share)
-    commonest = F.expr(f"approx_top_k(customer_id, {candidates}, {tracked})")
+    nominees = F.expr(f"approx_top_k(customer_id, {int(20 / share)}, {int(100 / share)})")
+    # The number of all rows travels as the count of the null id, which therefore always leads.
+    everyone = F.struct(F.lit(None).cast("string").alias("item"), F.count("*").alias("count"))
+    customer = F.col("customer_id")
     return (
-        loans.where(F.col("customer_id").isNotNull())
-        .agg(commonest.alias("top"), F.count("*").alias("total_rows"))
-        .select(F.inline("top").alias("customer_id", "approx_rows"), "total_rows")
-        .where(F.col("approx_rows") >= 0.75 * share * F.col("total_rows"))
+        loans.where(customer.isNotNull())
+        .select(customer, _merge_group())
+        .groupBy("merge_group")
+        .agg(F.array_append(nominees, everyone).alias("nominees"))
+        .select(F.inline("nominees").alias("customer_id", "rows"))
+        .groupBy(customer)
+        .agg(F.sum("rows").alias("approx_rows"))
+        .orderBy(F.desc("approx_rows"))
+        .limit(int(2 / share) + 1)
+        .withColumn("total_rows", F.max("approx_rows").over(Window.partitionBy()))
+        .where(customer.isNotNull() & (F.col("approx_rows") >= 0.75 * share * F.col("total_rows")))
     )
 
 
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
+
+
 def _distinct_estimate(sketch: Column) -> Column:
     # An unmerged sketch estimates from its update history. Merging it with itself discards that history,
     # which makes the estimate independent of row order and repeats.

@@ -23,7 +23,6 @@ from loanlake.sources.feeds import (
     Feed,
 )
 from loanlake.sources.lake import Lake
-from loanlake.sources.storage import staged
 from loanlake.sources.tables import MonthlyTable, RowCounts
 from loanlake.uploads.features import check_feature_files, keyed_lines
 from loanlake.uploads.splitting import accepted, cell, lower_header, quarantine_rejected
@@ -47,11 +46,11 @@ def backfill_features_from_uploads(
     that declares it and gets the feed as a prefix elsewhere, so one branch's file cannot stop the job.
     """
     months = month_range(start, end)
-    with staged(check_feature_files(files)) as checked:
-        usable = accepted(checked)
-        columns = discover_columns(usable)
-        landing = [partial(_land_and_clean, usable, feed, names, lake, months) for feed, names in columns.items()]
-        run_together(lake.spark, [*landing, partial(quarantine_rejected, checked, lake, "feature_files")])
+    checked = check_feature_files(files)
+    usable = accepted(checked)
+    columns = discover_columns(usable)
+    landing = [partial(_land_and_clean, usable, feed, names, lake, months) for feed, names in columns.items()]
+    run_together(lake.spark, [*landing, partial(quarantine_rejected, checked, lake, "feature_files")])
 
     labelled, loan_labels = labelled_months(labels, months)
     tables = []

@@ -46,7 +46,8 @@ def test_quantiles_are_values_of_about_the_right_rank(spark):
     ]
 
 
-def test_heavy_customers_stand_out_from_a_long_tail(spark):
+def test_heavy_customers_stand_out_from_a_long_tail(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     per_mille = F.col("id") % 1000
     customer = (
         F.when(per_mille < 333, "pooled")
