@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.operators.joins import ROW_OVERHEAD_BYTES, lookup_join
-from loanlake.sources.storage import checkpoint
+from loanlake.sources.storage import checkpoint, work_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return checkpoint(ordered.where(F.col("a") != F.col("b")).distinct())
+    return work_table(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
 def _labelling_bytes(edges: DataFrame) -> int:

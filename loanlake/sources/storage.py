@@ -81,8 +81,16 @@ def staging_folder(spark: SparkSession) -> Iterator[str]:
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """``rows``, computed once into a staging folder for as long as the block runs."""
     with staging_folder(rows.sparkSession) as folder:
-        rows.write.parquet(folder)
-        yield rows.sparkSession.read.schema(rows.schema).parquet(folder)
+        yield _written(rows, folder)
+
+
+def work_table(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back.
+
+    Unlike a checkpoint, which inherits the size that Spark guessed for its plan, a table has its true size.
+    A loop of joins needs that: it would multiply the guesses until planning takes longer than the work.
+    """
+    return _written(rows, work_folder(rows.sparkSession, "table"))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -91,3 +99,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

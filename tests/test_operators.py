@@ -168,6 +168,13 @@ def test_components_of_chains_stars_loops_and_random_links(spark, chance):
     assert components_of(spark, edges) == groups_by_flooding(edges)
 
 
+def test_the_many_steps_of_a_long_chain_do_not_inflate_its_plan(spark):
+    labels = connected_components(spark.range(5_000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")))
+    assert list(bag(labels, "component").values()) == [5_001]
+    guessed_size = labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert len(str(guessed_size)) < 1_000
+
+
 def test_components_need_no_broadcast(spark, nothing_broadcast):
     edges = [(node, node + 1) for node in range(12) if node != 8]
     assert components_of(spark, edges) == groups_by_flooding(edges)
