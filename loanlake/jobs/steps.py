@@ -58,6 +58,9 @@ def build_labels(lake: Lake, months: Months, rule: LabelRule = STANDARD_RULE) ->
 def build_feature_store(lake: Lake, labels: MonthlyTable, months: Months) -> RowCounts:
     """Attach the silver features to ``labels``. A month without labels is not touched and gets no count."""
     labelled, loan_labels = labelled_months(labels, months)
+    for table in map(lake.silver, FEATURE_FEEDS):
+        if absent := table.unwritten_months(labelled):
+            log.warning("%s has no rows for %s; its features will be null", table.path, ", ".join(map(str, absent)))
     tables = {feed: lake.silver(feed).read(labelled) for feed in FEATURE_FEEDS}
     return lake.features.replace_months(gold.feature_store(loan_labels, tables), labelled)
 

@@ -169,6 +169,11 @@ class MonthlyTable(Table):
         folders = [] if self._is_streamed() else self._month_folders(self.path, months)
         return self._load(folders or [self.path]).where(in_months(months))
 
+    def unwritten_months(self, months: Months) -> Months:
+        """Those of ``months`` that never had a row. This lists one folder and runs no job."""
+        names = storage.list_names(self.spark, self.path)
+        return [month for month in months if f"{MONTH}={month}" not in names]
+
     def row_counts(self, months: Months) -> RowCounts:
         """The number of stored rows in each of ``months``."""
         stored = dict(self.read(months).groupBy(MONTH).count().collect()) if self._has_files() else {}

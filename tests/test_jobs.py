@@ -10,7 +10,7 @@ from loanlake.jobs import corrections, features, labels, steps
 from loanlake.jobs.ledger import Ledger
 from loanlake.plans.layers import Layers
 from loanlake.policy import LabelRule
-from loanlake.sources.feeds import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LOANS
+from loanlake.sources.feeds import ATTRIBUTES, CLICKSTREAM, FEEDS, FINANCIALS, LOANS
 from tests.rows import (
     AUGUST,
     JULY,
@@ -134,6 +134,7 @@ def test_months_without_labels_are_skipped_and_caught_up_later(book, feeds, lake
     with caplog.at_level(logging.WARNING):
         assert features.backfill_features(feeds, lake.labels, lake, JUNE, AUGUST) == {JULY: 1}
     assert "no labels for 2023-06-01, 2023-08-01" in caplog.text
+    assert "silver/attributes has no rows for 2023-07-01" in caplog.text
     assert lake.filled_loans.read().count() == len(BOOK)
     july_files = files_in(lake.features.path, JULY)
 
@@ -155,6 +156,16 @@ def test_a_feature_backfill_before_any_label_builds_an_empty_store(feeds, lake):
     assert lake.features.read().isEmpty() and "income_per_click" in lake.features.read().columns
 
 
+def test_a_written_lake_shows_the_same_layers_as_its_sources(spark, odd_dir, lake):
+    derived, written = Layers(spark, odd_dir, SUMMER), Layers(spark, lake.root, SUMMER)
+    sources = {feed: derived.source(feed.table) for feed in FEEDS}
+    labels.backfill_labels(sources[LOANS], lake, JUNE, AUGUST)
+    features.backfill_features(sources, lake.labels, lake, JUNE, AUGUST)
+    for layer in (Layers.raw_loans, Layers.loans, Layers.labels, Layers.feature_store):
+        assert bag(layer(written)) == bag(layer(derived))
+    assert bag(written.silver(ATTRIBUTES, ["tax_ref", "age"])) == bag(derived.silver(ATTRIBUTES, ["tax_ref", "age"]))
+
+
 MESSAGES = [
     message(9, 1, loan("L1", overdue_amt=900)),
     message(2, 5, loan("L1", overdue_amt=200)),
