@@ -36,7 +36,7 @@ def ever_bad(loans: DataFrame, rule: LabelRule = STANDARD_RULE) -> DataFrame:
         loans.where(F.col("loan_id").isNotNull() & mob.between(1, rule.mob))
         .groupBy("loan_id")
         .agg(
-            F.lit(mobs_seen).alias("mobs_seen"),
+            mobs_seen.alias("mobs_seen"),
             F.max("dpd").alias("worst_dpd"),
             first_bad_mob.alias("first_bad_mob"),
             F.when(first_bad_mob.isNotNull(), 1).when(F.max(mob) == rule.mob, 0).alias("label"),

@@ -120,8 +120,11 @@ class Table:
 
     def _load(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.format(self.file_format).options(**self._options, basePath=self.path)
-        schema = self._schema()
-        return reader.load(folders) if schema is None else reader.schema(schema).load(folders).to(schema)
+        if schema := self._schema():
+            return reader.schema(schema).load(folders).to(schema)
+        # Another program wrote this table, perhaps as a plain folder per month with the date inside the files.
+        partitioned = any("=" in name for name in storage.list_names(self.spark, self.path))
+        return reader.load(folders, recursiveFileLookup=not partitioned)
 
     def _gather(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together so that they are written as few, full files.

@@ -16,6 +16,7 @@ def column_types(files: DataFrame) -> DataFrame:
     """The narrowest type that fits all cells of each column of each file, and the number of its values."""
     key = ["file_id", "index"]
     columns = with_header(files).select("file_id", "feed", F.posexplode("header").alias("index", "column_name"))
+    # For an inner explode Spark would add a test for empty arrays, and split every line twice.
     values = (
         data_lines(files.select("file_id", "body"))
         .select("file_id", F.posexplode_outer("cells").alias("index", "cell"))

@@ -78,6 +78,15 @@ def test_reading_a_month_lists_no_other(stored):
     assert {Path(path).parent.name for path in stored.read([JULY]).inputFiles()} == {"snapshot_date=2023-07-01"}
 
 
+def test_a_table_written_elsewhere_may_be_partitioned_or_have_a_plain_folder_per_month(spark, tmp_path):
+    for month in (JUNE, JULY):
+        rows = table(spark, SCHEMA, [("a", month, month.month)])
+        rows.write.parquet(f"{tmp_path}/plain/delivery_{month:%Y_%m}.parquet")
+        rows.write.parquet(f"{tmp_path}/partitioned", "append", "snapshot_date")
+    for layout in ("plain", "partitioned"):
+        assert listed(MonthlyTable(spark, f"{tmp_path}/{layout}").read([JULY]), "snapshot_date", "size") == [(JULY, 7)]
+
+
 def test_filters_and_columns_reach_the_files(stored):
     plan = plan_of(stored.read().where("size = 2").select("size"))
     assert "EqualTo(size,2)" in plan and "ReadSchema: struct<size:int>" in plan
