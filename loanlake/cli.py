@@ -58,7 +58,7 @@ _OPTIONS = {
     "--model-dir": {"help": "folder in which a trained model is saved"},
     "feed": {"choices": list(_FEEDS_BY_NAME)},
     "feature_feed": {"choices": [feed.name for feed in FEATURE_FEEDS]},
-    "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of: %(choices)s"},
+    "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of the queries below"},
 }
 _RANGE, _RULE = ("--start", "--end"), ("--dpd", "--mob")
 _ALL_FEEDS = tuple(f"--{feed.name}" for feed in FEEDS)
@@ -228,6 +228,9 @@ def parse_args(argv: Sequence[str] | None = None) -> Namespace:
         subcommand.set_defaults(command=command)
         for option in options:
             subcommand.add_argument(option, **_OPTIONS[option])
+        if "query" in options:
+            subcommand.formatter_class = argparse.RawDescriptionHelpFormatter
+            subcommand.epilog = "queries:" + "".join(f"\n  {key}\n      {QUERIES[key].__doc__}" for key in QUERIES)
 
     args = parser.parse_args(argv)
     if "mob" in args:

@@ -5,6 +5,7 @@ from functools import partial
 import pytest
 
 from loanlake import cli
+from loanlake.catalog import QUERIES
 from loanlake.sources.feeds import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LOANS
 from loanlake.sources.lake import Lake
 from tests.rows import AUGUST, JULY, clicks, feature, listed, loan, message, message_table, table, write_csv
@@ -48,6 +49,13 @@ def test_wrong_dates_are_refused_before_anything_runs(tmp_path, capsys, argument
     assert not list(tmp_path.iterdir())
 
 
+def test_the_help_says_what_each_query_does(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["report", "--help"])
+    shown = capsys.readouterr().out
+    assert all(name in shown and query.__doc__ in shown for name, query in QUERIES.items())
+
+
 def test_the_label_commands(spark, tmp_path, lake, feed_options):
     loans, command = feed_options[0], partial(run, lake)
     command("land-snapshot", loans, "--single-line", "--snapshot-date=2023-8-1")
@@ -64,6 +72,7 @@ def test_the_label_commands(spark, tmp_path, lake, feed_options):
 
     message_table(spark, message(1, 1, loan("L2", AUGUST, overdue_amt=100))).write.parquet(f"{tmp_path}/messages")
     command("rerun-month", loans, f"--restatements={tmp_path}/messages", "--snapshot-date=2023-08-01")
+    command("stream-restatements", f"--restatements={tmp_path}/messages")
     command("apply-restatements", f"--restatements={tmp_path}/messages")
     assert listed(lake.label_changes.read(), "loan_id", "change_type") == [("L2", "flipped")]
 
@@ -87,6 +96,11 @@ def test_the_feature_commands_read_a_label_store_elsewhere(spark, tmp_path, lake
     command("report", "attribute_history")
     assert "2023-07-01" in capsys.readouterr().out
 
+    upload = (1, "attributes", "branch.csv", "CustomerId,Date,pet_count\nC2,2023/8/1,3")
+    table(spark, "file_id int, feed string, file_name string, body string", [upload]).write.parquet(f"{tmp_path}/files")
+    run(elsewhere, "backfill-uploads", f"--uploads={tmp_path}/files")
+    assert listed(elsewhere.features.read(), "customer_id", "pet_count") == [("C1", None), ("C2", 3)]
+
 
 def test_the_stream_commands(lake, folders, feed_options):
     command, loans = partial(run, lake), f"--inbox={folders['loans']}"
