@@ -119,6 +119,8 @@ class Table:
         return storage.exists(self.spark, f"{self.path}/_spark_metadata")
 
     def _load(self, folders: list[str]) -> DataFrame:
+        if storage.read_note(self.spark, self._pending_note):
+            raise RuntimeError(f"{self.path} is half rewritten; wait for its writer, or rerun it if it has stopped")
         reader = self.spark.read.format(self.file_format).options(**self._options, basePath=self.path)
         if schema := self._schema():
             return reader.schema(schema).load(folders).to(schema)

@@ -144,13 +144,30 @@ def test_a_rewrite_that_stopped_while_publishing_is_finished_by_the_next_writer(
     monkeypatch.setattr(stored, "_publish", lose_the_month)
     with pytest.raises(InterruptedError):
         stored.rewrite_months(lambda rows: rows.distinct(), [JULY])
-    assert stored.row_counts([JULY]) == {JULY: 0}
+    assert spark.read.parquet(stored.path).count() == 1
+    with pytest.raises(RuntimeError, match="half rewritten"):
+        stored.read([JULY])
 
     reopened = MonthlyTable(spark, stored.path)
     reopened.replace_months(table(spark, SCHEMA, [("c", AUGUST, 3)]), [AUGUST])
     assert listed(reopened.read()) == [("a", JUNE, 1), ("b", JULY, 2), ("c", AUGUST, 3)]
 
 
+def test_a_whole_table_that_was_lost_while_publishing_is_restored_too(spark, tmp_path, monkeypatch):
+    def lose_the_table(staged):
+        staged.limit(0).write.parquet(whole.path, "overwrite")
+        raise InterruptedError
+
+    whole = Table(spark, str(tmp_path / "table"))
+    whole.rewrite(lambda _: spark.range(2))
+    monkeypatch.setattr(whole, "overwrite", lose_the_table)
+    with pytest.raises(InterruptedError):
+        whole.rewrite(lambda rows: rows.union(spark.range(2, 3)))
+
+    Table(spark, whole.path).rewrite(lambda rows: rows.union(spark.range(3, 4)))
+    assert listed(whole.read()) == [(0,), (1,), (2,), (3,)]
+
+
 def test_appending_new_keys_twice_adds_them_once(spark, tmp_path):
     quarantine = Table(spark, str(tmp_path / "table"))
     assert quarantine.append_new(table(spark, "id int", [(1,)]), "id") == 1

@@ -136,6 +136,21 @@ def test_a_later_click_row_replaces_the_stored_one_only_if_it_sorts_first(spark,
     assert files_in(stored.path, JUNE) == june_files
 
 
+def test_an_upsert_may_be_stopped_in_the_middle_of_a_batch(spark, tmp_path, lake):
+    inbox = Inbox(spark, tmp_path, CLICKSTREAM)
+    start = partial(features.stream_silver, inbox.stream, lake, SUMMER)
+    inbox.deliver(clicks("kept"), clicks("replaced", fe_1=5))
+    wait_for(start())
+    inbox.deliver(clicks("added"), clicks("replaced", fe_1=4))
+    for seconds in (0.5, 1.0, 1.5):
+        (query,) = start()
+        query.awaitTermination(seconds)
+        query.stop()
+    wait_for(start())
+    stored = lake.silver(CLICKSTREAM).read()
+    assert listed(stored, "customer_id", "fe_1") == [("added", 1), ("kept", 1), ("replaced", 4)]
+
+
 def test_an_older_restatement_never_replaces_a_newer_one(spark, tmp_path, lake):
     labels.backfill_labels(loan_feed(spark, loan("L1"), loan("L2"), loan("L2")), lake, JUNE, AUGUST)
     folder = str(tmp_path / "messages")
