@@ -1,4 +1,5 @@
 -- Every customer with all those reachable through shared identifiers.
+-- This pairs all holders of an identifier, so it is only fit for small samples.
 -- uses: unique_attributes
 WITH RECURSIVE holdings AS (
     SELECT customer_id, tax_ref AS identifier FROM unique_attributes WHERE tax_ref SIMILAR TO 'TX-\d+'
