@@ -17,7 +17,7 @@ MAX_HEAVY_KEYS = 10_000
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 80
 
-_PIECE, _PIECES = "_piece", "_pieces"
+_PIECE, _PIECES, _ROWS = "_piece", "_pieces", "_rows"
 
 
 def salted_join(
@@ -27,15 +27,18 @@ def salted_join(
     row_id: Column,
     how: str = "inner",
     rows_per_piece: int = ROWS_PER_PIECE,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which the heavy keys of ``rows`` are cut into pieces.
 
     ``row_id`` deals a key's rows among its pieces, and must come out the same when a task is retried.
-    Only the lookup rows of heavy keys are copied.
+    Only the lookup rows of heavy keys are copied. If a column of the lookup already counts each key's
+    ``rows``, naming it as ``counted_in`` saves a pass over them.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join would return the copies made of lookup rows")
-    count_pieces = _piece_counter(rows, keys, rows_per_piece)
+    counts = lookup.select(*keys, F.col(counted_in).alias(_ROWS)) if counted_in else None
+    count_pieces = _piece_counter(rows, keys, rows_per_piece, counts)
     dealt = count_pieces(rows).withColumn(_PIECE, _own_piece(row_id)).drop(_PIECES)
     copied = count_pieces(lookup).withColumn(_PIECE, F.explode(_all_pieces())).drop(_PIECES)
     return dealt.join(copied, [*keys, _PIECE], how).drop(_PIECE)
@@ -114,16 +117,21 @@ def as_of_join(
     )
 
 
-def _piece_counter(rows: DataFrame, keys: Sequence[str], rows_per_piece: int) -> Callable[[DataFrame], DataFrame]:
+def _piece_counter(
+    rows: DataFrame, keys: Sequence[str], rows_per_piece: int, counts: DataFrame | None = None
+) -> Callable[[DataFrame], DataFrame]:
     """A transformation that gives any table the number of pieces that each key of ``rows`` is cut into.
 
     Heavy keys are broadcast as 64-bit hashes, so the broadcast is at most ``MAX_HEAVY_KEYS`` rows of fixed
     width whatever the table holds. A key that shares a heavy key's hash is merely cut without need.
     """
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    if counts is None:
+        counts = rows.groupBy(key_hash.alias("_key_hash")).agg(F.count("*").alias(_ROWS))
+    else:
+        counts = counts.withColumn("_key_hash", key_hash)
     heavy = (
-        rows.groupBy(key_hash.alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / rows_per_piece).alias(_PIECES))
+        counts.select("_key_hash", F.ceil(F.col(_ROWS) / rows_per_piece).alias(_PIECES))
         .where(F.col(_PIECES) > 1)
         .orderBy(F.desc(_PIECES), "_key_hash")
         .limit(MAX_HEAVY_KEYS)
