@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loanlake.functions.dates import midnight_date, normalized_date
 from loanlake.functions.delinquency import is_bad
-from loanlake.months import MONTH, Months, in_months
+from loanlake.months import MONTH, Months, Period, in_months
 from loanlake.plans import bronze, silver
 from loanlake.policy import STANDARD_RULE, LabelRule
 from loanlake.sources.feeds import LOANS
@@ -40,7 +40,7 @@ def label_coverage(loans: DataFrame, months: Months, rule: LabelRule = STANDARD_
     )
 
 
-def route_differences(source: DataFrame, months: Months, rule: LabelRule = STANDARD_RULE) -> DataFrame:
+def route_differences(source: DataFrame, months: Period, rule: LabelRule = STANDARD_RULE) -> DataFrame:
     """Per month, the rows of the loan feed that both bronze tables land, and those that only one does.
 
     Labels come from the raw table, so a row that needs its date repaired takes its label with it.

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlake.audits import cleaning, keys, labelling, loans, sketches, volumes
 from loanlake.jobs.steps import quarantine_rejects
-from loanlake.months import MONTH, Months
+from loanlake.months import MONTH, Period
 from loanlake.parallel import run_together
 from loanlake.plans.layers import Layers
-from loanlake.policy import HISTORY_MONTHS
 from loanlake.sources.feeds import FEATURE_FEEDS, FEEDS, FINANCIALS, LOANS, REQUESTS_TABLE, read_extract
 from loanlake.sources.lake import Lake
 from loanlake.sources.tables import describe_columns
@@ -21,7 +20,7 @@ WATCHED_FINANCIALS = ("annual_income", "debt_amt", "utilization_ratio", "bureau_
 WATCHED_PERCENTS = (1, 25, 50, 75, 99)
 
 
-def layer_row_counts(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def layer_row_counts(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """Row counts of every bronze, silver and gold table by month, with totals, to reconcile a backfill."""
     layers = Layers(spark, data_dir, months)
     tables = {
@@ -32,24 +31,24 @@ def layer_row_counts(spark: SparkSession, data_dir: str, months: Months = HISTOR
         "label_store_backfill": layers.labels(),
         "feature_store_backfill": layers.feature_store(keep=[]),
     }
-    return volumes.row_counts(tables, months)
+    return volumes.row_counts(tables, layers.calendar(*tables.values()))
 
 
-def label_store_preview(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def label_store_preview(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """The first twenty rows and the size of the written label store. Its columns are logged."""
     labels = Layers(spark, data_dir, months).written_labels()
     log.info("the label store has the columns %s", describe_columns(labels))
     return volumes.preview(labels, [MONTH, "loan_id", "customer_id", "label"])
 
 
-def store_column_report(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def store_column_report(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """The columns and types of the label store and the feature store, and how often each column is filled."""
     layers = Layers(spark, data_dir, months)
     labels = volumes.column_report("label_store", layers.labels())
     return labels.union(volumes.column_report("feature_store", layers.feature_store()))
 
 
-def backfill_month_plan(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def backfill_month_plan(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """The months of each requested backfill, and whether they have labels to build on."""
     layers = Layers(spark, data_dir, months)
     requests = layers.source(REQUESTS_TABLE)
@@ -59,77 +58,81 @@ def backfill_month_plan(spark: SparkSession, data_dir: str, months: Months = HIS
     return volumes.month_plan(requests, layers.labels())
 
 
-def bronze_reject_quarantine(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def bronze_reject_quarantine(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """Quarantine the source rows that fall into no month, and count them by feed and date text."""
-    sources = {feed: read_extract(spark, data_dir, feed.table) for feed in FEEDS}
-    return volumes.reject_counts(quarantine_rejects(sources, Lake.fresh(spark), months))
+    layers = Layers(spark, data_dir, months)
+    sources = {feed: layers.source(feed.table) for feed in FEEDS}
+    return volumes.reject_counts(quarantine_rejects(sources, Lake.fresh(spark), layers.months))
 
 
-def loan_cast_failures(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def loan_cast_failures(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """Per month and column, the loan cells that are missing or lost when the schema is enforced."""
     return cleaning.cast_failures(Layers(spark, data_dir, months).raw_loans())
 
 
-def feature_cleaning_loss(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def feature_cleaning_loss(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """Per feature column, what cleaning changes and how many values the numeric name rules destroy."""
     layers = Layers(spark, data_dir, months)
     return reduce(DataFrame.union, (cleaning.cleaning_loss(layers.bronze(feed), feed) for feed in FEATURE_FEEDS))
 
 
-def feature_key_conflicts(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def feature_key_conflicts(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """Customer-months that come more than once in a feature feed, as harmless repeats or as conflicts."""
     layers = Layers(spark, data_dir, months)
     audits = [partial(keys.key_conflicts, layers.bronze(feed), feed) for feed in FEATURE_FEEDS]
     return reduce(DataFrame.union, run_together(spark, audits))
 
 
-def customer_label_conflicts(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def customer_label_conflicts(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """Customer-months with several labels, where the feature store keeps one and may hide a default."""
     return keys.label_conflicts(Layers(spark, data_dir, months).labels())
 
 
-def feature_join_coverage(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def feature_join_coverage(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """Per month, how many labels find their features and how many miss only through a dirty id."""
     layers = Layers(spark, data_dir, months)
     return keys.join_coverage(layers.labels(), {feed: layers.silver(feed, keep=[]) for feed in FEATURE_FEEDS})
 
 
-def arrears_without_dpd(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def arrears_without_dpd(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """Loan rows that owe money but get no days past due, and so pass as good."""
     return loans.undated_arrears(Layers(spark, data_dir, months).loans())
 
 
-def exact_money_dpd_diff(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def exact_money_dpd_diff(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """Loan rows whose days past due are distorted because money is held as 32-bit floats."""
     return loans.float_distortions(Layers(spark, data_dir, months).raw_loans())
 
 
-def loan_ledger_breaks(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def loan_ledger_breaks(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """Loan months whose arrears or balance do not add up with the month before."""
     return loans.ledger_breaks(Layers(spark, data_dir, months).loans())
 
 
-def loan_snapshot_gaps(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def loan_snapshot_gaps(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """Runs of missing months in each loan's history, and whether they cost the loan its label."""
     return loans.snapshot_gaps(Layers(spark, data_dir, months).loans())
 
 
-def label_coverage_by_vintage(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def label_coverage_by_vintage(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """Per loan cohort, the loans that got a label, why the others did not, and how many of each went bad."""
-    return labelling.label_coverage(Layers(spark, data_dir, months).loans(), months)
+    layers = Layers(spark, data_dir, months)
+    silver_loans = layers.loans()
+    return labelling.label_coverage(silver_loans, layers.calendar(silver_loans))
 
 
-def loan_route_differences(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def loan_route_differences(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """Per month, the loan rows that only one of the two bronze tables lands, and the labels lost by that."""
-    return labelling.route_differences(read_extract(spark, data_dir, LOANS.table), months)
+    layers = Layers(spark, data_dir, months)
+    return labelling.route_differences(layers.source(LOANS.table), layers.months)
 
 
-def approx_active_borrowers(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def approx_active_borrowers(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """Estimated distinct borrowers and loans per month, per year and overall."""
     return sketches.active_borrowers(Layers(spark, data_dir, months).raw_loans())
 
 
-def approx_financial_quantiles(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def approx_financial_quantiles(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """Estimated monthly quantiles of the main financial features, to watch their ranges and outliers."""
     financials = Layers(spark, data_dir, months).silver(FINANCIALS, WATCHED_FINANCIALS)
     return sketches.monthly_quantiles(financials, WATCHED_FINANCIALS, WATCHED_PERCENTS)

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlake.catalog import QUERIES
 from loanlake.features.serving import update_serving_table
 from loanlake.jobs import corrections, features, labels, steps
-from loanlake.months import month_range, parse_day, parse_month
+from loanlake.months import EVERY_MONTH, parse_day, parse_month, period
 from loanlake.plans.layers import Layers
-from loanlake.policy import BAD_DPD, HISTORY_MONTHS, LABEL_MOB, LabelRule
+from loanlake.policy import BAD_DPD, LABEL_MOB, LabelRule
 from loanlake.sources.feeds import FEATURE_FEEDS, FEEDS, LOANS, RESTATEMENT_SCHEMA, Feed, read_arrivals, read_csv
 from loanlake.sources.lake import Lake
 from loanlake.sources.tables import MonthlyTable
@@ -41,8 +41,8 @@ _DAY, _MONTH = partial(_date_argument, parse_day), partial(_date_argument, parse
 _OPTIONS = {
     "--lake": {"required": True, "help": "root folder of the lake"},
     "--snapshot-date": {"required": True, "type": _MONTH, "help": "first day of the month, such as 2023-07-01"},
-    "--start": {"type": _DAY, "default": HISTORY_MONTHS[0], "help": "a day in the first month (default %(default)s)"},
-    "--end": {"type": _DAY, "default": HISTORY_MONTHS[-1], "help": "a day in the last month (default %(default)s)"},
+    "--start": {"type": _DAY, "help": "a day in the first month (default: however early)"},
+    "--end": {"type": _DAY, "help": "a day in the last month (default: however late)"},
     "--dpd": {"type": int, "default": BAD_DPD, "help": "days past due from which a loan is bad (default %(default)s)"},
     "--mob": {"type": int, "default": LABEL_MOB, "help": "month on book at which it is judged (default %(default)s)"},
     **{f"--{feed.name}": {"required": True, "help": f"CSV files of the {feed.name} feed"} for feed in FEEDS},
@@ -210,7 +210,8 @@ def stream_features(lake: Lake, args: Namespace) -> None:
 def report(lake: Lake, args: Namespace) -> None:
     """Run a named query on the lake, or on a folder of Parquet source extracts given in its place."""
     query = QUERIES[args.query]
-    settings = {name: value for name, value in vars(args).items() if name in inspect.signature(query).parameters}
+    given = {name: value for name, value in vars(args).items() if value not in (None, EVERY_MONTH)}
+    settings = {name: value for name, value in given.items() if name in inspect.signature(query).parameters}
     result = query(lake.spark, lake.root, **settings)
     if args.output:
         result.write.parquet(args.output)
@@ -236,7 +237,7 @@ def parse_args(argv: Sequence[str] | None = None) -> Namespace:
     if "mob" in args:
         args.rule = LabelRule(args.dpd, args.mob)
     if "start" in args:
-        args.months = month_range(args.start, args.end)
+        args.months = period(args.start, args.end)
         if not args.months:
             parser.error(f"no month lies between {args.start} and {args.end}")
     return args

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from loanlake.features import application, history, links, power, serving, statistics
 from loanlake.functions.numbers import to_count
-from loanlake.months import Months
+from loanlake.months import Period
 from loanlake.plans.layers import Layers
-from loanlake.policy import HISTORY_MONTHS, RISK_FEATURES
+from loanlake.policy import RISK_FEATURES
 from loanlake.sources.feeds import ATTRIBUTES, CLICKSTREAM, FINANCIALS
 from loanlake.sources.lake import Lake
 
@@ -18,81 +18,82 @@ TRACKED_ATTRIBUTES = ("occupation", "dependents_count")
 
 
 def application_time_features(
-    spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS, keep: Sequence[str] | None = None
+    spark: SparkSession, data_dir: str, months: Period | None = None, keep: Sequence[str] | None = None
 ) -> DataFrame:
     """Each labelled loan with the features known when it started: all of them, or those in ``keep``."""
     layers = Layers(spark, data_dir, months)
     return application.features_at_application(layers.loans(), layers.silver_features(keep))
 
 
-def prior_loan_features(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def prior_loan_features(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """For each loan, the borrower's record with this lender as known on the day it started."""
     return application.prior_loans(Layers(spark, data_dir, months).loans())
 
 
-def coerce_account_counts(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def coerce_account_counts(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """The number of bank accounts, which the name rules leave as text, as a whole number."""
     accounts = Layers(spark, data_dir, months).silver(FINANCIALS, ["num_bank_accounts"])
     return accounts.withColumn("account_count", to_count(F.col("num_bank_accounts")))
 
 
-def rolling_click_features(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def rolling_click_features(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """Three-month trend features of each customer's online activity."""
     return history.click_trends(Layers(spark, data_dir, months).silver(CLICKSTREAM))
 
 
-def attribute_history(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def attribute_history(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """Each customer's occupation and number of dependents as versions with validity periods."""
     return history.versions(Layers(spark, data_dir, months).silver(ATTRIBUTES, TRACKED_ATTRIBUTES), TRACKED_ATTRIBUTES)
 
 
-def latest_customer_features(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def latest_customer_features(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """A serving table with each customer's newest features, loaded and then updated year by year."""
-    lake = Lake.fresh(spark)
-    for _, year in groupby(months, lambda month: month.year):
+    layers, lake = Layers(spark, data_dir, months), Lake.fresh(spark)
+    for _, year in groupby(layers.calendar(*layers.silver_features().values()), lambda month: month.year):
         serving.update_serving_table(Layers(spark, data_dir, list(year)).silver_features(), lake)
     return lake.latest_features.read()
 
 
-def linked_customer_groups(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def linked_customer_groups(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """Groups of customer ids that share a tax number or a device, directly or through others."""
     return links.customer_groups(Layers(spark, data_dir, months).silver(ATTRIBUTES, list(links.IDENTIFIER_FORMS)))
 
 
-def bad_rate_by_segment(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def bad_rate_by_segment(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """Bad rates by occupation, age band and credit mix at application, with all subtotals."""
     applications = application_time_features(spark, data_dir, months, ["age", "occupation", "credit_mix"])
     return power.segment_bad_rates(applications)
 
 
-def bureau_score_backtest(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def bureau_score_backtest(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """Per loan cohort, how well the bureau score at application separates bad loans from good."""
     return power.score_separation(application_time_features(spark, data_dir, months, ["bureau_score"]), "bureau_score")
 
 
-def feature_information_value(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def feature_information_value(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """Weight of evidence per decile and information value of each risk feature at application."""
     return power.information_value(application_time_features(spark, data_dir, months, RISK_FEATURES), RISK_FEATURES)
 
 
-def same_month_leakage(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def same_month_leakage(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """How much better each risk feature seems in the same-month store than it really was at application."""
     applications = application_time_features(spark, data_dir, months, RISK_FEATURES)
     return power.leakage(applications, Layers(spark, data_dir, months).feature_store(RISK_FEATURES), RISK_FEATURES)
 
 
-def feature_correlations(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def feature_correlations(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """Correlations among the risk features at application, and with the label."""
     applications = application_time_features(spark, data_dir, months, RISK_FEATURES)
     return statistics.correlations(applications, ["label", *RISK_FEATURES])
 
 
-def feature_store_profile(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def feature_store_profile(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """A monthly profile of every numeric column in the feature store."""
     return statistics.monthly_profile(Layers(spark, data_dir, months).feature_store())
 
 
-def feature_drift_by_month(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def feature_drift_by_month(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """The population stability of each risk feature in every later month against the first twelve."""
-    tables = Layers(spark, data_dir, months).silver_features(RISK_FEATURES).values()
-    return statistics.population_stability(tables, months[:12])
+    layers = Layers(spark, data_dir, months)
+    tables = layers.silver_features(RISK_FEATURES).values()
+    return statistics.population_stability(tables, layers.calendar(*tables)[:12])

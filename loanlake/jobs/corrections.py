@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from loanlake.jobs import steps
-from loanlake.months import Day, Months, months_in, parse_month
+from loanlake.months import EVERY_MONTH, Day, Months, listed_months, parse_month
 from loanlake.parallel import run_together
 from loanlake.plans import bronze, gold, restatements, silver
 from loanlake.policy import STANDARD_RULE, LabelRule
@@ -46,7 +46,7 @@ def refresh_labels(lake: Lake, months: Months, rule: LabelRule = STANDARD_RULE)
 
 def _merge(messages: DataFrame, lake: Lake, months: Months) -> Months:
     with staged(restatements.corrections(messages, months)) as winners:
-        touched = months_in(winners)
+        touched = listed_months(EVERY_MONTH, winners)
         lake.loans.declare(winners)
         lake.loans.rewrite_months(lambda loans: restatements.corrected(loans, winners), touched)
     return touched

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from loanlake.jobs import steps
-from loanlake.months import Day, Months, month_range, parse_month
+from loanlake.months import Day, Months, listed_months, parse_month, period
 from loanlake.parallel import run_together
 from loanlake.plans import bronze, gold
 from loanlake.sources.feeds import FEATURE_FEEDS, LOANS, Feed
@@ -18,16 +18,21 @@ log = logging.getLogger(__name__)
 
 
 def backfill_features(
-    sources: Mapping[Feed, DataFrame], labels: MonthlyTable, lake: Lake, start: Day, end: Day
+    sources: Mapping[Feed, DataFrame],
+    labels: MonthlyTable,
+    lake: Lake,
+    start: Day | None = None,
+    end: Day | None = None,
 ) -> RowCounts:
     """Land and clean the feeds side by side, then build the feature store for the months with labels.
 
     Missing and colliding columns fail the job before anything is written. The result holds the row
-    counts of the months that were built.
+    counts of the months that were built. Without ``start`` or ``end`` the range reaches as far as the feeds do.
     """
-    months = month_range(start, end)
     checked = {feed: bronze.declared_names(source, feed) for feed, source in sources.items()}
     gold.check_distinct_columns({feed: checked[feed].columns for feed in FEATURE_FEEDS})
+    asked = period(start, end)
+    months = listed_months(asked, *(bronze.normalized(rows, feed, asked) for feed, rows in checked.items()))
     run_together(lake.spark, [partial(land_and_clean, rows, feed, lake, months) for feed, rows in checked.items()])
     return steps.build_feature_store(lake, labels, months)
 
@@ -46,8 +51,9 @@ def feature_month(labels: MonthlyTable, lake: Lake, snapshot_date: Day) -> int:
     return steps.build_feature_store(lake, labels, [month]).get(month, 0)
 
 
-def catch_up_features(labels: MonthlyTable, lake: Lake, start: Day, end: Day) -> RowCounts:
+def catch_up_features(labels: MonthlyTable, lake: Lake, start: Day | None = None, end: Day | None = None) -> RowCounts:
     """Build the months that a backfill skipped and whose labels have since come. Built months stay."""
-    missing = [month for month, count in lake.features.row_counts(month_range(start, end)).items() if not count]
+    months = listed_months(period(start, end), labels.read()) if labels.exists() else []
+    missing = [month for month, count in lake.features.row_counts(months).items() if not count]
     log.info("%s lacks %d months", lake.features.path, len(missing))
     return steps.build_feature_store(lake, labels, missing)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from loanlake.jobs import steps
 from loanlake.jobs.ledger import Ledger
-from loanlake.months import Day, Months, month_range, parse_month
-from loanlake.plans import gold
+from loanlake.months import Day, Months, Period, listed_months, parse_month, period
+from loanlake.plans import bronze, gold
 from loanlake.policy import STANDARD_RULE, LabelRule
 from loanlake.sources.lake import Lake
 from loanlake.sources.tables import RowCounts, describe_columns
@@ -23,10 +23,13 @@ def land_snapshot(source: DataFrame, lake: Lake, snapshot_date: Day) -> int:
 
 
 def backfill_labels(
-    source: DataFrame, lake: Lake, start: Day, end: Day, rule: LabelRule = STANDARD_RULE
+    source: DataFrame, lake: Lake, start: Day | None = None, end: Day | None = None, rule: LabelRule = STANDARD_RULE
 ) -> dict[str, RowCounts]:
-    """Write bronze loans, silver loans and labels for a range of months; return the counts per layer."""
-    counts = _write_layers(source, lake, month_range(start, end), rule)
+    """Write bronze loans, silver loans and labels for a range of months; return the counts per layer.
+
+    Without ``start`` or ``end`` the range reaches as far as the feed does, which costs a pass over its dates.
+    """
+    counts = _write_layers(source, lake, _months_to_run(source, start, end), rule)
     log.info("%s now holds %d rows", lake.labels.path, lake.labels.read().count())
     return counts
 
@@ -43,8 +46,8 @@ def label_month(lake: Lake, snapshot_date: Day, rule: LabelRule = STANDARD_RULE)
 def resume_label_backfill(
     source: DataFrame,
     lake: Lake,
-    start: Day,
-    end: Day,
+    start: Day | None = None,
+    end: Day | None = None,
     rule: LabelRule = STANDARD_RULE,
     months_per_step: int = 12,
     verify: Callable[[Months], None] | None = None,
@@ -58,7 +61,7 @@ def resume_label_backfill(
     """
     ledger = Ledger(lake)
     finished, run = ledger.progress(rule)
-    remaining = [month for month in month_range(start, end) if month not in finished]
+    remaining = [month for month in _months_to_run(source, start, end) if month not in finished]
     log.info("run %d: %d months remain", run, len(remaining))
     for first in range(0, len(remaining), months_per_step):
         months = remaining[first : first + months_per_step]
@@ -70,11 +73,16 @@ def resume_label_backfill(
     return remaining
 
 
-def backfill_labels_by_rule(loans: DataFrame, rules: DataFrame, lake: Lake, months: Months) -> None:
+def backfill_labels_by_rule(loans: DataFrame, rules: DataFrame, lake: Lake, months: Period) -> None:
     """Write the labels of every rule in ``rules``, replacing only those definitions and ``months``."""
     # Each definition is a folder, so this list is shorter than the table's own file listing.
     definitions = [row.label_def for row in gold.rule_definitions(rules).collect()]
-    lake.labels_by_rule.replace(gold.labels_for_rules(loans, rules), definitions, months)
+    lake.labels_by_rule.replace(gold.labels_for_rules(loans, rules), definitions, listed_months(months, loans))
+
+
+def _months_to_run(source: DataFrame, start: Day | None, end: Day | None) -> Months:
+    months = period(start, end)
+    return listed_months(months, bronze.raw_loans(source, months))
 
 
 def _write_layers(source: DataFrame, lake: Lake, months: Months, rule: LabelRule) -> dict[str, RowCounts]:

@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlake.jobs import corrections, features, labels, steps
-from loanlake.months import Day, Months, parse_month
+from loanlake.months import Day, Period, listed_months, parse_month
 from loanlake.parallel import run_together
+from loanlake.plans import bronze
 from loanlake.plans.layers import Layers
 from loanlake.plans.restatements import MESSAGE_VERSION
 from loanlake.policy import FIRST_YEAR, HISTORY_MONTHS, STANDARD_RULE, LabelRule
@@ -24,30 +25,31 @@ from loanlake.sources.feeds import (
 from loanlake.sources.lake import Lake
 
 
-def silver_loans_guarded(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def silver_loans_guarded(spark: SparkSession, data_dir: str, months: Period = HISTORY_MONTHS) -> DataFrame:
     """Typed loans with days past due, built from bronze CSV files. Missing numbers stay null."""
-    lake = Lake.fresh(spark)
-    steps.land_raw_loans(read_extract(spark, data_dir, LOANS.table), lake, months)
+    lake, source = Lake.fresh(spark), read_extract(spark, data_dir, LOANS.table)
+    months = listed_months(months, bronze.raw_loans(source, months))
+    steps.land_raw_loans(source, lake, months)
     steps.build_loans(lake, months)
     return lake.loans.read()
 
 
-def silver_loans_filled(spark: SparkSession, data_dir: str, months: Months = FIRST_YEAR) -> DataFrame:
+def silver_loans_filled(spark: SparkSession, data_dir: str, months: Period = FIRST_YEAR) -> DataFrame:
     """Typed loans with days past due, built from normalised bronze. Missing numbers become 0."""
     return _cleaned(spark, data_dir, LOANS, months).filled_loans.read()
 
 
-def silver_clickstream(spark: SparkSession, data_dir: str, months: Months = FIRST_YEAR) -> DataFrame:
+def silver_clickstream(spark: SparkSession, data_dir: str, months: Period = FIRST_YEAR) -> DataFrame:
     """One clean row of online activity per customer and month."""
     return _cleaned(spark, data_dir, CLICKSTREAM, months).silver(CLICKSTREAM).read()
 
 
-def silver_attributes(spark: SparkSession, data_dir: str, months: Months = FIRST_YEAR) -> DataFrame:
+def silver_attributes(spark: SparkSession, data_dir: str, months: Period = FIRST_YEAR) -> DataFrame:
     """One clean row of personal details per customer and month."""
     return _cleaned(spark, data_dir, ATTRIBUTES, months).silver(ATTRIBUTES).read()
 
 
-def silver_financials(spark: SparkSession, data_dir: str, months: Months = FIRST_YEAR) -> DataFrame:
+def silver_financials(spark: SparkSession, data_dir: str, months: Period = FIRST_YEAR) -> DataFrame:
     """One clean row of finances per customer and month."""
     return _cleaned(spark, data_dir, FINANCIALS, months).silver(FINANCIALS).read()
 
@@ -71,21 +73,21 @@ def gold_feature_month(spark: SparkSession, data_dir: str, snapshot_date: Day =
         lake.silver(feed).replace_months(Layers(spark, data_dir, year).silver(feed), year)
 
     def write_labels() -> None:
-        lake.labels.replace_months(Layers(spark, data_dir).labels(), HISTORY_MONTHS)
+        lake.labels.replace_months(Layers(spark, data_dir, year).labels(), year)
 
     run_together(spark, [write_labels, *(partial(write_silver, feed) for feed in FEATURE_FEEDS)])
     features.feature_month(lake.labels, lake, month)
     return lake.features.read([month])
 
 
-def labels_by_rule(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def labels_by_rule(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """The label store for every definition of default in the table of rules."""
     layers, lake = Layers(spark, data_dir, months), Lake.fresh(spark)
     labels.backfill_labels_by_rule(layers.loans(), layers.source(RULES_TABLE), lake, months)
     return lake.labels_by_rule.read()
 
 
-def upsert_loan_restatements(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def upsert_loan_restatements(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """Silver loans after merging all restatements, with the id of the message behind each corrected row."""
     layers = Layers(spark, data_dir, months)
     lake = _lake_with_loans(layers)
@@ -102,7 +104,7 @@ def silver_month_rerun(spark: SparkSession, data_dir: str, snapshot_date: Day =
     return lake.loans.read().drop(*MESSAGE_VERSION)
 
 
-def restated_label_changes(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def restated_label_changes(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """The labels that appear, vanish or flip when the label store is refreshed after restatements."""
     layers = Layers(spark, data_dir, months)
     lake = _lake_with_loans(layers)
@@ -112,13 +114,13 @@ def restated_label_changes(spark: SparkSession, data_dir: str, months: Months =
     return lake.label_changes.read()
 
 
-def _cleaned(spark: SparkSession, data_dir: str, feed: Feed, months: Months) -> Lake:
-    lake = Lake.fresh(spark)
-    features.land_and_clean(read_extract(spark, data_dir, feed.table), feed, lake, months)
+def _cleaned(spark: SparkSession, data_dir: str, feed: Feed, months: Period) -> Lake:
+    lake, source = Lake.fresh(spark), read_extract(spark, data_dir, feed.table)
+    features.land_and_clean(source, feed, lake, listed_months(months, bronze.normalized(source, feed, months)))
     return lake
 
 
 def _lake_with_loans(layers: Layers) -> Lake:
-    lake = Lake.fresh(layers.spark)
-    lake.loans.replace_months(layers.loans(), layers.months)
+    lake, loans = Lake.fresh(layers.spark), layers.loans()
+    lake.loans.replace_months(loans, layers.calendar(loans))
     return lake

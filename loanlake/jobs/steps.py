@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from loanlake.months import Months
+from loanlake.months import Months, Period
 from loanlake.plans import bronze, gold, silver
 from loanlake.policy import STANDARD_RULE, LabelRule
 from loanlake.sources.feeds import FEATURE_FEEDS, LOANS, Feed
@@ -26,7 +26,7 @@ def land_feed(source: DataFrame, feed: Feed, lake: Lake, months: Months) -> RowC
     return lake.bronze(feed).replace_months(bronze.normalized(source, feed, months), months)
 
 
-def quarantine_rejects(sources: Mapping[Feed, DataFrame], lake: Lake, months: Months) -> DataFrame:
+def quarantine_rejects(sources: Mapping[Feed, DataFrame], lake: Lake, months: Period) -> DataFrame:
     """Replace the bronze quarantine by the source rows that fall in none of ``months``, and read it back."""
     quarantine = lake.quarantine("bronze")
     quarantine.overwrite(reduce(DataFrame.union, (bronze.rejects(sources[feed], feed, months) for feed in sources)))

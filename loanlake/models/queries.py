@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from loanlake.features.queries import application_time_features
 from loanlake.models import challenger, explain, income, segments, tuning
 from loanlake.models.scorecard import Scorecard, fit_scorecard
-from loanlake.months import Months
+from loanlake.months import Period
 from loanlake.plans.layers import Layers
-from loanlake.policy import COMPLETED_BEFORE, HISTORY_MONTHS, RISK_FEATURES
+from loanlake.policy import COMPLETED_BEFORE, RISK_FEATURES
 from loanlake.sources.feeds import CLICKSTREAM, FINANCIALS
 from loanlake.sources.storage import checkpoint, work_folder
 
@@ -28,7 +28,7 @@ _SCORE_COLUMNS = ("loan_id", "label", "in_training", "default_probability")
 
 
 def default_scorecard(
-    spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, months: Period | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Train the scorecard on completed loans, save it, and score every labelled loan from the saved file."""
     applications = _applications(spark, data_dir, months, RISK_FEATURES)
@@ -36,21 +36,21 @@ def default_scorecard(
 
 
 def scorecard_calibration(
-    spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, months: Period | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """The scorecard's predicted against observed default rates per risk grade, in and after training."""
     return explain.calibration(default_scorecard(spark, data_dir, months, model_dir))
 
 
 def score_reason_codes(
-    spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, months: Period | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """The three features that count most against each loan in the scorecard."""
     applications = _applications(spark, data_dir, months, RISK_FEATURES)
     return explain.reason_codes(applications, _saved_scorecard(applications, model_dir))
 
 
-def default_model_tuning(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def default_model_tuning(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """The scorecard's log loss on the next quarter's loans, for three cutoff dates and four penalties."""
     applications = _applications(spark, data_dir, months, RISK_FEATURES)
     losses = tuning.compare_penalties(applications, RISK_FEATURES, TUNING_CUTOFFS, TUNING_PENALTIES)
@@ -58,7 +58,7 @@ def default_model_tuning(spark: SparkSession, data_dir: str, months: Months = HI
 
 
 def default_challenger_model(
-    spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, months: Period | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Train and save the non-linear challenger on completed loans, and score every labelled loan."""
     applications = _applications(spark, data_dir, months, RISK_FEATURES + CHALLENGER_NUMBERS + CHALLENGER_CATEGORIES)
@@ -70,17 +70,17 @@ def default_challenger_model(
     return scored
 
 
-def click_behaviour_segments(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def click_behaviour_segments(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """Five segments of customers with similar online behaviour."""
     return segments.behaviour_segments(Layers(spark, data_dir, months).silver(CLICKSTREAM))
 
 
-def income_estimate(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def income_estimate(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """Annual incomes, with missing ones estimated from expenses and credit limits."""
     return income.fill_incomes(Layers(spark, data_dir, months).silver(FINANCIALS, income.INCOME_COLUMNS))
 
 
-def _applications(spark: SparkSession, data_dir: str, months: Months, features: Sequence[str]) -> DataFrame:
+def _applications(spark: SparkSession, data_dir: str, months: Period | None, features: Sequence[str]) -> DataFrame:
     rows = application_time_features(spark, data_dir, months, features)
     in_training = F.coalesce(F.col("loan_start_date") < COMPLETED_BEFORE, F.lit(False)).alias("in_training")
     return checkpoint(rows.select("loan_id", "loan_start_date", "label", in_training, *features))

@@ -2,7 +2,9 @@
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,18 @@ Day = str | date
 Months = Sequence[date]
 
 
+@dataclass(frozen=True)
+class OpenRange:
+    """All months from ``first`` to ``last``, where at least one end is left open, so that they cannot be listed."""
+
+    first: date = date.min
+    last: date = date.max
+
+
+EVERY_MONTH = OpenRange()
+Period = Months | OpenRange
+
+
 def parse_day(day: Day) -> date:
     """Read a job argument such as ``2023-07-01`` or ``2023-7-1``; anything else is a ``ValueError``."""
     if isinstance(day, date):
@@ -44,14 +58,26 @@ def month_range(start: Day, end: Day) -> tuple[date, ...]:
     return tuple(shift_month(first, offset) for offset in range(span + 1))
 
 
-def in_months(months: Months) -> Column:
+def period(start: Day | None = None, end: Day | None = None) -> Period:
+    """The months from that of ``start`` to that of ``end``. An end that is not given is open."""
+    if start and end:
+        return month_range(start, end)
+    return OpenRange(parse_day(start or date.min).replace(day=1), parse_day(end or date.max))
+
+
+def in_months(months: Period) -> Column:
     """Whether a row's snapshot date is one of ``months``; on a written table this prunes partitions."""
+    if isinstance(months, OpenRange):
+        return F.expr(f"day({MONTH}) = 1 AND {MONTH} BETWEEN DATE '{months.first}' AND DATE '{months.last}'")
     if not months:
         return F.lit(False)
     listed = ", ".join(f"DATE '{month}'" for month in months)
     return F.expr(f"{MONTH} IN ({listed})")
 
 
-def months_in(rows: DataFrame) -> list[date]:
-    """The months that occur in ``rows``, which must already be restricted to a range of months."""
-    return sorted(row[MONTH] for row in rows.select(MONTH).distinct().collect())
+def listed_months(months: Period, *tables: DataFrame) -> Months:
+    """``months`` as a list. For an open range that takes a job, which finds those that occur in ``tables``."""
+    if not isinstance(months, OpenRange):
+        return months
+    dates = reduce(DataFrame.union, (table.select(MONTH) for table in tables))
+    return sorted(row[MONTH] for row in dates.where(in_months(months)).distinct().collect())

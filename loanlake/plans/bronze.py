@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanlake.functions.dates import midnight_date, normalized_date
 from loanlake.functions.names import require_columns
-from loanlake.months import MONTH, Months, in_months
+from loanlake.months import MONTH, OpenRange, Period, in_months
 from loanlake.sources.feeds import CUSTOMER_KEY, DATE_KEY, LOANS, Feed
 
 
@@ -22,17 +22,17 @@ def declared_names(source: DataFrame, feed: Feed) -> DataFrame:
     return source.toDF(*(keys.get(name, name) for name in source.columns))
 
 
-def raw_loans(source: DataFrame, months: Months) -> DataFrame:
+def raw_loans(source: DataFrame, months: Period) -> DataFrame:
     """Loan rows whose date, as it was sent, names midnight on the first day of one of ``months``."""
     return _landed(declared_names(source, LOANS), midnight_date, months)
 
 
-def normalized(source: DataFrame, feed: Feed, months: Months) -> DataFrame:
+def normalized(source: DataFrame, feed: Feed, months: Period) -> DataFrame:
     """Rows dated on the first day of one of ``months``, with dots and slashes accepted as separators."""
     return _landed(declared_names(source, feed), normalized_date, months)
 
 
-def rejects(source: DataFrame, feed: Feed, months: Months) -> DataFrame:
+def rejects(source: DataFrame, feed: Feed, months: Period) -> DataFrame:
     """The rows that :func:`normalized` leaves out, each with its ``feed``, ``raw_date`` and ``reason``.
 
     ``record`` holds the whole row as JSON, which lets all feeds share one quarantine table.
@@ -62,11 +62,13 @@ def _sent_date() -> Column:
     return F.col(MONTH).cast("string")
 
 
-def _snapshot(read_date: Callable[[Column], Column], months: Months) -> Column:
+def _snapshot(read_date: Callable[[Column], Column], months: Period) -> Column:
     """The sent date by ``read_date``. Most rows spell one of ``months`` exactly and need no pattern match."""
     sent = _sent_date()
+    if isinstance(months, OpenRange):
+        return read_date(sent)
     return F.when(sent.isin(list(map(str, months))), sent.try_cast("date")).otherwise(read_date(sent))
 
 
-def _landed(source: DataFrame, read_date: Callable[[Column], Column], months: Months) -> DataFrame:
+def _landed(source: DataFrame, read_date: Callable[[Column], Column], months: Period) -> DataFrame:
     return source.withColumn(MONTH, _snapshot(read_date, months)).where(in_months(months)).replace("", None)

@@ -1,16 +1,19 @@
 """One view of the bronze, silver and gold tables, whether or not they have been written."""
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlake.months import Months
+from loanlake.months import EVERY_MONTH, Months, Period, listed_months
 from loanlake.plans import bronze, gold, silver
 from loanlake.policy import HISTORY_MONTHS
 from loanlake.sources.feeds import CUSTOMER_MONTH, FEATURE_FEEDS, LOANS, Feed, read_extract
 from loanlake.sources.lake import Lake
 from loanlake.sources.tables import MonthlyTable
 
+log = logging.getLogger(__name__)
+
 
 class Layers:
     """The tables behind a data folder, restricted to ``months``.
@@ -18,13 +21,22 @@ class Layers:
     If the folder is a lake, its written tables are read. Any table that it lacks is derived on the fly
     from the source extracts (``loan_daily.parquet`` and so on) in the same folder. Reports therefore
     run unchanged on a production lake and on a raw delivery.
+
+    Without ``months``, a lake shows every month that it holds, and a raw delivery ``HISTORY_MONTHS``.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS):
+    def __init__(self, spark: SparkSession, data_dir: str, months: Period | None = None):
         self.spark = spark
-        self.months = months
         self._lake = Lake(spark, data_dir)
         self._extracts: dict[str, DataFrame] = {}
+        if months is None and not self._lake.is_written():
+            months = HISTORY_MONTHS
+            log.info("%s is no lake; taking %s to %s from its extracts", data_dir, months[0], months[-1])
+        self.months = EVERY_MONTH if months is None else months
+
+    def calendar(self, *tables: DataFrame) -> Months:
+        """The months that a report on ``tables`` covers: those asked for, or else those in which they have rows."""
+        return listed_months(self.months, *tables) or HISTORY_MONTHS
 
     def source(self, table: str) -> DataFrame:
         if table not in self._extracts:
@@ -70,7 +82,7 @@ class Layers:
         return self._read(self._lake.labels, lambda: self._write(Lake.fresh(self.spark).labels, self.labels()))
 
     def _write(self, table: MonthlyTable, rows: DataFrame) -> DataFrame:
-        table.replace_months(rows, self.months)
+        table.replace_months(rows, self.calendar(rows))
         return table.read()
 
     def _read(self, table: MonthlyTable, derive: Callable[[], DataFrame]) -> DataFrame:

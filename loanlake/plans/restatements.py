@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loanlake.functions.dates import midnight_date
 from loanlake.functions.text import empty_to_null
-from loanlake.months import MONTH, Months, in_months
+from loanlake.months import MONTH, Period, in_months
 from loanlake.operators.dedup import latest_row_per_key
 from loanlake.operators.joins import filter_by_keys
 from loanlake.plans import bronze, silver
@@ -15,13 +15,13 @@ from loanlake.sources.feeds import LOAN_MONTH
 MESSAGE_VERSION = ("received_at", "restatement_id")
 
 
-def corrections(messages: DataFrame, months: Months) -> DataFrame:
+def corrections(messages: DataFrame, months: Period) -> DataFrame:
     """The winning message per loan and month as a silver row: the latest, then the highest id."""
     applicable = bronze.raw_loans(messages, months).where(F.col("loan_id").isNotNull())
     return silver.loans(latest_row_per_key(applicable, LOAN_MONTH, MESSAGE_VERSION))
 
 
-def unusable(messages: DataFrame, months: Months) -> DataFrame:
+def unusable(messages: DataFrame, months: Period) -> DataFrame:
     """The messages that name no loan or no month being kept, once each, as sent and with a ``reason``."""
     dated = messages.select(F.struct("*").alias("sent"), "loan_id", midnight_date(F.col(MONTH)).alias(MONTH))
     reason = (

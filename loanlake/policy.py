@@ -16,6 +16,7 @@ DEFAULTED_DPD = 90
 # Loans that started before this day have had time to run to their end.
 COMPLETED_BEFORE = date(2024, 1, 1)
 
+# The months that a report takes from raw source extracts unless it is given others. Lakes and streams have no window.
 HISTORY_MONTHS = month_range("2023-01-01", "2024-12-01")
 FIRST_YEAR = month_range("2023-01-01", "2023-12-01")
 SECOND_YEAR = month_range("2024-01-01", "2024-12-01")

@@ -1,80 +1,86 @@
 """Portfolio reports on a data folder, which may be a lake or a delivery of source extracts."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlake.months import Months
+from loanlake.months import Period
 from loanlake.plans.layers import Layers
-from loanlake.policy import HISTORY_MONTHS
 from loanlake.portfolio import arrears, curves, outcomes, panel, rolls
 from loanlake.sources.feeds import RULES_TABLE
 
 
-def bad_rate_by_mob(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def bad_rate_by_mob(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """The bad-rate curve of completed loans by month on book, used to choose the label month."""
     return curves.bad_rate_curve(Layers(spark, data_dir, months).written_loans()).orderBy("mob")
 
 
-def vintage_bad_rates(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def vintage_bad_rates(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """Bad-rate curves by month on book for each monthly cohort of loans."""
     return curves.vintage_curves(Layers(spark, data_dir, months).loans())
 
 
-def time_to_default_curve(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def time_to_default_curve(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """The share of loans still free of default by month on book, unfinished loans included."""
     return curves.survival_curve(Layers(spark, data_dir, months).loans())
 
 
-def final_installment_bads(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def final_installment_bads(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """The tenth-instalment rows of completed loans, flagged bad or not."""
     return outcomes.final_outcomes(Layers(spark, data_dir, months).loans())
 
 
-def ever_bad_labels(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def ever_bad_labels(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """Each loan labelled by whether it was ever 30 days past due in its first six months."""
     return outcomes.ever_bad(Layers(spark, data_dir, months).loans())
 
 
-def label_rule_backtest(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def label_rule_backtest(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """How well each definition of default foretells the final outcome of completed loans."""
     layers = Layers(spark, data_dir, months)
     return outcomes.rule_backtest(layers.loans(), layers.source(RULES_TABLE))
 
 
-def loan_month_panel(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def loan_month_panel(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """One silver row per loan and month, with its delinquency bucket."""
     return panel.loan_panel(Layers(spark, data_dir, months).loans())
 
 
-def portfolio_ageing(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def portfolio_ageing(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """Loans, borrowers and money in each delinquency bucket, per month and with month totals."""
     return arrears.ageing(Layers(spark, data_dir, months).loans())
 
 
-def top_overdue_customers(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def top_overdue_customers(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """The twenty customers with the largest arrears in each month."""
     return arrears.top_overdue(Layers(spark, data_dir, months).loans())
 
 
-def delinquency_episodes(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def delinquency_episodes(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """Each loan's spells of arrears, with their length, depth and outcome."""
     return arrears.episodes(Layers(spark, data_dir, months).loans())
 
 
-def roll_rate_matrix(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def roll_rate_matrix(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """How loans move between delinquency buckets from one month to the next."""
-    return rolls.roll_rates(Layers(spark, data_dir, months).loans(), months[-1])
+    return rolls.roll_rates(*_loans_and_last_month(Layers(spark, data_dir, months)))
 
 
-def delinquency_forecast(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def delinquency_forecast(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """The last month's loan book projected twelve months ahead by the observed roll rates."""
-    return rolls.forecast(Layers(spark, data_dir, months).loans(), months[-1])
+    return rolls.forecast(*_loans_and_last_month(Layers(spark, data_dir, months)))
 
 
-def provision_matrix(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def provision_matrix(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """Per delinquency bucket, the last month's balance that is expected to default within a year."""
-    return rolls.provisions(Layers(spark, data_dir, months).loans(), months[-1])
+    return rolls.provisions(*_loans_and_last_month(Layers(spark, data_dir, months)))
 
 
-def collection_rates(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def collection_rates(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """The share of each month's bills that was paid, by the bucket in which the loans began the month."""
     return arrears.collection_rates(Layers(spark, data_dir, months).loans())
+
+
+def _loans_and_last_month(layers: Layers) -> tuple[DataFrame, date]:
+    loans = layers.loans()
+    return loans, layers.calendar(loans)[-1]

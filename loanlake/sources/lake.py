@@ -5,7 +5,7 @@ from typing import Self
 from pyspark.sql import SparkSession
 
 from loanlake.sources.feeds import Feed
-from loanlake.sources.storage import work_folder
+from loanlake.sources.storage import list_names, work_folder
 from loanlake.sources.tables import DefinitionTable, MonthlyTable, Table
 
 
@@ -37,6 +37,10 @@ class Lake:
         """An empty lake in the cluster's shared folder, for a run that must not touch existing tables."""
         return cls(spark, work_folder(spark, "lake"))
 
+    def is_written(self) -> bool:
+        """Whether the root holds any layer, as opposed to nothing or just source extracts."""
+        return bool(list_names(self.spark, self.root) & {"bronze", "silver", "gold"})
+
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{name}")
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from loanlake.functions.names import SchemaError, find_column
-from loanlake.months import MONTH, Months, in_months
+from loanlake.months import EVERY_MONTH, MONTH, Months, OpenRange, Period, in_months
 from loanlake.sources import storage
 from loanlake.sources.feeds import CSV_DIALECT
 
@@ -167,10 +167,10 @@ class MonthlyTable(Table):
 
     partition_columns = (MONTH,)
 
-    def read(self, months: Months | None = None) -> DataFrame:
-        """All rows, or those of ``months``. The files of other months are then not even listed."""
-        if months is None:
-            return super().read()
+    def read(self, months: Period = EVERY_MONTH) -> DataFrame:
+        """All rows, or those of ``months``. If these are a list, the files of other months are not even listed."""
+        if isinstance(months, OpenRange):
+            return super().read() if months == EVERY_MONTH else super().read().where(in_months(months))
         folders = [] if self._is_streamed() else self._month_folders(self.path, months)
         return self._load(folders or [self.path]).where(in_months(months))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanlake.functions.names import quoted
-from loanlake.months import Months, months_in
+from loanlake.months import EVERY_MONTH, Months, listed_months
 from loanlake.operators.dedup import first_row_per_key, latest_row_per_key, ranked
 from loanlake.operators.joins import filter_by_keys
 from loanlake.plans import bronze, gold, silver
@@ -35,7 +35,7 @@ def stream_silver(
 
     def upsert(batch: DataFrame, _: int) -> None:
         with staged(batch) as arrived:
-            table.rewrite_months(partial(_first_of_both, arrived), months_in(arrived))
+            table.rewrite_months(partial(_first_of_both, arrived), listed_months(EVERY_MONTH, arrived))
 
     return [start(cleaned.writeStream.foreachBatch(upsert), lake, f"silver_{feed.name}", every)]
 
@@ -62,12 +62,13 @@ def stream_feature_store(
     arriving = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        added = lake.feature_arrivals.append_months(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), months)
+        stamped = batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        added = lake.feature_arrivals.append_months(stamped, listed_months(months, batch))
         touched = [month for month, count in added.items() if count]
         arrivals = lake.feature_arrivals.read(touched)
         with staged(_changed_keys(arrivals, batch_id)) as changed:
             revised = _store_rows(filter_by_keys(arrivals, changed, "semi"), columns)
-            lake.features.rewrite_months(partial(_revised_or_stored, revised), months_in(changed))
+            lake.features.rewrite_months(partial(_revised_or_stored, revised), listed_months(EVERY_MONTH, changed))
 
     return [start(arriving.writeStream.foreachBatch(upsert), lake, "feature_store", every)]
 

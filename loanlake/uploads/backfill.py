@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loanlake.functions.names import SchemaError, named
 from loanlake.functions.numbers import strict_sum
 from loanlake.jobs.steps import build_clean_features, labelled_months
-from loanlake.months import MONTH, Day, Months, month_range
+from loanlake.months import MONTH, Day, Months, listed_months, period
 from loanlake.parallel import run_together
 from loanlake.plans import gold
 from loanlake.sources.feeds import (
@@ -45,7 +45,7 @@ def backfill_features_from_uploads(
     ``income_per_click`` also needs an income column. A name that several feeds use stays with the feed
     that declares it and gets the feed as a prefix elsewhere, so one branch's file cannot stop the job.
     """
-    months = month_range(start, end)
+    months = listed_months(period(start, end), labels.read())
     checked = check_feature_files(files)
     usable = accepted(checked)
     columns = discover_columns(usable)

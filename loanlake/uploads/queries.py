@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlake.months import Months
+from loanlake.months import Period
 from loanlake.plans.layers import Layers
-from loanlake.policy import HISTORY_MONTHS
 from loanlake.sources.feeds import UPLOADS_TABLE, read_extract
 from loanlake.sources.lake import Lake
 from loanlake.uploads import features, loans, profiles
@@ -46,10 +45,12 @@ def click_sum_any_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.click_sums(_feature_files(spark, data_dir))
 
 
-def feature_store_any_schema(spark: SparkSession, data_dir: str, months: Months = HISTORY_MONTHS) -> DataFrame:
+def feature_store_any_schema(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """A feature store whose columns are whatever the uploaded feature files hold."""
     layers, lake = Layers(spark, data_dir, months), Lake.fresh(spark)
-    lake.labels.replace_months(layers.labels(), months)
+    labels = layers.labels()
+    months = layers.calendar(labels)
+    lake.labels.replace_months(labels, months)
     backfill_features_from_uploads(layers.source(UPLOADS_TABLE), lake.labels, lake, months[0], months[-1])
     return lake.features.read()
 
