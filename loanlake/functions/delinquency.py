@@ -10,9 +10,6 @@ BUCKET_FLOORS = {"current": 0, "1-29": 1, "30-59": 30, "60-89": 60, "90+": 90}
 UNKNOWN_BUCKET = "unknown"
 BUCKETS = (*BUCKET_FLOORS, UNKNOWN_BUCKET)
 
-# Going back further than this overflows Spark's 32-bit day numbers.
-_MAX_MONTHS_BACK = 70_000_000
-
 
 def installments_missed(overdue: Column, due: Column) -> Column:
     """Arrears in instalments, a part counting as a whole one; 0 when no instalment is known to be due."""
@@ -20,15 +17,17 @@ def installments_missed(overdue: Column, due: Column) -> Column:
 
 
 def first_missed_date(snapshot: Column, missed: Column) -> Column:
-    """The due date of the oldest unpaid instalment; null without one, or if it precedes the year 1."""
+    """The due date of the oldest unpaid instalment; null without one.
+
+    Arrears so absurd that they would reach back beyond the calendar are dated in its first month, and so count as bad.
+    """
     months_in_calendar = (F.year(snapshot) - 1) * 12 + F.month(snapshot) - 1
-    return F.when(missed.between(1, months_in_calendar), F.add_months(snapshot, -missed))
+    return F.when(missed > 0, F.add_months(snapshot, -F.least(missed, months_in_calendar)))
 
 
 def days_past_due(snapshot: Column, overdue: Column, missed: Column) -> Column:
-    """Days since the oldest unpaid instalment: 0 without arrears, null if arrears cannot be dated."""
-    since = F.add_months(snapshot, -F.least(missed, F.lit(_MAX_MONTHS_BACK)))
-    return F.when(overdue > 0, F.when(missed > 0, F.datediff(snapshot, since))).otherwise(0)
+    """Days since the :func:`first_missed_date`: 0 without arrears, null if arrears have no such date."""
+    return F.when(overdue > 0, F.datediff(snapshot, first_missed_date(snapshot, missed))).otherwise(0)
 
 
 def is_bad(min_dpd: int | Column = BAD_DPD) -> Column:

@@ -81,7 +81,7 @@ def test_days_past_due(spark, configure, ansi):
 
 def test_absurd_arrears_neither_fail_nor_pass_as_good(spark):
     loans = silver.loans(loan_feed(spark, loan(due_amt="0.01", overdue_amt="1e7")))
-    assert listed(loans, "first_missed_date") == [(None,)]
+    assert listed(loans, "first_missed_date", "dpd") == [(date.min, (JULY - date.min).days)]
     assert listed(gold.labels(loans), "label") == [(1,)]
 
 
