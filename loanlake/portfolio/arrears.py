@@ -75,11 +75,13 @@ def episodes(loans: DataFrame) -> DataFrame:
 def collection_rates(loans: DataFrame) -> DataFrame:
     """Money billed and paid per month, by the bucket in which the loans stood the month before.
 
-    Loans without a row in that month are ``new``. A rate above 1 means that arrears are being repaid.
+    A loan without a row in that month is ``new`` if it has only just started, and otherwise ``unobserved``: its
+    history has a gap, or began before the table does. A rate above 1 means that arrears are being repaid.
     """
-    opening_bucket = F.coalesce(previous_month("bucket"), F.lit("new"))
+    just_started = F.coalesce(F.trunc("loan_start_date", "month") == F.col(MONTH), F.col("mob") == 0)
+    opening_bucket = F.coalesce(previous_month("bucket"), F.when(just_started, "new"), F.lit("unobserved"))
     return (
-        loan_panel(loans, ["due_amt", "paid_amt"])
+        loan_panel(loans, ["loan_start_date", "mob", "due_amt", "paid_amt"])
         .withColumn("opening_bucket", opening_bucket)
         .groupBy(MONTH, "opening_bucket")
         .agg(
