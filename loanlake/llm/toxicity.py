@@ -5,7 +5,9 @@ clean only if all its sentences are, so its score is their noisy-or, ``1 - prod(
 NIPS 2005). Training maximises the likelihood of the document labels under that score. One offending sentence explains
 a toxic document, so its other sentences are not blamed, and no sentence needs a label of its own.
 
-Weights are never negative, so polite words cannot excuse an insult beside them.
+Weights are never negative, so polite words cannot excuse an insult beside them. In training every sentence has a small
+chance of its own, which absorbs toxic labels that no word explains. Scores leave that out, or length alone would
+condemn a document.
 """
 
 from collections.abc import Iterator
@@ -60,6 +62,10 @@ class Sentences(NamedTuple):
         evidence = np.add.reduceat(weights[self.features].sum(axis=0)[self.codes], self.firsts)
         return np.logaddexp(0.0, bias + evidence.astype(np.float64))
 
+    def excess_hazards(self, weights: np.ndarray, bias: float) -> np.ndarray:
+        """The part of the hazards that is owed to words."""
+        return self.hazards(weights, bias) - np.logaddexp(0.0, bias)
+
     def per_text(self, hazards: np.ndarray) -> np.ndarray:
         return np.bincount(self.owners, hazards, self.text_count).astype(np.float64)
 
@@ -78,13 +84,13 @@ class ToxicityModel:
         return dense
 
     def score(self, text: Column) -> Column:
-        """The chance that a text is toxic. One without words, null included, has no sentence and scores 0."""
+        """The chance that a text is toxic. One without a telling word, null included, scores 0 however long."""
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             weights = self.dense_weights()
             for batch in batches:
-                hazards = [part.per_text(part.hazards(weights, self.bias)) for part in _sentences_in_slices(batch)]
+                hazards = [part.per_text(part.excess_hazards(weights, self.bias)) for part in _sliced(batch)]
                 yield pa.array(_chance(np.concatenate([[], *hazards])))
 
         return toxicity(F.coalesce(text, F.lit("")))
@@ -138,7 +144,7 @@ def offending_sentences(docs: DataFrame, model: ToxicityModel, threshold: float
         weights = model.dense_weights()
         for batch in arrays.text_slices(batches):
             sentences, (data, offsets) = _sentences(batch["text"]), arrays.bytes_of(batch["text"])
-            chances = _chance(sentences.hazards(weights, model.bias))
+            chances = _chance(sentences.excess_hazards(weights, model.bias))
             found = np.flatnonzero(chances >= threshold)
             owners, starts = sentences.owners[found], sentences.starts[found]
             ends = np.minimum(np.append(sentences.starts, len(data))[found + 1], offsets[owners + 1])
@@ -177,7 +183,7 @@ def _sentences(batch: pa.Array) -> Sentences:
     return Sentences(slots, words.codes, firsts, words.starts[firsts], owners, len(batch))
 
 
-def _sentences_in_slices(batch: pa.Array) -> Iterator[Sentences]:
+def _sliced(batch: pa.Array) -> Iterator[Sentences]:
     return (_sentences(batch[rows]) for rows in arrays.runs_within(arrays.bytes_of(batch)[1], arrays.SLICE_BYTES))
 
 
@@ -185,7 +191,7 @@ def _fit(sample: pa.Array, toxic: np.ndarray, text_weights: np.ndarray) -> Toxic
     """Projected Adam steps on the penalised likelihood of the labels. The last parameter is the bias."""
     if not toxic.any():
         return ToxicityModel(-np.inf, np.empty(0, np.int32), np.empty(0))
-    parts = list(_sentences_in_slices(sample))
+    parts = list(_sliced(sample))
     seen = np.unique(np.concatenate([np.unique(part.features) for part in parts]))
     parts = [part._replace(features=np.searchsorted(seen, part.features).astype(np.int32)) for part in parts]
     cuts = np.cumsum([part.text_count for part in parts])[:-1]
