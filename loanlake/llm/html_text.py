@@ -189,8 +189,10 @@ class _BlockReader(HTMLParser):
         self._after_break = False
 
     def read(self, html: str) -> list[Block]:
-        # Browsers take "<![" for the start of a comment, where the parser may raise an error.
-        self.feed(html.removeprefix("\ufeff").replace("<![", "<!_"))
+        # The parser raises errors on two things that browsers accept: "<![" as the start of a comment, and decimal
+        # references of any length. Eight digits are enough to show that a number is no character.
+        tamed = re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html.replace("<![", "<!_"))
+        self.feed(tamed.removeprefix("\ufeff"))
         self.close()
         self._end_block()
         return self._blocks
