@@ -15,6 +15,7 @@ from tests.rows import listed, table
 
 LONG, OTHER = prose(80, seed=1), prose(80, seed=2)
 LINKS = '<div><a href="/">Home</a> <a href="/news">News</a></div>'
+SCRAPS = [*"<>/&;#\"'= \n!-[]?x1", "<article>", "</p>", "<p", "<li>", "<![", "<!--", "<script>"]
 LABELS = {"G": Label.GOOD, "N": Label.NEAR_GOOD, "?": Label.UNDECIDED, "B": Label.BAD}
 
 
@@ -51,7 +52,7 @@ def test_references_are_decoded_and_white_space_is_one_space():
 
 
 @settings(deadline=None, database=None, max_examples=400)
-@given(st.lists(st.sampled_from([*"<>/&;#\"'= \n!-[]?x1", "<article>", "</p>", "<p", "<li>", "<![", "<!--", "<script>"])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_blocks(parts):
     text = main_text("".join(parts))
     assert not text or all(line == " ".join(line.split()) != "" for line in text.split("\n"))

@@ -73,4 +73,5 @@ def test_a_crowded_bucket_with_a_useless_leader_loses_no_link(spark):
 
 def test_sets_that_only_share_a_passage_are_never_paired(spark):
     rows = [(node, node, [*range(85), *range(100 * node, 100 * node + 15)]) for node in range(1, 300)]
-    assert set_links._prefix_candidates(table(spark, "node long, component long, members array<long>", rows), 75).isEmpty()
+    sets = table(spark, "node long, component long, members array<long>", rows)
+    assert set_links._prefix_candidates(sets, 75).isEmpty()

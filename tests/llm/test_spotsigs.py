@@ -25,7 +25,7 @@ def spots(text: str | None) -> set[tuple]:
 
 def likenesses(spark, pairs: list[tuple], floor_percent: int) -> list[float]:
     rows = table(spark, "place int, a string, b string", [(place, *pair) for place, pair in enumerate(pairs)])
-    stored = rows.select("place", *(spotsigs.fingerprint(spotsigs.signatures(F.col(side))).alias(side) for side in "ab"))
+    stored = rows.withColumns({side: spotsigs.fingerprint(spotsigs.signatures(F.col(side))) for side in "ab"})
     likeness = spotsigs.likeness(*(spotsigs.parse_fingerprint(F.col(side)) for side in "ab"), floor_percent)
     return [value for _, value in sorted(stored.select("place", likeness).collect())]
 

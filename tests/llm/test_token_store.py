@@ -48,7 +48,8 @@ def test_an_outlier_becomes_an_exception_instead_of_widening_its_block():
 
 def test_chunked_encoding_equals_that_of_whole_texts(tokenizer):
     encode = token_store._encoder(tokenizer)
-    parts = st.sampled_from([*" \t\n\r\x0b\x1c\u00a0\u2003\u0085'sdé×ß1.!_Ж語😀\u0301", "ll", "the", "<|endoftext|>", "<|"])
+    characters = " \t\n\r\x0b\x1c\u00a0\u2003\u0085'sdé×ß1.!_Ж語😀\u0301"
+    parts = st.sampled_from([*characters, "ll", "the", "<|endoftext|>", "<|"])
 
     @settings(deadline=None, database=None, max_examples=500)
     @given(st.lists(st.lists(parts, max_size=25).map("".join), min_size=1, max_size=6))
