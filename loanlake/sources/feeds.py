@@ -37,6 +37,8 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_WHOLE_RECORD = r'^(?:(?:"(?:[^"]++|"")*+"|[^",]*+)(?:,|\z))++\z'
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -114,19 +116,23 @@ FEEDS = (LOANS, *FEATURE_FEEDS)
 # Source tables besides the monthly feeds.
 RESTATEMENTS_TABLE = "loan_restatements"
 UPLOADS_TABLE = "feed_files"
+MONTHLY_UPLOADS_TABLE = "feature_uploads"
 RULES_TABLE = "label_rules"
 REQUESTS_TABLE = "backfill_requests"
 
 RESTATEMENT_SCHEMA = f"restatement_id bigint, received_at timestamp_ntz, {LOANS.schema}"
 
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = True, infer_types: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, multiline: bool | None = None, infer_types: bool = False) -> DataFrame:
     """Read a CSV file, or a folder of them, under the names in the header.
 
     A file whose header differs from the others fails the job rather than shifting its cells.
-    Spark cannot split a file whose cells may hold line breaks, so pass ``multiline=False`` for a feed
-    that has none and comes in very large files. ``infer_types`` is for exploring an unknown file.
+    Spark cannot split a file whose cells may hold line breaks. If the files are large enough to be split, a quick
+    parallel pass first looks for such cells, unless ``multiline`` says whether there are any.
+    ``infer_types`` is for exploring an unknown file.
     """
+    if multiline is None:
+        multiline = not _gains_from_splitting(spark.read.text(path))
     options = {**CSV_DIALECT, "multiLine": multiline, "inferSchema": infer_types, "enforceSchema": False}
     return spark.read.options(**options).csv(path)
 
@@ -142,11 +148,22 @@ def read_arrivals(
     schema: str,
     file_format: str = "csv",
     files_per_batch: int | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
-    """Stream the files that arrive in ``inbox`` or in folders below it, with the declared columns."""
+    """Stream the files that arrive in ``inbox`` or in folders below it, with the declared columns.
+
+    Pass ``multiline=False`` for a CSV feed whose cells never hold line breaks, so that its large files are split.
+    """
     reader = spark.readStream.format(file_format).schema(schema).option("recursiveFileLookup", True)
     if file_format == "csv":
-        reader = reader.options(**CSV_DIALECT, enforceSchema=False)
+        reader = reader.options(**CSV_DIALECT | {"multiLine": multiline}, enforceSchema=False)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(inbox)
+
+
+def _gains_from_splitting(lines: DataFrame) -> bool:
+    """Whether splitting the files gives more tasks than there are files, and every line is a whole record."""
+    if lines.rdd.getNumPartitions() <= len(lines.inputFiles()):
+        return False
+    return lines.where(lines.value.contains('"') & ~lines.value.rlike(_WHOLE_RECORD)).isEmpty()
