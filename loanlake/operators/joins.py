@@ -17,6 +17,9 @@ MAX_HEAVY_KEYS = 10_000
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 80
 
+# A Bloom filter is a table of at most this many 64-bit words. With 8 million keys, 1 other row in 200 passes it.
+BLOOM_WORDS = 1 << 21
+
 _PIECE, _PIECES, _ROWS = "_piece", "_pieces", "_rows"
 
 
@@ -75,12 +78,28 @@ def source_partition() -> Column:
 
 
 def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """The ``rows``, read from files, whose key is (``"semi"``) or is not (``"anti"``) among the distinct ``keys``.
+    """The ``rows`` whose key is (``"semi"``) or is not (``"anti"``) among the ``keys``; see :func:`split_by_keys`."""
+    return split_by_keys(rows, keys)[("semi", "anti").index(how)]
+
 
-    Null equals null, as it does when rows are grouped by the same key.
+def split_by_keys(
+    rows: DataFrame, keys: DataFrame, regroup: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> tuple[DataFrame, DataFrame]:
+    """The ``rows``, read from files, whose key is among the distinct ``keys``, and the others. Null equals null.
+
+    The others stay where they are. Keys too many to broadcast are first matched through a Bloom filter of bounded size,
+    and only the rows that pass it are shuffled. ``regroup`` is applied to the few of them that then prove to be others.
     """
-    key = F.struct(*keys.columns).alias("_key")
-    return lookup_join(rows.select("*", key), keys.select(key), ["_key"], source_partition(), how).drop("_key")
+    key = F.struct(*(named(name).cast(rows.schema[name].dataType).alias(name) for name in keys.columns)).alias("_key")
+    keyed, wanted, size = rows.select("*", key), keys.select(key), measured_bytes(keys)
+
+    def exactly(candidates: DataFrame, how: str) -> DataFrame:
+        return lookup_join(candidates, wanted, ["_key"], source_partition(), how, size).drop("_key")
+
+    if size <= MAX_BROADCAST_BYTES:
+        return exactly(keyed, "semi"), exactly(keyed, "anti")
+    candidates, others = _sieved(keyed, wanted)
+    return exactly(candidates, "semi"), others.drop("_key").unionByName(regroup(exactly(candidates, "anti")))
 
 
 def as_of_join(
@@ -117,6 +136,16 @@ def as_of_join(
     )
 
 
+def _sieved(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``_key`` may be among the keys, and all the others. A key sets four bits of one word."""
+    word = F.pmod(F.xxhash64("_key"), F.lit(BLOOM_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64(_key), {at}) & 63))" for at in (40, 46, 52, 58)))
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.withColumn("_word", word).join(F.broadcast(bloom), "_word", "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(passes).drop("_word", "_bits"), probed.where(~passes).drop("_word", "_bits")
+
+
 def _piece_counter(
     rows: DataFrame, keys: Sequence[str], rows_per_piece: int, counts: DataFrame | None = None
 ) -> Callable[[DataFrame], DataFrame]:
