@@ -9,15 +9,19 @@ from typing import Self
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.models.scorecard import Scorecard, fit_scorecard
+from loanlake.models.scorecard import Scorecard, fit_scorecard, scorecard_path
+from loanlake.operators.joins import lookup_join
 from loanlake.parallel import run_together
 from loanlake.sources import storage
 
-# A categorical feature gets an indicator for each of its commonest values; the rest share "none of them".
-INDICATORS_PER_CATEGORY = 20
+# The fewest training loans that a leaf may rest on.
+LEAF_LOANS = 20
+
+# A category's bad rate is drawn towards the overall rate as if it had this many more loans of the usual kind.
+CATEGORY_PRIOR_LOANS = 20
 
 # Lies below every real value, so that one split sets the missing ones apart.
 _MISSING = -1e30
@@ -30,26 +34,30 @@ class Challenger:
     """The forest and how it sees a loan.
 
     Besides the raw features it is given the scorecard's log odds, so its trees need not approximate a
-    weighted sum by steps and can spend their splits on what the scorecard misses.
+    weighted sum by steps and can spend their splits on what the scorecard misses. A categorical feature enters as
+    the ``risk`` of its value: how far that value's bad rate in training lies above the usual one. ``categories``
+    holds a table of them per feature, however many values it has. Unseen and null values have the risk 0.
     """
 
     scorecard: Scorecard
     numeric: Sequence[str]
-    categories: dict[str, list[str]]
+    categories: dict[str, DataFrame]
     forest: RandomForestClassificationModel | None = None
 
-    def inputs(self) -> Column:
-        """A row's features as the vector that the forest takes."""
+    def with_inputs(self, applications: DataFrame) -> DataFrame:
+        """Add ``features``, the vector that the forest takes."""
         features = [self.scorecard.log_odds(), *(F.coalesce(name, F.lit(_MISSING)) for name in self.numeric)]
-        for name, values in self.categories.items():
-            features += [F.col(name).eqNullSafe(value).cast("double") for value in values]
-        return array_to_vector(F.array(*features))
+        rows = applications
+        for name, risks in self.categories.items():
+            rows = lookup_join(rows, risks.toDF(name, f"_{name}_risk"), [name], F.col("loan_id"), "left")
+            features.append(F.coalesce(f"_{name}_risk", F.lit(0.0)))
+        return rows.select(*applications.columns, array_to_vector(F.array(*features)).alias("features"))
 
     def score(self, applications: DataFrame) -> DataFrame:
         """Add ``default_probability``, which is null only if training lacked one of the labels."""
         if self.forest is None:
             return applications.withColumn("default_probability", F.lit(None).cast("double"))
-        scored = self.forest.transform(applications.withColumn("features", self.inputs()))
+        scored = self.forest.transform(self.with_inputs(applications))
         chance = vector_to_array(F.col("probability"))[1]
         return scored.select(*applications.columns, chance.alias("default_probability"))
 
@@ -57,14 +65,18 @@ class Challenger:
         """Save the model in a new folder."""
         if self.forest is not None:
             self.forest.save(f"{folder}/forest")
-        self.scorecard.save(spark, f"{folder}/scorecard.json")
-        storage.write_note(spark, f"{folder}/inputs.json", {"numeric": self.numeric, "categories": self.categories})
+        for name, risks in self.categories.items():
+            risks.write.parquet(f"{folder}/categories/{name}")
+        self.scorecard.save(spark, scorecard_path(folder))
+        storage.write_note(spark, f"{folder}/inputs.json", {"numeric": self.numeric, "categorical": [*self.categories]})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        scorecard = Scorecard.load(spark, f"{folder}/scorecard.json")
+        scorecard = Scorecard.load(spark, scorecard_path(folder))
+        inputs = storage.read_note(spark, f"{folder}/inputs.json")
+        categories = {name: spark.read.parquet(f"{folder}/categories/{name}") for name in inputs["categorical"]}
         forest = None if scorecard.intercept is None else RandomForestClassificationModel.load(f"{folder}/forest")
-        return cls(scorecard, **storage.read_note(spark, f"{folder}/inputs.json"), forest=forest)
+        return cls(scorecard, inputs["numeric"], categories, forest)
 
 
 def train_challenger(
@@ -74,19 +86,19 @@ def train_challenger(
     categorical: Sequence[str],
     folder: str,
     seed: int = 0,
+    leaf_loans: int = LEAF_LOANS,
 ) -> Challenger:
     """Fit a scorecard on the ``linear`` features and a forest on top of it, and save both in ``folder``.
 
-    The model is returned as loaded from there. A freshly fitted forest holds on to its Spark session,
-    which cannot always be shipped to executors.
+    The same loans and seed give the same forest on any cluster. The model is returned as loaded from the folder,
+    since a freshly fitted forest holds on to its Spark session, which cannot always be shipped to executors.
     """
     spark = training.sparkSession
-    tasks = [partial(fit_scorecard, training, linear), training.count]
-    tasks += [partial(_commonest, training, name) for name in categorical]
-    scorecard, loan_count, *values = run_together(spark, tasks)
-    model = Challenger(scorecard, [*linear, *numeric], dict(zip(categorical, values)))
+    totals = training.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0)))
+    scorecard, (loan_count, bad_rate) = run_together(spark, [partial(fit_scorecard, training, linear), totals.first])
+    model = Challenger(scorecard, [*linear, *numeric], {name: _risks(training, name, bad_rate) for name in categorical})
     if scorecard.intercept is not None:
-        model = replace(model, forest=_grow_forest(training, model.inputs(), loan_count, seed))
+        model = replace(model, forest=_grow_forest(model.with_inputs(training), loan_count, leaf_loans, seed))
     model.save(spark, folder)
     return Challenger.load(spark, folder)
 
@@ -99,20 +111,15 @@ def area_under_roc(scored: DataFrame) -> float | None:
     return BinaryClassificationEvaluator(rawPredictionCol="default_probability").evaluate(rows)
 
 
-def _grow_forest(training: DataFrame, inputs: Column, loan_count: int, seed: int) -> RandomForestClassificationModel:
-    # Bagging draws by position, so a layout fixed by the loan ids makes the forest reproducible.
-    tasks = max(math.ceil(loan_count / _ROWS_PER_TASK), training.sparkSession.sparkContext.defaultParallelism)
-    laid_out = training.repartition(tasks, "loan_id").sortWithinPartitions("loan_id")
+def _grow_forest(examples: DataFrame, loan_count: int, leaf_loans: int, seed: int) -> RandomForestClassificationModel:
+    # Bagging draws by position, so a layout fixed by the loans alone makes the forest reproducible.
+    laid_out = examples.repartition(math.ceil(loan_count / _ROWS_PER_TASK), "loan_id").sortWithinPartitions("loan_id")
     learner = RandomForestClassifier(
-        numTrees=40,
-        maxDepth=6,
-        minInstancesPerNode=min(50, 1 + loan_count // 40),
-        featureSubsetStrategy="onethird",
-        seed=seed,
+        numTrees=40, maxDepth=6, minInstancesPerNode=leaf_loans, featureSubsetStrategy="onethird", seed=seed
     )
-    return learner.fit(storage.checkpoint(laid_out.select("label", inputs.alias("features"))))
+    return learner.fit(storage.checkpoint(laid_out.select("label", "features")))
 
 
-def _commonest(rows: DataFrame, name: str) -> list[str]:
-    counts = rows.where(F.col(name).isNotNull()).groupBy(name).count()
-    return [row[name] for row in counts.orderBy(F.desc("count"), name).take(INDICATORS_PER_CATEGORY)]
+def _risks(training: DataFrame, name: str, bad_rate: float) -> DataFrame:
+    excess = (F.sum("label") - bad_rate * F.count("*")) / (F.count("*") + CATEGORY_PRIOR_LOANS)
+    return training.dropna(subset=name).groupBy(name).agg(excess.alias("risk"))

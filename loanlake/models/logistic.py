@@ -4,7 +4,6 @@ With a few dozen inputs the curvature is a small matrix, so Newton's method reac
 six passes over the examples. MLlib's L-BFGS needs dozens for that precision, and needs them per model.
 """
 
-import logging
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -12,9 +11,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-log = logging.getLogger(__name__)
-
-MAX_PASSES = 100
+# A fit has stalled after this many passes in a row that neither lowered its loss nor brought it to its optimum.
+_PATIENCE = 30
 
 # Newton's method squares its error with each step, so a step this small leaves about ten good digits.
 _LAST_STEP = 1e-5
@@ -35,27 +33,30 @@ def fit_logistic(examples: DataFrame, input_count: int, problems: Sequence[Probl
 
     That is the mean log loss plus ``penalty / 2`` times the squared weights. ``examples`` has the columns
     ``sample``, ``label`` and ``inputs``, an array without nulls, and is read once per pass. Every
-    problem's sample must have both labels.
+    problem's sample must have both labels. The passes go on until all have converged, and a fit that stalls
+    before that is an ``ArithmeticError``.
     """
     if not problems:
         return {}
     ridge = np.array([[0.0] + [problem.penalty] * input_count for problem in problems])
     weights, step, lowest = np.zeros_like(ridge), np.zeros_like(ridge), np.full(len(problems), np.inf)
-    for _ in range(MAX_PASSES):
+    converged, idle = np.full(len(problems), False), np.zeros(len(problems), int)
+    while not converged.all():
         trial = weights + step
         loss, slope, curvature = _mean_derivatives(examples, [problem.sample for problem in problems], trial)
         loss += (ridge * trial**2).sum(axis=1) / 2
+        idle = np.where(converged | (loss < lowest), 0, idle + 1)
+        if idle.max() > _PATIENCE:
+            raise ArithmeticError(f"the fit of {problems[idle.argmax()]} has stalled short of its optimum")
         for index, penalties in enumerate(ridge):
-            if loss[index] > lowest[index] + _LOSS_NOISE:
+            if not loss[index] <= lowest[index] + _LOSS_NOISE:
                 step[index] /= 2
                 continue
             weights[index], lowest[index] = trial[index], loss[index]
             gradient, hessian = slope[index] + penalties * trial[index], curvature[index] + np.diag(penalties)
             step[index] = -np.linalg.pinv(hessian) @ gradient
-        if np.abs(step).max() < _LAST_STEP:
-            return dict(zip(problems, (weights + step).tolist()))
-    log.warning("the weights were still moving after %d passes", MAX_PASSES)
-    return dict(zip(problems, weights.tolist()))
+            converged[index] = np.abs(step[index]).max() < _LAST_STEP
+    return dict(zip(problems, (weights + step).tolist()))
 
 
 def _mean_derivatives(

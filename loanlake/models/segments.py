@@ -5,8 +5,6 @@ would do by hand. It needs no random seed and never ends up worse than that spli
 cannot be given a start, so the passes are plain aggregations over the profiles.
 """
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +13,8 @@ from loanlake.operators.running import with_running_totals
 from loanlake.sources.feeds import CLICK_MEASURES
 from loanlake.sources.storage import checkpoint
 
-log = logging.getLogger(__name__)
-
 Point = list[float]
 
-MAX_PASSES = 300
-
 
 def behaviour_segments(clickstream: DataFrame, count: int = 5, unsettled_share: float = 0.009) -> DataFrame:
     """Each customer's ``segment`` and squared distance to its mean, over their months with all measures.
@@ -60,10 +54,12 @@ def _best_single_split(profiles: DataFrame, width: int, count: int) -> list[Poin
 def _settle(profiles: DataFrame, centres: list[Point], unsettled_share: float) -> tuple[list[Point], list[Point]]:
     """Lloyd's passes. Returns the centres that define the segments, and the means of those segments.
 
-    Each pass also counts the customers that it moves, which is the test of the pass before it.
+    Each pass also counts the customers that it moves, which is the test of the pass before it. The scatter falls with
+    every pass, so they end unless rounding leads them in a circle, which is an ``ArithmeticError``.
     """
-    earlier = None
-    for _ in range(MAX_PASSES):
+    earlier, visited = None, []
+    while (earlier, centres) not in visited:
+        visited.append((earlier, centres))
         moved = F.col("segment") != _nearest(earlier or centres)
         segments = (
             profiles.withColumn("segment", _nearest(centres))
@@ -76,14 +72,12 @@ def _settle(profiles: DataFrame, centres: list[Point], unsettled_share: float) -
 
         found = {row.segment: row.mean for row in segments}
         means = [found.get(segment, centre) for segment, centre in enumerate(centres)]
-        latest = centres, means
         empty = [segment for segment in range(len(centres)) if segment not in found]
         if empty and (outlier := _farthest_in_mixed_segment(_assigned(profiles, centres, means))):
             earlier, centres = None, [outlier if segment == empty[0] else mean for segment, mean in enumerate(means)]
         else:
-            earlier, centres = latest
-    log.warning("the segments were still moving after %d passes", MAX_PASSES)
-    return latest
+            earlier, centres = centres, means
+    raise ArithmeticError(f"the segments go round in a circle after {len(visited)} passes")
 
 
 def _farthest_in_mixed_segment(assigned: DataFrame) -> Point | None:
