@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlake.functions.delinquency import bad_flag, is_bad
@@ -30,6 +30,17 @@ def labelled_loans(loans: DataFrame, rule: LabelRule = STANDARD_RULE) -> DataFra
     )
 
 
+def unlabelled_loans(loans: DataFrame, rule: LabelRule = STANDARD_RULE) -> DataFrame:
+    """The loans without a panel row at the rule's month on book, each with its borrower and start if known."""
+    return (
+        loan_panel(loans, [*ORIGINATION, "mob"])
+        .groupBy("loan_id")
+        .agg(_first_known_origin(), F.bool_or(F.col("mob").eqNullSafe(rule.mob)).alias("labelled"))
+        .where(~F.col("labelled"))
+        .select("loan_id", "origin.*")
+    )
+
+
 def dated_by_feed(table: DataFrame, feed: Feed) -> DataFrame:
     """A silver feature table whose date is named after the feed, so that several can stand in one row."""
     values = [named(name) for name in table.columns if name not in CUSTOMER_MONTH]
@@ -40,12 +51,18 @@ def features_at_application(
     loans: DataFrame, silver: Mapping[Feed, DataFrame], rule: LabelRule = STANDARD_RULE
 ) -> DataFrame:
     """Each labelled loan with its borrower's latest row of every feed on or before the loan's start."""
+    return with_features_at_start(labelled_loans(loans, rule), silver)
+
+
+def with_features_at_start(originated: DataFrame, silver: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Attach to one row per loan its borrower's latest row of every feed on or before the loan's start."""
     gold.check_distinct_columns({feed: table.columns for feed, table in silver.items()})
     histories = {
         feed.date_column: dated_by_feed(gold.with_click_sum(table) if feed == CLICKSTREAM else table, feed)
         for feed, table in silver.items()
     }
-    known = as_of_join(labelled_loans(loans, rule), histories, "customer_id", "loan_start_date", F.col("loan_id"))
+    # The join reads the loans twice, first to find heavy borrowers, and they are costly to derive.
+    known = as_of_join(checkpoint(originated), histories, "customer_id", "loan_start_date", F.col("loan_id"))
     return gold.with_income_per_click(known)
 
 
@@ -56,14 +73,10 @@ def prior_loans(loans: DataFrame, min_dpd: int = BAD_DPD) -> DataFrame:
     are counted per day and accumulated, and each loan looks up the day on which it started.
     """
     customer, start = map(F.col, ORIGINATION)
-    month_if_known = F.when(customer.isNotNull() & start.isNotNull(), F.col(MONTH))
     originated = checkpoint(
         loan_panel(loans, ORIGINATION)
         .groupBy("loan_id")
-        .agg(
-            F.min_by(F.struct(*ORIGINATION), month_if_known).alias("origin"),
-            F.min(F.when(is_bad(min_dpd), F.col(MONTH))).alias("first_bad"),
-        )
+        .agg(_first_known_origin(), F.min(F.when(is_bad(min_dpd), F.col(MONTH))).alias("first_bad"))
         .where(F.col("origin").isNotNull())
         .select("loan_id", "origin.*", "first_bad")
     )
@@ -89,3 +102,9 @@ def prior_loans(loans: DataFrame, min_dpd: int = BAD_DPD) -> DataFrame:
     )
     found = salted_join(originated, records, ORIGINATION, F.col("loan_id"))
     return found.select("loan_id", *records.columns)
+
+
+def _first_known_origin() -> Column:
+    """The borrower and start of a loan's earliest row that has both; null if none has."""
+    month_if_known = F.when(F.col("customer_id").isNotNull() & F.col("loan_start_date").isNotNull(), F.col(MONTH))
+    return F.min_by(F.struct(*ORIGINATION), month_if_known).alias("origin")

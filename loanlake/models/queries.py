@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.features.queries import application_time_features
-from loanlake.models import challenger, explain, income, segments, tuning
-from loanlake.models.scorecard import Scorecard, fit_scorecard
+from loanlake.models import challenger, explain, income, scoring, segments, tuning
+from loanlake.models.scorecard import Scorecard, fit_scorecard, scorecard_path
 from loanlake.months import Period
 from loanlake.plans.layers import Layers
 from loanlake.policy import COMPLETED_BEFORE, RISK_FEATURES
 from loanlake.sources.feeds import CLICKSTREAM, FINANCIALS
-from loanlake.sources.storage import checkpoint, work_folder
+from loanlake.sources.storage import checkpoint, exists, work_folder
 
 log = logging.getLogger(__name__)
 
@@ -32,14 +32,26 @@ def default_scorecard(
 ) -> DataFrame:
     """Train the scorecard on completed loans, save it, and score every labelled loan from the saved file."""
     applications = _applications(spark, data_dir, months, RISK_FEATURES)
-    return _saved_scorecard(applications, model_dir).score(applications).select(*_SCORE_COLUMNS)
+    scorecard = _train_and_save(applications, model_dir or work_folder(spark, "model"))
+    return scorecard.score(applications).select(*_SCORE_COLUMNS)
+
+
+def score_unlabelled_loans(
+    spark: SparkSession, data_dir: str, months: Period | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """The saved scorecard's predictions for loans without a label. Without a model folder, one is trained first."""
+    if model_dir is None:
+        model_dir = work_folder(spark, "model")
+        _train_and_save(_applications(spark, data_dir, months, RISK_FEATURES), model_dir)
+    return scoring.score_unlabelled(model_dir, Layers(spark, data_dir, months), work_folder(spark, "scores"))
 
 
 def scorecard_calibration(
     spark: SparkSession, data_dir: str, months: Period | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """The scorecard's predicted against observed default rates per risk grade, in and after training."""
-    return explain.calibration(default_scorecard(spark, data_dir, months, model_dir))
+    applications = _applications(spark, data_dir, months, RISK_FEATURES)
+    return explain.calibration(_scorecard_to_explain(applications, model_dir).score(applications))
 
 
 def score_reason_codes(
@@ -47,7 +59,7 @@ def score_reason_codes(
 ) -> DataFrame:
     """The three features that count most against each loan in the scorecard."""
     applications = _applications(spark, data_dir, months, RISK_FEATURES)
-    return explain.reason_codes(applications, _saved_scorecard(applications, model_dir))
+    return explain.reason_codes(applications, _scorecard_to_explain(applications, model_dir))
 
 
 def default_model_tuning(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
@@ -86,9 +98,16 @@ def _applications(spark: SparkSession, data_dir: str, months: Period | None, fea
     return checkpoint(rows.select("loan_id", "loan_start_date", "label", in_training, *features))
 
 
-def _saved_scorecard(applications: DataFrame, model_dir: str | None) -> Scorecard:
-    spark = applications.sparkSession
-    path = f"{model_dir or work_folder(spark, 'model')}/scorecard.json"
+def _train_and_save(applications: DataFrame, model_dir: str) -> Scorecard:
+    spark, path = applications.sparkSession, scorecard_path(model_dir)
     fit_scorecard(applications.where("in_training"), RISK_FEATURES).save(spark, path)
     log.info("saved the scorecard as %s", path)
     return Scorecard.load(spark, path)
+
+
+def _scorecard_to_explain(applications: DataFrame, model_dir: str | None) -> Scorecard:
+    """The saved scorecard if there is one, so that a report is about the model in use. A report never saves any."""
+    if model_dir and exists(applications.sparkSession, scorecard_path(model_dir)):
+        return Scorecard.load(applications.sparkSession, scorecard_path(model_dir))
+    log.info("no scorecard is saved, so one is fitted for this report alone")
+    return fit_scorecard(applications.where("in_training"), RISK_FEATURES)

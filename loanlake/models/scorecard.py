@@ -75,6 +75,10 @@ class Scorecard:
         return cls(tuple(Term(**term) for term in saved["terms"]), saved["intercept"])
 
 
+def scorecard_path(model_dir: str) -> str:
+    return f"{model_dir}/scorecard.json"
+
+
 def fit_scorecard(training: DataFrame, features: Sequence[str], penalty: float = DEFAULT_PENALTY) -> Scorecard:
     """Minimise the mean log loss plus ``penalty / 2`` times the squared weights; the intercept is free."""
     return fit_scorecards(training, features, [F.lit(True)], [penalty])[Problem(0, penalty)]
