@@ -1,135 +1,119 @@
-"""The feature backfill over uploaded files, whose columns are only known once their headers are read."""
+"""The feature backfill over uploaded files, whose columns are only known once their headers are read.
+
+A feed's declared columns become columns of its tables. All other cells travel as data, in an array ``<feed>_extras``,
+so no file can fail the job or widen its tables, however many names it brings and whatever they are.
+"""
 
 import logging
-from collections import Counter
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.functions.names import SchemaError, named
-from loanlake.functions.numbers import strict_sum
-from loanlake.jobs.steps import build_clean_features, labelled_months
-from loanlake.months import MONTH, Day, Months, listed_months, period
+from loanlake.functions.numbers import clean_number
+from loanlake.functions.text import clean_text
+from loanlake.jobs.steps import labelled_months
+from loanlake.months import EVERY_MONTH, MONTH, Day, Months, listed_months, period
 from loanlake.parallel import run_together
-from loanlake.plans import gold
-from loanlake.sources.feeds import (
-    CLICK_MEASURES,
-    CLICKSTREAM,
-    CUSTOMER_KEY,
-    CUSTOMER_MONTH,
-    DATE_KEY,
-    FEATURE_FEEDS,
-    Feed,
-)
+from loanlake.plans import bronze, gold, silver
+from loanlake.sources.feeds import CLICKSTREAM, CUSTOMER_MONTH, FEATURE_FEEDS, Feed
 from loanlake.sources.lake import Lake
 from loanlake.sources.tables import MonthlyTable, RowCounts
-from loanlake.uploads.features import check_feature_files, keyed_lines
-from loanlake.uploads.splitting import accepted, cell, lower_header, quarantine_rejected
+from loanlake.uploads.features import check_feature_files, line_click_sum, measure_positions, value_columns
+from loanlake.uploads.splitting import accepted, cell, data_lines, lower_header, quarantine_rejected
 
 log = logging.getLogger(__name__)
 
-# More distinct header names than this mean that data lines are being taken for headers.
-MAX_HEADER_NAMES = 2_000
-
-# Lists the click measures that a row's file had, which tells an absent column from an empty cell.
-SENT_MEASURES = "sent_measures"
-
 
 def backfill_features_from_uploads(
-    files: DataFrame, labels: MonthlyTable, lake: Lake, start: Day, end: Day
+    files: DataFrame, labels: MonthlyTable, lake: Lake, start: Day | None = None, end: Day | None = None
 ) -> RowCounts:
-    """Build bronze, silver and the feature store with every column that some uploaded file has.
+    """Build bronze, silver and the feature store from every cell of the uploaded files.
 
-    ``click_sum`` covers the measures of a row's own file and exists only if some file has one;
-    ``income_per_click`` also needs an income column. A name that several feeds use stays with the feed
-    that declares it and gets the feed as a prefix elsewhere, so one branch's file cannot stop the job.
+    Dates are read as in the feature backfill. Files without both keys, and lines without the first day of a month,
+    go to quarantine. ``click_sum`` covers the measures of a row's own file and exists only if some file has one;
+    ``income_per_click`` also needs an income column.
     """
-    months = listed_months(period(start, end), labels.read())
-    checked = check_feature_files(files)
+    checked, asked = check_feature_files(files), period(start, end)
     usable = accepted(checked)
-    columns = discover_columns(usable)
-    landing = [partial(_land_and_clean, usable, feed, names, lake, months) for feed, names in columns.items()]
-    run_together(lake.spark, [*landing, partial(quarantine_rejected, checked, lake, "feature_files")])
+    lines = {feed: feed_lines(usable, feed, columns) for feed, columns in sent_columns(usable).items()}
+    landed = {feed: bronze.normalized(rows.drop("file_id"), feed, asked) for feed, rows in lines.items()}
+    months = listed_months(asked, *landed.values())
+
+    tasks = [partial(_land_and_clean, rows, feed, lake, months) for feed, rows in landed.items()]
+    tasks += [partial(quarantine_rejected, checked, lake, "feature_files"), partial(_quarantine_undated, lines, lake)]
+    run_together(lake.spark, tasks)
 
     labelled, loan_labels = labelled_months(labels, months)
-    tables = []
-    for feed, renames in store_names(columns).items():
-        table = lake.silver(feed).read(labelled).withColumnsRenamed(renames)
-        tables.append(_with_own_click_sum(table, columns[feed], renames) if feed == CLICKSTREAM else table)
+    tables = [lake.silver(feed).read(labelled) for feed in FEATURE_FEEDS]
     return lake.features.replace_months(gold.attach_features(loan_labels, tables), labelled)
 
 
-def discover_columns(usable: DataFrame) -> dict[Feed, list[str]]:
-    """Each feed's non-key columns across its files: the declared ones in order, then the others by name.
+def sent_columns(usable: DataFrame) -> dict[Feed, list[str]]:
+    """Each feed's declared value columns that some file has in any case, and ``click_sum`` if one has a measure."""
+    declared = sorted({name for feed in FEATURE_FEEDS for name in feed.columns} - set(CUSTOMER_MONTH))
+    summed = F.when((F.col("feed") == CLICKSTREAM.name) & (F.array_size(measure_positions()) > 0), "click_sum")
+    names = F.array_append(F.array_intersect(F.lit(declared), lower_header()), summed)
+    sent = set(map(tuple, usable.select("feed", F.explode(names)).distinct().collect()))
+    return {
+        feed: [name for name in (*feed.columns, "click_sum") if (feed.name, name) in sent] for feed in FEATURE_FEEDS
+    }
+
 
-    Names that differ only in case are one column, spelled as declared or else as most files spell it.
+def feed_lines(usable: DataFrame, feed: Feed, columns: list[str]) -> DataFrame:
+    """The lines of a feed's files with ``file_id``, the keys as sent, the ``columns`` and the extras.
+
+    A column is the leftmost of its name, and null where a file lacks it. The extras are the line's other cells that
+    are not empty, each with its header as ``name``, which is null for a cell beyond the header.
     """
-    key_names = sorted({alias.lower() for key in (CUSTOMER_KEY, DATE_KEY) for alias in key.aliases})
-    spellings = (
-        usable.select("feed", F.explode("header").alias("name"))
-        .where(~F.lower("name").isin(*key_names, SENT_MEASURES))
-        .groupBy("feed", "name")
-        .agg(F.count("*").alias("files"))
-        .take(MAX_HEADER_NAMES + 1)
-    )
-    if len(spellings) > MAX_HEADER_NAMES:
-        raise SchemaError(f"the uploads have more than {MAX_HEADER_NAMES} different column names")
-
-    columns = {}
-    for feed in FEATURE_FEEDS:
-        found: dict[str, str] = {}
-        for row in sorted(spellings, key=lambda row: (-row.files, row.name)):
-            if row.feed == feed.name:
-                found.setdefault(row.name.lower(), row.name)
-        extras = [found[name] for name in sorted(found) if name not in feed.columns]
-        columns[feed] = [name for name in feed.columns if name in found] + extras
-        log.info("%s uploads have the undeclared columns %s", feed.name, extras)
-    return columns
-
-
-def store_names(columns: dict[Feed, list[str]]) -> dict[Feed, dict[str, str]]:
-    """For each feed, new names for its undeclared columns that would collide in the feature store."""
-    uses = Counter(name.lower() for names in columns.values() for name in names)
-    uses.update(gold.LABEL_COLUMNS + gold.DERIVED_COLUMNS + CUSTOMER_MONTH)
-    renames: dict[Feed, dict[str, str]] = {feed: {} for feed in columns}
-    for feed, names in columns.items():
-        for name in names:
-            if uses[name.lower()] > 1 and name not in feed.columns:
-                free = name
-                while free.lower() in uses:
-                    free = f"{feed.name}_{free}"
-                uses[free.lower()] = 1
-                renames[feed][name] = free
-    return renames
-
-
-def feed_rows(usable: DataFrame, feed: Feed, columns: list[str]) -> DataFrame:
-    """The lines of a feed's files as one table of text ``columns``, null where a file lacks one."""
-    wanted = F.lit([name.lower() for name in columns]).cast("array<string>")
+    declared = [name for name in columns if name != "click_sum"]
+    positions = F.transform(F.lit(declared).cast("array<string>"), lambda name: F.array_position("names", name))
+    undeclared = F.filter(value_columns(), lambda column: ~F.array_contains("positions", column["position"]))
     files = (
         usable.where(F.col("feed") == feed.name)
         .withColumn("names", lower_header())
-        .withColumn("positions", F.transform(wanted, lambda name: F.array_position("names", name)))
+        .withColumn("positions", positions)
+        .withColumns({"undeclared": undeclared, "measures": measure_positions(), "width": F.array_size("header")})
+        .drop("names", "header")
+    )
+
+    def extra(name: Column, text: Column) -> Column:
+        return F.when(text.isNotNull(), F.struct(name.alias("name"), text.alias("text")))
+
+    headed = F.transform("undeclared", lambda column: extra(column["column_name"], cell(column["position"])))
+    surplus = F.slice("cells", F.col("width") + 1, F.array_size("cells"))
+    extras = F.concat(headed, F.transform(surplus, lambda text: extra(F.lit(None).cast("string"), text)))
+    values = {name: cell(F.col("positions")[index]) for index, name in enumerate(declared)}
+    values["click_sum"] = line_click_sum(F.col("measures"))
+    return data_lines(files).select(
+        "file_id",
+        cell(F.col("id_position")).alias("customer_id"),
+        *(values[name].alias(name) for name in columns),
+        F.array_compact(extras).alias(extras_column(feed)),
+        cell(F.col("date_position")).alias(MONTH),
     )
-    cells = [cell(F.col("positions")[index]).alias(name) for index, name in enumerate(columns)]
-    if feed == CLICKSTREAM:
-        measures = F.lit([name.lower() for name in CLICK_MEASURES.pick(columns)]).cast("array<string>")
-        files = files.withColumn(SENT_MEASURES, F.array_intersect(measures, "names"))
-        cells.append(F.col(SENT_MEASURES))
-    return keyed_lines(files).select("customer_id", *cells, MONTH)
-
-
-def _land_and_clean(usable: DataFrame, feed: Feed, columns: list[str], lake: Lake, months: Months) -> None:
-    lake.bronze(feed).replace_months(feed_rows(usable, feed, columns), months)
-    build_clean_features(feed, lake, months)
-
-
-def _with_own_click_sum(clicks: DataFrame, columns: list[str], renames: dict[str, str]) -> DataFrame:
-    terms = [
-        F.when(F.array_contains(SENT_MEASURES, name.lower()), named(renames.get(name, name))).otherwise(0.0)
-        for name in CLICK_MEASURES.pick(columns)
-    ]
-    if terms:
-        clicks = clicks.withColumn("click_sum", F.when(F.array_size(SENT_MEASURES) > 0, strict_sum(terms)))
-    return clicks.drop(SENT_MEASURES)
+
+
+def extras_column(feed: Feed) -> str:
+    return f"{feed.name}_extras"
+
+
+def _land_and_clean(landed: DataFrame, feed: Feed, lake: Lake, months: Months) -> None:
+    """In silver the extras are sorted, their ``text`` is clean, and those numeric by name have a ``number``."""
+
+    def cleaned(extra: Column) -> Column:
+        number = clean_number(F.when(feed.numeric.matches(extra["name"]), extra["text"]))
+        return F.struct(extra["name"].alias("name"), clean_text(extra["text"]).alias("text"), number.alias("number"))
+
+    lake.bronze(feed).replace_months(landed, months)
+    extras = extras_column(feed)
+    rows = lake.bronze(feed).read(months).withColumn(extras, F.sort_array(F.transform(extras, cleaned)))
+    lake.silver(feed).replace_months(silver.features(rows, feed), months)
+
+
+def _quarantine_undated(lines: dict[Feed, DataFrame], lake: Lake) -> None:
+    undated = reduce(DataFrame.union, (bronze.rejects(rows, feed, EVERY_MONTH) for feed, rows in lines.items()))
+    file_id = F.get_json_object("record", "$.file_id").cast("bigint")
+    quarantine = lake.quarantine("feature_lines")
+    if added := quarantine.append_new(undated.select(file_id.alias("file_id"), "*"), "file_id"):
+        log.warning("%d uploaded lines are not dated on the first day of a month; see %s", added, quarantine.path)

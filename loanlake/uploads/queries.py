@@ -1,13 +1,14 @@
 """Queries over the uploaded files in a data folder. Rejected files are quarantined in a work folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanlake.months import Period
 from loanlake.plans.layers import Layers
-from loanlake.sources.feeds import UPLOADS_TABLE, read_extract
+from loanlake.sources.feeds import FEATURE_FEEDS, MONTHLY_UPLOADS_TABLE, UPLOADS_TABLE, read_extract
 from loanlake.sources.lake import Lake
 from loanlake.uploads import features, loans, profiles
-from loanlake.uploads.backfill import backfill_features_from_uploads
+from loanlake.uploads.backfill import backfill_features_from_uploads, extras_column
 from loanlake.uploads.splitting import quarantine_rejected
 
 
@@ -46,13 +47,21 @@ def click_sum_any_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_store_any_schema(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
-    """A feature store whose columns are whatever the uploaded feature files hold."""
-    layers, lake = Layers(spark, data_dir, months), Lake.fresh(spark)
-    labels = layers.labels()
+    """A feature store of whatever the uploaded extracts hold, with the undeclared cells shown as JSON."""
+    return _store_from(UPLOADS_TABLE, Layers(spark, data_dir, months))
+
+
+def feature_store_from_branches(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
+    """The same store from the branches' monthly files, which have quoted line breaks and thousands of columns."""
+    return _store_from(MONTHLY_UPLOADS_TABLE, Layers(spark, data_dir, months))
+
+
+def _store_from(table: str, layers: Layers) -> DataFrame:
+    lake, labels = Lake.fresh(layers.spark), layers.labels()
     months = layers.calendar(labels)
     lake.labels.replace_months(labels, months)
-    backfill_features_from_uploads(layers.source(UPLOADS_TABLE), lake.labels, lake, months[0], months[-1])
-    return lake.features.read()
+    backfill_features_from_uploads(layers.source(table), lake.labels, lake, months[0], months[-1])
+    return lake.features.read().withColumns({name: F.to_json(name) for name in map(extras_column, FEATURE_FEEDS)})
 
 
 def _feature_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,13 +14,16 @@ from loanlake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
-CHUNK_LENGTH = 100_000
+CHUNK_LINES = 1_000
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _CELL_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
 _BYTE_ORDER_MARK = r"^\x{FEFF}"
 _LINE_END = r"\r?\n"
-_FIRST_LINE = rf"(?s){_BYTE_ORDER_MARK}?+(?:{_LINE_END})*+(.*?)(?:{_LINE_END}|\z)"
+
+# A line runs on through the line breaks of a cell that is quoted from its start to its end. Other quotes are text.
+_LINE = rf'(?:[^"\r\n]++|(?<![^,\n\x{{FEFF}}]){_QUOTED}(?![^,\r\n])|"|\r(?!\n))++'
+_FIRST_LINE = rf"{_BYTE_ORDER_MARK}?+(?:{_LINE_END})*+({_LINE})?"
 
 
 def split_cells(line: Column) -> Column:
@@ -46,20 +49,19 @@ def with_header(files: DataFrame) -> DataFrame:
     )
 
 
-def data_lines(files: DataFrame, chunk_length: int = CHUNK_LENGTH) -> DataFrame:
+def data_lines(files: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """One row per non-empty line below the header, with its ``cells`` in place of the file's ``body``.
 
     Bodies are cut into chunks of whole lines, which are shuffled before they are parsed, so that one huge
     upload is shared among tasks. What was worked out per file, such as column positions, travels once per chunk.
     """
     below_header = F.regexp_replace("body", _FIRST_LINE, "")
-    chunks = F.regexp_extract_all(below_header, F.lit(rf"(?s).{{1,{chunk_length}}}+[^\n]*+\n?"), 0)
+    chunks = F.regexp_extract_all(below_header, F.lit(rf"(?:{_LINE}(?:{_LINE_END})*+){{1,{chunk_lines}}}+"), 0)
     per_file = [name for name in files.columns if name != "body"]
     return (
         files.select(*per_file, F.posexplode(chunks).alias("chunk", "text"))
         .repartition("file_id", "chunk")
-        .select(*per_file, F.explode(F.split("text", _LINE_END)).alias("line"))
-        .where(F.col("line") != "")
+        .select(*per_file, F.explode(F.regexp_extract_all("text", F.lit(_LINE), 0)).alias("line"))
         .select(*per_file, split_cells(F.col("line")).alias("cells"))
     )
 

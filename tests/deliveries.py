@@ -6,14 +6,38 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from loanlake.sources.feeds import FEEDS, REQUESTS_TABLE, RESTATEMENTS_TABLE, RULES_TABLE, UPLOADS_TABLE
+from loanlake.sources.feeds import (
+    FEEDS,
+    MONTHLY_UPLOADS_TABLE,
+    REQUESTS_TABLE,
+    RESTATEMENTS_TABLE,
+    RULES_TABLE,
+    UPLOADS_TABLE,
+)
 
 KEYED_TABLES = (*(feed.table for feed in FEEDS), RESTATEMENTS_TABLE)
-TABLES = (*KEYED_TABLES, UPLOADS_TABLE, RULES_TABLE, REQUESTS_TABLE)
+TABLES = (*KEYED_TABLES, UPLOADS_TABLE, MONTHLY_UPLOADS_TABLE, RULES_TABLE, REQUESTS_TABLE)
 
 _IDS = ("loan_id", "customer_id")
 
 
+def write_rows(target: Path, rules=(), requests=(), uploads=(), **feeds) -> str:
+    """Just the given rows: dictionaries for the feeds, by their names, and tuples for the other tables."""
+
+    def write(name: str, types: dict, rows) -> None:
+        records = [row if isinstance(row, dict) else dict(zip(types, row)) for row in rows]
+        pq.write_table(pa.Table.from_pylist(records, pa.schema(types)), target / f"{name}.parquet")
+
+    number, text = pa.int64(), pa.string()
+    for feed in FEEDS:
+        write(feed.table, dict.fromkeys(feed.columns, text), feeds.get(feed.name, ()))
+    write(RULES_TABLE, {"rule_id": number, "min_dpd": pa.int32(), "label_mob": pa.int32()}, rules)
+    write(REQUESTS_TABLE, {"request_id": number, "start_date": text, "end_date": text}, requests)
+    files = [(file_id, feed, "upload.csv", body) for file_id, (feed, body) in enumerate(uploads)]
+    write(UPLOADS_TABLE, {"file_id": number, "feed": text, "file_name": text, "body": text}, files)
+    return str(target)
+
+
 def write_empty(source: str, target: Path) -> str:
     """The tables of ``source`` without any rows."""
     for table in TABLES:

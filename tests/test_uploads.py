@@ -1,13 +1,16 @@
 """Uploaded files with made-up, deliberately damaged bodies."""
 
 import csv
+import io
 import itertools
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from loanlake.functions.names import SchemaError
 from loanlake.plans.gold import LABEL_SCHEMA
 from loanlake.plans.layers import Layers
+from loanlake.sources.feeds import MONTHLY_UPLOADS_TABLE, UPLOADS_TABLE
 from loanlake.uploads import backfill, features, loans, profiles, queries, splitting
 from tests.rows import JULY, applied, bag, listed, table
 
@@ -36,11 +39,17 @@ def test_the_header_is_the_first_line_that_is_not_empty(spark):
     assert [row.cells for row in splitting.data_lines(files).collect()] == [["1", "2"], ["3"]]
 
 
-@pytest.mark.parametrize("chunk_length", [1, 2, 3, 4, 17])
-def test_a_file_keeps_every_line_wherever_its_chunks_end(spark, chunk_length):
-    files = uploads(spark, ("loans", "n\n" + "\r\n".join(map(str, range(25)))))
-    lines = splitting.data_lines(files, chunk_length).collect()
-    assert sorted(row.cells for row in lines) == sorted([str(number)] for number in range(25))
+@pytest.mark.parametrize("chunk_lines", [1, 2, 3, 4, 17])
+def test_a_file_keeps_every_line_and_quoted_line_break_wherever_its_chunks_end(spark, chunk_lines):
+    body = '"n\nm",note\n' + "\r\n".join(f'{number},"one\r\n\n""two"",{number}"' for number in range(25))
+    lines = splitting.data_lines(splitting.with_header(uploads(spark, ("loans", body))), chunk_lines).collect()
+    assert sorted(row.cells for row in lines) == sorted([str(n), f'one\r\n\n"two",{n}'] for n in range(25))
+    assert lines[0].header == ["n\nm", "note"]
+
+
+def test_a_quote_that_is_never_closed_does_not_swallow_the_next_lines(spark):
+    lines = splitting.data_lines(uploads(spark, ("loans", 'a,b\n1,"cut\n2,"x,y"\n3,5" disk\n4,z'))).collect()
+    assert sorted(row.cells for row in lines) == [["1", '"cut'], ["2", "x,y"], ["3", '5" disk'], ["4", "z"]]
 
 
 def test_loan_files_are_read_by_header_and_unusable_ones_quarantined(spark, lake):
@@ -106,43 +115,78 @@ def build_store(spark, lake):
     return build
 
 
-def test_the_store_takes_whatever_columns_the_files_have(build_store):
+def extras(*cells: tuple) -> list[dict]:
+    return [dict(zip(("name", "text", "number"), cell)) for cell in cells]
+
+
+def test_the_store_keeps_every_cell_whatever_its_column_is_called(build_store):
+    odd_header = "customer_id,snapshot_date,Date,label,Annual_Income,Risk.Score,age,Age"
     store = build_store(
         ("clickstream", "Customer_ID,snapshot_date,fe_1,fe_new\nA,2023-07-01,1,3"),
         ("clickstream", "fe_1,CustomerId,Date\n5,B,2023/7/1"),
-        ("attributes", "customer_id,date,label,Annual_Income,Risk.Score\nA,2023-07-01,gold,lots,7%"),
-        ("financials", 'customer_id,date,ANNUAL_INCOME\nA,2023-07-01,"$1,000"'),
+        ("attributes", f"{odd_header}\nA,2023-07-01,yesterday,gold,lots,7%,30,31,surplus"),
+        ("financials", 'customer_id,date,ANNUAL_INCOME\nA,2023.07.01,"$1,000"'),
     )
+    odd_cells = [(None, "surplus", None), ("Age", "31", 31), ("Annual_Income", "lots", None)]
+    odd_cells += [("Date", "yesterday", None), ("Risk.Score", "7%", 7), ("label", "gold", None)]
     assert store.orderBy("customer_id").toArrow().to_pydict() == {
         "customer_id": ["A", "B"],
         "fe_1": [1, 5],
-        "fe_new": [3, None],
         "click_sum": [4, 5],
-        "attributes_Annual_Income": ["lots", None],
-        "attributes_label": ["gold", None],
-        "Risk.Score": [7, None],
+        "clickstream_extras": [extras(("fe_new", "3", 3)), []],
+        "age": [30, None],
+        "attributes_extras": [extras(*odd_cells), None],
         "annual_income": [1000, None],
+        "financials_extras": [[], None],
         "income_per_click": [250, None],
     }
 
 
 def test_nothing_is_derived_without_its_inputs(build_store):
     store = build_store(("financials", "customer_id,date,annual_income\nA,2023-07-01,9"))
-    assert store.columns == ["customer_id", "annual_income"]
+    assert [name for name in store.columns if not name.endswith("_extras")] == ["customer_id", "annual_income"]
+
 
+def test_a_file_with_thousands_of_columns_fails_nothing_and_loses_no_cell(build_store):
+    cells = [(f"q{number:04}_score", str(number), number) for number in range(3_000)]
+    names, texts, _ = zip(*cells)
+    wide = f"customer_id,date,{','.join(names)}\nA,2023-07-01,{','.join(texts)}"
+    store = build_store(("attributes", wide), ("attributes", "customer_id,date,age\nB,2023-07-01,40"))
+    found = store.orderBy("customer_id").toArrow().to_pydict()
+    assert (found["attributes_extras"], found["age"]) == ([extras(*cells), []], [None, 40])
 
-def test_a_flood_of_column_names_fails_the_job(build_store, monkeypatch):
-    monkeypatch.setattr(backfill, "MAX_HEADER_NAMES", 2)
-    with pytest.raises(SchemaError, match="different column names"):
-        build_store(("attributes", "customer_id,date,a,b,c"))
 
+def test_undated_lines_are_quarantined_once(build_store, lake):
+    body = "customer_id,date,age\nA,2023.07.01,1\nB,soon,2\nB,,3\nB,2023-07-15,4\nB,2020-01-01,5"
+    for _ in range(2):
+        build_store(("attributes", body))
+    quarantined = lake.quarantine("feature_lines").read()
+    assert listed(quarantined, "reason") == [("missing",), ("not_month_start",), ("unreadable",)]
+    assert listed(lake.features.read(), "customer_id", "age") == [("A", 1), ("B", None)]
 
-def test_a_store_built_from_uploads_has_each_label_with_one_of_its_own_lines(spark, odd_dir):
-    store = queries.feature_store_any_schema(spark, odd_dir)
-    labelled = Layers(spark, odd_dir).feature_store(keep=[])
+
+@pytest.mark.parametrize(
+    ("query", "source"),
+    [(queries.feature_store_any_schema, UPLOADS_TABLE), (queries.feature_store_from_branches, MONTHLY_UPLOADS_TABLE)],
+)
+def test_a_store_built_from_uploads_has_each_label_with_one_of_its_own_lines(spark, odd_dir, query, source):
+    store, layers = query(spark, odd_dir), Layers(spark, odd_dir)
+    labelled = layers.feature_store(keep=[])
     assert bag(store, *labelled.columns) == bag(labelled)
 
+    hyphenated = F.regexp_replace("body", r"(\d{4})[-./](\d\d?)[-./](\d\d?)", "$1-$2-$3")
+    sums = features.click_sums(features.check_feature_files(layers.source(source).withColumn("body", hyphenated)))
     columns = "customer_id", "snapshot_date", "click_sum"
-    sent = {line for line in bag(queries.click_sum_any_columns(spark, odd_dir), *columns) if line[0] is not None}
+    sent = {line for line in bag(sums, *columns) if line[0] is not None}
     keys = {line[:2] for line in sent}
     assert all(row in sent if row[:2] in keys else row[2] is None for row in bag(store, *columns))
+
+
+def test_the_branches_files_are_cut_into_the_lines_that_a_csv_reader_finds(spark, data_root):
+    files = Layers(spark, f"{data_root}/sf0.01").source(MONTHLY_UPLOADS_TABLE).select("file_id", "body")
+    expected = Counter(
+        (file_id, *(cell or None for cell in cells))
+        for file_id, body in files.collect()
+        for cells in list(filter(None, csv.reader(io.StringIO((body or "").removeprefix("\ufeff"), newline="\n"))))[1:]
+    )
+    assert Counter((row.file_id, *row.cells) for row in splitting.data_lines(files).collect()) == expected
