@@ -5,19 +5,21 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlake.catalog import QUERIES
 from loanlake.features.serving import update_serving_table
-from loanlake.jobs import corrections, features, labels, steps
+from loanlake.jobs import corrections, features, history, labels, steps
+from loanlake.models import scoring
 from loanlake.months import EVERY_MONTH, parse_day, parse_month, period
+from loanlake.plans.label_versions import known_at
 from loanlake.plans.layers import Layers
 from loanlake.policy import BAD_DPD, LABEL_MOB, LabelRule
 from loanlake.sources.feeds import FEATURE_FEEDS, FEEDS, LOANS, RESTATEMENT_SCHEMA, Feed, read_arrivals, read_csv
-from loanlake.sources.lake import Lake
+from loanlake.sources.lake import DEFAULT_BUCKETS, Lake
 from loanlake.sources.tables import MonthlyTable
 from loanlake.streaming import features as feature_streams
 from loanlake.streaming import loans as loan_streams
@@ -46,7 +48,15 @@ _OPTIONS = {
     "--dpd": {"type": int, "default": BAD_DPD, "help": "days past due from which a loan is bad (default %(default)s)"},
     "--mob": {"type": int, "default": LABEL_MOB, "help": "month on book at which it is judged (default %(default)s)"},
     **{f"--{feed.name}": {"required": True, "help": f"CSV files of the {feed.name} feed"} for feed in FEEDS},
-    "--single-line": {"action": "store_true", "help": "no cell holds a line break, so large files can be split"},
+    "--single-line": {
+        "nargs": "*",
+        "choices": list(_FEEDS_BY_NAME),
+        "metavar": "FEED",
+        "help": "feeds (all, if none is named) whose cells hold no line break, so that their files can be split unseen",
+    },
+    "--buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "buckets per month of new tables (%(default)s)"},
+    "--moment": {"required": True, "type": datetime.fromisoformat, "help": "a time such as 2024-03-01T12:00"},
+    "--predictions": {"required": True, "help": "folder in which the table of predictions is kept"},
     "--label-store": {"help": "folder of the label store to read (default: the lake's own)"},
     "--restatements": {"required": True, "help": "Parquet files of loan restatements"},
     "--rules": {"required": True, "help": "Parquet files of rules, with the columns min_dpd and label_mob"},
@@ -55,7 +65,8 @@ _OPTIONS = {
     "--inbox": {"required": True, "help": "folder in which the feed's CSV files arrive"},
     "--every": {"help": "keep running, with a batch every so often, such as '10 minutes' (default: catch up and end)"},
     "--output": {"help": "new folder for the result as Parquet (default: print its first rows)"},
-    "--model-dir": {"help": "folder in which a trained model is saved"},
+    "--model-dir": {"help": "folder in which a trained model is saved, and from which reports on it read it"},
+    "--model": {"required": True, "help": "folder that holds a saved scorecard"},
     "feed": {"choices": list(_FEEDS_BY_NAME)},
     "feature_feed": {"choices": [feed.name for feed in FEATURE_FEEDS]},
     "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of the queries below"},
@@ -67,10 +78,10 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {}
 
 
 def _command(*options: str) -> Callable[[Command], Command]:
-    """Offer a function as the subcommand of the same name, with ``--lake`` and these options."""
+    """Offer a function as the subcommand of the same name, with these options and those of the lake."""
 
     def register(function: Command) -> Command:
-        _COMMANDS[function] = ("--lake", *options)
+        _COMMANDS[function] = ("--lake", "--buckets", *options)
         return function
 
     return register
@@ -148,61 +159,90 @@ def quarantine_rejects(lake: Lake, args: Namespace) -> None:
 
 @_command("--restatements", *_RANGE, *_RULE)
 def apply_restatements(lake: Lake, args: Namespace) -> None:
-    """Merge corrections into the silver loans and refresh the labels of their months."""
-    touched = corrections.apply_restatements(lake.spark.read.parquet(args.restatements), lake, args.months)
-    corrections.refresh_labels(lake, touched, args.rule)
+    """Merge corrections into the silver loans and their labels."""
+    corrections.apply_restatements(lake.spark.read.parquet(args.restatements), lake, args.months, args.rule)
 
 
-@_command("--loans", "--single-line", "--restatements", "--snapshot-date")
+@_command("--loans", "--single-line", "--restatements", "--snapshot-date", *_RULE)
 def rerun_month(lake: Lake, args: Namespace) -> None:
-    """Rebuild one month of silver loans from the feed and its corrections."""
+    """Rebuild one month of silver loans and labels from the feed and its corrections."""
     messages = lake.spark.read.parquet(args.restatements)
-    corrections.rerun_loan_month(_feed(lake, args, LOANS), messages, lake, args.snapshot_date)
+    corrections.rerun_loan_month(_feed(lake, args, LOANS), messages, lake, args.snapshot_date, args.rule)
 
 
-@_command("feed", "--inbox", *_RANGE, "--every")
+@_command("--loans", "--single-line", *_RANGE, *_RULE)
+def record_labels(lake: Lake, args: Namespace) -> None:
+    """Add the labels of the uncorrected loan feed to the label history."""
+    history.record_feed(_feed(lake, args, LOANS), lake, args.months, args.rule)
+
+
+@_command("--restatements", *_RANGE, *_RULE)
+def record_restatements(lake: Lake, args: Namespace) -> None:
+    """Add what corrections did to the labels to the label history."""
+    history.record_restatements(lake.spark.read.parquet(args.restatements), lake, args.months, args.rule)
+
+
+@_command("--moment", *_RANGE, "--output")
+def labels_as_of(lake: Lake, args: Namespace) -> None:
+    """Give the labels as they were known at a past moment."""
+    _emit(known_at(lake.label_history.read(args.months), args.moment), args)
+
+
+@_command("--model", "--predictions", *_RANGE)
+def score_loans(lake: Lake, args: Namespace) -> None:
+    """Apply a saved scorecard to the loans that have no label yet."""
+    scoring.score_unlabelled(args.model, Layers(lake.spark, lake.root, args.months), args.predictions)
+
+
+@_command("feed", "--inbox", "--single-line", *_RANGE, "--every")
 def stream_bronze(lake: Lake, args: Namespace) -> None:
     """Land a feed's arriving files in bronze, or in quarantine."""
     feed = _FEEDS_BY_NAME[args.feed]
-    wait_for(loan_streams.stream_bronze(_arrivals(lake, args.inbox, feed), lake, args.months, args.every, feed))
+    wait_for(loan_streams.stream_bronze(_arrivals(lake, args, feed), lake, args.months, args.every, feed))
 
 
-@_command("feature_feed", "--inbox", *_RANGE, "--every")
+@_command("feature_feed", "--inbox", "--single-line", *_RANGE, "--every")
 def stream_silver(lake: Lake, args: Namespace) -> None:
     """Clean a feature feed's arriving files into silver."""
     feed = _FEEDS_BY_NAME[args.feature_feed]
-    wait_for(feature_streams.stream_silver(_arrivals(lake, args.inbox, feed), lake, args.months, args.every, feed))
+    wait_for(feature_streams.stream_silver(_arrivals(lake, args, feed), lake, args.months, args.every, feed))
 
 
-@_command("--inbox", *_RANGE, *_RULE, "--every")
+@_command("--inbox", "--single-line", *_RANGE, *_RULE, "--every")
 def stream_labels(lake: Lake, args: Namespace) -> None:
     """Derive silver loans and labels from arriving loan files."""
-    wait_for(loan_streams.stream_labels(_arrivals(lake, args.inbox), lake, args.months, args.every, args.rule))
+    wait_for(loan_streams.stream_labels(_arrivals(lake, args), lake, args.months, args.every, args.rule))
 
 
-@_command("--inbox", *_RANGE, "--every")
+@_command("--inbox", "--single-line", *_RANGE, "--every")
 def stream_bad_rates(lake: Lake, args: Namespace) -> None:
     """Keep the bad-rate curve current from arriving loan files."""
-    wait_for(loan_streams.stream_bad_rates(_arrivals(lake, args.inbox), lake, args.months, args.every))
+    wait_for(loan_streams.stream_bad_rates(_arrivals(lake, args), lake, args.months, args.every))
 
 
-@_command("--inbox", *_RANGE, "--dpd", "--every")
+@_command("--inbox", "--single-line", *_RANGE, "--dpd", "--every")
 def stream_watchlist(lake: Lake, args: Namespace) -> None:
     """Keep the watchlist of bad loans current from arriving loan files."""
-    wait_for(loan_streams.stream_watchlist(_arrivals(lake, args.inbox), lake, args.months, args.every, args.dpd))
+    wait_for(loan_streams.stream_watchlist(_arrivals(lake, args), lake, args.months, args.every, args.dpd))
 
 
-@_command("--restatements", *_RANGE, "--every")
+@_command("--restatements", *_RANGE, *_RULE, "--every")
 def stream_restatements(lake: Lake, args: Namespace) -> None:
-    """Merge arriving corrections into the silver loans."""
-    messages = read_arrivals(lake.spark, args.restatements, RESTATEMENT_SCHEMA, "parquet")
-    wait_for(loan_streams.stream_restatements(messages, lake, args.months, args.every))
+    """Merge arriving corrections into the silver loans and their labels."""
+    wait_for(loan_streams.stream_restatements(_arriving_messages(lake, args), lake, args.months, args.every, args.rule))
+
 
+@_command("--inbox", "--single-line", "--restatements", *_RANGE, *_RULE, "--every")
+def stream_corrected_labels(lake: Lake, args: Namespace) -> None:
+    """Keep silver loans and labels current from arriving loan files and corrections together."""
+    sources = _arrivals(lake, args), _arriving_messages(lake, args)
+    wait_for(loan_streams.stream_corrected_labels(*sources, lake, args.months, args.every, args.rule))
 
-@_command(*_ALL_FEEDS, *_RANGE, *_RULE, "--every")
+
+@_command(*_ALL_FEEDS, "--single-line", *_RANGE, *_RULE, "--every")
 def stream_features(lake: Lake, args: Namespace) -> None:
     """Keep the feature store current from the arriving files of all four feeds."""
-    sources = {feed: _arrivals(lake, getattr(args, feed.name), feed) for feed in FEEDS}
+    sources = {feed: _arrivals(lake, args, feed) for feed in FEEDS}
     wait_for(feature_streams.stream_feature_store(sources, lake, args.months, args.every, args.rule))
 
 
@@ -212,11 +252,7 @@ def report(lake: Lake, args: Namespace) -> None:
     query = QUERIES[args.query]
     given = {name: value for name, value in vars(args).items() if value not in (None, EVERY_MONTH)}
     settings = {name: value for name, value in given.items() if name in inspect.signature(query).parameters}
-    result = query(lake.spark, lake.root, **settings)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=40)
+    _emit(query(lake.spark, lake.root, **settings), args)
 
 
 def parse_args(argv: Sequence[str] | None = None) -> Namespace:
@@ -245,7 +281,7 @@ def parse_args(argv: Sequence[str] | None = None) -> Namespace:
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Carry out a parsed command in a session that stays open."""
-    args.command(Lake(spark, args.lake), args)
+    args.command(Lake(spark, args.lake, args.buckets), args)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -256,12 +292,28 @@ def main(argv: Sequence[str] | None = None) -> None:
         run(spark, args)
 
 
+def _emit(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=40)
+
+
+def _is_single_line(args: Namespace, feed: Feed) -> bool:
+    return args.single_line is not None and feed.name in (args.single_line or _FEEDS_BY_NAME)
+
+
 def _feed(lake: Lake, args: Namespace, feed: Feed) -> DataFrame:
-    return read_csv(lake.spark, getattr(args, feed.name), multiline=not args.single_line)
+    return read_csv(lake.spark, getattr(args, feed.name), multiline=False if _is_single_line(args, feed) else None)
+
+
+def _arrivals(lake: Lake, args: Namespace, feed: Feed = LOANS) -> DataFrame:
+    inbox = args.inbox if "inbox" in args else getattr(args, feed.name)
+    return read_arrivals(lake.spark, inbox, feed.schema, multiline=not _is_single_line(args, feed))
 
 
-def _arrivals(lake: Lake, inbox: str, feed: Feed = LOANS) -> DataFrame:
-    return read_arrivals(lake.spark, inbox, feed.schema)
+def _arriving_messages(lake: Lake, args: Namespace) -> DataFrame:
+    return read_arrivals(lake.spark, args.restatements, RESTATEMENT_SCHEMA, "parquet")
 
 
 def _label_store(lake: Lake, args: Namespace) -> MonthlyTable:

@@ -1,58 +1,88 @@
-"""Jobs that bring written loans and labels up to date with restatements."""
+"""Jobs that bring written loans and labels up to date with restatements and with rows that arrive later."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanlake.jobs import steps
-from loanlake.months import EVERY_MONTH, Day, Months, listed_months, parse_month
+from loanlake.months import EVERY_MONTH, Day, Period, listed_months, parse_month
+from loanlake.operators.joins import filter_by_keys
 from loanlake.parallel import run_together
 from loanlake.plans import bronze, gold, restatements, silver
 from loanlake.policy import STANDARD_RULE, LabelRule
+from loanlake.sources.feeds import LOAN_MONTH
 from loanlake.sources.lake import Lake
 from loanlake.sources.storage import staged
-from loanlake.sources.tables import RowCounts
+from loanlake.sources.tables import Batch
 
 log = logging.getLogger(__name__)
 
 
-def apply_restatements(messages: DataFrame, lake: Lake, months: Months) -> Months:
-    """Merge ``messages`` into the written silver loans and return the months that were rewritten.
+def apply_restatements(
+    messages: DataFrame, lake: Lake, months: Period = EVERY_MONTH, rule: LabelRule = STANDARD_RULE
+) -> None:
+    """Merge ``messages`` into the silver loans and, if the lake has a label store, into their labels.
 
-    Messages that cannot be applied go to quarantine. The tables come out the same however the messages
-    are batched, ordered or repeated.
+    Labels that appear, vanish or flip are added to ``label_changes``, and messages that cannot be applied go to
+    quarantine. Loans and labels come out the same however the messages are batched, ordered or repeated.
     """
-    touched, _ = run_together(
-        lake.spark, [lambda: _merge(messages, lake, months), lambda: _quarantine(messages, lake, months)]
-    )
-    return touched
+    tasks = [partial(_merge, messages, lake, months, rule), partial(_quarantine, messages, lake, months)]
+    run_together(lake.spark, tasks)
 
 
-def rerun_loan_month(source: DataFrame, messages: DataFrame, lake: Lake, snapshot_date: Day) -> int:
-    """Rebuild one month of silver loans from the feed and its restatements; return its row count."""
+def add_loans(loans: DataFrame, lake: Lake, batch: Batch, rule: LabelRule = STANDARD_RULE) -> None:
+    """Append a batch of silver loans and their labels exactly once, but for the keys that a restatement has settled."""
+    lake.loans.recover()
+    if "restatement_id" in lake.loans.declare(loans).columns:
+        restated = lake.loans.rows_near(loans).where(F.col("restatement_id").isNotNull())
+        loans = filter_by_keys(loans, restated.select(*LOAN_MONTH), "anti")
+    additions = {lake.loans: loans, lake.labels: gold.labels(loans, rule)}
+    run_together(lake.spark, [partial(table.append_once, rows, batch) for table, rows in additions.items()])
+
+
+def rerun_loan_month(
+    source: DataFrame, messages: DataFrame, lake: Lake, snapshot_date: Day, rule: LabelRule = STANDARD_RULE
+) -> int:
+    """Rebuild one month of silver loans from the feed and its restatements, and return its row count.
+
+    If the lake has a label store, the month is labelled anew.
+    """
     month = parse_month(snapshot_date)
     loans = silver.loans(bronze.raw_loans(source, [month]))
     with staged(restatements.corrections(messages, [month])) as winners:
-        return lake.loans.replace_months(restatements.corrected(loans, winners), [month])[month]
+        untouched = filter_by_keys(loans, winners.select(*LOAN_MONTH), "anti")
+        count = lake.loans.replace_months(untouched.unionByName(winners, allowMissingColumns=True), [month])[month]
+    if lake.labels.exists():
+        steps.build_labels(lake, [month], rule)
+    return count
 
 
-def refresh_labels(lake: Lake, months: Months, rule: LabelRule = STANDARD_RULE) -> RowCounts:
-    """Relabel ``months`` from the silver loans, first listing in ``label_changes`` what that will change."""
-    changes = restatements.label_changes(lake.labels.read(months), gold.labels(lake.loans.read(months), rule))
-    counts = lake.label_changes.replace_months(changes, months)
-    steps.build_labels(lake, months, rule)
-    return counts
-
-
-def _merge(messages: DataFrame, lake: Lake, months: Months) -> Months:
+def _merge(messages: DataFrame, lake: Lake, months: Period, rule: LabelRule) -> None:
     with staged(restatements.corrections(messages, months)) as winners:
-        touched = listed_months(EVERY_MONTH, winners)
+        keys = winners.select(*LOAN_MONTH)
         lake.loans.declare(winners)
-        lake.loans.rewrite_months(lambda loans: restatements.corrected(loans, winners), touched)
-    return touched
+        lake.loans.merge(keys, partial(restatements.prevailing, winners))
+        if lake.labels.exists():
+            _relabel(keys, lake, rule)
+
+
+def _relabel(keys: DataFrame, lake: Lake, rule: LabelRule) -> None:
+    # The changes are recorded first, under the message that caused them: afterwards the old labels are gone.
+    lake.labels.recover()
+    with staged(lake.loans.rows_of(keys)) as corrected:
+        labels = lake.labels.declare(gold.labels(corrected, rule))
+        changes = restatements.label_changes(lake.labels.rows_of(keys), labels)
+        causes = corrected.select(*LOAN_MONTH, *restatements.MESSAGE_VERSION)
+        lake.label_changes.append_new(changes.join(causes, list(LOAN_MONTH)), "restatement_id")
+        # A month is labelled whole or not at all, since the feature jobs take any label as a sign that it is.
+        if unlabelled := lake.labels.unwritten_months(listed_months(EVERY_MONTH, labels)):
+            steps.build_labels(lake, unlabelled, rule)
+        lake.labels.merge(keys, lambda _: labels)
 
 
-def _quarantine(messages: DataFrame, lake: Lake, months: Months) -> None:
+def _quarantine(messages: DataFrame, lake: Lake, months: Period) -> None:
     quarantine = lake.quarantine("restatements")
     if added := quarantine.append_new(restatements.unusable(messages, months), "restatement_id"):
         log.warning("%d restatements were not applied; see %s", added, quarantine.path)

@@ -83,7 +83,7 @@ def gold_feature_month(spark: SparkSession, data_dir: str, snapshot_date: Day =
 def labels_by_rule(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """The label store for every definition of default in the table of rules."""
     layers, lake = Layers(spark, data_dir, months), Lake.fresh(spark)
-    labels.backfill_labels_by_rule(layers.loans(), layers.source(RULES_TABLE), lake, months)
+    labels.backfill_labels_by_rule(layers.loans(), layers.source(RULES_TABLE), lake, layers.months)
     return lake.labels_by_rule.read()
 
 
@@ -91,7 +91,7 @@ def upsert_loan_restatements(spark: SparkSession, data_dir: str, months: Period
     """Silver loans after merging all restatements, with the id of the message behind each corrected row."""
     layers = Layers(spark, data_dir, months)
     lake = _lake_with_loans(layers)
-    corrections.apply_restatements(layers.source(RESTATEMENTS_TABLE), lake, months)
+    corrections.apply_restatements(layers.source(RESTATEMENTS_TABLE), lake, layers.months)
     return lake.loans.read().drop("received_at")
 
 
@@ -108,10 +108,9 @@ def restated_label_changes(spark: SparkSession, data_dir: str, months: Period |
     """The labels that appear, vanish or flip when the label store is refreshed after restatements."""
     layers = Layers(spark, data_dir, months)
     lake = _lake_with_loans(layers)
-    steps.build_labels(lake, months)
-    touched = corrections.apply_restatements(layers.source(RESTATEMENTS_TABLE), lake, months)
-    corrections.refresh_labels(lake, touched)
-    return lake.label_changes.read()
+    steps.build_labels(lake, layers.calendar(lake.loans.read()))
+    corrections.apply_restatements(layers.source(RESTATEMENTS_TABLE), lake, layers.months)
+    return lake.label_changes.read().drop(*MESSAGE_VERSION)
 
 
 def _cleaned(spark: SparkSession, data_dir: str, feed: Feed, months: Period) -> Lake:

@@ -2,7 +2,8 @@
 
 Each package keeps these statements in its ``sql`` folder, one per file. They favour the most literal
 form, such as self-joins and single windows, over one that would scale. A ``-- uses:`` line names the
-other files that a statement reads as tables.
+other files that a statement reads as tables. There, ``table=file`` takes a table from another file, for
+the statements named after it too.
 """
 
 import re
@@ -11,19 +12,20 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
-def statement(name: str) -> str:
-    """A self-contained statement for ``<name>.sql``, over the source tables."""
+def statement(name: str, **files: str) -> str:
+    """A self-contained statement for ``<name>.sql`` over the source tables, with some tables from other ``files``."""
     texts: dict[str, str] = {}
 
-    def add(table: str) -> None:
-        (path,) = _PACKAGE.glob(f"*/sql/{table}.sql")
+    def add(table: str, file: str | None = None) -> None:
+        (path,) = _PACKAGE.glob(f"*/sql/{file or table}.sql")
         text = path.read_text(encoding="utf-8")
         for used in " ".join(re.findall(r"^-- uses:(.*)$", text, re.MULTILINE)).split():
             if used not in texts:
-                add(used)
+                add(*used.split("="))
         texts[table] = text
 
-    add(name)
+    for table, file in (*files.items(), (name, name)):
+        add(table, file)
     tables = ",\n".join(f"{table} AS (\n{text})" for table, text in texts.items())
     return f"WITH {tables}\nSELECT * FROM {name}"
 

@@ -32,7 +32,14 @@ def normalized(source: DataFrame, feed: Feed, months: Period) -> DataFrame:
     return _landed(declared_names(source, feed), normalized_date, months)
 
 
-def rejects(source: DataFrame, feed: Feed, months: Period) -> DataFrame:
+def raw_rejects(source: DataFrame, months: Period) -> DataFrame:
+    """The rows that :func:`raw_loans` leaves out, in the form of :func:`rejects`."""
+    return rejects(source, LOANS, months, midnight_date)
+
+
+def rejects(
+    source: DataFrame, feed: Feed, months: Period, read_date: Callable[[Column], Column] = normalized_date
+) -> DataFrame:
     """The rows that :func:`normalized` leaves out, each with its ``feed``, ``raw_date`` and ``reason``.
 
     ``record`` holds the whole row as JSON, which lets all feeds share one quarantine table.
@@ -41,7 +48,7 @@ def rejects(source: DataFrame, feed: Feed, months: Period) -> DataFrame:
     dated = source.select(
         F.struct("*").alias("record"),
         F.nullif(_sent_date(), F.lit("")).alias("raw_date"),
-        _snapshot(normalized_date, months).alias(MONTH),
+        _snapshot(read_date, months).alias(MONTH),
     )
     rejected = dated.where(~F.coalesce(in_months(months), F.lit(False))).withColumn(MONTH, F.trunc(MONTH, "month"))
     reason = (

@@ -24,7 +24,10 @@ LABEL_PREFERENCE = ("loan_id", "-label")
 
 
 def labels(loans: DataFrame, rule: LabelRule = STANDARD_RULE) -> DataFrame:
-    """One label per silver loan row at the rule's month on book: 1 if it is bad by the rule, else 0."""
+    """One label per silver loan row at the rule's month on book: 1 if it is bad by the rule, else 0.
+
+    If the loans have been corrected, each label carries the ``restatement_id`` of its row.
+    """
     return _labelled(loans.where(F.col("mob") == rule.mob), F.lit(rule.dpd), F.lit(rule.name))
 
 
@@ -99,7 +102,8 @@ def feature_store(loan_labels: DataFrame, silver: Mapping[Feed, DataFrame]) -> D
 
 def _labelled(loans: DataFrame, min_dpd: Column, name: Column) -> DataFrame:
     label = bad_flag(min_dpd).alias("label")
-    return loans.select("loan_id", "customer_id", label, name.alias("label_def"), MONTH)
+    origin = [column for column in loans.columns if column == "restatement_id"]
+    return loans.select("loan_id", "customer_id", label, name.alias("label_def"), MONTH, *origin)
 
 
 def _typed_keys(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from loanlake.functions.dates import midnight_date
 from loanlake.functions.text import empty_to_null
 from loanlake.months import MONTH, Period, in_months
 from loanlake.operators.dedup import latest_row_per_key
-from loanlake.operators.joins import filter_by_keys
 from loanlake.plans import bronze, silver
 from loanlake.sources.feeds import LOAN_MONTH
 
@@ -32,21 +31,14 @@ def unusable(messages: DataFrame, months: Period) -> DataFrame:
     return dated.select("sent.*", reason.alias("reason")).where(F.col("reason").isNotNull()).distinct()
 
 
-def corrected(loans: DataFrame, winners: DataFrame) -> DataFrame:
-    """Silver ``loans``, read from files, with all rows of each corrected key replaced by its winner.
+def prevailing(winners: DataFrame, stored: DataFrame) -> DataFrame:
+    """The one row that each key of ``winners`` keeps, given the ``stored`` silver rows of those keys.
 
-    Rows that an earlier merge corrected compete with the new winners by their version, which makes
-    merging independent of order and repetition. Only those few rows are ranked. The rest are merely
-    tested against the corrected keys.
+    Uncorrected rows always give way. A row that an earlier merge corrected competes by its version, which makes
+    merging independent of order and repetition.
     """
-    originals, contenders = loans, winners
-    if "restatement_id" in loans.columns:
-        restated = F.col("restatement_id").isNotNull()
-        originals = loans.where(~restated)
-        rivals = loans.where(restated).unionByName(winners, allowMissingColumns=True)
-        contenders = latest_row_per_key(rivals, LOAN_MONTH, MESSAGE_VERSION)
-    untouched = filter_by_keys(originals, winners.select(*LOAN_MONTH), "anti")
-    return untouched.unionByName(contenders, allowMissingColumns=True)
+    rivals = stored.where(F.col("restatement_id").isNotNull()).unionByName(winners, allowMissingColumns=True)
+    return latest_row_per_key(rivals, LOAN_MONTH, MESSAGE_VERSION)
 
 
 def label_changes(before: DataFrame, after: DataFrame) -> DataFrame:

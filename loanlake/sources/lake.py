@@ -6,7 +6,10 @@ from pyspark.sql import SparkSession
 
 from loanlake.sources.feeds import Feed
 from loanlake.sources.storage import list_names, work_folder
-from loanlake.sources.tables import DefinitionTable, MonthlyTable, Table
+from loanlake.sources.tables import Buckets, DefinitionTable, MonthlyTable, Table
+
+# Enough for a small book. Give a large one as many as make a bucket's month about a gigabyte.
+DEFAULT_BUCKETS = 4
 
 
 class Lake:
@@ -15,22 +18,27 @@ class Lake:
     The loan feed takes two routes. The label route lands it unrepaired (``raw_loans``) and keeps
     missing numbers (``loans``). The feature route lands it like the other feeds, with normalised dates
     (``bronze(LOANS)``), and fills missing numbers with zero (``filled_loans``).
+
+    Tables that are merged into are split into ``buckets`` by loan or by customer when they are created.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
         self.raw_loans = MonthlyTable(spark, f"{self.root}/bronze/loans_raw", "csv")
-        self.loans = self.monthly("silver/loans")
+        self.loans = self.monthly("silver/loans", "loan_id")
         self.filled_loans = self.monthly("silver/loans_filled")
-        self.labels = self.monthly("gold/label_store")
+        self.labels = self.monthly("gold/label_store", "loan_id")
         self.label_changes = self.monthly("gold/label_changes")
+        self.label_events = self.monthly("silver/label_events", "loan_id")
+        self.label_history = self.monthly("gold/label_history", "loan_id")
         self.labels_by_rule = DefinitionTable(spark, f"{self.root}/gold/labels_by_rule")
-        self.features = self.monthly("gold/feature_store")
+        self.features = self.monthly("gold/feature_store", "customer_id")
         self.latest_features = self.table("gold/latest_customer_features")
-        self.feature_arrivals = self.monthly("silver/feature_arrivals")
+        self.feature_arrivals = self.monthly("silver/feature_arrivals", "customer_id")
         self.bad_rates = self.table("gold/bad_rate_by_mob")
-        self.watchlist_changes = self.table("gold/watchlist_changes")
+        self.watchlist = self.table("gold/watchlist", "loan_id")
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Self:
@@ -41,17 +49,17 @@ class Lake:
         """Whether the root holds any layer, as opposed to nothing or just source extracts."""
         return bool(list_names(self.spark, self.root) & {"bronze", "silver", "gold"})
 
-    def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{name}")
+    def table(self, name: str, bucket_key: str | None = None) -> Table:
+        return Table(self.spark, f"{self.root}/{name}", buckets=self._buckets_by(bucket_key))
 
-    def monthly(self, name: str) -> MonthlyTable:
-        return MonthlyTable(self.spark, f"{self.root}/{name}")
+    def monthly(self, name: str, bucket_key: str | None = None) -> MonthlyTable:
+        return MonthlyTable(self.spark, f"{self.root}/{name}", buckets=self._buckets_by(bucket_key))
 
     def bronze(self, feed: Feed) -> MonthlyTable:
         return self.monthly(f"bronze/{feed.name}")
 
     def silver(self, feed: Feed) -> MonthlyTable:
-        return self.monthly(f"silver/{feed.name}")
+        return self.monthly(f"silver/{feed.name}", "customer_id")
 
     def quarantine(self, name: str) -> Table:
         return self.table(f"quarantine/{name}")
@@ -59,3 +67,6 @@ class Lake:
     def stream_state(self, name: str) -> str:
         """The checkpoint location of a stream. It lies with the tables, as it is only valid with them."""
         return f"{self.root}/streams/{name}"
+
+    def _buckets_by(self, key: str | None) -> Buckets | None:
+        return Buckets(key, self.buckets) if key else None

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -28,6 +28,20 @@ def list_names(spark: SparkSession, folder: str) -> set[str]:
     return {status.getPath().getName() for status in files.listStatus(location)}
 
 
+def move_data_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the files that Spark wrote below ``source`` to the same places below ``target``, beside what is there."""
+    present = list_names(spark, target)
+    for name in list_names(spark, source):
+        if name.startswith((".", "_")):
+            continue
+        if name not in present:
+            files, location = _locate(spark, f"{source}/{name}")
+            if not files.rename(location, _locate(spark, f"{target}/{name}")[1]):
+                raise OSError(f"could not move {name} from {source} to {target}")
+        elif "=" in name:
+            move_data_files(spark, f"{source}/{name}", f"{target}/{name}")
+
+
 def read_note(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file; ``None`` if it is absent or was never filled."""
     files, location = _locate(spark, path)
@@ -69,19 +83,19 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def staging_folder(spark: SparkSession) -> Iterator[str]:
-    """A new work folder that is removed if the block succeeds, and kept for recovery if it fails."""
-    folder = work_folder(spark, "staging")
+def staging_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
+    """A new folder in ``parent`` or the shared folder. It is removed if the block succeeds, and else kept."""
+    folder = f"{parent or shared_folder(spark)}/staging-{uuid.uuid4().hex}"
     yield folder
     files, location = _locate(spark, folder)
     files.delete(location, True)
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """``rows``, computed once into a staging folder for as long as the block runs."""
+def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """``rows``, computed once into a staging folder for as long as the block runs, and read by ``reader`` if given."""
     with staging_folder(rows.sparkSession) as folder:
-        yield _written(rows, folder)
+        yield _written(rows, folder, reader or rows.sparkSession)
 
 
 def work_table(rows: DataFrame) -> DataFrame:
@@ -90,7 +104,7 @@ def work_table(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, which inherits the size that Spark guessed for its plan, a table has its true size.
     A loop of joins needs that: it would multiply the guesses until planning takes longer than the work.
     """
-    return _written(rows, work_folder(rows.sparkSession, "table"))
+    return _written(rows, work_folder(rows.sparkSession, "table"), rows.sparkSession)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -101,6 +115,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
+def _written(rows: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return reader.read.schema(rows.schema).parquet(folder)

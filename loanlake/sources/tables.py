@@ -2,16 +2,17 @@
 
 import json
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from loanlake.functions.names import SchemaError, find_column
 from loanlake.months import EVERY_MONTH, MONTH, Months, OpenRange, Period, in_months
+from loanlake.operators.joins import split_by_keys
 from loanlake.sources import storage
 from loanlake.sources.feeds import CSV_DIALECT
 
@@ -19,23 +20,47 @@ log = logging.getLogger(__name__)
 
 RowCounts = dict[date, int]
 
+BUCKET = "key_bucket"
+
+# A merge also compacts the partitions that it touches once they average more small files than this.
+MAX_SMALL_FILES = 6
+
+
+class Buckets(NamedTuple):
+    """Rows are filed in ``count`` folders by a hash of the column ``key``, so that a merge can leave most alone."""
+
+    key: str
+    count: int
+
+
+class Batch(NamedTuple):
+    """A stream's name, and a mark that is the same only when the stream repeats a batch."""
+
+    stream: str
+    mark: str
+
 
 class Table:
-    """A table that is appended to or replaced as a whole, by one writer at a time.
+    """A table that one writer at a time appends to, merges into or replaces.
 
     Its columns are noted in ``_schema.json``. That keeps it readable while it has no rows, keeps
     partition columns in their place, and lets later writes add columns that older files lack.
+    ``buckets`` apply if the table is new; an existing one keeps those that it was created with.
     """
 
     partition_columns: tuple[str, ...] = ()
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", buckets: Buckets | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.file_format = file_format
+        self._buckets_if_new = buckets
         self._options = CSV_DIALECT if file_format == "csv" else {}
         self._schema_note = f"{self.path}/_schema.json"
+        self._buckets_note = f"{self.path}/_buckets.json"
+        self._batches_note = f"{self.path}/_batches.json"
         self._pending_note = f"{self.path}.pending.json"
+        self._staging_area = f"{self.path}.staging"
 
     def exists(self) -> bool:
         return storage.exists(self.spark, self.path)
@@ -43,8 +68,18 @@ class Table:
     def read(self) -> DataFrame:
         return self._load([self.path])
 
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The rows of the distinct ``keys``, from only the partitions that can hold them."""
+        return split_by_keys(self.rows_near(keys), keys)[0]
+
+    def rows_near(self, rows: DataFrame) -> DataFrame:
+        """Everything in the partitions that ``rows`` belong in."""
+        return self._load_partitions(self._partitions_of(rows))
+
     def declare(self, rows: DataFrame) -> DataFrame:
         """Add any new columns of ``rows`` to the table, and return the rows in the table's column order."""
+        if self._has_commit_log():
+            raise RuntimeError(f"{self.path} belongs to a file sink, whose readers would ignore any other write")
         known = self._schema()
         schema = StructType(list(known or ()))
         for field in rows.schema.toNullable():
@@ -53,29 +88,54 @@ class Table:
                 schema.add(field.name, field.dataType)
             elif schema[stored].dataType != field.dataType:
                 raise SchemaError(f"{self.path} holds {stored} as {schema[stored].dataType.simpleString()}")
+        if find_column(schema.names, BUCKET):
+            raise SchemaError(f"the column name {BUCKET} is reserved for the folders of {self.path}")
+        if known is None and self._buckets_if_new and not self._has_files():
+            storage.write_note(self.spark, self._buckets_note, self._buckets_if_new._asdict())
         if schema != known:
             storage.write_note(self.spark, self._schema_note, schema.jsonValue())
         return rows if rows.columns == schema.names else rows.to(schema)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows and columns."""
+        """Replace all rows and columns, and any buckets."""
         self._writer(rows).save(self.path, mode="overwrite")
         self.declare(rows)
 
     def append(self, rows: DataFrame) -> int:
         """Add rows and return their number."""
-        return self._write(self._gather(self.declare(rows)), "append", F.array(F.count("*")))[0]
+        return self._write(self._gather(self._filed(self.declare(rows))), "append", rows=F.count("*"))["rows"]
 
-    def append_new(self, rows: DataFrame, key: str) -> int:
-        """Add the rows whose unique ``key`` the table does not hold yet, so that a rerun adds nothing."""
-        return self.append(rows.join(self.read(), key, "anti") if self._has_files() else rows)
+    def append_new(self, rows: DataFrame, *key: str) -> int:
+        """Add the rows whose ``key`` the table does not hold yet, so that a rerun adds nothing."""
+        fresh = rows.join(self.read(), list(key), "anti") if self._has_files() else rows
+        return self.append(fresh)
 
-    def append_stream(self, rows: DataFrame) -> DataStreamWriter:
-        """A writer that appends each batch exactly once, through the commit log of Spark's file sink."""
-        if self._has_files() and not self._is_streamed():
-            raise RuntimeError(f"{self.path} was written in batch; a stream's commit log would hide those rows")
-        writer = self.declare(rows).writeStream.format(self.file_format).options(**self._options)
-        return writer.partitionBy(*self.partition_columns).option("path", self.path)
+    def append_once(self, rows: DataFrame, batch: Batch) -> None:
+        """Add a stream's batch unless it is in already. Its files are staged, and then moved in one by one."""
+        self.recover()
+        marks = storage.read_note(self.spark, self._batches_note) or {}
+        if marks.get(batch.stream) != batch.mark:
+            rows = self._gather(self._filed(self.declare(rows)))
+            with storage.staging_folder(self.spark, self._staging_area) as folder:
+                self._writer(rows).save(folder)
+                self._commit(folder, marks=marks | {batch.stream: batch.mark})
+
+    def merge(self, keys: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of the distinct ``keys`` by ``resolve`` of those rows. Doing so twice must do no harm.
+
+        The table must be declared, and the keys must include the columns that it is partitioned and bucketed by.
+        Only the partitions that they fall in are read and rewritten, and the other rows there are not shuffled.
+        """
+        self.recover()
+        if partitions := self._partitions_of(keys):
+            stored = self._load_partitions(partitions)
+            matched, others = split_by_keys(stored, keys, lambda rows: self._gather(self._filed(rows)).drop(BUCKET))
+            resolved = self._filed(self.declare(resolve(matched)))
+            if self._is_fragmented(stored, partitions):
+                merged = self._gather(resolved.unionByName(self._filed(others), allowMissingColumns=True))
+            else:
+                merged = self._gather(resolved).unionByName(self._filed(others), allowMissingColumns=True)
+            self._stage_and_publish(merged, partitions)
 
     def rewrite(self, update: Callable[[DataFrame | None], DataFrame]) -> None:
         """Replace the table by ``update`` of its own rows, or of ``None`` if it has none yet.
@@ -84,82 +144,139 @@ class Table:
         """
         self.recover()
         if self._has_files():
-            self._stage_and_publish(update(self.read()), ())
+            self._stage_and_publish(update(self.read()), None)
         else:
             self.overwrite(update(None))
 
     def recover(self) -> None:
-        """Finish a rewrite that was stopped while it was being published."""
+        """Finish a write that was stopped while it was being published."""
         if pending := storage.read_note(self.spark, self._pending_note):
-            log.warning("%s: finishing an interrupted rewrite from %s", self.path, pending["folder"])
-            months = [date.fromisoformat(month) for month in pending["months"]]
-            self._publish(self.spark.read.parquet(pending["folder"]), months)
-            storage.write_note(self.spark, self._pending_note, None)
+            log.warning("%s: finishing an interrupted write", self.path)
+            self._finish(pending)
 
-    def _stage_and_publish(self, rows: DataFrame, months: Months) -> None:
+    def _stage_and_publish(self, rows: DataFrame, partitions: Collection[str] | None) -> None:
         # An overwrite is not atomic, and these rows cannot be computed again once it has begun.
-        # They are therefore staged first, and a note points to them until the overwrite is through.
-        with storage.staging_folder(self.spark) as folder:
-            self._gather(rows).write.parquet(folder)
-            storage.write_note(self.spark, self._pending_note, {"folder": folder, "months": list(map(str, months))})
-            self._publish(self.spark.read.schema(rows.schema).parquet(folder), months)
-            storage.write_note(self.spark, self._pending_note, None)
+        # They are therefore staged beside the table, and a note points to them until the overwrite is through.
+        with storage.staging_folder(self.spark, self._staging_area) as folder:
+            rows.write.parquet(folder)
+            self._commit(folder, schema=rows.schema.jsonValue(), partitions=partitions and sorted(partitions))
+
+    def _commit(self, folder: str, **what) -> None:
+        pending = {"folder": folder.removeprefix(self._staging_area), **what}
+        storage.write_note(self.spark, self._pending_note, pending)
+        self._finish(pending)
+
+    def _finish(self, pending: dict) -> None:
+        folder = self._staging_area + pending["folder"]
+        if "marks" in pending:
+            storage.move_data_files(self.spark, folder, self.path)
+            storage.write_note(self.spark, self._batches_note, pending["marks"])
+        else:
+            staged = self.spark.read.schema(StructType.fromJson(pending["schema"])).parquet(folder)
+            self._publish(staged, pending["partitions"])
+        storage.write_note(self.spark, self._pending_note, None)
 
-    def _publish(self, staged: DataFrame, months: Months) -> None:
-        self.overwrite(staged)
+    def _publish(self, staged: DataFrame, partitions: Collection[str] | None) -> None:
+        if partitions is None:
+            self.overwrite(staged)
+        else:
+            self._replace_partitions(staged, set(partitions) & self._stored_partitions(_top_folders(partitions)))
 
     def _schema(self) -> StructType | None:
         noted = storage.read_note(self.spark, self._schema_note)
         return StructType.fromJson(noted) if noted else None
 
+    def _buckets(self) -> Buckets | None:
+        noted = storage.read_note(self.spark, self._buckets_note)
+        return Buckets(**noted) if noted else None
+
     def _has_files(self) -> bool:
         return any(not name.startswith((".", "_")) for name in storage.list_names(self.spark, self.path))
 
-    def _is_streamed(self) -> bool:
+    def _has_commit_log(self) -> bool:
         return storage.exists(self.spark, f"{self.path}/_spark_metadata")
 
-    def _load(self, folders: list[str]) -> DataFrame:
-        if storage.read_note(self.spark, self._pending_note):
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        """The rows with their bucket, if the table has buckets."""
+        if buckets := self._buckets():
+            return rows.withColumn(BUCKET, F.pmod(F.xxhash64(buckets.key), F.lit(buckets.count)))
+        return rows
+
+    def _folder_columns(self, filed: DataFrame) -> list[str]:
+        return [*self.partition_columns, *(name for name in filed.columns if name == BUCKET)]
+
+    def _partition(self, filed: DataFrame) -> Column:
+        """A row's folder below the table's own."""
+        names = self._folder_columns(filed)
+        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in names))
+
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        filed = self._filed(rows)
+        return {partition for (partition,) in filed.select(self._partition(filed)).distinct().collect()}
+
+    def _stored_partitions(self, top_folders: Iterable[str]) -> set[str]:
+        """The partitions that exist in or below some of the table's own folders."""
+        found = set(top_folders) & storage.list_names(self.spark, self.path)
+        for _ in range(len(self.partition_columns) + bool(self._buckets()) - 1):
+            below = ((parent, storage.list_names(self.spark, f"{self.path}/{parent}")) for parent in found)
+            found = {f"{parent}/{name}" for parent, names in below for name in names if "=" in name}
+        return found
+
+    def _is_fragmented(self, stored: DataFrame, partitions: Collection[str]) -> bool:
+        depth = 1 + next(iter(partitions)).count("/")
+        files = sum("/".join(path.split("/")[-depth - 1 : -1]) in partitions for path in stored.inputFiles())
+        return files > MAX_SMALL_FILES * len(partitions) and files > 2 * stored.rdd.getNumPartitions()
+
+    def _load(self, folders: list[str], partitions: Collection[str] | None = None) -> DataFrame:
+        if "partitions" in (storage.read_note(self.spark, self._pending_note) or {}):
             raise RuntimeError(f"{self.path} is half rewritten; wait for its writer, or rerun it if it has stopped")
         reader = self.spark.read.format(self.file_format).options(**self._options, basePath=self.path)
         if schema := self._schema():
-            return reader.schema(schema).load(folders).to(schema)
+            rows = reader.schema(schema).load(folders)
+            return (rows if partitions is None else rows.where(self._partition(rows).isin(*partitions))).to(schema)
         # Another program wrote this table, perhaps as a plain folder per month with the date inside the files.
         partitioned = any("=" in name for name in storage.list_names(self.spark, self.path))
         return reader.load(folders, recursiveFileLookup=not partitioned)
 
-    def _gather(self, rows: DataFrame) -> DataFrame:
+    def _load_partitions(self, partitions: Collection[str]) -> DataFrame:
+        return self._load(self._existing(_top_folders(partitions)), partitions)
+
+    def _existing(self, top_folders: Iterable[str]) -> list[str]:
+        """The paths of those folders that exist, or else the table's own, which Spark can always load."""
+        names = set(top_folders) & storage.list_names(self.spark, self.path)
+        return [f"{self.path}/{name}" for name in sorted(names)] or [self.path]
+
+    def _gather(self, filed: DataFrame) -> DataFrame:
         """Bring each partition's rows together so that they are written as few, full files.
 
         Adaptive execution cuts a large partition into as many tasks as it needs. Without it one task
         would get a whole month, so the rows then stay where they are.
         """
-        if self.partition_columns and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-            return rows.hint("rebalance", *self.partition_columns)
-        return rows
+        columns = self._folder_columns(filed)
+        if columns and filed.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            return filed.hint("rebalance", *columns)
+        return filed
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.file_format).options(**self._options).partitionBy(*self.partition_columns)
+    def _writer(self, filed: DataFrame) -> DataFrameWriter:
+        return filed.write.format(self.file_format).options(**self._options).partitionBy(self._folder_columns(filed))
 
-    def _write(self, rows: DataFrame, mode: str, metric: Column) -> list:
-        """Append ``rows`` or overwrite the partitions they fall in, measuring an array in the same pass."""
-        if self._is_streamed():
-            raise RuntimeError(f"{self.path} belongs to a stream, whose readers would ignore a batch write")
+    def _write(self, filed: DataFrame, mode: str, **metrics: Column) -> dict:
+        """Append rows or overwrite the partitions they fall in, measuring ``metrics`` in the same pass."""
         measured = Observation()
-        writer = self._writer(rows.observe(measured, F.to_json(metric).alias("metric")))
+        as_json = F.to_json(F.struct(*(metric.alias(name) for name, metric in metrics.items())))
+        writer = self._writer(filed.observe(measured, as_json.alias("metrics")) if metrics else filed)
         writer.option("partitionOverwriteMode", "dynamic").save(self.path, mode=mode)
-        return json.loads(measured.get["metric"])
+        return json.loads(measured.get["metrics"]) if metrics else {}
 
-    def _month_folders(self, parent: str, months: Iterable[date]) -> list[str]:
-        """The folders that exist under ``parent`` for any of ``months``."""
-        names = {f"{MONTH}={month}" for month in months} & storage.list_names(self.spark, parent)
-        return [f"{parent}/{name}" for name in sorted(names)]
-
-    def _write_empty_months(self, parent: str, months: Iterable[date], like: DataFrame) -> None:
-        """Replace months that have lost all their rows, which a partitioned write would not touch."""
-        for folder in self._month_folders(parent, months):
-            no_rows = like.drop(*self.partition_columns).limit(0)
-            no_rows.write.options(**self._options).save(folder, self.file_format, "overwrite")
+    def _replace_partitions(self, filed: DataFrame, replaced: set[str], **metrics: Column) -> dict:
+        """Write the rows, and empty those ``replaced`` partitions that get none, which the write does not touch."""
+        if replaced:
+            metrics["partitions"] = F.collect_set(self._partition(filed))
+        measured = self._write(filed, "overwrite", **metrics)
+        for partition in replaced.difference(measured.get("partitions", ())):
+            no_rows = filed.drop(*self._folder_columns(filed)).limit(0)
+            no_rows.write.options(**self._options).save(f"{self.path}/{partition}", self.file_format, "overwrite")
+        return measured
 
 
 class MonthlyTable(Table):
@@ -169,15 +286,14 @@ class MonthlyTable(Table):
 
     def read(self, months: Period = EVERY_MONTH) -> DataFrame:
         """All rows, or those of ``months``. If these are a list, the files of other months are not even listed."""
-        if isinstance(months, OpenRange):
+        if isinstance(months, OpenRange) or self._has_commit_log():
             return super().read() if months == EVERY_MONTH else super().read().where(in_months(months))
-        folders = [] if self._is_streamed() else self._month_folders(self.path, months)
-        return self._load(folders or [self.path]).where(in_months(months))
+        return self._load(self._existing(map(_month_folder, months))).where(in_months(months))
 
     def unwritten_months(self, months: Months) -> Months:
         """Those of ``months`` that never had a row. This lists one folder and runs no job."""
         names = storage.list_names(self.spark, self.path)
-        return [month for month in months if f"{MONTH}={month}" not in names]
+        return [month for month in months if _month_folder(month) not in names]
 
     def row_counts(self, months: Months) -> RowCounts:
         """The number of stored rows in each of ``months``."""
@@ -188,39 +304,18 @@ class MonthlyTable(Table):
         """Make ``months`` hold exactly their share of ``rows``, in one job, and report the row counts.
 
         Other months are left alone. ``by_month`` says that the rows come unshuffled from another
-        monthly table, so that they need no shuffle to end up in full files.
+        monthly table, so that they need no shuffle to end up in full files unless there are buckets.
         """
         self.recover()
-        return self._replace(rows, months, by_month)
-
-    def append_months(self, rows: DataFrame, months: Months) -> RowCounts:
-        """Add the ``rows`` that fall in ``months`` and report how many each month got."""
-        return self._write_months(rows, months, "append", by_month=False)
-
-    def rewrite_months(self, update: Callable[[DataFrame], DataFrame], months: Months) -> None:
-        """Replace ``months`` by ``update`` of their own rows. Applying it twice must do no harm."""
-        self.recover()
-        if self._month_folders(self.path, months):
-            self._stage_and_publish(update(self.read(months)), months)
-        elif months:
-            self._replace(update(self.read([])), months, by_month=False)
-
-    def _publish(self, staged: DataFrame, months: Months) -> None:
-        self._replace(staged, months, by_month=True)
-
-    def _replace(self, rows: DataFrame, months: Months, by_month: bool) -> RowCounts:
-        counts = self._write_months(rows, months, "overwrite", by_month)
-        self._write_empty_months(self.path, (month for month in months if not counts[month]), rows)
-        return counts
-
-    def _write_months(self, rows: DataFrame, months: Months, mode: str, by_month: bool) -> RowCounts:
-        rows = self.declare(rows).where(in_months(months))
+        filed = self._filed(self.declare(rows).where(in_months(months)))
         if not months:
             return {}
+        if BUCKET in filed.columns or not by_month:
+            filed = self._gather(filed)
         # With room for every month this sketch counts exactly, and far more cheaply than a counter per month.
         tally = F.expr(f"approx_top_k({MONTH}, {len(months)}, {4 * len(months)})")
-        written = self._write(rows if by_month else self._gather(rows), mode, tally)
-        counts = dict.fromkeys(months, 0) | {date.fromisoformat(entry["item"]): entry["count"] for entry in written}
+        written = self._replace_partitions(filed, self._stored_partitions(map(_month_folder, months)), tally=tally)
+        counts = dict.fromkeys(months, 0) | {date.fromisoformat(row["item"]): row["count"] for row in written["tally"]}
         log.info("%s: wrote %s", self.path, describe_counts(counts))
         return counts
 
@@ -232,12 +327,9 @@ class DefinitionTable(Table):
 
     def replace(self, rows: DataFrame, definitions: Iterable[str], months: Months) -> None:
         """Replace ``months`` of the named ``definitions`` and leave everything else alone."""
-        rows = self.declare(rows).where(in_months(months))
-        partitions = self._write(self._gather(rows), "overwrite", F.collect_set(F.struct(*self.partition_columns)))
-        written = {(partition["label_def"], date.fromisoformat(partition[MONTH])) for partition in partitions}
-        for label_def in definitions:
-            emptied = (month for month in months if (label_def, month) not in written)
-            self._write_empty_months(f"{self.path}/label_def={label_def}", emptied, rows)
+        named = {f"label_def={name}/{_month_folder(month)}" for name in definitions for month in months}
+        rows = self._gather(self.declare(rows).where(in_months(months)))
+        self._replace_partitions(rows, named & self._stored_partitions(_top_folders(named)))
 
 
 def describe_counts(counts: RowCounts) -> str:
@@ -247,3 +339,11 @@ def describe_counts(counts: RowCounts) -> str:
 
 def describe_columns(rows: DataFrame) -> str:
     return ", ".join(f"{name} {column_type}" for name, column_type in rows.dtypes)
+
+
+def _month_folder(month: date) -> str:
+    return f"{MONTH}={month}"
+
+
+def _top_folders(partitions: Iterable[str]) -> set[str]:
+    return {partition.partition("/")[0] for partition in partitions}

@@ -1,12 +1,14 @@
 """Starting streams and waiting for them."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from loanlake.sources.lake import Lake
+from loanlake.sources.storage import read_note, staged
+from loanlake.sources.tables import Batch
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -16,14 +18,30 @@ _STATE_ON_DISK = {
 }
 
 
-def start(writer: DataStreamWriter, lake: Lake, name: str, every: str | None) -> StreamingQuery:
-    """Start a stream that keeps its progress in the lake under ``name``.
+def start(
+    rows: DataFrame,
+    handle: Callable[[DataFrame, Batch], None],
+    lake: Lake,
+    name: str,
+    every: str | None,
+    mode: str = "append",
+) -> StreamingQuery:
+    """Start a stream that gives each batch to ``handle`` and keeps its progress in the lake under ``name``.
 
-    With ``every``, such as ``"10 minutes"``, it runs until it is stopped. Without, it works through what
-    has arrived and then ends, which suits a scheduler.
+    A batch is computed once, however often ``handle`` reads it. With ``every``, such as ``"10 minutes"``, the stream
+    runs until it is stopped. Without, it works through what has arrived and then ends, which suits a scheduler.
     """
+    state = lake.stream_state(name)
+
+    def each_batch(batch: DataFrame, number: int) -> None:
+        # Spark's id for the stream is part of the mark, because a stream with new state counts from 0 again.
+        stream_id = read_note(lake.spark, f"{state}/metadata")["id"]
+        with staged(batch, lake.spark) as arrived:
+            handle(arrived, Batch(name, f"{stream_id}/{number}"))
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", lake.stream_state(name)).trigger(**trigger).start()
+    writer = rows.writeStream.outputMode(mode).foreachBatch(each_batch)
+    return writer.option("checkpointLocation", state).trigger(**trigger).start()
 
 
 @contextmanager

@@ -12,90 +12,71 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanlake.functions.names import quoted
-from loanlake.months import EVERY_MONTH, Months, listed_months
-from loanlake.operators.dedup import first_row_per_key, latest_row_per_key, ranked
-from loanlake.operators.joins import filter_by_keys
+from loanlake.months import EVERY_MONTH, Period
+from loanlake.operators.dedup import first_row_per_key, ranked
 from loanlake.plans import bronze, gold, silver
 from loanlake.policy import STANDARD_RULE, LabelRule
 from loanlake.sources.feeds import CLICKSTREAM, CUSTOMER_MONTH, FEATURE_FEEDS, LOANS, Feed
 from loanlake.sources.lake import Lake
 from loanlake.sources.storage import staged
+from loanlake.sources.tables import Batch
 from loanlake.streaming.control import start
 
 
 def stream_silver(
-    source: DataFrame, lake: Lake, months: Months, every: str | None = None, feed: Feed = CLICKSTREAM
+    source: DataFrame, lake: Lake, months: Period = EVERY_MONTH, every: str | None = None, feed: Feed = CLICKSTREAM
 ) -> list[StreamingQuery]:
-    """Upsert arriving feature rows into silver, rewriting only the months that a batch touches.
+    """Upsert arriving feature rows into silver, rewriting only the buckets that a batch touches.
 
     A row replaces the stored one only if it sorts before it, so a replayed batch changes nothing.
     """
-    table, cleaned = lake.silver(feed), _cleaned(source, feed, months)
-    table.declare(cleaned)
+    table = lake.silver(feed)
 
-    def upsert(batch: DataFrame, _: int) -> None:
-        with staged(batch) as arrived:
-            table.rewrite_months(partial(_first_of_both, arrived), listed_months(EVERY_MONTH, arrived))
+    def upsert(arrived: DataFrame, _: Batch) -> None:
+        table.merge(_keys(arrived), lambda stored: first_row_per_key(_both(stored, arrived), CUSTOMER_MONTH))
 
-    return [start(cleaned.writeStream.foreachBatch(upsert), lake, f"silver_{feed.name}", every)]
+    return [start(table.declare(_cleaned(source, feed, months)), upsert, lake, f"silver_{feed.name}", every)]
 
 
 def stream_feature_store(
     sources: Mapping[Feed, DataFrame],
     lake: Lake,
-    months: Months,
+    months: Period = EVERY_MONTH,
     every: str | None = None,
     rule: LabelRule = STANDARD_RULE,
 ) -> list[StreamingQuery]:
     """Keep the feature store current from the four feeds, whether a label or its features come first.
 
-    Labels and cleaned feature rows are appended to one table of arrivals. The labelled customer-months that
-    a batch names are then worked out again from all their arrivals and upserted into the store. Only the best
-    row of each feed counts, so arrivals that a replayed batch appends twice do no harm. The feeds form a
-    single stream, and so a single writer.
+    A table of arrivals keeps the best row of each feed for every customer and month, so it grows with the keys and not
+    with the batches. The labelled customer-months that a batch names are worked out again from it and upserted into
+    the store. A replayed batch changes neither table. The feeds form a single stream, and so a single writer.
     """
     labels = gold.labels(silver.loans(bronze.raw_loans(sources[LOANS], months)), rule)
     features = {feed: _cleaned(sources[feed], feed, months).dropna(subset="customer_id") for feed in FEATURE_FEEDS}
     columns = {feed: rows.drop(*CUSTOMER_MONTH).columns for feed, rows in features.items()}
     lake.features.declare(gold.feature_store(labels, features))
     tagged = [rows.withColumn("_feed", F.lit(feed.name)) for feed, rows in {LOANS: labels, **features}.items()]
-    arriving = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+    best_of_each_feed = partial(first_row_per_key, keys=[*CUSTOMER_MONTH, "_feed"], prefer=gold.LABEL_PREFERENCE)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        stamped = batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        added = lake.feature_arrivals.append_months(stamped, listed_months(months, batch))
-        touched = [month for month, count in added.items() if count]
-        arrivals = lake.feature_arrivals.read(touched)
-        with staged(_changed_keys(arrivals, batch_id)) as changed:
-            revised = _store_rows(filter_by_keys(arrivals, changed, "semi"), columns)
-            lake.features.rewrite_months(partial(_revised_or_stored, revised), listed_months(EVERY_MONTH, changed))
+    def upsert(arrived: DataFrame, _: Batch) -> None:
+        keys = _keys(arrived)
+        lake.feature_arrivals.merge(keys, lambda stored: best_of_each_feed(_both(stored, arrived)))
+        with staged(_store_rows(lake.feature_arrivals.rows_of(keys), columns).dropna(subset="label")) as revised:
+            lake.features.merge(revised.select(*CUSTOMER_MONTH), lambda _: revised)
 
-    return [start(arriving.writeStream.foreachBatch(upsert), lake, "feature_store", every)]
+    return [start(lake.feature_arrivals.declare(reduce(_both, tagged)), upsert, lake, "feature_store", every)]
 
 
-def _cleaned(source: DataFrame, feed: Feed, months: Months) -> DataFrame:
+def _cleaned(source: DataFrame, feed: Feed, months: Period) -> DataFrame:
     return silver.cleaned_features(bronze.normalized(source, feed, months), feed)
 
 
-def _first_of_both(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    return first_row_per_key(stored.unionByName(arrived, allowMissingColumns=True), CUSTOMER_MONTH)
+def _keys(rows: DataFrame) -> DataFrame:
+    return rows.select(*CUSTOMER_MONTH).distinct()
 
 
-def _revised_or_stored(revised: DataFrame, stored: DataFrame) -> DataFrame:
-    both = stored.unionByName(revised.withColumn("_revised", F.lit(True)), allowMissingColumns=True)
-    return latest_row_per_key(both, CUSTOMER_MONTH, ["_revised"]).drop("_revised")
-
-
-def _changed_keys(arrivals: DataFrame, batch_id: int) -> DataFrame:
-    """The customer-months that have a label, from any batch, and some row in this one."""
-    is_new, is_label = F.col("_batch") == batch_id, F.col("_feed") == LOANS.name
-    return (
-        arrivals.where(is_new | is_label)
-        .groupBy(*CUSTOMER_MONTH)
-        .agg((F.bool_or(is_new) & F.bool_or(is_label)).alias("changed"))
-        .where("changed")
-        .drop("changed")
-    )
+def _both(first: DataFrame, second: DataFrame) -> DataFrame:
+    return first.unionByName(second, allowMissingColumns=True)
 
 
 def _store_rows(arrivals: DataFrame, columns: Mapping[Feed, Sequence[str]]) -> DataFrame:

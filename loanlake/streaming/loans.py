@@ -1,56 +1,106 @@
 """Streams fed by loan snapshots and their restatements."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanlake.functions.delinquency import is_bad
-from loanlake.jobs.corrections import apply_restatements
-from loanlake.months import MONTH, Months
-from loanlake.operators.dedup import latest_row_per_key
+from loanlake.jobs.corrections import add_loans, apply_restatements
+from loanlake.months import EVERY_MONTH, MONTH, Period
+from loanlake.parallel import run_together
 from loanlake.plans import bronze, gold, restatements, silver
 from loanlake.policy import BAD_DPD, STANDARD_RULE, LabelRule
 from loanlake.portfolio.curves import bad_rate_curve
 from loanlake.sources.feeds import LOANS, Feed
 from loanlake.sources.lake import Lake
+from loanlake.sources.storage import staged
+from loanlake.sources.tables import Batch
 from loanlake.streaming.control import start, state_on_disk
 
 
 def stream_bronze(
-    source: DataFrame, lake: Lake, months: Months, every: str | None = None, feed: Feed = LOANS
+    source: DataFrame, lake: Lake, months: Period = EVERY_MONTH, every: str | None = None, feed: Feed = LOANS
 ) -> list[StreamingQuery]:
     """Append each arriving row exactly once: to its bronze month, or to quarantine if it fits none."""
-    landed = lake.bronze(feed).append_stream(bronze.normalized(source, feed, months))
-    rejected = lake.quarantine(f"arriving_{feed.name}").append_stream(bronze.rejects(source, feed, months))
-    return [start(landed, lake, f"bronze_{feed.name}", every), start(rejected, lake, f"rejected_{feed.name}", every)]
+    routes = {lake.bronze(feed): bronze.normalized, lake.quarantine(f"arriving_{feed.name}"): bronze.rejects}
+    for table, route in routes.items():
+        table.declare(route(source, feed, months))
+
+    def land(arrived: DataFrame, batch: Batch) -> None:
+        shares = {table: route(arrived, feed, months) for table, route in routes.items()}
+        run_together(lake.spark, [partial(table.append_once, rows, batch) for table, rows in shares.items()])
+
+    return [start(source, land, lake, f"bronze_{feed.name}", every)]
 
 
 def stream_labels(
-    source: DataFrame, lake: Lake, months: Months, every: str | None = None, rule: LabelRule = STANDARD_RULE
+    source: DataFrame,
+    lake: Lake,
+    months: Period = EVERY_MONTH,
+    every: str | None = None,
+    rule: LabelRule = STANDARD_RULE,
 ) -> list[StreamingQuery]:
-    """Append each arriving loan row exactly once to silver and, if it is judged, to the label store."""
-    loans = _silver_loans(source, months)
-    return [
-        start(lake.loans.append_stream(loans), lake, "silver_loans", every),
-        start(lake.labels.append_stream(gold.labels(loans, rule)), lake, "label_store", every),
-    ]
+    """Append each arriving loan row exactly once to silver and, if it is judged, to the label store.
 
+    Rows that fit no month go to quarantine. Between runs the tables may be corrected or backfilled like any others.
+    """
+    lake.labels.declare(gold.labels(lake.loans.declare(_silver_loans(source, months)), rule))
+    return [start(source, partial(_add_snapshots, lake, months, rule), lake, "silver_loans", every)]
+
+
+def stream_corrected_labels(
+    source: DataFrame,
+    messages: DataFrame,
+    lake: Lake,
+    months: Period = EVERY_MONTH,
+    every: str | None = None,
+    rule: LabelRule = STANDARD_RULE,
+) -> list[StreamingQuery]:
+    """Keep silver loans and labels current while both snapshots and their restatements keep arriving.
 
-def stream_bad_rates(source: DataFrame, lake: Lake, months: Months, every: str | None = None) -> list[StreamingQuery]:
+    A restatement replaces the rows of its loan and month whether it comes before or after them. The two sources form
+    a single stream, and so a single writer.
+    """
+    lake.loans.declare(_silver_loans(source, months))
+    lake.labels.declare(gold.labels(lake.loans.declare(restatements.corrections(messages, months)), rule))
+    snapshots = source.select(F.struct("*").alias("snapshot"))
+    restated = messages.select(F.struct("*").alias("message"))
+
+    def update(arrived: DataFrame, batch: Batch) -> None:
+        _add_snapshots(lake, months, rule, arrived.dropna(subset="snapshot").select("snapshot.*"), batch)
+        apply_restatements(arrived.dropna(subset="message").select("message.*"), lake, months, rule)
+
+    return [start(snapshots.unionByName(restated, allowMissingColumns=True), update, lake, "corrected_labels", every)]
+
+
+def stream_restatements(
+    messages: DataFrame,
+    lake: Lake,
+    months: Period = EVERY_MONTH,
+    every: str | None = None,
+    rule: LabelRule = STANDARD_RULE,
+) -> list[StreamingQuery]:
+    """Merge each batch of restatements into the written loans and labels. A replayed batch changes nothing."""
+    lake.loans.declare(restatements.corrections(messages, months))
+    return [start(messages, lambda rows, _: apply_restatements(rows, lake, months, rule), lake, "restatements", every)]
+
+
+def stream_bad_rates(
+    source: DataFrame, lake: Lake, months: Period = EVERY_MONTH, every: str | None = None
+) -> list[StreamingQuery]:
     """Publish the whole bad-rate curve after each batch. The state is two counters per month on book."""
-    curve = bad_rate_curve(_silver_loans(source, months))
-    lake.bad_rates.declare(curve)
-    writer = curve.writeStream.outputMode("complete").foreachBatch(lambda rows, _: lake.bad_rates.overwrite(rows))
-    return [start(writer, lake, "bad_rates", every)]
+    curve = lake.bad_rates.declare(bad_rate_curve(_silver_loans(source, months)))
+    return [start(curve, lambda rows, _: lake.bad_rates.overwrite(rows), lake, "bad_rates", every, "complete")]
 
 
 def stream_watchlist(
-    source: DataFrame, lake: Lake, months: Months, every: str | None = None, min_dpd: int = BAD_DPD
+    source: DataFrame, lake: Lake, months: Period = EVERY_MONTH, every: str | None = None, min_dpd: int = BAD_DPD
 ) -> list[StreamingQuery]:
-    """After each batch, publish the state of every loan in it that has ever reached ``min_dpd``.
+    """Keep one row per loan that has ever reached ``min_dpd``. A batch publishes only the loans that it changes.
 
-    The state is four values per loan, kept for good loans too: a late bad row can put any loan on the
-    list. :func:`current_watchlist` reduces what was published to one row per loan.
+    The state is four values per loan, kept for good loans too: a late bad row can put any loan on the list.
     """
     watched = (
         _silver_loans(source, months)
@@ -66,29 +116,19 @@ def stream_watchlist(
         .withColumn("still_bad", F.col("latest_dpd") >= min_dpd)
     )
 
-    def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    def publish(seen: DataFrame, _: Batch) -> None:
+        lake.watchlist.recover()
+        with staged(seen.join(lake.watchlist.rows_of(seen.select("loan_id")), seen.columns, "anti")) as changed:
+            lake.watchlist.merge(changed.select("loan_id"), lambda _: changed)
 
-    changes = lake.watchlist_changes
-    changes.declare(stamped(watched, 0))
-    writer = watched.writeStream.outputMode("update").foreachBatch(lambda *batch: changes.append(stamped(*batch)))
     with state_on_disk(source.sparkSession):
-        return [start(writer, lake, "watchlist", every)]
-
+        return [start(lake.watchlist.declare(watched), publish, lake, "watchlist", every, "update")]
 
-def current_watchlist(lake: Lake) -> DataFrame:
-    """The last published state of each watched loan. A batch that was replayed only added equal rows."""
-    return latest_row_per_key(lake.watchlist_changes.read(), ["loan_id"], ["batch_id"]).drop("batch_id")
 
-
-def stream_restatements(
-    messages: DataFrame, lake: Lake, months: Months, every: str | None = None
-) -> list[StreamingQuery]:
-    """Merge each batch of restatements into the written silver loans. A replayed batch changes nothing."""
-    lake.loans.declare(restatements.corrections(messages, months))
-    writer = messages.writeStream.foreachBatch(lambda batch, _: apply_restatements(batch, lake, months))
-    return [start(writer, lake, "restatements", every)]
+def _silver_loans(source: DataFrame, months: Period) -> DataFrame:
+    return silver.loans(bronze.raw_loans(source, months))
 
 
-def _silver_loans(source: DataFrame, months: Months) -> DataFrame:
-    return silver.loans(bronze.raw_loans(source, months))
+def _add_snapshots(lake: Lake, months: Period, rule: LabelRule, arrived: DataFrame, batch: Batch) -> None:
+    reject = partial(lake.quarantine("arriving_loans_raw").append_once, bronze.raw_rejects(arrived, months), batch)
+    run_together(lake.spark, [partial(add_loans, _silver_loans(arrived, months), lake, batch, rule), reject])

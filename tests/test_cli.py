@@ -20,7 +20,7 @@ def folders(tmp_path) -> dict[str, str]:
     feeds = {
         LOANS: [loan("L1", overdue_amt=100), loan("L2", AUGUST, customer_id="C2"), loan("L3", "never")],
         CLICKSTREAM: [clicks()],
-        ATTRIBUTES: [feature(age=30)],
+        ATTRIBUTES: [feature(age=30, remarks="two\nlines")],
         FINANCIALS: [feature(annual_income=500)],
     }
     for feed, rows in feeds.items():
@@ -71,11 +71,17 @@ def test_the_label_commands(spark, tmp_path, lake, feed_options):
     assert listed(lake.labels_by_rule.read(), "loan_id", "label") == [("L1", 1), ("L2", 0)]
 
     message_table(spark, message(1, 1, loan("L2", AUGUST, overdue_amt=100))).write.parquet(f"{tmp_path}/messages")
-    command("rerun-month", loans, f"--restatements={tmp_path}/messages", "--snapshot-date=2023-08-01")
-    command("stream-restatements", f"--restatements={tmp_path}/messages")
-    command("apply-restatements", f"--restatements={tmp_path}/messages")
+    restatements = f"--restatements={tmp_path}/messages"
+    command("stream-restatements", restatements)
+    command("apply-restatements", restatements)
+    command("rerun-month", loans, restatements, "--snapshot-date=2023-08-01")
     assert listed(lake.label_changes.read(), "loan_id", "change_type") == [("L2", "flipped")]
 
+    command("record-labels", loans)
+    command("record-restatements", restatements)
+    command("labels-as-of", "--moment=2023-08-31T23:59", f"--output={tmp_path}/then")
+    assert listed(spark.read.parquet(f"{tmp_path}/then"), "loan_id", "label") == [("L1", 1), ("L2", 0)]
+
     command("report", "bad_rate_by_mob", "--start=2023-08-01", f"--output={tmp_path}/curve")
     assert listed(spark.read.parquet(f"{tmp_path}/curve")) == [(6, 1, 1, 1.0)]
 
@@ -84,7 +90,7 @@ def test_the_feature_commands_read_a_label_store_elsewhere(spark, tmp_path, lake
     elsewhere, command = Lake(spark, str(tmp_path / "elsewhere")), partial(run, lake)
     store = f"--label-store={elsewhere.labels.path}"
     run(elsewhere, "backfill-labels", feed_options[0])
-    command("backfill-features", *feed_options, store)
+    command("backfill-features", *feed_options, store, "--single-line", "loans", "clickstream")
     command("feature-month", store, "--snapshot-date=2023-07-01")
     command("catch-up-features", store)
     assert listed(lake.features.read(), "snapshot_date", "income_per_click") == [(JULY, 50), (AUGUST, None)]
@@ -99,16 +105,17 @@ def test_the_feature_commands_read_a_label_store_elsewhere(spark, tmp_path, lake
     upload = (1, "attributes", "branch.csv", "CustomerId,Date,pet_count\nC2,2023/8/1,3")
     table(spark, "file_id int, feed string, file_name string, body string", [upload]).write.parquet(f"{tmp_path}/files")
     run(elsewhere, "backfill-uploads", f"--uploads={tmp_path}/files")
-    assert listed(elsewhere.features.read(), "customer_id", "pet_count") == [("C1", None), ("C2", 3)]
+    extras = elsewhere.features.read().selectExpr("customer_id", "inline(attributes_extras)")
+    assert listed(extras) == [("C2", "pet_count", "3", 3)]
 
 
 def test_the_stream_commands(lake, folders, feed_options):
     command, loans = partial(run, lake), f"--inbox={folders['loans']}"
     command("stream-bronze", "attributes", f"--inbox={folders['attributes']}")
     command("stream-silver", "financials", f"--inbox={folders['financials']}")
-    command("stream-labels", loans)
+    command("stream-labels", loans, "--single-line", "--buckets=2")
     command("stream-bad-rates", loans)
     command("stream-watchlist", loans)
     command("stream-features", *feed_options)
-    written = [lake.bronze(ATTRIBUTES), lake.silver(FINANCIALS), lake.bad_rates, lake.watchlist_changes]
+    written = [lake.bronze(ATTRIBUTES), lake.silver(FINANCIALS), lake.bad_rates, lake.watchlist]
     assert [stored.read().count() for stored in [*written, lake.labels, lake.features]] == [1, 1, 1, 1, 2, 2]

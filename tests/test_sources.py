@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from loanlake.functions.names import SchemaError
 from loanlake.months import month_range
+from loanlake.operators import joins
 from loanlake.sources import storage
 from loanlake.sources.feeds import read_csv
-from loanlake.sources.tables import MonthlyTable, Table
+from loanlake.sources.tables import MAX_SMALL_FILES, Batch, Buckets, MonthlyTable, Table
 from tests.rows import AUGUST, JULY, JUNE, SUMMER, bag, files_in, listed, plan_of, table
 
 SCHEMA = "id string, snapshot_date date, size int"
@@ -36,6 +37,15 @@ def test_csv_types_are_inferred_only_on_request(spark, tmp_path):
     assert listed(read_csv(spark, str(tmp_path), multiline=False, infer_types=True)) == [(7, JULY)]
 
 
+@pytest.mark.parametrize(("cell", "is_split"), [('"a,""b"""', True), ('"two\nlines"', False)])
+def test_a_large_csv_file_is_split_unless_a_cell_holds_a_line_break(spark, tmp_path, configure, cell, is_split):
+    configure("spark.sql.files.maxPartitionBytes", "2k")
+    (tmp_path / "feed.csv").write_text("id,note\n" + "".join(f"{n},plain\n" for n in range(2000)) + f"last,{cell}\n")
+    rows = read_csv(spark, str(tmp_path))
+    assert (rows.rdd.getNumPartitions() > 5) == is_split
+    assert bag(rows) == bag(read_csv(spark, str(tmp_path), multiline=True)) and rows.count() == 2001
+
+
 def test_a_csv_file_with_another_header_fails_instead_of_shifting_cells(spark, tmp_path):
     (tmp_path / "one.csv").write_text("id,note\n1,a\n")
     (tmp_path / "two.csv").write_text("note,id\nb,2\n")
@@ -131,23 +141,100 @@ def test_a_column_cannot_change_its_type(spark, stored):
     assert stored.read().count() == 3
 
 
-def test_months_are_rewritten_from_their_own_rows(stored):
-    stored.rewrite_months(lambda rows: rows.distinct(), [JULY])
+def key_of(spark, name: str | None):
+    return table(spark, "id string, snapshot_date date", [(name, JULY)])
+
+
+def test_a_merge_replaces_the_rows_of_its_keys_from_themselves(spark, stored):
+    stored.merge(key_of(spark, "b"), lambda rows: rows.distinct())
     assert listed(stored.read()) == [("a", JUNE, 1), ("b", JULY, 2)]
+    stored.merge(key_of(spark, "b"), lambda rows: rows.where("size < 0"))
+    assert listed(stored.read()) == [("a", JUNE, 1)]
+
+
+@pytest.fixture
+def bucketed(spark, tmp_path) -> MonthlyTable:
+    monthly = MonthlyTable(spark, str(tmp_path / "bucketed"), buckets=Buckets("id", 4))
+    monthly.replace_months(table(spark, SCHEMA, [(name, JULY, 0) for name in [None, *map(str, range(99))]]), [JULY])
+    return monthly
+
+
+def test_merging_one_row_leaves_the_months_other_files_alone(spark, bucketed):
+    before = files_in(bucketed.path)
+    reopened = MonthlyTable(spark, bucketed.path, buckets=Buckets("id", 50))
+    reopened.merge(key_of(spark, None), lambda rows: rows.withColumn("size", F.lit(1)))
+    assert len(before) == 4 and len(before & files_in(bucketed.path)) == 3
+    assert bucketed.read().columns == ["id", "snapshot_date", "size"]
+    assert bag(bucketed.read(), "size") == {(0,): 99, (1,): 1}
+
+
+def test_a_replaced_month_keeps_nothing_in_buckets_that_get_no_rows(spark, bucketed):
+    bucketed.replace_months(table(spark, SCHEMA, [("7", JULY, 1)]), [JULY])
+    assert listed(bucketed.read()) == [("7", JULY, 1)]
+
+
+def test_a_merge_compacts_a_bucket_that_has_many_small_files(spark, bucketed):
+    for _ in range(MAX_SMALL_FILES + 1):
+        bucketed.append(table(spark, SCHEMA, [("7", JULY, 1)]))
+    bucketed.merge(key_of(spark, "7"), lambda rows: rows.distinct())
+    assert len(files_in(bucketed.path)) <= 5 and bucketed.read().count() == 101
+
+
+@pytest.mark.parametrize("bloom_words", [1, 4096])
+def test_keys_too_many_to_broadcast_do_not_make_the_other_rows_shuffle(spark, tmp_path, monkeypatch, bloom_words):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "BLOOM_WORDS", bloom_words)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.range(20_000).selectExpr("nullif(id, 0) AS id").write.parquet(f"{tmp_path}/rows")
+    rows = session.read.parquet(f"{tmp_path}/rows").withColumn("shuffled", F.lit(False))
+    keys = session.range(0, 20_000, 100).selectExpr("nullif(id, 0) AS id")
+
+    matched, others = joins.split_by_keys(rows, keys, lambda strays: strays.withColumn("shuffled", F.lit(True)))
+    assert bag(matched, "id") == bag(keys) and bag(others, "id") == bag(rows, "id") - bag(keys)
+    assert "SortMergeJoin" in plan_of(others) and "SortMergeJoin" not in plan_of(others.where("NOT shuffled"))
+    assert bloom_words == 1 or others.where("shuffled").count() < 20
+
+
+def test_a_batch_is_appended_once_even_if_it_stopped_while_its_files_were_moved(spark, bucketed, monkeypatch):
+    def move_one_month_and_stop(session, source, target):
+        Path(source, f"snapshot_date={JUNE}").rename(Path(target, f"snapshot_date={JUNE}"))
+        raise InterruptedError
+
+    rows = table(spark, SCHEMA, [("7", JUNE, 1), ("7", JULY, 1)])
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(storage, "move_data_files", move_one_month_and_stop)
+        bucketed.append_once(rows, Batch("stream", "0"))
+    for batch, total in [(Batch("stream", "0"), 102), (Batch("other", "0"), 104), (Batch("stream", "0"), 104)]:
+        bucketed.append_once(rows, batch)
+        assert bucketed.read().count() == total
+
+
+def test_a_table_of_sparks_file_sink_refuses_writes_and_stays_readable(spark, tmp_path, stored):
+    sink = MonthlyTable(spark, str(tmp_path / "sink"))
+    writer = spark.readStream.schema(SCHEMA).parquet(stored.path).writeStream.partitionBy("snapshot_date")
+    writer.trigger(availableNow=True).start(sink.path, checkpointLocation=str(tmp_path / "state")).awaitTermination()
+    with pytest.raises(RuntimeError, match="belongs to a file sink"):
+        sink.replace_months(stored.read(), SUMMER)
+    assert sink.read([JULY]).count() == 2
 
 
-def test_a_rewrite_that_stopped_while_publishing_is_finished_by_the_next_writer(spark, stored, monkeypatch):
-    def lose_the_month(staged, months):
+def test_a_stopped_merge_is_finished_by_the_next_writer_even_with_a_new_shared_folder(
+    spark, tmp_path, stored, monkeypatch
+):
+    def lose_the_month(staged, partitions):
         staged.drop("snapshot_date").limit(0).write.parquet(f"{stored.path}/snapshot_date={JULY}", "overwrite")
         raise InterruptedError
 
     monkeypatch.setattr(stored, "_publish", lose_the_month)
+    monkeypatch.setattr(storage, "shared_folder", lambda _: str(tmp_path / "expired"))
     with pytest.raises(InterruptedError):
-        stored.rewrite_months(lambda rows: rows.distinct(), [JULY])
-    assert spark.read.parquet(stored.path).count() == 1
+        stored.merge(key_of(spark, "b"), lambda rows: rows.distinct())
+    assert spark.read.parquet(stored.path).count() == 1 and not (tmp_path / "expired").exists()
     with pytest.raises(RuntimeError, match="half rewritten"):
         stored.read([JULY])
 
+    monkeypatch.setattr(storage, "shared_folder", lambda _: str(tmp_path / "new"))
     reopened = MonthlyTable(spark, stored.path)
     reopened.replace_months(table(spark, SCHEMA, [("c", AUGUST, 3)]), [AUGUST])
     assert listed(reopened.read()) == [("a", JUNE, 1), ("b", JULY, 2), ("c", AUGUST, 3)]

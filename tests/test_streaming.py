@@ -1,13 +1,14 @@
 """Streams must end where the batch plans do, through restarts, late rows and replayed batches."""
 
 from collections.abc import Callable
+from datetime import date
 from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from loanlake.jobs import labels
+from loanlake.jobs import corrections, labels
 from loanlake.plans import bronze, gold, silver
 from loanlake.portfolio.curves import bad_rate_curve
 from loanlake.sources.feeds import (
@@ -98,14 +99,40 @@ def test_streamed_loans_and_labels_equal_the_batch_ones(run_on_loans, inbox, lak
     expected = silver.loans(bronze.raw_loans(inbox.as_batch(), SUMMER))
     assert bag(lake.loans.read()) == bag(expected)
     assert bag(lake.labels.read()) == bag(gold.labels(expected))
-    with pytest.raises(RuntimeError, match="belongs to a stream"):
-        lake.loans.replace_months(expected, SUMMER)
+    assert listed(lake.quarantine("arriving_loans_raw").read(), "raw_date") == [("2023.6.1",), ("never",), (None,)]
 
 
-def test_a_stream_refuses_to_hide_the_rows_of_a_batch_table(spark, inbox, lake):
-    labels.backfill_labels(loan_feed(spark, loan()), lake, JULY, JULY)
-    with pytest.raises(RuntimeError, match="written in batch"):
-        loans.stream_labels(inbox.stream, lake, SUMMER)
+def test_a_lake_may_be_backfilled_then_streamed_then_corrected_and_has_no_end_month(spark, inbox, lake):
+    later = date(2025, 7, 1)
+    labels.backfill_labels(loan_feed(spark, loan("L0")), lake)
+    inbox.deliver(loan("L1", later), loan("L2", later))
+    wait_for(loans.stream_labels(inbox.stream, lake))
+    forget_last_commit(lake)
+    corrections.apply_restatements(message_table(spark, message(1, 1, loan("L1", later, overdue_amt=100))), lake)
+    inbox.deliver(loan("L1", later), loan("L2", later))
+    wait_for(loans.stream_labels(inbox.stream, lake))
+    assert listed(lake.loans.read(), "loan_id", "dpd") == [("L0", 0), ("L1", 30), ("L2", 0), ("L2", 0)]
+    assert listed(lake.labels.read(), "loan_id", "label") == [("L0", 0), ("L1", 1), ("L2", 0), ("L2", 0)]
+
+
+def test_a_correction_wins_whether_it_comes_before_or_after_its_rows(spark, tmp_path, inbox, lake):
+    def deliver(snapshots: list[dict], messages: list[dict]) -> None:
+        inbox.deliver(*snapshots)
+        message_table(spark, *messages).write.parquet(f"{tmp_path}/messages", "append")
+        arriving = read_arrivals(spark, f"{tmp_path}/messages", RESTATEMENT_SCHEMA, "parquet")
+        wait_for(loans.stream_corrected_labels(inbox.stream, arriving, lake))
+        forget_last_commit(lake)
+
+    early = message(1, 5, loan("before", overdue_amt=100))
+    deliver([loan("after"), loan("withdrawn"), loan(None), loan("lost", "soon")], [early, message(9, 1, loan(None))])
+    late = [message(2, 1, loan("after", overdue_amt=100)), message(3, 1, loan("withdrawn", installment_num=5))]
+    deliver([loan("before"), loan(None)], [*late, early, message(4, 4, loan("before"))])
+    assert listed(lake.labels.read(), "loan_id", "label", "restatement_id") == [
+        ("after", 1, 2),
+        ("before", 1, 1),
+        *[(None, 0, None)] * 2,
+    ]
+    assert [lake.quarantine(name).read().count() for name in ("arriving_loans_raw", "restatements")] == [1, 1]
 
 
 def test_the_published_curve_counts_each_row_once(run_on_loans, inbox, lake):
@@ -113,14 +140,19 @@ def test_the_published_curve_counts_each_row_once(run_on_loans, inbox, lake):
     assert bag(lake.bad_rates.read()) == bag(bad_rate_curve(silver.loans(bronze.raw_loans(inbox.as_batch(), SUMMER))))
 
 
-def test_a_late_bad_row_puts_a_cured_loan_on_the_watchlist(run_on_loans, lake):
+def test_a_late_bad_row_puts_a_cured_loan_on_the_watchlist(run_on_loans, inbox, lake):
     run_on_loans(loans.stream_watchlist)
-    assert listed(loans.current_watchlist(lake)) == [
+    assert listed(lake.watchlist.read()) == [
         ("L1", JULY, 61, AUGUST, 0, False),
         ("L2", JULY, 30, JULY, 30, True),
     ]
     assert lake.spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
+    published = files_in(lake.watchlist.path)
+    inbox.deliver(loan("L2", overdue_amt=100))
+    wait_for(loans.stream_watchlist(inbox.stream, lake, SUMMER))
+    assert files_in(lake.watchlist.path) == published
+
 
 def test_a_later_click_row_replaces_the_stored_one_only_if_it_sorts_first(spark, tmp_path, lake):
     inbox, stored = Inbox(spark, tmp_path, CLICKSTREAM), lake.silver(CLICKSTREAM)
@@ -183,6 +215,7 @@ def test_the_store_is_the_same_whether_labels_or_features_come_first(spark, tmp_
     expected = gold.feature_store(gold.labels(silver.loans(bronze.raw_loans(batch[LOANS], SUMMER))), tables)
     assert bag(lake.features.read()) == bag(expected)
     assert lake.features.read().count() == 5
+    assert set(bag(lake.feature_arrivals.read(), "customer_id", "snapshot_date", "_feed").values()) == {1}
 
 
 def test_one_failing_stream_stops_the_others(inbox, tmp_path):
