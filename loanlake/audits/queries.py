@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlake.audits import cleaning, keys, labelling, loans, sketches, volumes
+from loanlake.jobs.labels import backfill_labels
 from loanlake.jobs.steps import quarantine_rejects
 from loanlake.months import MONTH, Period
 from loanlake.parallel import run_together
@@ -34,6 +35,15 @@ def layer_row_counts(spark: SparkSession, data_dir: str, months: Period | None =
     return volumes.row_counts(tables, layers.calendar(*tables.values()))
 
 
+def written_lake_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, loans and bad rates per layer and written month. From extracts, a lake of all their months is built."""
+    lake = Lake(spark, data_dir)
+    if not lake.is_written():
+        lake = Lake.fresh(spark)
+        backfill_labels(read_extract(spark, data_dir, LOANS.table), lake)
+    return volumes.lake_report(lake)
+
+
 def label_store_preview(spark: SparkSession, data_dir: str, months: Period | None = None) -> DataFrame:
     """The first twenty rows and the size of the written label store. Its columns are logged."""
     labels = Layers(spark, data_dir, months).written_labels()

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlake.functions.dates import hyphenated_date
+from loanlake.functions.delinquency import bad_flag
 from loanlake.functions.names import quoted
 from loanlake.months import MONTH, Months, in_months
+from loanlake.sources.lake import Lake
 
 
 def row_counts(tables: Mapping[str, DataFrame], months: Months) -> DataFrame:
@@ -25,6 +27,37 @@ def row_counts(tables: Mapping[str, DataFrame], months: Months) -> DataFrame:
     return with_totals.agg(F.sum("rows").alias("row_count"))
 
 
+def lake_report(lake: Lake) -> DataFrame:
+    """Rows, distinct loans and bad rows of the label route's three layers, in every month that was written.
+
+    Each layer also has a row with a null date for all its months, even if it is empty or missing. Bronze has no days
+    past due yet, so its bad counts are null.
+    """
+    layers = {
+        "bronze": (lake.raw_loans, F.lit(0)),
+        "silver": (lake.loans, bad_flag()),
+        "labels": (lake.labels, F.col("label").eqNullSafe(1).cast("int")),
+    }
+    nothing = (F.lit(None).cast("date"), F.lit(None).cast("string"), F.lit(0), F.lit(0))
+    stacked = lake.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(layers))), *nothing)
+    for layer, (table, bad) in layers.items():
+        if table.exists():
+            stacked = stacked.union(table.read().select(F.lit(layer), MONTH, "loan_id", F.lit(1), bad))
+    return (
+        stacked.toDF("layer", MONTH, "loan_id", "rows", "bad")
+        .groupingSets([["layer", MONTH], ["layer"]], "layer", MONTH)
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.count_distinct("loan_id").alias("loan_count"),
+            F.sum("bad").alias("bad"),
+        )
+        .where(F.col(MONTH).isNotNull() | (F.grouping(MONTH) == 1))
+        .withColumn("bad_count", F.when(F.col("layer") != "bronze", F.col("bad")))
+        .withColumn("bad_rate", F.try_divide("bad_count", "row_count"))
+        .drop("bad")
+    )
+
+
 def column_report(name: str, rows: DataFrame) -> DataFrame:
     """A table's columns in order, each with its type and the number of rows in which it is filled."""
     filled = F.expr("array(" + ", ".join(f"count({quoted(column)})" for column in rows.columns) + ")")

@@ -1,13 +1,16 @@
 """Batch jobs on a small made-up book: reruns, restarts and what they must leave alone."""
 
 import logging
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
+from loanlake.catalog import QUERIES
 from loanlake.functions.names import SchemaError
-from loanlake.jobs import corrections, features, labels, steps
+from loanlake.jobs import corrections, features, history, labels, steps
 from loanlake.jobs.ledger import Ledger
+from loanlake.plans.label_versions import known_at
 from loanlake.plans.layers import Layers
 from loanlake.policy import LabelRule
 from loanlake.sources.feeds import ATTRIBUTES, CLICKSTREAM, FEEDS, FINANCIALS, LOANS
@@ -197,15 +200,67 @@ def test_restatements_merge_alike_in_any_batches(spark, labelled_lake, batches):
     ]
 
 
-def test_refreshing_labels_lists_what_changed(spark, labelled_lake):
+def test_corrections_reach_the_labels_and_a_second_run_keeps_the_list_of_changes(spark, labelled_lake):
     lake = labelled_lake
-    corrections.refresh_labels(lake, corrections.apply_restatements(message_table(spark, *MESSAGES), lake, SUMMER))
-    assert labels_of(lake) == [("L1", JULY, 1), ("L4", JULY, 0)]
-    assert listed(lake.label_changes.read()) == [
-        ("L1", JULY, 0, 1, "flipped"),
-        ("L2", AUGUST, 1, None, "removed"),
-        ("L4", JULY, None, 0, "added"),
+    for _ in range(2):
+        corrections.apply_restatements(message_table(spark, *MESSAGES), lake, SUMMER)
+        assert labels_of(lake) == [("L1", JULY, 1), ("L4", JULY, 0)]
+        assert listed(lake.label_changes.read().drop("received_at")) == [
+            ("L1", JULY, 0, 1, "flipped", 3),
+            ("L2", AUGUST, 1, None, "removed", 5),
+            ("L4", JULY, None, 0, "added", 4),
+        ]
+
+
+def test_a_correction_never_leaves_a_month_half_labelled(spark, book, lake):
+    labels.backfill_labels(book, lake, AUGUST, AUGUST)
+    labels.land_snapshot(book, lake, JULY)
+    steps.build_loans(lake, [JULY])
+    corrections.apply_restatements(message_table(spark, message(4, 2, loan("L4"))), lake)
+    assert labels_of(lake) == [*LABELS, ("L4", JULY, 0)]
+
+
+def test_without_a_range_every_month_is_built_and_reported(spark, lake):
+    early, late = date(2022, 9, 1), date(2025, 2, 1)
+    rows = [loan("L1", early), loan("L1", late, overdue_amt=100), loan(None, late), loan("L2", late, installment_num=7)]
+    labels.backfill_labels(loan_feed(spark, *rows, loan("L3", "2025-02-02")), lake)
+    written = files_in(lake.root)
+
+    assert listed(QUERIES["label_store_preview"](spark, lake.root), "total_rows") == [(3,)] * 3
+    assert listed(QUERIES["bad_rate_by_mob"](spark, lake.root), "mob", "row_count") == [(6, 3), (7, 1)]
+    assert listed(QUERIES["roll_rate_matrix"](spark, lake.root)) == [(early, "current", "exit", 1, 1.0)]
+    assert listed(QUERIES["written_lake_report"](spark, lake.root)) == [
+        ("bronze", early, 1, 1, None, None),
+        ("bronze", late, 3, 2, None, None),
+        ("bronze", None, 4, 2, None, None),
+        ("labels", early, 1, 1, 0, 0.0),
+        ("labels", late, 2, 1, 1, 0.5),
+        ("labels", None, 3, 1, 1, 1 / 3),
+        ("silver", early, 1, 1, 0, 0.0),
+        ("silver", late, 3, 2, 1, 1 / 3),
+        ("silver", None, 4, 2, 1, 0.25),
+    ]
+    assert files_in(lake.root) == written
+
+
+def test_the_label_history_is_the_same_in_any_order_and_gives_the_labels_of_any_moment(spark, book, lake):
+    def on(day: int) -> datetime:
+        return datetime(2023, 9, day)
+
+    flip, same = message(1, 2, loan(overdue_amt=100)), message(2, 3, loan(overdue_amt=200))
+    outvoted, withdrawn = message(3, 5, loan()), message(4, 5, loan(installment_num=7))
+    back = message(5, 8, loan(overdue_amt=100))
+    history.record_restatements(message_table(spark, back, outvoted, same, message(6, 1, loan(None))), lake)
+    history.record_feed(book, lake)
+    history.record_restatements(message_table(spark, withdrawn, flip, back), lake)
+    assert listed(lake.label_history.read()) == [
+        ("L1", JULY, 1, 0, None, on(2)),
+        ("L1", JULY, 2, 1, on(2), on(5)),
+        ("L1", JULY, 3, 1, on(8), None),
+        ("L2", AUGUST, 1, 1, None, None),
     ]
+    july = lake.label_history.read([JULY])
+    assert [listed(known_at(july, on(day)), "label") for day in (1, 2, 5, 9)] == [[(0,)], [(1,)], [], [(1,)]]
 
 
 def test_a_rerun_corrects_its_own_month_only(spark, book, labelled_lake):
@@ -216,4 +271,5 @@ def test_a_rerun_corrects_its_own_month_only(spark, book, labelled_lake):
     corrections.rerun_loan_month(book, messages, lake, JULY)
     assert bag(lake.loans.read()) == once
     assert listed(lake.loans.read([JULY]), "loan_id", "overdue_amt") == [("L1", 300), ("L4", 0)]
+    assert labels_of(lake) == [("L1", JULY, 1), ("L2", AUGUST, 1), ("L4", JULY, 0)]
     assert files_in(lake.loans.path, AUGUST) == august_files
