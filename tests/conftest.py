@@ -52,6 +52,8 @@ def lake(spark, tmp_path) -> Lake:
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

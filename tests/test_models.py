@@ -1,15 +1,18 @@
 """The models against brute-force fits on made-up loans, and on held-out loans of the sample data."""
 
 from datetime import date
+from unittest import mock
 
 import numpy as np
 import pytest
 
-from loanlake.models import challenger, explain, income, queries, segments, tuning
+from loanlake.features.queries import application_time_features
+from loanlake.models import challenger, explain, income, logistic, queries, scoring, segments, tuning
 from loanlake.models.scorecard import Scorecard, Term, fit_scorecard
 from loanlake.plans.layers import Layers
 from loanlake.sources.feeds import CLICKSTREAM
-from tests.rows import JULY, JUNE, listed, table
+from tests.deliveries import write_rows
+from tests.rows import JULY, JUNE, feature, listed, loan, plan_of, table
 
 FEATURES = ("strong", "holed", "constant", "outlying")
 COUNT = 400
@@ -105,6 +108,74 @@ def test_the_challenger_learns_what_a_straight_line_cannot(spark, tmp_path):
     assert challenger.area_under_roc(scored.where("NOT in_training")) == pytest.approx(area_by_pairs(scored))
 
 
+def test_even_the_rarest_of_many_categories_moves_a_score_and_the_layout_does_not(spark, tmp_path, configure):
+    rows = [(f"L{job}-{n}", 0, float(n % 5), f"job{job}") for job in range(25) for n in range(60)]
+    rows += [(f"rare-{n}", 1, float(n % 5), "rarest") for n in range(50)]
+    loans = table(spark, "loan_id string, label int, x double, job string", rows)
+
+    def chances(parallelism: int) -> list[tuple]:
+        configure("spark.sql.shuffle.partitions", str(parallelism))
+        with mock.patch.object(type(spark.sparkContext), "defaultParallelism", parallelism):
+            folder = f"{tmp_path}/{parallelism}"
+            model = challenger.train_challenger(loans.repartition(parallelism), ["x"], [], ["job"], folder)
+        return listed(model.score(loans), "job", "default_probability")
+
+    found = chances(4)
+    assert found == chances(8)
+    assert dict(found)["rarest"] > dict(found)["job0"] + 0.2
+
+
+def test_a_fit_that_cannot_converge_is_an_error_and_not_a_result(spark):
+    examples = table(spark, "sample int, label int, inputs array<double>", [(0, 0, [np.nan]), (0, 1, [1.0])])
+    with pytest.raises(ArithmeticError, match="stalled"):
+        logistic.fit_logistic(examples, 1, [logistic.Problem(0, 0.01)])
+
+
+def test_segments_that_cannot_settle_are_an_error_and_not_a_result(spark):
+    clickstream = table(spark, "customer_id string, fe_1 double", [("A", 1.0), ("B", 2.0)])
+    with pytest.raises(ArithmeticError, match="circle"):
+        segments.behaviour_segments(clickstream, unsettled_share=-1)
+
+
+def test_the_labelled_loans_are_derived_once_and_not_again_by_the_join(spark, odd_dir):
+    assert "loan_daily" not in " ".join(application_time_features(spark, odd_dir).inputFiles())
+    assert "overdue_amt" not in plan_of(application_time_features(spark, odd_dir))
+
+
+@pytest.fixture
+def saved_model(spark, tmp_path):
+    path = tmp_path / "model" / "scorecard.json"
+    Scorecard((Term("bureau_score", 600.0, 100.0, -1.0), Term("fe_1", 0.0, 1.0, 1.0)), 0.0).save(spark, str(path))
+    return path
+
+
+def test_reports_explain_the_saved_model_and_leave_it_as_it_is(spark, tmp_path, saved_model):
+    folder = write_rows(tmp_path, loans=[loan()], financials=[feature(month="2023-01-01", bureau_score=400)])
+    saved, model_dir = saved_model.read_bytes(), str(saved_model.parent)
+    reasons = queries.score_reason_codes(spark, folder, model_dir=model_dir)
+    assert listed(reasons) == [("L1", 1, "bureau_score", pytest.approx(np.exp(2)))]
+    calibration = queries.scorecard_calibration(spark, folder, model_dir=model_dir)
+    assert listed(calibration, "predicted_rate") == [(pytest.approx(1 / (1 + np.exp(-2))),)]
+    assert saved_model.read_bytes() == saved
+
+
+def test_loans_without_a_label_are_scored_by_the_saved_model_alone(spark, tmp_path, saved_model):
+    young = {"installment_num": 2, "loan_start_date": "2023-05-01"}
+    book = [loan("labelled"), loan("young", JUNE, customer_id=None, **young), loan("young", **young)]
+    book += [loan("bare", loan_start_date=None, installment_num=None), loan(None, **young)]
+    scores = [feature(month="2023-05-01", bureau_score=700), feature(month=JUNE, bureau_score=300)]
+    layers, saved = Layers(spark, write_rows(tmp_path, loans=book, financials=scores)), saved_model.read_bytes()
+
+    with pytest.raises(FileNotFoundError, match="no scorecard"):
+        scoring.score_unlabelled(f"{tmp_path}/untrained", layers, f"{tmp_path}/scores")
+    for _ in range(2):
+        assert listed(scoring.score_unlabelled(str(saved_model.parent), layers, f"{tmp_path}/scores")) == [
+            ("bare", None, None, 2, 0.5),
+            ("young", "C1", date(2023, 5, 1), 1, pytest.approx(1 / (1 + np.e))),
+        ]
+    assert saved_model.read_bytes() == saved
+
+
 def test_both_models_rank_held_out_loans(spark, data_root):
     linear = area_by_pairs(queries.default_scorecard(spark, f"{data_root}/sf0.01"))
     assert linear > 0.6
