@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from loanlake.llm.arrays import binaries, bytes_of
 
@@ -29,11 +30,11 @@ class Chunks(NamedTuple):
         return data.view(id_type), offsets[self.offsets] // id_type.itemsize
 
 
-def cut_before_spaces(texts: pa.Array, ends_word: Callable[[np.ndarray], np.ndarray]) -> Chunks:
-    """Cut texts before each space that follows a byte for which ``ends_word`` holds."""
+def cut_into_chunks(texts: pa.Array, safe_gaps: Callable[[np.ndarray], np.ndarray]) -> Chunks:
+    """Cut texts at ``safe_gaps``, which says for the gap after each byte but the last that no token spans it."""
     data, offsets = bytes_of(texts)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ends_word(data)[:-1] & (data[1:] == ord(" "))
+    is_cut[1:-1] = safe_gaps(data)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     coded = binaries(data, cuts).dictionary_encode()
@@ -53,8 +54,11 @@ class ChunkMemo:
         if self._size > self._limit:
             self._known, self._size = {}, 0
         wanted = distinct.to_numpy(zero_copy_only=False)
-        if new := [chunk for chunk in wanted if chunk not in self._known]:
-            packed = list(self._tokenize(new))
-            self._known.update(zip(new, packed, strict=True))
-            self._size += sum(map(len, new)) + sum(map(len, packed)) + _ENTRY_OVERHEAD_BYTES * len(new)
-        return pa.array([self._known[chunk] for chunk in wanted], pa.binary())
+        found = pa.array(list(map(self._known.get, wanted)), pa.binary())
+        if not found.null_count:
+            return found
+        new = wanted[found.is_null().to_numpy(zero_copy_only=False)].tolist()
+        packed = list(self._tokenize(new))
+        self._known.update(zip(new, packed, strict=True))
+        self._size += sum(map(len, new)) + sum(map(len, packed)) + _ENTRY_OVERHEAD_BYTES * len(new)
+        return pc.replace_with_mask(found, found.is_null(), pa.array(packed, pa.binary()))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from loanlake.llm.arrays import binaries, bytes_of, hashes, lists, offsets_of, text_slices
-from loanlake.llm.chunks import ChunkMemo, Chunks, cut_before_spaces
+from loanlake.llm.chunks import ChunkMemo, Chunks, cut_into_chunks
 from loanlake.llm.corpus import parts_for, texts
 
 BLOCK_BYTES = 16 << 20
@@ -112,7 +112,7 @@ def _checked(model: bytes) -> SentencePieceProcessor:
 def _chunks(block: pa.Table) -> Chunks:
     decompressor = zstandard.ZstdDecompressor()
     spaced = pa.array([decompressor.decompress(text) for text in block["packed"].to_pylist()], pa.binary())
-    return cut_before_spaces(spaced, lambda data: data != ord(" "))
+    return cut_into_chunks(spaced, lambda data: (data[:-1] != ord(" ")) & (data[1:] == ord(" ")))
 
 
 def _request_order(words: pa.Array, shard_count: int) -> tuple[np.ndarray, np.ndarray]:

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from loanlake.llm import patched_frames
-from loanlake.llm.arrays import binaries, lists, offsets_of, runs_within, text_slices
-from loanlake.llm.chunks import ChunkMemo, cut_before_spaces
+from loanlake.llm.arrays import binaries, byte_class, lists, offsets_of, runs_within, text_slices
+from loanlake.llm.chunks import ChunkMemo, cut_into_chunks
 from loanlake.llm.corpus import parts_for, texts
 from loanlake.sources import storage
 
@@ -28,8 +28,15 @@ SEGMENT_TOKENS = 1 << 16
 ID_TYPE = np.dtype("<u4")
 
 _SEGMENT = "shard int, place long, size long, doc_ids array<long>, lengths array<long>, index binary, blocks binary"
+_SLICE_BYTES = 4 << 20
 _CHUNKS_PER_CALL = 256
 
+_LETTER, _VISIBLE, _SPACE = byte_class(rb"[A-Za-z]"), byte_class(rb"[!-~]"), byte_class(rb"[ \t\r\n]")
+_NO_LETTER = byte_class(rb"[^A-Za-z\x80-\xFF]")
+
+# After the byte C3 these make the letters from À to ÿ, which leaves out × and ÷.
+_ENDS_LATIN_LETTER = byte_class(rb"[\x80-\x96\x98-\xB6\xB8-\xBF]")
+
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
@@ -58,7 +65,7 @@ class TokenStore:
 
         def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             encode, place = _encoder(Tokenizer.from_str(vocabulary.value)), 0
-            for batch in text_slices(batches):
+            for batch in text_slices(batches, _SLICE_BYTES):
                 ids, offsets = encode(batch["text"])
                 ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
                 for run in runs_within(offsets, SEGMENT_TOKENS):
@@ -150,13 +157,13 @@ def _encoder(tokenizer: Tokenizer) -> Encoder:
         ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in batch.to_pylist()]
         return np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(list(map(len, ids)))
 
-    return _chunk_encoder(tokenizer) if _splits_before_spaces(tokenizer) else encode_whole
+    return _chunk_encoder(tokenizer) if _is_plain_byte_level(tokenizer) else encode_whole
 
 
-def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     byte_level = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    plain = all(re.fullmatch("[!-~]+", token.content) and not (token.lstrip or token.rstrip) for token in added)
+    plain = all(token.content.isascii() and not (token.lstrip or token.rstrip or token.single_word) for token in added)
     return byte_level and plain and tokenizer.normalizer is None
 
 
@@ -176,17 +183,26 @@ def _chunk_encoder(tokenizer: Tokenizer) -> Encoder:
         offsets = np.searchsorted(offsets_of(token_bytes[ids]), offsets_of(list(map(len, chunks))))
         return binaries(ids, offsets).to_numpy(zero_copy_only=False)
 
+    def safe_gaps(data: np.ndarray) -> np.ndarray:
+        gaps, raw = _byte_level_gaps(data), data.tobytes()
+        for token in tokenizer.get_added_tokens_decoder().values():
+            for found in re.finditer(re.escape(token.content.encode()), raw):
+                gaps[found.start() : found.end() - 1] = False
+        return gaps
+
     memo = ChunkMemo(tokenize)
 
     def encode(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        chunks = cut_before_spaces(batch, _ends_visible_character)
+        chunks = cut_into_chunks(batch, safe_gaps)
         return chunks.join_ids(memo.look_up(chunks.distinct), ID_TYPE)
 
     return encode
 
 
-def _ends_visible_character(data: np.ndarray) -> np.ndarray:
-    """Bytes that end a character which is surely no white space: U+0021 to U+007F, and U+00C0 to U+07FF."""
-    visible = (data > 0x20) & (data < 0x80)
-    visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    return visible
+def _byte_level_gaps(data: np.ndarray) -> np.ndarray:
+    """Gaps at which the byte-level splitter always cuts: where letters end, and where white space begins."""
+    ends_letter = _LETTER[data]
+    ends_letter[1:] |= (data[:-1] == 0xC3) & _ENDS_LATIN_LETTER[data[1:]]
+    ends_visible = _VISIBLE[data]
+    ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    return (ends_letter[:-1] & _NO_LETTER[data[1:]]) | (ends_visible[:-1] & _SPACE[data[1:]])
