@@ -14,6 +14,9 @@ import xxhash
 # The text that a task works on at a time. Its arrays take some twenty times as much memory.
 SLICE_BYTES = 2 << 20
 
+# What a row counts besides its text, so that a limit on bytes also bounds the number of empty texts.
+ROW_BYTES = 16
+
 
 class Words(NamedTuple):
     """The words of some texts: each is ``terms[code]`` and begins at byte ``start`` of the joined texts."""
@@ -73,10 +76,15 @@ def lists(flat, offsets: np.ndarray) -> pa.Array:
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose ``text`` takes at most ``limit`` bytes, unless a single one is longer."""
+    """The same rows in batches that are as full as ``limit`` bytes of ``text`` allow. A longer text goes alone."""
+    waiting = []
     for batch in batches:
-        for rows in runs_within(bytes_of(batch["text"])[1], limit):
-            yield batch[rows]
+        joined = pa.concat_batches([*waiting, batch])
+        offsets = bytes_of(joined["text"])[1] + ROW_BYTES * np.arange(len(joined) + 1)
+        slices = [joined[rows] for rows in runs_within(offsets, limit)]
+        yield from slices[:-1]
+        waiting = slices[-1:]
+    yield from waiting
 
 
 def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:

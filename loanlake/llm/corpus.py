@@ -6,8 +6,11 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlake.llm.arrays import ROW_BYTES, SLICE_BYTES
 from loanlake.operators.joins import lookup_join, source_partition
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -33,6 +36,17 @@ def hashed_texts(docs: DataFrame) -> DataFrame:
     return texts(docs).withColumn("text_hash", F.xxhash64("text"))
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, of which Spark now hands Python a few megabytes at a time instead of 10,000 documents.
+
+    A batch is copied several times on its way, all outside the heap. The limit is a setting of the session, and one
+    that the session has made itself is respected.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+    return rows
+
+
 def text_bytes(rows: DataFrame) -> int:
     """The size of all texts together. This runs a job."""
     return rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -40,7 +54,7 @@ def text_bytes(rows: DataFrame) -> int:
 
 def parts_for(rows: DataFrame, part_bytes: int) -> int:
     """Into how many parts of about ``part_bytes`` the texts fall, or as many as keep the cluster busy."""
-    size = rows.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
+    size = rows.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
     worth_a_task = min(rows.sparkSession.sparkContext.defaultParallelism, size >> 20)
     return max(-(-size // part_bytes), worth_a_task)
 

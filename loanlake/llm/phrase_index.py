@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.llm import arrays
-from loanlake.llm.corpus import hashed_texts, text_bytes, whole_text
+from loanlake.llm.corpus import hashed_texts, in_small_batches, text_bytes, whole_text
 from loanlake.sources.storage import work_table
 
-SEGMENT_BYTES = 16 << 20
+SEGMENT_BYTES = 4 << 20
 QUERY_BLOCK_BYTES = 2 << 20
 
 _CANDIDATES_AT_ONCE = 1 << 19
@@ -57,7 +57,7 @@ class PhraseIndex:
             for segment, batch in enumerate(arrays.text_slices(batches, segment_bytes), first_segment):
                 yield from _invert(batch, segment)
 
-        hashed_texts(docs).mapInArrow(index_partition, _POSTINGS).write.parquet(self.path)
+        in_small_batches(hashed_texts(docs)).mapInArrow(index_partition, _POSTINGS).write.parquet(self.path)
 
     def documents(self) -> DataFrame:
         """One row per indexed row: ``segment``, ``ordinal``, ``doc_id``, ``text_hash`` and ``n_words``."""
