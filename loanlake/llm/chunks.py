@@ -5,23 +5,23 @@ text are then the ids of its chunks, end to end.
 """
 
 from collections.abc import Callable, Iterable
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from loanlake.llm.arrays import binaries, bytes_of
+from loanlake.llm.arrays import binaries, bytes_of, offsets_of
 
 MEMO_BYTES = 160 << 20
 _ENTRY_OVERHEAD_BYTES = 130
 
 
 class Chunks(NamedTuple):
-    """Some texts as a ragged array of ``codes``, each the place of a chunk in ``distinct``."""
+    """Some texts as a ragged array of ``codes``, each the place of a chunk among the distinct ones."""
 
-    distinct: pa.Array
-    codes: np.ndarray
+    codes: pa.Array
     offsets: np.ndarray
 
     def join_ids(self, packed_ids: pa.Array, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
@@ -30,15 +30,25 @@ class Chunks(NamedTuple):
         return data.view(id_type), offsets[self.offsets] // id_type.itemsize
 
 
-def cut_into_chunks(texts: pa.Array, safe_gaps: Callable[[np.ndarray], np.ndarray]) -> Chunks:
-    """Cut texts at ``safe_gaps``, which says for the gap after each byte but the last that no token spans it."""
-    data, offsets = bytes_of(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = safe_gaps(data)
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    coded = binaries(data, cuts).dictionary_encode()
-    return Chunks(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, offsets))
+def cut_into_chunks(
+    slices: Iterable[pa.Array], safe_gaps: Callable[[np.ndarray], np.ndarray]
+) -> tuple[pa.Array, list[Chunks]]:
+    """The distinct chunks of some slices of texts, and each slice in their codes.
+
+    ``safe_gaps`` says for the gap after each byte but the last whether no token can span it.
+    """
+    cells, text_offsets = [], []
+    for texts in slices:
+        data, offsets = bytes_of(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = safe_gaps(data)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        cells.append(binaries(data, cuts))
+        text_offsets.append(np.searchsorted(cuts, offsets))
+    coded = pa.concat_arrays(cells).dictionary_encode()
+    bounds = pairwise(offsets_of(list(map(len, cells))))
+    return coded.dictionary, [Chunks(coded.indices[a:b], own) for (a, b), own in zip(bounds, text_offsets)]
 
 
 class ChunkMemo:

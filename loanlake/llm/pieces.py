@@ -23,9 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from loanlake.llm.arrays import binaries, bytes_of, hashes, lists, offsets_of, text_slices
+from loanlake.llm.arrays import SLICE_BYTES, binaries, bytes_of, hashes, lists, offsets_of, runs_within, text_slices
 from loanlake.llm.chunks import ChunkMemo, Chunks, cut_into_chunks
-from loanlake.llm.corpus import parts_for, texts
+from loanlake.llm.corpus import in_small_batches, parts_for, texts
 
 BLOCK_BYTES = 16 << 20
 MARKER = "▁"
@@ -35,16 +35,19 @@ MARKER = "▁"
 _NO_NORMALISING = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
 
-def encode(docs: DataFrame, model_path: Path, add_end: bool = True, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode(
+    docs: DataFrame, model_path: Path, add_end: bool = True, decoded: bool = False, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Each row's ``doc_id`` and ``ids``, exactly as the library encodes its whole text without sampling.
 
+    With ``decoded``, a column of that name holds what :func:`decode` gives, without a second Python worker per task.
     A null or empty text has just the end id. Rows with null or repeated ids are encoded like any other.
     A model whose pieces can cross a marker is refused.
     """
     model = Path(model_path).read_bytes()
     processor = _checked(model)
     end_id, id_type = processor.eos_id(), np.min_scalar_type(processor.get_piece_size())
-    rows = texts(docs)
+    rows = in_small_batches(texts(docs))
     parts = parts_for(rows, block_bytes)
 
     def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,10 +58,10 @@ def encode(docs: DataFrame, model_path: Path, add_end: bool = True, block_bytes:
             yield batch.select(["block", "doc_id"]).append_column("packed", packed)
 
     def ask(block: pa.Table) -> pa.Table:
-        chunks = _chunks(block)
-        order, shards = _request_order(chunks.distinct, parts)
+        distinct, _ = _chunks(block)
+        order, shards = _request_order(distinct, parts)
         asked, firsts = np.unique(shards[order], return_index=True)
-        words = [_squeeze(chunks.distinct.take(own)) for own in np.split(order, firsts)[1:]]
+        words = [_squeeze(distinct.take(own)) for own in np.split(order, firsts)[1:]]
         own_block = pa.repeat(block["block"][0], len(asked))
         return pa.table({"block": own_block, "shard": asked, "words": pa.array(words, pa.binary())})
 
@@ -70,21 +73,30 @@ def encode(docs: DataFrame, model_path: Path, add_end: bool = True, block_bytes:
             yield batch.select(["block", "shard"]).append_column("ids", pa.array(ids, pa.binary()))
 
     def assemble(block: pa.Table, answers: pa.Table) -> pa.Table:
-        chunks = _chunks(block)
-        order, _ = _request_order(chunks.distinct, parts)
+        words, slices = _chunks(block)
+        order, _ = _request_order(words, parts)
         answered = [_unsqueeze(ids.as_py()) for ids in answers.sort_by("shard")["ids"]]
         packed_ids = pa.chunked_array(answered, pa.binary()).combine_chunks().take(np.argsort(order))
-        ids, offsets = chunks.join_ids(packed_ids, id_type)
-        if add_end:
-            ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-        return pa.table({"doc_id": block["doc_id"].combine_chunks(), "ids": lists(ids.astype(np.int32), offsets)})
+
+        def ids_of(chunks: Chunks) -> pa.Array:
+            ids, offsets = chunks.join_ids(packed_ids, id_type)
+            if add_end:
+                ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+            return lists(ids.astype(np.int32), offsets)
+
+        columns = {"doc_id": block["doc_id"], "ids": pa.chunked_array(map(ids_of, slices))}
+        if decoded:
+            decoder = SentencePieceProcessor(model_proto=model)
+            columns["decoded"] = pa.chunked_array(_decoded(ids, decoder) for ids in columns["ids"].chunks)
+        return pa.table(columns)
 
     # A block depends on its rows' values alone, so a retried task asks for the same words in the same order.
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)))
     blocks = dealt.mapInArrow(normalise, "block long, doc_id long, packed binary").groupBy("block")
     requests = blocks.applyInArrow(ask, "block long, shard long, words binary")
     answers = requests.repartition(parts, "shard").mapInArrow(answer, "block long, shard long, ids binary")
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(assemble, "doc_id long, ids array<int>")
+    schema = "doc_id long, ids array<int>" + (", decoded string" if decoded else "")
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(assemble, schema)
 
 
 def decode(ids: Column, model_path: Path) -> Column:
@@ -93,10 +105,8 @@ def decode(ids: Column, model_path: Path) -> Column:
 
     @F.arrow_udf("string")
     def decode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = SentencePieceProcessor(model_proto=model)
-        for batch in batches:
-            decoded = (processor.decode(row.values.to_numpy().tolist()) if row.is_valid else None for row in batch)
-            yield pa.array(decoded, pa.string(), size=len(batch))
+        decoder = SentencePieceProcessor(model_proto=model)
+        return (_decoded(batch, decoder) for batch in batches)
 
     return decode_pieces(ids)
 
@@ -109,10 +119,16 @@ def _checked(model: bytes) -> SentencePieceProcessor:
     return processor
 
 
-def _chunks(block: pa.Table) -> Chunks:
-    decompressor = zstandard.ZstdDecompressor()
-    spaced = pa.array([decompressor.decompress(text) for text in block["packed"].to_pylist()], pa.binary())
-    return cut_into_chunks(spaced, lambda data: (data[:-1] != ord(" ")) & (data[1:] == ord(" ")))
+def _decoded(ids: pa.Array, decoder: SentencePieceProcessor) -> pa.Array:
+    found = [decoder.decode(row.values.to_numpy().tolist()) if row.is_valid else None for row in ids]
+    return pa.array(found, pa.string())
+
+
+def _chunks(block: pa.Table) -> tuple[pa.Array, list[Chunks]]:
+    packed, decompress = block["packed"].combine_chunks(), zstandard.ZstdDecompressor().decompress
+    runs = runs_within(bytes_of(packed)[1], SLICE_BYTES // 8)
+    slices = (pa.array(list(map(decompress, packed[rows].to_pylist())), pa.binary()) for rows in runs)
+    return cut_into_chunks(slices, lambda data: (data[:-1] != ord(" ")) & (data[1:] == ord(" ")))
 
 
 def _request_order(words: pa.Array, shard_count: int) -> tuple[np.ndarray, np.ndarray]:

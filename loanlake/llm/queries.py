@@ -112,12 +112,11 @@ def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
 
 def encoded_with_digests(docs: DataFrame) -> DataFrame:
     """Each row's SentencePiece ``ids``, their number, and the SHA-256 of the ids and of the text they decode to."""
-    vocabulary = tokenizer_file(PIECE_VOCABULARY)
-    return pieces.encode(docs, vocabulary).select(
+    return pieces.encode(docs, tokenizer_file(PIECE_VOCABULARY), decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(pieces.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
 

@@ -193,8 +193,8 @@ def _chunk_encoder(tokenizer: Tokenizer) -> Encoder:
     memo = ChunkMemo(tokenize)
 
     def encode(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        chunks = cut_into_chunks(batch, safe_gaps)
-        return chunks.join_ids(memo.look_up(chunks.distinct), ID_TYPE)
+        distinct, (chunks,) = cut_into_chunks([batch], safe_gaps)
+        return chunks.join_ids(memo.look_up(distinct), ID_TYPE)
 
     return encode
 
