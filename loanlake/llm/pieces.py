@@ -8,7 +8,8 @@ from one marked word into the next, and a word is segmented the same wherever it
 3. Requests meet by a hash of the word in the shards of the table, where each distinct word is segmented once.
 4. The answers return to their blocks, which put the ids in the place of each word.
 
-The words that a block sends to one shard travel as one compressed row, and are answered in the same order.
+The words that a block sends to one shard travel as one compressed row, and are answered in the same order. So that
+these rows stay full and the shards small on a corpus of any size, every ``blocks_per_table`` blocks have a table.
 """
 
 from array import array
@@ -18,6 +19,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,17 +28,26 @@ from sentencepiece import SentencePieceProcessor
 from loanlake.llm.arrays import SLICE_BYTES, binaries, bytes_of, hashes, lists, offsets_of, runs_within, text_slices
 from loanlake.llm.chunks import ChunkMemo, Chunks, cut_into_chunks
 from loanlake.llm.corpus import in_small_batches, parts_for, texts
+from loanlake.operators.joins import source_partition
 
 BLOCK_BYTES = 16 << 20
+BLOCKS_PER_TABLE = 1_000
 MARKER = "▁"
 
+_MESSAGE = "block long, digest binary, shard long, cells binary"
+
 # A serialised normaliser setting: no character map, no dummy prefix, no trimming of spaces. Appended to a model,
 # it overrides the model's own, which gives a segmenter for text that is normalised already.
 _NO_NORMALISING = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
 
 def encode(
-    docs: DataFrame, model_path: Path, add_end: bool = True, decoded: bool = False, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    model_path: Path,
+    add_end: bool = True,
+    decoded: bool = False,
+    block_bytes: int = BLOCK_BYTES,
+    blocks_per_table: int = BLOCKS_PER_TABLE,
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``ids``, exactly as the library encodes its whole text without sampling.
 
@@ -49,6 +60,7 @@ def encode(
     end_id, id_type = processor.eos_id(), np.min_scalar_type(processor.get_piece_size())
     rows = in_small_batches(texts(docs))
     parts = parts_for(rows, block_bytes)
+    shard_count = min(parts, blocks_per_table)
 
     def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         normaliser, compressor = SentencePieceProcessor(model_proto=model), zstandard.ZstdCompressor(level=1)
@@ -59,23 +71,26 @@ def encode(
 
     def ask(block: pa.Table) -> pa.Table:
         distinct, _ = _chunks(block)
-        order, shards = _request_order(distinct, parts)
+        order, shards = _request_order(distinct, shard_count)
         asked, firsts = np.unique(shards[order], return_index=True)
         words = [_squeeze(distinct.take(own)) for own in np.split(order, firsts)[1:]]
-        own_block = pa.repeat(block["block"][0], len(asked))
-        return pa.table({"block": own_block, "shard": asked, "words": pa.array(words, pa.binary())})
+        sender = {"block": block["block"][0], "digest": _digest(distinct.take(order))}
+        columns = {name: pa.repeat(value, len(asked)) for name, value in sender.items()}
+        return pa.table(columns | {"shard": asked, "cells": pa.array(words, pa.binary())})
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmenter = SentencePieceProcessor(model_proto=model + _NO_NORMALISING, num_threads=1)
         table = ChunkMemo(lambda words: (array(id_type.char, ids).tobytes() for ids in segmenter.encode(words)))
         for batch in batches:
-            ids = [_squeeze(table.look_up(_unsqueeze(words.as_py()))) for words in batch["words"]]
-            yield batch.select(["block", "shard"]).append_column("ids", pa.array(ids, pa.binary()))
+            ids = [_squeeze(table.look_up(_unsqueeze(words.as_py()))) for words in batch["cells"]]
+            yield batch.drop_columns("cells").append_column("cells", pa.array(ids, pa.binary()))
 
     def assemble(block: pa.Table, answers: pa.Table) -> pa.Table:
         words, slices = _chunks(block)
-        order, _ = _request_order(words, parts)
-        answered = [_unsqueeze(ids.as_py()) for ids in answers.sort_by("shard")["ids"]]
+        order, _ = _request_order(words, shard_count)
+        if set(answers["digest"].to_pylist()) - {_digest(words.take(order))}:
+            raise RuntimeError("the documents changed between two readings; write them to a table first")
+        answered = [_unsqueeze(ids.as_py()) for ids in answers.sort_by("shard")["cells"]]
         packed_ids = pa.chunked_array(answered, pa.binary()).combine_chunks().take(np.argsort(order))
 
         def ids_of(chunks: Chunks) -> pa.Array:
@@ -90,11 +105,11 @@ def encode(
             columns["decoded"] = pa.chunked_array(_decoded(ids, decoder) for ids in columns["ids"].chunks)
         return pa.table(columns)
 
-    # A block depends on its rows' values alone, so a retried task asks for the same words in the same order.
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)))
+    # The source partition takes part, so that even rows which are equal in id and text are spread over the blocks.
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text", source_partition()), F.lit(parts)))
     blocks = dealt.mapInArrow(normalise, "block long, doc_id long, packed binary").groupBy("block")
-    requests = blocks.applyInArrow(ask, "block long, shard long, words binary")
-    answers = requests.repartition(parts, "shard").mapInArrow(answer, "block long, shard long, ids binary")
+    requests = blocks.applyInArrow(ask, _MESSAGE)
+    answers = requests.repartition(parts, F.floor(F.col("block") / shard_count), "shard").mapInArrow(answer, _MESSAGE)
     schema = "doc_id long, ids array<int>" + (", decoded string" if decoded else "")
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(assemble, schema)
 
@@ -138,6 +153,10 @@ def _request_order(words: pa.Array, shard_count: int) -> tuple[np.ndarray, np.nd
     return order.to_numpy(), shards
 
 
+def _digest(words: pa.Array) -> bytes:
+    return xxhash.xxh3_64_digest(bytes_of(words)[0])
+
+
 def _squeeze(cells: pa.Array) -> bytes:
     data, offsets = bytes_of(cells)
     header = np.concatenate(([len(cells)], np.diff(offsets))).astype("<u4")
