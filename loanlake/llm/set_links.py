@@ -2,14 +2,18 @@
 
 A bucket may hold a third of all sets, so its pairs are never listed. Instead:
 
-1. Every member is compared with its bucket's leader only. That connects most families of near copies.
+1. Every bucket has a leader, and a set is compared with the few that it follows most often. That connects most
+   families of near copies.
 2. A bucket whose members are now all connected can add nothing. The members of the other buckets go through an exact
    prefix and position filter (Xiao, Wang, Lin and Yu, WWW 2008) that pairs only sets of different components.
+3. What the filter cannot tell apart is a crowd: many sets that are all nearly similar enough. A crowd is cut into
+   bounded blocks, which meet in tiles that return only links. Its largest component is never compared with itself.
 
 So two similar sets that share any bucket end in one component, and every link is confirmed on the whole sets.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,9 +22,35 @@ from loanlake.operators.components import connected_components
 from loanlake.operators.joins import lookup_join, salted_join, source_partition
 from loanlake.sources.storage import work_table
 
+_LEADERS_TRIED_FIRST = 3
+
 # Rows that carry a whole set are wide, so those of one leader are dealt out in small pieces.
 _COMPARISONS_PER_PIECE = 100
 
+# Where more sets than this could be met through one element, they are a crowd and their pairs are not listed.
+MAX_LISTED_PARTNERS = 16
+BLOCK_ELEMENTS = 1 << 20
+TILE = ("crowd", "left_block", "right_block")
+
+
+class Tiling(NamedTuple):
+    """How crowds are compared: in blocks of about so many sets, or fewer if they are large.
+
+    ``compare`` takes the two sides of all tiles, with ``component`` and ``members``, and a similarity in percent.
+    It gives links ``a``, ``b`` that connect the components of similar sets.
+    """
+
+    block_sets: int
+    compare: Callable[[DataFrame, DataFrame, int], DataFrame]
+
+
+def _compare_by_join(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
+    met = left.toDF(*TILE, "a", "a_members").join(right.toDF(*TILE, "b", "b_members"), list(TILE))
+    return met.where((F.col("a") != F.col("b")) & _are_similar(percent)).select("a", "b")
+
+
+JOINED_TILES = Tiling(block_sets=200, compare=_compare_by_join)
+
 
 def distinct_sets(docs: DataFrame, payload: str) -> DataFrame:
     """Reduce documents to one ``node`` per non-null ``set_key``, so that exact copies cost nothing further.
@@ -53,7 +83,9 @@ def shared(rows: DataFrame, key: str, *measures: Column, having: Column | None =
     return salted_join(rows, groups, [key], F.col("node"), counted_in="holders")
 
 
-def linked_components(buckets: DataFrame, load_sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+def linked_components(
+    buckets: DataFrame, load_sets: Callable[[DataFrame], DataFrame], percent: int, tiling: Tiling = JOINED_TILES
+) -> DataFrame:
     """The ``component`` of each ``node`` that is linked to another by a similarity of ``percent`` or more.
 
     ``buckets`` has rows of ``bucket``, ``node`` and a ``weight`` that is the same in all rows of a node; the heaviest
@@ -61,19 +93,23 @@ def linked_components(buckets: DataFrame, load_sets: Callable[[DataFrame], DataF
     """
     leader = F.max_by("node", F.col("weight") + F.pmod(F.xxhash64("node"), F.lit(1 << 20)) / (1 << 20))
     led = shared(buckets, "bucket", leader.alias("leader")).where(F.col("node") != F.col("leader"))
-    pairs = led.groupBy(F.col("leader").alias("a"), F.col("node").alias("b")).agg(F.max("holders").alias("holders"))
-    pairs = work_table(pairs)
+    followed = led.groupBy(F.col("leader").alias("a"), F.col("node").alias("b"))
+    pairs = followed.agg(F.max("holders").alias("holders"), F.count("*").alias("buckets"))
+    rank = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("buckets"), "a"))
+    pairs = work_table(pairs.withColumn("tried", rank <= _LEADERS_TRIED_FIRST))
     sets = work_table(load_sets(_ends(pairs)))
-    components = work_table(connected_components(_confirmed(pairs, sets, percent)))
+    components = work_table(connected_components(_confirmed(pairs.where("tried"), sets, percent)))
 
     unsettled = work_table(_unsettled(pairs, components))
     if unsettled.isEmpty():
         return components
-    candidates = work_table(_prefix_candidates(lookup_join(sets, unsettled, ["node"], F.col("node")), percent))
-    if candidates.isEmpty():
+    open_sets = lookup_join(sets, unsettled, ["node"], F.col("node"))
+    entries = _prefix_entries(open_sets, percent)
+    if entries.isEmpty():
         return components
-    needed = lookup_join(sets, work_table(_ends(candidates)), ["node"], F.col("node"))
-    links = _confirmed(candidates, needed, percent).select("a_component", "b_component").toDF("a", "b")
+    links, crowded = _listed_links(entries.where(~F.col("crowded")), open_sets, percent), entries.where("crowded")
+    if not crowded.isEmpty():
+        links = links.union(tiling.compare(*_tiles(crowded, open_sets, tiling.block_sets), percent))
     merged = work_table(connected_components(links))
     moved = lookup_join(components, merged.toDF("component", "merged"), ["component"], F.col("node"), "left")
     return moved.select("node", F.coalesce("merged", "component").alias("component")).union(merged).distinct()
@@ -87,52 +123,90 @@ def _ends(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
 
 
+def _is_spread() -> Column:
+    return (F.min("component") != F.max("component")).alias("spread")
+
+
+def _are_similar(percent: int) -> Column:
+    common = F.size(F.array_intersect("a_members", "b_members")).cast("long")
+    return (100 + percent) * common >= percent * (F.size("a_members").cast("long") + F.size("b_members"))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     sets = sets.select("node", "members")
     half = salted_join(pairs, sets.toDF("a", "a_members"), ["a"], F.col("b"), rows_per_piece=_COMPARISONS_PER_PIECE)
-    common = F.size(F.array_intersect("a_members", "b_members")).cast("long")
-    both = F.size("a_members").cast("long") + F.size("b_members")
-    similar = (100 + percent) * common >= percent * both
-    return half.join(sets.toDF("b", "b_members"), "b").where(similar).select(*pairs.columns)
+    return half.join(sets.toDF("b", "b_members"), "b").where(_are_similar(percent)).select(*pairs.columns)
 
 
 def _unsettled(pairs: DataFrame, components: DataFrame) -> DataFrame:
     """With their components, the leaders that a follower stayed apart from, and all who follow them.
 
-    Buckets of two are left out, as their only pair has been compared.
+    A bucket of two is left out if its only pair has been compared.
     """
-    crowded = pairs.where(F.col("holders") > 2)
-    circles = crowded.select(F.col("a").alias("leader"), F.explode(F.array("a", "b")).alias("node")).distinct()
+    doubtful = pairs.where("holders > 2 OR NOT tried")
+    circles = doubtful.select(F.col("a").alias("leader"), F.explode(F.array("a", "b")).alias("node")).distinct()
     circles = circles.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    divided = (F.min("component") != F.max("component")).alias("divided")
-    in_divided_circle = shared(work_table(circles), "leader", divided, having=F.col("divided"))
+    in_divided_circle = shared(work_table(circles), "leader", _is_spread(), having=F.col("spread"))
     return in_divided_circle.select("node", "component").distinct()
 
 
-def _prefix_candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components, among which is every such pair that is similar enough.
+def _prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
+    """Some elements of each set, such that similar sets of different components have one in common.
 
     Elements that only one component holds are in no such pair's overlap. The others are ordered from rare to common.
     If an element is the first that two sets have in common, their overlap is at most what either has from there on,
-    which limits the size of the partner to ``reach``. So texts that merely quote one passage never meet.
+    which limits the size of the partner to ``reach``. So texts that merely quote one passage are left with no entry.
     """
     elements = sets.select("node", "component", F.size("members").alias("size"), F.explode("members").alias("element"))
-    spread = (F.min("component") != F.max("component")).alias("spread")
     from_the_end = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("element"))
     remaining = F.row_number().over(from_the_end).cast("long")
     reach = F.floor(remaining * (100 + percent) / percent) - F.col("size")
-    entries = shared(elements, "element", spread, having=F.col("spread"))
-    entries = entries.select("element", "component", "size", "node", reach.alias("reach"))
+    entries = shared(elements, "element", _is_spread(), having=F.col("spread"))
+    entries = entries.select("element", "node", "component", "size", reach.alias("reach"))
     entries = work_table(entries.where(100 * F.col("reach") >= percent * F.col("size").cast("long")))
 
-    # The larger set of a pair looks for the smaller. It first meets one row per component and size, however many
-    # sets they stand for, and only then the members of those that it can reach.
-    larger = entries.toDF("element", "a_component", "a_size", "a", "a_reach")
-    smaller = entries.where(F.col("reach") >= F.col("size")).toDF("element", "b_component", "b_size", "b", "b_reach")
-    cell = ["element", "b_component", "b_size"]
-    in_reach = (F.col("b_size") <= F.least("a_size", "a_reach")) & (F.col("a_size") <= F.col("b_reach"))
-    cells = smaller.groupBy(*cell).agg(F.max("b_reach").alias("b_reach"))
-    visits = salted_join(larger, cells, ["element"], F.col("a"))
-    visits = visits.where(in_reach & (F.col("a_component") != F.col("b_component"))).drop("b_reach")
-    met = salted_join(smaller, visits, cell, F.col("b")).where(in_reach)
-    return met.select("a", "b", "a_component", "b_component").distinct()
+    smallest = F.min(F.when(_may_be_the_smaller(), F.col("size"))).alias("smallest")
+    hopeful = shared(entries, "element", smallest, _is_spread(), having=F.col("spread")).where("reach >= smallest")
+    crowded = (F.count_if(_may_be_the_smaller()) > MAX_LISTED_PARTNERS).alias("crowded")
+    measures = (crowded, F.min("node").alias("anchor"), _is_spread())
+    entries = work_table(hopeful.select(*entries.columns))
+    return work_table(shared(entries, "element", *measures, having=F.col("spread")))
+
+
+def _may_be_the_smaller() -> Column:
+    return F.col("reach") >= F.col("size")
+
+
+def _listed_links(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The components of the similar sets among those that share an entry and are in each other's reach."""
+    entries = entries.select("element", "node", "component", "size", "reach")
+    larger = entries.toDF("element", "b", "b_component", "b_size", "b_reach")
+    smaller = entries.where(_may_be_the_smaller()).toDF("element", "a", "a_component", "a_size", "a_reach")
+    met = salted_join(larger, smaller, ["element"], F.col("b"))
+    hopeful = met.where("a_component != b_component AND a_size <= least(b_size, b_reach) AND b_size <= a_reach")
+    pairs = work_table(hopeful.select("a", "b", "a_component", "b_component").distinct())
+    needed = lookup_join(sets, _ends(pairs), ["node"], F.col("node"))
+    return _confirmed(pairs, needed, percent).select("a_component", "b_component").toDF("a", "b")
+
+
+def _tiles(entries: DataFrame, sets: DataFrame, block_sets: int) -> tuple[DataFrame, DataFrame]:
+    """The two sides of the tiles of each crowd. Its largest component fills the last blocks, which are never left."""
+    crowds = connected_components(entries.select("anchor", "node").toDF("a", "b")).toDF("node", "crowd")
+    members = work_table(sets.join(crowds, "node"))
+    load = F.sum(F.greatest(F.size("members"), F.lit(BLOCK_ELEMENTS // block_sets))).alias("load")
+    layouts = members.groupBy("crowd", "component").agg(load).groupBy("crowd").agg(
+        F.max(F.struct("load", "component"))["component"].alias("largest"),
+        F.ceil(F.max("load") / BLOCK_ELEMENTS).alias("last_blocks"),
+        F.ceil((F.sum("load") - F.max("load")) / BLOCK_ELEMENTS).alias("first_blocks"),
+    )
+    first, last, draw = F.col("first_blocks"), F.col("last_blocks"), F.xxhash64("node")
+    block = F.when(F.col("component") == F.col("largest"), first + F.pmod(draw, last)).otherwise(F.pmod(draw, first))
+    dealt = salted_join(members, layouts, ["crowd"], F.col("node"), rows_per_piece=_COMPARISONS_PER_PIECE)
+
+    def side(rows: DataFrame, left_block: Column, right_block: Column) -> DataFrame:
+        return rows.select("crowd", left_block, right_block, "component", "members").toDF(*TILE, "component", "members")
+
+    return (
+        side(dealt.where(block < first), block, F.explode(F.sequence(block, first + last - 1))),
+        side(dealt, F.explode(F.sequence(F.lit(0), F.least(block, first - 1))), block),
+    )

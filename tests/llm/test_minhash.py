@@ -3,16 +3,17 @@
 import re
 from collections import Counter
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from loanlake.llm import minhash, queries, set_links
+from loanlake.llm import dense_tiles, minhash, queries, set_links
 from loanlake.plain_sql import statement
 from tests.compare import assert_matches_sql
 from tests.llm.samples import ASCII_LOWER, documents, edited, odd_rows, prose, smallest_linked_ids
-from tests.rows import bag, table
+from tests.rows import bag, listed, table
 
 
 def shingles(text: str | None) -> set[tuple]:
@@ -43,6 +44,20 @@ def test_components_equal_those_of_all_pairs(spark):
     assert bag(minhash.near_duplicates(documents(spark, rows)).drop("text_hash")) == expected
 
 
+def test_a_family_on_both_sides_of_the_threshold_loses_no_link(spark):
+    rows = [(seed, edited(prose(120, seed=13), 1 if seed < 60 else 3 + seed % 2, seed)) for seed in range(700)]
+    expected = smallest_linked_ids(list(range(len(rows))), [shingles(text) for _, text in rows], 75)
+    found = minhash.near_duplicates(documents(spark, rows))
+    assert listed(found, "doc_id", "component_id") == list(enumerate(expected)) and 20 < len(set(expected)) < 600
+
+
+def test_overlaps_by_matrix_and_by_pairs_add_up_to_the_intersections():
+    random = Random(6)
+    sets = [{*random.sample(range(1_500), 300), *random.sample(range(10**5), 300)} for _ in range(130)]
+    left, right = (pa.array(list(map(list, own))) for own in (sets[:70], sets[50:]))
+    assert dense_tiles.overlaps(left, right).tolist() == [[len(a & b) for b in sets[50:]] for a in sets[:70]]
+
+
 def test_the_query_equals_its_plain_sql(spark, data_root):
     folder = f"{data_root}/sf0.01"
     assert_matches_sql(queries.near_duplicate_components(spark, folder), statement("near_duplicate_components"), folder)
@@ -60,12 +75,18 @@ def test_half_keys_agree_as_often_as_the_miss_chance_assumes():
     assert agreeing.min() >= 2 and banding.miss_chance(0.75) < 5e-6
 
 
-def test_a_crowded_bucket_with_a_useless_leader_loses_no_link(spark):
+@pytest.mark.parametrize("tiling", [set_links.JOINED_TILES, dense_tiles.MATRIX_TILES], ids=["joined", "matrix"])
+def test_a_crowded_bucket_with_a_useless_leader_loses_no_link(spark, tiling):
+    def load_sets(nodes):
+        return members.join(nodes, "node")
+
     random = Random(5)
     sets = [set(range(1000, 1010)), *(set(random.sample(range(22), random.randint(6, 13))) for _ in range(150))]
     members = table(spark, "node long, members array<long>", [(node, sorted(own)) for node, own in enumerate(sets)])
     buckets = members.selectExpr("0 AS bucket", "node", "int(node = 0) AS weight")
-    found = dict(set_links.linked_components(buckets, lambda nodes: members.join(nodes, "node"), 65).collect())
+    watched = set_links.Tiling(block_sets=20, compare=Mock(wraps=tiling.compare))
+    found = dict(set_links.linked_components(buckets, load_sets, 65, watched).collect())
+    watched.compare.assert_called_once()
     labels = [found.get(node, node) for node in range(len(sets))]
     expected = smallest_linked_ids(list(range(len(sets))), sets, 65)
     assert [labels.index(label) for label in labels] == expected and 10 < len(set(expected)) < 140
@@ -74,4 +95,4 @@ def test_a_crowded_bucket_with_a_useless_leader_loses_no_link(spark):
 def test_sets_that_only_share_a_passage_are_never_paired(spark):
     rows = [(node, node, [*range(85), *range(100 * node, 100 * node + 15)]) for node in range(1, 300)]
     sets = table(spark, "node long, component long, members array<long>", rows)
-    assert set_links._prefix_candidates(sets, 75).isEmpty()
+    assert set_links._prefix_entries(sets, 75).isEmpty()
