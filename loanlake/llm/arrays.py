@@ -85,6 +85,12 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
         yield from slices[:-1]
         waiting = slices[-1:]
     yield from waiting
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give back what Arrow keeps for reuse. A worker outlives its task, and would hold its peak for good."""
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:

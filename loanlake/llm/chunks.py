@@ -5,14 +5,13 @@ text are then the ids of its chunks, end to end.
 """
 
 from collections.abc import Callable, Iterable
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from loanlake.llm.arrays import binaries, bytes_of, offsets_of
+from loanlake.llm.arrays import binaries, bytes_of
 
 MEMO_BYTES = 160 << 20
 _ENTRY_OVERHEAD_BYTES = 130
@@ -37,18 +36,17 @@ def cut_into_chunks(
 
     ``safe_gaps`` says for the gap after each byte but the last whether no token can span it.
     """
-    cells, text_offsets = [], []
+    coded, text_offsets = [], []
     for texts in slices:
         data, offsets = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = safe_gaps(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        cells.append(binaries(data, cuts))
+        coded.append(binaries(data, cuts).dictionary_encode())
         text_offsets.append(np.searchsorted(cuts, offsets))
-    coded = pa.concat_arrays(cells).dictionary_encode()
-    bounds = pairwise(offsets_of(list(map(len, cells))))
-    return coded.dictionary, [Chunks(coded.indices[a:b], own) for (a, b), own in zip(bounds, text_offsets)]
+    coded = pa.chunked_array(coded).unify_dictionaries().chunks
+    return coded[0].dictionary, [Chunks(own.indices, offsets) for own, offsets in zip(coded, text_offsets, strict=True)]
 
 
 class ChunkMemo:

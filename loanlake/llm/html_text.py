@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.llm.corpus import whole_text
+from loanlake.llm.corpus import in_small_batches, whole_text
 from loanlake.llm.stop_words import STOP_WORDS
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -81,7 +81,7 @@ def extract(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
             extracted = [main_text(html.as_py(), rules) for html in batch["html"]]
             yield batch.select(["page_id", "url"]).append_column("text", pa.array(extracted, pa.string()))
 
-    own = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), whole_text("html"))
+    own = in_small_batches(pages).select(F.col("page_id").cast("long"), F.col("url").cast("string"), whole_text("html"))
     return own.toDF("page_id", "url", "html").mapInArrow(extract_batches, "page_id long, url string, text string")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from loanlake.llm import set_links
 from loanlake.llm.arrays import NOT_SPACE, hashes, lists, offsets_of, ranges, split_words, text_slices
-from loanlake.llm.corpus import hashed_texts, join_verdicts, texts, without
+from loanlake.llm.corpus import hashed_texts, in_small_batches, join_verdicts, texts, without
 from loanlake.llm.dense_tiles import MATRIX_TILES
 from loanlake.sources.storage import work_table
 
@@ -78,7 +78,7 @@ def near_duplicates(
         return found.mapInArrow(shingle, "node long, members array<long>")
 
     schema = "doc_id long, text_hash long, n_shingles long, set_key binary, halves array<long>"
-    signed = work_table(hashed_texts(docs).mapInArrow(sign, schema))
+    signed = work_table(in_small_batches(hashed_texts(docs)).mapInArrow(sign, schema))
     nodes = set_links.distinct_sets(signed, "halves")
     components = set_links.linked_components(_table_keys(nodes), load_sets, percent, MATRIX_TILES)
     classed = set_links.with_classes(signed.drop("halves"), nodes, components)

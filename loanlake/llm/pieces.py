@@ -25,7 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from loanlake.llm.arrays import SLICE_BYTES, binaries, bytes_of, hashes, lists, offsets_of, runs_within, text_slices
+from loanlake.llm import arrays
+from loanlake.llm.arrays import binaries, bytes_of, hashes, lists, offsets_of, runs_within, text_slices
 from loanlake.llm.chunks import ChunkMemo, Chunks, cut_into_chunks
 from loanlake.llm.corpus import in_small_batches, parts_for, texts
 from loanlake.operators.joins import source_partition
@@ -92,6 +93,8 @@ def encode(
             raise RuntimeError("the documents changed between two readings; write them to a table first")
         answered = [_unsqueeze(ids.as_py()) for ids in answers.sort_by("shard")["cells"]]
         packed_ids = pa.chunked_array(answered, pa.binary()).combine_chunks().take(np.argsort(order))
+        del words, answered, order
+        arrays.release_memory()
 
         def ids_of(chunks: Chunks) -> pa.Array:
             ids, offsets = chunks.join_ids(packed_ids, id_type)
@@ -140,8 +143,9 @@ def _decoded(ids: pa.Array, decoder: SentencePieceProcessor) -> pa.Array:
 
 
 def _chunks(block: pa.Table) -> tuple[pa.Array, list[Chunks]]:
+    arrays.release_memory()
     packed, decompress = block["packed"].combine_chunks(), zstandard.ZstdDecompressor().decompress
-    runs = runs_within(bytes_of(packed)[1], SLICE_BYTES // 8)
+    runs = runs_within(bytes_of(packed)[1], arrays.SLICE_BYTES // 8)
     slices = (pa.array(list(map(decompress, packed[rows].to_pylist())), pa.binary()) for rows in runs)
     return cut_into_chunks(slices, lambda data: (data[:-1] != ord(" ")) & (data[1:] == ord(" ")))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from loanlake.functions.names import find_column
-from loanlake.llm.corpus import join_verdicts, whole_text
+from loanlake.llm.corpus import in_small_batches, join_verdicts, whole_text
 from loanlake.llm.expressions import coverage, entropy, share
 from loanlake.llm.trees import Classifier, fit_classifier
 from loanlake.sources.storage import work_table
@@ -107,7 +107,8 @@ def candidates(docs: DataFrame, path_column: str = "source") -> DataFrame:
 
     path = whole_text(path_column) if find_column(docs.columns, path_column) else F.lit("")
     own = docs.select(F.col("doc_id").cast("long"), path, whole_text()).toDF("doc_id", "path", "text")
-    return own.withColumn("text_hash", F.xxhash64("text")).mapInArrow(propose, from_arrow_schema(_CANDIDATE))
+    hashed = own.withColumn("text_hash", F.xxhash64("text"))
+    return in_small_batches(hashed).mapInArrow(propose, from_arrow_schema(_CANDIDATE))
 
 
 def train(findings: DataFrame, max_findings: int = MAX_TRAINING_FINDINGS) -> Classifier:

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from loanlake.llm import patched_frames
 from loanlake.llm.arrays import binaries, byte_class, lists, offsets_of, runs_within, text_slices
 from loanlake.llm.chunks import ChunkMemo, cut_into_chunks
-from loanlake.llm.corpus import parts_for, texts
+from loanlake.llm.corpus import in_small_batches, parts_for, texts
 from loanlake.sources import storage
 
 SHARD_BYTES = 64 << 20
@@ -73,7 +73,7 @@ class TokenStore:
                     yield _segment(batch[run], place + bounds[0], ids[bounds[0] : bounds[-1]], bounds, percentile)
                 place += len(ids)
 
-        rows, order = texts(docs), ("doc_id", F.xxhash64("text"))
+        rows, order = in_small_batches(texts(docs)), ("doc_id", F.xxhash64("text"))
         shards = rows.repartitionByRange(parts_for(rows, shard_bytes), *order).sortWithinPartitions(*order)
         segments = shards.withColumn("shard", F.spark_partition_id()).mapInArrow(write_shard, _SEGMENT)
         segments.write.option("parquet.block.size", 8 << 20).parquet(self._segment_folder, compression="none")

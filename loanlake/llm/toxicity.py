@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.llm import arrays
-from loanlake.llm.corpus import hashed_texts, texts, whole_text
+from loanlake.llm.corpus import hashed_texts, in_small_batches, texts, whole_text
 from loanlake.operators.joins import salted_join, source_partition
 from loanlake.sources.storage import work_table
 
@@ -101,37 +101,43 @@ def train(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks by ``doc_id`` as ``toxic`` 1 or 0.
 
-    The model is fitted on whole texts, drawn by their hash: at most ``max_rows`` and ``max_bytes``, half of each for
-    either label, and weighted back to the labels' true proportions. Null ids and labels are ignored. Copies of a text
-    count once, as toxic if any of them is. Without a toxic example the model scores every text 0.
+    One task fits the model on whole texts, drawn by their hash: at most ``max_rows`` and ``max_bytes``, half of each
+    for either label, and weighted back to the labels' true proportions. Null ids and labels are ignored. Copies of a
+    text count once, as toxic if any of them is. Without a toxic example the model scores every text 0.
     """
     marks = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     sized = hashed_texts(docs).select("doc_id", "text_hash", F.octet_length("text").alias("size"))
     labelled = salted_join(sized, marks, ["doc_id"], source_partition())
     labelled = work_table(labelled.groupBy("text_hash", "size").agg(F.max("toxic").alias("toxic")))
 
-    examples: dict[int, tuple[int, float]] = {}
+    examples = []
     for label, total in labelled.groupBy("toxic").count().collect():
         fitting = labelled.where((F.col("toxic") == label) & (F.col("size") <= max_bytes // 2))
         drawn = fitting.orderBy("text_hash").limit(max_rows // 2).toArrow()
         taken = drawn["text_hash"].to_numpy()[np.cumsum(drawn["size"].to_numpy()) <= max_bytes // 2]
-        examples |= {text_hash: (label, total / len(taken)) for text_hash in taken.tolist()}
+        examples += [{"text_hash": text_hash, "toxic": label, "weight": total / len(taken)} for text_hash in taken]
+    if not any(example["toxic"] for example in examples):
+        return ToxicityModel(-np.inf, np.empty(0, np.int32), np.empty(0))
+
+    def fit(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by("text_hash")
+        model = _fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), sample["weight"].to_numpy())
+        return pa.table({"bias": [model.bias], "features": [model.features], "weights": [model.weights]})
 
-    wanted = docs.sparkSession.createDataFrame(pa.table({"text_hash": pa.array(list(examples), pa.int64())}))
-    sample = hashed_texts(docs).join(F.broadcast(wanted), "text_hash").select("text_hash", "text").distinct()
-    sample = sample.toArrow().sort_by("text_hash")
-    toxic, weights = np.reshape([examples[text_hash] for text_hash in sample["text_hash"].to_pylist()], (-1, 2)).T
-    return _fit(sample["text"].combine_chunks(), toxic, weights)
+    wanted = F.broadcast(docs.sparkSession.createDataFrame(pa.Table.from_pylist(examples)))
+    sample = hashed_texts(docs).drop("doc_id").join(wanted, "text_hash").distinct()
+    fitted = sample.groupBy().applyInArrow(fit, "bias double, features array<int>, weights array<double>").first()
+    return ToxicityModel(fitted.bias, np.array(fitted.features, np.int32), np.array(fitted.weights))
 
 
 def scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's ``doc_id`` and ``score``, which depends on its text alone."""
-    return texts(docs).select("doc_id", model.score(F.col("text")).alias("score"))
+    return in_small_batches(texts(docs)).select("doc_id", model.score(F.col("text")).alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below ``threshold``, with all their columns. Null and empty texts stay, as do repeats."""
-    return docs.where(model.score(whole_text()) < threshold)
+    return in_small_batches(docs).where(model.score(whole_text()) < threshold)
 
 
 def offending_sentences(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -159,7 +165,7 @@ def offending_sentences(docs: DataFrame, model: ToxicityModel, threshold: float
                 }
             )
 
-    return texts(docs).mapInArrow(locate, "doc_id long, start long, sentence string, score double")
+    return in_small_batches(texts(docs)).mapInArrow(locate, "doc_id long, start long, sentence string, score double")
 
 
 def _chance(hazards: np.ndarray) -> np.ndarray:
@@ -189,8 +195,6 @@ def _sliced(batch: pa.Array) -> Iterator[Sentences]:
 
 def _fit(sample: pa.Array, toxic: np.ndarray, text_weights: np.ndarray) -> ToxicityModel:
     """Projected Adam steps on the penalised likelihood of the labels. The last parameter is the bias."""
-    if not toxic.any():
-        return ToxicityModel(-np.inf, np.empty(0, np.int32), np.empty(0))
     parts = list(_sliced(sample))
     seen = np.unique(np.concatenate([np.unique(part.features) for part in parts]))
     parts = [part._replace(features=np.searchsorted(seen, part.features).astype(np.int32)) for part in parts]
