@@ -44,6 +44,9 @@ FURNITURE_WORDS = frozenset(
     popup promo related replies share sidebar social sponsor sponsored subscribe""".split()
 )
 
+# An article inside these is a reader's or a teaser, and never the page's own.
+ASIDE_MARKS = frozenset("aside comment comments complementary footer related replies sponsored".split())
+
 Label = Enum("Label", "GOOD NEAR_GOOD UNDECIDED BAD")
 
 
@@ -64,7 +67,7 @@ class Block(NamedTuple):
     text: str
     link_density: float
     is_heading: bool
-    in_furniture: bool
+    furniture_depth: int
     in_article: bool
 
 
@@ -88,6 +91,8 @@ def extract(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     blocks = _BlockReader().read(html)
     labels = [label_alone(block, rules) for block in blocks]
+    if Label.GOOD not in labels:
+        labels = [label_alone(block, rules) for block in _unwrapped(blocks)]
     if _article_holds_the_content(blocks, labels):
         labels = [label if block.in_article else Label.BAD for block, label in zip(blocks, labels)]
     kept = []
@@ -101,7 +106,7 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
 def label_alone(block: Block, rules: BlockRules) -> Label:
     """The first pass. A lack of stop words does not condemn a block of an article, which may be a table or a list."""
     max_links = rules.max_link_density_in_article if block.in_article else rules.max_link_density
-    if block.in_furniture or block.link_density > max_links or ("©" in block.text and not block.in_article):
+    if block.furniture_depth or block.link_density > max_links or ("©" in block.text and not block.in_article):
         return Label.BAD
     if block.is_heading:
         return Label.NEAR_GOOD
@@ -140,6 +145,12 @@ def label_by_neighbours(labels: Sequence[Label], edge: Label) -> list[bool]:
     return good[:-1]
 
 
+def _unwrapped(blocks: Sequence[Block]) -> list[Block]:
+    """The blocks with the article freed from what only seems furniture around all of it, such as a page-wide form."""
+    wrappers = min((block.furniture_depth for block in blocks if block.in_article), default=0)
+    return [block._replace(furniture_depth=block.furniture_depth - wrappers * block.in_article) for block in blocks]
+
+
 def _article_holds_the_content(blocks: Sequence[Block], labels: Sequence[Label]) -> bool:
     """False where a page uses ``<article>`` only for teasers, and has far more good prose outside them."""
     labelled = list(zip(blocks, labels))
@@ -155,8 +166,9 @@ class _Element(NamedTuple):
     block_tag: str = ""
     unseen: bool = False
     in_link: bool = False
-    in_furniture: bool = False
+    furniture_depth: int = 0
     in_article: bool = False
+    in_aside: bool = False
 
     def child(self, tag: str, attributes: dict[str, str | None]) -> "_Element":
         role = (attributes.get("role") or "").lower()
@@ -168,13 +180,15 @@ class _Element(NamedTuple):
         is_main = "main" in (tag, role)
         hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
         furniture = bool(marks) and not is_main and tag not in ("html", "body")
+        aside = not is_main and (self.in_aside or (furniture and not marks.isdisjoint(ASIDE_MARKS)))
         return _Element(
             tag,
             tag if tag in BLOCK_TAGS else self.block_tag,
             self.unseen or hidden or tag in UNSEEN_TAGS or (furniture and tag == "span"),
             self.in_link or (tag == "a" and "href" in attributes),
-            furniture or (self.in_furniture and not is_main),
-            self.in_article or is_main or tag == "article",
+            0 if is_main else self.furniture_depth + furniture,
+            self.in_article or is_main or (tag == "article" and not aside),
+            aside,
         )
 
 
@@ -226,7 +240,7 @@ class _BlockReader(HTMLParser):
 
     def _end_block(self) -> None:
         pieces, self._pieces = self._pieces, []
-        for region, run in groupby(pieces, lambda piece: (piece[1].in_furniture, piece[1].in_article)):
+        for region, run in groupby(pieces, lambda piece: (piece[1].furniture_depth, piece[1].in_article)):
             own = list(run)
             if text := " ".join("".join(data for data, _ in own).split()):
                 linked = sum(len(" ".join(data.split())) for data, element in own if element.in_link)

@@ -42,6 +42,12 @@ def test_furniture_goes_however_well_it_reads_and_the_article_stays_however_badl
     assert main_text(page).split("\n") == ["Title", LONG, "1 | 2 | 3", "See this."]
 
 
+def test_a_wrapper_named_like_furniture_hides_no_article_but_comments_never_become_one():
+    wrapped = f'<form><div class="content-sidebar">{OTHER}<article>{LONG}<div class="ad">{OTHER}</div></article></div>'
+    assert main_text(wrapped) == LONG
+    assert main_text(f'<div id="comments"><article>{OTHER}</article></div>') == ""
+
+
 def test_a_teaser_does_not_displace_the_prose_around_it():
     assert main_text(f"<p>{LONG}</p><p>{OTHER}</p><article>More</article>").split("\n")[:2] == [LONG, OTHER]
 
