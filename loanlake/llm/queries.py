@@ -72,17 +72,9 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of candidates, and the kind, place and score of its secrets, but not their values."""
-    docs = read_table(spark, folder, "documents")
-    scanned = secret_scan.scan(docs, secret_scan.train(made_up_findings(spark)))
-    secret = F.when(F.col("is_secret"), F.struct("start", "end", "kind", "score"))
-    found = scanned.groupBy("doc_id").agg(F.count("*").alias("n"), F.collect_list(secret).alias("secrets"))
-    secrets = F.sort_array(F.coalesce("secrets", F.array()))
-    return docs.select("doc_id").join(found, "doc_id", "left").select(
-        "doc_id",
-        F.coalesce("n", F.lit(0)).alias("n_candidates"),
-        F.size(secrets).cast("long").alias("n_secrets"),
-        F.to_json(secrets).alias("secrets"),
-    )
+    found = secret_scan.summary(read_table(spark, folder, "documents"), secret_scan.train(made_up_findings(spark)))
+    count = F.size("secrets").cast("long").alias("n_secrets")
+    return found.select("doc_id", "n_candidates", count, F.to_json("secrets").alias("secrets"))
 
 
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -131,6 +131,22 @@ def scan(docs: DataFrame, forest: Classifier, threshold: float = THRESHOLD, path
     return scored.withColumn("is_secret", F.col("score") >= threshold)
 
 
+def summary(docs: DataFrame, forest: Classifier, **settings) -> DataFrame:
+    """Each row's ``doc_id``, ``n_candidates`` and ``secrets``: their ``start``, ``end``, ``kind`` and ``score``.
+
+    It holds no secret's value. Rows that are equal in id and text share the highest scores of any of their paths.
+    """
+    scanned = scan(docs, forest, **settings).groupBy("doc_id", "text_hash", "start", "end", "kind")
+    places = scanned.agg(F.max("score").alias("score"), F.bool_or("is_secret").alias("is_secret"))
+    secret = F.when(F.col("is_secret"), F.struct("start", "end", "kind", "score"))
+    found = places.groupBy("doc_id", "text_hash").agg(F.count("*").alias("n"), F.collect_list(secret).alias("secrets"))
+    return join_verdicts(docs, work_table(found), "left").select(
+        "key.doc_id",
+        F.coalesce("n", F.lit(0)).alias("n_candidates"),
+        F.sort_array(F.coalesce("secrets", F.array())).alias("secrets"),
+    )
+
+
 def redact(docs: DataFrame, forest: Classifier, mask: str = MASK, **settings) -> DataFrame:
     """All rows and columns, with every secret that :func:`scan` finds replaced by ``mask``.
 

@@ -64,6 +64,13 @@ def test_redaction_masks_every_secret_and_touches_nothing_else(spark, forest):
     assert redacted.dtypes == docs.dtypes and bag(redacted) == bag(expected)
 
 
+def test_the_summary_has_a_row_for_every_row_whatever_its_id(spark, forest):
+    leaky = f'token = "{HEX}"\ncommit {HEX}'
+    docs = documents(spark, [(1, leaky), (1, leaky), (1, "clean"), (None, leaky), (None, None)])
+    counts = secret_scan.summary(docs, forest).selectExpr("doc_id", "n_candidates", "size(secrets)")
+    assert listed(counts) == [(1, 0, 0), (1, 2, 1), (1, 2, 1), (None, 0, 0), (None, 2, 1)]
+
+
 def test_without_findings_every_candidate_counts_as_a_secret(spark):
     cautious = secret_scan.train(made_up_findings(spark, lines=10).limit(0))
     docs = table(spark, "doc_id long, text string", [(1, FALSE_ALARMS[0]), (2, None)])
