@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.sources.storage import work_table
+from loanlake.sources.storage import work_folder, work_table
 
 _DRAWS = 1 << 40
 
@@ -47,9 +47,13 @@ def fit_classifier(estimator: Estimator, rows: DataFrame, features: Mapping[str,
     sample = work_table(drawn(0).union(drawn(1))).coalesce(1).sortWithinPartitions("draw")
     examples = sample.select(_vector(features).alias("features"), "label", "weight").cache()
     try:
-        return Classifier(estimator.copy().setWeightCol("weight").fit(examples))
+        fitted = estimator.copy().setWeightCol("weight").fit(examples)
     finally:
         examples.unpersist()
+    # A freshly fitted model may hold on to its session, which cannot always be shipped to executors.
+    folder = work_folder(rows.sparkSession, "trees")
+    fitted.save(folder)
+    return Classifier(type(fitted).load(folder))
 
 
 def _vector(features: Mapping[str, Column]) -> Column:

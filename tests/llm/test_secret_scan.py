@@ -3,6 +3,8 @@
 import re
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from loanlake.llm import queries, secret_scan
 from loanlake.llm.corpus import read_table
@@ -42,6 +44,12 @@ def test_the_forest_is_accurate_on_findings_that_it_never_saw(spark, forest):
     assert flagged_share[1] > 0.97 and flagged_share[0] < 0.03
 
 
+def test_the_forest_reaches_the_executors_of_a_session_that_has_observed_metrics(spark, forest):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    found = secret_scan.scan(documents(spark, list(enumerate(SECRETS))), forest)
+    assert found.where("is_secret").count() == len(SECRETS)
+
+
 def test_patterns_propose_both_kinds_and_the_forest_keeps_only_the_secrets(spark, forest):
     texts = [*SECRETS, *FALSE_ALARMS]
     found = secret_scan.scan(documents(spark, list(enumerate(texts))), forest).collect()
