@@ -9,9 +9,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = getattr(spark._jvm, _PATH_CLASS)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -28,18 +30,15 @@ def list_names(spark: SparkSession, folder: str) -> set[str]:
     return {status.getPath().getName() for status in files.listStatus(location)}
 
 
-def move_data_files(spark: SparkSession, source: str, target: str) -> None:
-    """Move the files that Spark wrote below ``source`` to the same places below ``target``, beside what is there."""
-    present = list_names(spark, target)
-    for name in list_names(spark, source):
-        if name.startswith((".", "_")):
-            continue
-        if name not in present:
-            files, location = _locate(spark, f"{source}/{name}")
-            if not files.rename(location, _locate(spark, f"{target}/{name}")[1]):
-                raise OSError(f"could not move {name} from {source} to {target}")
-        elif "=" in name:
-            move_data_files(spark, f"{source}/{name}", f"{target}/{name}")
+def move_data_files(spark: SparkSession, source: str, target: str, depth: int) -> None:
+    """Move the files that Spark wrote ``depth`` folders below ``source`` to the same places below ``target``."""
+    files, pattern = _locate(spark, source + "/*" * depth + "/part-*")
+    path_class = getattr(spark._jvm, _PATH_CLASS)
+    for status in files.globStatus(pattern) or ():
+        written = status.getPath()
+        moved = path_class("/".join([target, *written.toString().split("/")[-depth - 1 :]]))
+        if not (files.mkdirs(moved.getParent()) and files.rename(written, moved)):
+            raise OSError(f"could not move {written} to {moved}")
 
 
 def read_note(spark: SparkSession, path: str) -> Any:

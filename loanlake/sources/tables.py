@@ -169,7 +169,7 @@ class Table:
     def _finish(self, pending: dict) -> None:
         folder = self._staging_area + pending["folder"]
         if "marks" in pending:
-            storage.move_data_files(self.spark, folder, self.path)
+            storage.move_data_files(self.spark, folder, self.path, self._depth())
             storage.write_note(self.spark, self._batches_note, pending["marks"])
         else:
             staged = self.spark.read.schema(StructType.fromJson(pending["schema"])).parquet(folder)
@@ -190,6 +190,10 @@ class Table:
         noted = storage.read_note(self.spark, self._buckets_note)
         return Buckets(**noted) if noted else None
 
+    def _depth(self) -> int:
+        """How many folders lie between the table's own and its files."""
+        return len(self.partition_columns) + bool(self._buckets())
+
     def _has_files(self) -> bool:
         return any(not name.startswith((".", "_")) for name in storage.list_names(self.spark, self.path))
 
@@ -217,13 +221,13 @@ class Table:
     def _stored_partitions(self, top_folders: Iterable[str]) -> set[str]:
         """The partitions that exist in or below some of the table's own folders."""
         found = set(top_folders) & storage.list_names(self.spark, self.path)
-        for _ in range(len(self.partition_columns) + bool(self._buckets()) - 1):
+        for _ in range(self._depth() - 1):
             below = ((parent, storage.list_names(self.spark, f"{self.path}/{parent}")) for parent in found)
             found = {f"{parent}/{name}" for parent, names in below for name in names if "=" in name}
         return found
 
     def _is_fragmented(self, stored: DataFrame, partitions: Collection[str]) -> bool:
-        depth = 1 + next(iter(partitions)).count("/")
+        depth = self._depth()
         files = sum("/".join(path.split("/")[-depth - 1 : -1]) in partitions for path in stored.inputFiles())
         return files > MAX_SMALL_FILES * len(partitions) and files > 2 * stored.rdd.getNumPartitions()
 

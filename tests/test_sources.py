@@ -197,7 +197,7 @@ def test_keys_too_many_to_broadcast_do_not_make_the_other_rows_shuffle(spark, tm
 
 
 def test_a_batch_is_appended_once_even_if_it_stopped_while_its_files_were_moved(spark, bucketed, monkeypatch):
-    def move_one_month_and_stop(session, source, target):
+    def move_one_month_and_stop(session, source, target, depth):
         Path(source, f"snapshot_date={JUNE}").rename(Path(target, f"snapshot_date={JUNE}"))
         raise InterruptedError
 
