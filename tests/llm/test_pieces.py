@@ -30,7 +30,8 @@ def test_ids_equal_the_librarys_across_many_blocks(spark, model, library):
     random = Random(3)
     jumbles = ["".join(random.choices("   ▁\n\r\tab.é語", k=random.randint(1, 40))) for _ in range(400)]
     rows = odd_rows() + list(enumerate([*jumbles, " " * 100, *(prose(300, seed) for seed in range(20))]))
-    found = pieces.encode(documents(spark, rows), model, add_end=False, block_bytes=30_000, blocks_per_table=7).collect()
+    docs = documents(spark, rows)
+    found = pieces.encode(docs, model, add_end=False, block_bytes=30_000, blocks_per_table=7).collect()
     expected = Counter((doc_id, tuple(library.encode(text or ""))) for doc_id, text in rows)
     assert Counter((row.doc_id, tuple(row.ids)) for row in found) == expected
 
