@@ -190,14 +190,17 @@ def _listed_links(entries: DataFrame, sets: DataFrame, percent: int) -> DataFram
 
 
 def _tiles(entries: DataFrame, sets: DataFrame, block_sets: int) -> tuple[DataFrame, DataFrame]:
-    """The two sides of the tiles of each crowd. Its largest component fills the last blocks, which are never left."""
+    """The two sides of the tiles of each crowd. Its largest component fills the last, right-hand blocks."""
     crowds = connected_components(entries.select("anchor", "node").toDF("a", "b")).toDF("node", "crowd")
     members = work_table(sets.join(crowds, "node"))
     load = F.sum(F.greatest(F.size("members"), F.lit(BLOCK_ELEMENTS // block_sets))).alias("load")
+    # Few other sets are cheap to copy, so the largest component is then cut finer and shared by more tasks.
+    others = F.sum("load") - F.max("load")
+    last_block_load = F.least(F.greatest(others, F.lit(BLOCK_ELEMENTS // 32)), F.lit(BLOCK_ELEMENTS))
     layouts = members.groupBy("crowd", "component").agg(load).groupBy("crowd").agg(
         F.max(F.struct("load", "component"))["component"].alias("largest"),
-        F.ceil(F.max("load") / BLOCK_ELEMENTS).alias("last_blocks"),
-        F.ceil((F.sum("load") - F.max("load")) / BLOCK_ELEMENTS).alias("first_blocks"),
+        F.ceil(F.max("load") / last_block_load).alias("last_blocks"),
+        F.ceil(others / BLOCK_ELEMENTS).alias("first_blocks"),
     )
     first, last, draw = F.col("first_blocks"), F.col("last_blocks"), F.xxhash64("node")
     block = F.when(F.col("component") == F.col("largest"), first + F.pmod(draw, last)).otherwise(F.pmod(draw, first))
