@@ -37,7 +37,7 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-_WHOLE_RECORD = r'^(?:(?:"(?:[^"]++|"")*+"|[^",]*+)(?:,|\z))++\z'
+_WHOLE_RECORD = r'^(?:(?:"(?:[^"]++|"")*+"|[^",]*+)(?:,|\r?\z))++\z'
 
 
 @dataclass(frozen=True)
@@ -132,7 +132,7 @@ def read_csv(spark: SparkSession, path: str, multiline: bool | None = None, infe
     ``infer_types`` is for exploring an unknown file.
     """
     if multiline is None:
-        multiline = not _gains_from_splitting(spark.read.text(path))
+        multiline = not _gains_from_splitting(spark.read.text(path, lineSep="\n"))
     options = {**CSV_DIALECT, "multiLine": multiline, "inferSchema": infer_types, "enforceSchema": False}
     return spark.read.options(**options).csv(path)
 
@@ -166,4 +166,6 @@ def _gains_from_splitting(lines: DataFrame) -> bool:
     """Whether splitting the files gives more tasks than there are files, and every line is a whole record."""
     if lines.rdd.getNumPartitions() <= len(lines.inputFiles()):
         return False
-    return lines.where(lines.value.contains('"') & ~lines.value.rlike(_WHOLE_RECORD)).isEmpty()
+    open_quote = lines.value.contains('"') & ~lines.value.rlike(_WHOLE_RECORD)
+    inner_return = lines.value.contains("\r") & lines.value.rlike(r"\r(?!\z)")
+    return lines.where(open_quote | inner_return).isEmpty()

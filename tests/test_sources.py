@@ -37,7 +37,7 @@ def test_csv_types_are_inferred_only_on_request(spark, tmp_path):
     assert listed(read_csv(spark, str(tmp_path), multiline=False, infer_types=True)) == [(7, JULY)]
 
 
-@pytest.mark.parametrize(("cell", "is_split"), [('"a,""b"""', True), ('"two\nlines"', False)])
+@pytest.mark.parametrize(("cell", "is_split"), [('"a,""b"""\r', True), ('"two\nlines"', False), ("bare\rend", False)])
 def test_a_large_csv_file_is_split_unless_a_cell_holds_a_line_break(spark, tmp_path, configure, cell, is_split):
     configure("spark.sql.files.maxPartitionBytes", "2k")
     (tmp_path / "feed.csv").write_text("id,note\n" + "".join(f"{n},plain\n" for n in range(2000)) + f"last,{cell}\n")
