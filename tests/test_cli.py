@@ -6,6 +6,7 @@ import pytest
 
 from loanlake import cli
 from loanlake.catalog import QUERIES
+from loanlake.models.scorecard import Scorecard, Term, scorecard_path
 from loanlake.sources.feeds import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LOANS
 from loanlake.sources.lake import Lake
 from tests.rows import AUGUST, JULY, clicks, feature, listed, loan, message, message_table, table, write_csv
@@ -119,3 +120,14 @@ def test_the_stream_commands(lake, folders, feed_options):
     command("stream-features", *feed_options)
     written = [lake.bronze(ATTRIBUTES), lake.silver(FINANCIALS), lake.bad_rates, lake.watchlist]
     assert [stored.read().count() for stored in [*written, lake.labels, lake.features]] == [1, 1, 1, 1, 2, 2]
+
+
+def test_a_loan_whose_label_is_withdrawn_by_a_stream_gets_scored(spark, tmp_path, lake, folders):
+    command, model_dir = partial(run, lake), f"{tmp_path}/model"
+    withdrawal = message(1, 1, loan("L1", installment_num=0, loan_start_date=JULY))
+    message_table(spark, withdrawal).write.parquet(f"{tmp_path}/messages")
+    command("stream-corrected-labels", f"--inbox={folders['loans']}", f"--restatements={tmp_path}/messages")
+    command("stream-silver", "financials", f"--inbox={folders['financials']}")
+    Scorecard((Term("annual_income", 400.0, 100.0, 1.0),), -1.0).save(spark, scorecard_path(model_dir))
+    command("score-loans", f"--model={model_dir}", f"--predictions={tmp_path}/scores")
+    assert listed(spark.read.parquet(f"{tmp_path}/scores/predictions")) == [("L1", "C1", JULY, 0, 0.5)]
