@@ -13,7 +13,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from enum import Enum
-from html.parser import HTMLParser
+from html import unescape
 from itertools import groupby
 from typing import NamedTuple
 
@@ -34,7 +34,16 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 UNSEEN_TAGS = frozenset(
     "audio button canvas iframe noscript script select style svg template textarea title video".split()
 )
-OPTIONAL_END_TAGS = frozenset("dd dt li td th tr".split())
+
+# The open elements that a start tag closes, as HTML lets their end tags be left out. Any block closes a paragraph.
+IMPLIED_ENDS = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 # What marks a region as the page's furniture: its tag, or a word of its class, id or role.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -47,6 +56,18 @@ FURNITURE_WORDS = frozenset(
 # An article inside these is a reader's or a teaser, and never the page's own.
 ASIDE_MARKS = frozenset("aside comment comments complementary footer related replies sponsored".split())
 
+# As in a browser, a comment or tag that is never closed runs to the end of the page. Nothing is scanned again, so the
+# time stays linear; the standard library's parser can take minutes over one page of unclosed tags.
+_MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+    | <(?P<slash>/?)(?P<tag>[A-Za-z][^\s/>]*)(?P<attributes>(?:[^=>]+|=\s*(?:"[^"]*"|'[^']*')?)*+)>?
+    | <[!?/][^>]*>?""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)\s*(?:=\s*("[^"]*"|'[^']*'|\S*))?""", re.ASCII)
+_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea")}
+
 Label = Enum("Label", "GOOD NEAR_GOOD UNDECIDED BAD")
 
 
@@ -170,21 +191,21 @@ class _Element(NamedTuple):
     in_article: bool = False
     in_aside: bool = False
 
-    def child(self, tag: str, attributes: dict[str, str | None]) -> "_Element":
-        role = (attributes.get("role") or "").lower()
-        names = f"{attributes.get('class') or ''} {attributes.get('id') or ''} {role}".lower().split()
+    def child(self, tag: str, attributes: dict[str, str]) -> "_Element":
+        role = attributes.get("role", "")
+        names = f"{attributes.get('class', '')} {attributes.get('id', '')} {role}".split()
         own_names = " ".join(name for name in names if not name.startswith(("has-", "no-", "with-")))
         marks = (set(re.findall("[a-z]+", own_names)) & FURNITURE_WORDS) | ({tag} & FURNITURE_TAGS)
         if self.in_article:
             marks.discard("header")
         is_main = "main" in (tag, role)
-        hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
+        hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
         furniture = bool(marks) and not is_main and tag not in ("html", "body")
         aside = not is_main and (self.in_aside or (furniture and not marks.isdisjoint(ASIDE_MARKS)))
         return _Element(
             tag,
-            tag if tag in BLOCK_TAGS else self.block_tag,
-            self.unseen or hidden or tag in UNSEEN_TAGS or (furniture and tag == "span"),
+            tag if tag in BLOCK_TAGS or tag in UNSEEN_TAGS else self.block_tag,
+            self.unseen or hidden or tag in UNSEEN_TAGS or (furniture and tag in ("a", "span")),
             self.in_link or (tag == "a" and "href" in attributes),
             0 if is_main else self.furniture_depth + furniture,
             self.in_article or is_main or (tag == "article" and not aside),
@@ -192,51 +213,66 @@ class _Element(NamedTuple):
         )
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
     """Cuts a page into blocks, closing the elements that HTML allows to be left open."""
 
     def __init__(self):
-        super().__init__()
         self._blocks: list[Block] = []
         self._open, self._open_tags = [_Element()], Counter()
         self._pieces: list[tuple[str, _Element]] = []
         self._after_break = False
 
     def read(self, html: str) -> list[Block]:
-        # The parser raises errors on two things that browsers accept: "<![" as the start of a comment, and decimal
-        # references of any length. Eight digits are enough to show that a number is no character.
-        tamed = re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html.replace("<![", "<!_"))
-        self.feed(tamed.removeprefix("\ufeff"))
-        self.close()
+        # Python refuses to convert very long numbers. Eight digits are enough to show that one is no character.
+        html = re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html.removeprefix("\ufeff"))
+        place = 0
+        while markup := _MARKUP.search(html, place):
+            self._text(html[place : markup.start()])
+            place, tag = markup.end(), (markup["tag"] or "").lower()
+            if markup["slash"]:
+                self._end_tag(tag)
+            elif tag:
+                attributes = _ATTRIBUTE.findall(markup["attributes"].lower())
+                self._start_tag(tag, {name: value.strip("\"'") for name, value in attributes})
+                if _SELF_CLOSING.search(markup["attributes"]):
+                    self._end_tag(tag)
+                elif tag in _RAW_TEXT_ENDS:
+                    place = _RAW_TEXT_ENDS[tag].search(html, place).start()
+        self._text(html[place:])
         self._end_block()
         return self._blocks
 
-    def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+    def _start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in BLOCK_TAGS:
-            self._end_block()
-            while (current := self._open[-1].block_tag) == "p" or (current == tag and tag in OPTIONAL_END_TAGS):
-                self.handle_endtag(current)
-        if tag == "br":
+            while (current := self._open[-1].block_tag) == "p" or current in IMPLIED_ENDS.get(tag, ()):
+                self._end_tag(current)
+            self._end_visible_block()
+        if tag == "br" and not self._open[-1].unseen:
             if self._after_break:
                 self._end_block()
-            self.handle_data(" ")
+            self._text(" ")
             self._after_break = True
         elif tag not in VOID_TAGS:
-            self._open.append(self._open[-1].child(tag, dict(attributes)))
+            self._open.append(self._open[-1].child(tag, attributes))
             self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCK_TAGS:
-            self._end_block()
+    def _end_tag(self, tag: str) -> None:
         closed = None
         while self._open_tags[tag] and closed != tag:
             closed = self._open.pop().tag
             self._open_tags[closed] -= 1
+        if tag in BLOCK_TAGS:
+            self._end_visible_block()
 
-    def handle_data(self, data: str) -> None:
+    def _text(self, escaped: str) -> None:
+        if escaped and not self._open[-1].unseen:
+            text = unescape(escaped)
+            self._pieces.append((text, self._open[-1]))
+            self._after_break &= text.isspace()
+
+    def _end_visible_block(self) -> None:
         if not self._open[-1].unseen:
-            self._pieces.append((data, self._open[-1]))
-            self._after_break &= data.isspace()
+            self._end_block()
 
     def _end_block(self) -> None:
         pieces, self._pieces = self._pieces, []

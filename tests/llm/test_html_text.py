@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -57,6 +58,33 @@ def test_references_are_decoded_and_white_space_is_one_space():
     assert main_text(page) == "a&b <c> 😀 unbroken line\nnext"
 
 
+@pytest.mark.parametrize(
+    "insert",
+    [
+        "<button><div>Click</div></button>",
+        "<noscript><p>Enable<br><br>scripts</p></noscript>",
+        "<video><p>No player</video>",
+        "<A CLASS=Share href=/>Share</A>",
+        "<textarea></article><p></TEXTAREA >",
+        "<img alt='a > b'><svg/><!--><![endif]><?php ?>",
+    ],
+)
+def test_what_a_reader_does_not_see_neither_shows_nor_splits_its_paragraph(insert):
+    assert main_text(f"<article><p>1 < 2 {insert} end</p></article>") == "1 < 2 end"
+
+
+def test_an_advert_ends_where_its_end_tag_was_left_out():
+    terms, cells = "<dl><dt class=ad>Buy<dd>term</dl>", "<table><tr><td class=ad>Buy<tr><th class=ad>Buy<td>cell"
+    assert main_text(f"<article>{terms}{cells}") == "term\ncell"
+
+
+@pytest.mark.parametrize("scrap", ["<a ", '<a b=">" ', "<a b='", "<!--x", "</", "<?", "<script>", "<a =    "])
+def test_markup_that_is_never_closed_does_not_stall_a_task(scrap):
+    began = time.process_time()
+    assert main_text(f"<p>{LONG}</p>" + scrap * 200_000) == LONG
+    assert time.process_time() - began < 5
+
+
 @settings(deadline=None, database=None, max_examples=400)
 @given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_blocks(parts):
