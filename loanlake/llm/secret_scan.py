@@ -28,16 +28,19 @@ CONTEXT_CHARS = 60
 MASK = "[SECRET]"
 
 _PROVIDER_PREFIX = "(?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza|npm_)"
-_KEY_ARMOUR = "[A-Z ]{0,20}PRIVATE KEY-----"
+_KEY_ARMOUR = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_KEY_HEADERS = r"(?:\r?\n(?: *[\w-]+: [^\n]*\n){1,4})?"
+_KEY_BODY = rf"[A-Za-z0-9+/=\s\\]+-----END {_KEY_ARMOUR}"
+_CUT_KEY_BODY = r"(?:\s+[A-Za-z0-9+/=]{24,})+"
 _SECRET_NAME = r"(?i:key|secret|token|pass|pwd|credential|auth)[\w.-]{0,30}"
 
 # The one group of each pattern is the candidate. Where candidates begin together the longer wins, and then the
 # earlier kind. The patterns keep to the syntax that Python and Arrow share.
 PATTERNS = {
-    "private_key": rf"(-----BEGIN {_KEY_ARMOUR}[A-Za-z0-9+/=\s\\]+-----END {_KEY_ARMOUR})",
+    "private_key": rf"(-----BEGIN {_KEY_ARMOUR}{_KEY_HEADERS}(?:{_KEY_BODY}|{_CUT_KEY_BODY}))",
     "provider_token": r"\b((?:AKIA|ASIA)[A-Z0-9]{16}\b|" + _PROVIDER_PREFIX + r"[\w-]{20,})",
     "web_token": r"\b(eyJ[\w-]{8,500}\.[\w-]{8,}\.[\w-]{8,})",
-    "url_password": r"://[^\s:/@]{1,100}:([^\s/@]{3,})@",
+    "url_password": r"://[^\s:/@]{0,100}:([^\s/@]{3,})@",
     "authorization": r"\b(?i:bearer|basic) ([\w+/.~-]{16,}=*)",
     "quoted_assignment": _SECRET_NAME + r"[\"']? {0,8}(?::=|=>|[:=]) {0,8}[\"']([^\s\"']{6,})[\"']",
     "bare_assignment": _SECRET_NAME + r" {0,8}[:=] {0,8}([^\s\"',;&=][^\s\"',;&]{5,})",

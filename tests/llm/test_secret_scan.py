@@ -1,6 +1,8 @@
 """The secret scan on held-out findings. Every credential here is made up for the tests and opens nothing."""
 
 import re
+from base64 import encodebytes
+from random import Random
 
 import pytest
 from pyspark.sql import Observation
@@ -14,12 +16,21 @@ from tests.rows import bag, listed, table
 
 HEX = "9f3c1a7be04d58c2a6f1903b7d4e8c5a21b06f7d"
 MIXED = "q7Xk2LpZ9vRt4MwB8nYc3HdF6sJg"
+BODY = encodebytes(Random(1).randbytes(600)).decode()
+KEYS = [
+    f"-----BEGIN PRIVATE KEY-----\n{BODY}-----END PRIVATE KEY-----",
+    f"-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\n\n{BODY}-----END RSA PRIVATE KEY-----",
+    f"-----BEGIN PGP PRIVATE KEY BLOCK-----\r\nVersion: 1.0\r\n\r\n{BODY}-----END PGP PRIVATE KEY BLOCK-----",
+    f"-----BEGIN OPENSSH PRIVATE KEY-----\n{BODY.strip()}",
+]
 SECRETS = {
     f'é😀 token = "{HEX}" and more': HEX,
     f"export SERVICE_API_KEY={MIXED}": MIXED,
     f"curl -H 'Authorization: Bearer {MIXED}'": MIXED,
     "mysql://root:u8Rk2pQz7w@db.invalid/shop": "u8Rk2pQz7w",
+    "redis://:u8Rk2pQz7w@db.invalid/0": "u8Rk2pQz7w",
     f"use ghp_{MIXED} to log in": f"ghp_{MIXED}",
+    **{f"It reads\n{key}\nand so on": key for key in KEYS},
 }
 FALSE_ALARMS = [
     f"fixed in commit {HEX}",
