@@ -154,7 +154,9 @@ def _piece_counter(
     Heavy keys are broadcast as 64-bit hashes, so the broadcast is at most ``MAX_HEAVY_KEYS`` rows of fixed
     width whatever the table holds. A key that shares a heavy key's hash is merely cut without need.
     """
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    # Spark refuses a cast to a struct with a field that is never null, unless it knows the same of the source.
+    types = rows.schema.toNullable()
+    key_hash = F.xxhash64(*(F.col(key).cast(types[key].dataType) for key in keys))
     if counts is None:
         counts = rows.groupBy(key_hash.alias("_key_hash")).agg(F.count("*").alias(_ROWS))
     else:

@@ -8,6 +8,7 @@ from sentencepiece import SentencePieceProcessor
 import corpus_pipeline
 from loanlake.llm.corpus import tokenizer_file
 from loanlake.llm.queries import PIECE_VOCABULARY
+from loanlake.operators import joins
 from loanlake.sources.storage import work_table
 from tests.llm.samples import INSULTS, documents, edited, odd_rows, prose
 from tests.rows import bag, table
@@ -64,3 +65,10 @@ def test_the_last_stage_encodes_all_that_is_left(results):
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     tokens = corpus_pipeline.run(spark, write_folder(spark, tmp_path, []))
     assert tokens.collect() == [] and "ids" in tokens.columns
+
+
+def test_copies_are_dropped_when_they_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    kept = [ORIGINAL, (None, QUESTION), (7, None)]
+    docs = work_table(documents(spark, [*kept, ORIGINAL, (501, STORY), (None, STORY)]))
+    assert bag(corpus_pipeline.drop_near_duplicates(spark, docs, "")) == bag(documents(spark, kept))
