@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.llm.arrays import ROW_BYTES, SLICE_BYTES
-from loanlake.operators.joins import lookup_join, source_partition
+from loanlake.operators.joins import sparse_join
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -63,11 +63,12 @@ def join_verdicts(docs: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
     """Join documents, each packed into a struct ``doc``, to verdicts that are unique in ``doc_id`` and ``text_hash``.
 
     Null ids match each other. The texts stay where they are if the verdicts prove small enough to broadcast.
+    Otherwise hardly any are shuffled but those that have a verdict.
     """
     own_key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
     packed = docs.select(own_key.alias("key"), F.struct("*").alias("doc"))
     keyed = verdicts.withColumn("key", F.struct("doc_id", "text_hash")).drop("doc_id", "text_hash")
-    return lookup_join(packed, keyed, ["key"], source_partition(), how)
+    return sparse_join(packed, keyed, "key", how)
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -72,6 +72,20 @@ def lookup_join(
     return salted_join(rows, lookup, keys, row_id, how)
 
 
+def sparse_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A :func:`lookup_join` for wide ``rows``, read from files, of which most match nothing.
+
+    If the lookup is too large to broadcast, only the rows that pass a Bloom filter of its keys are shuffled.
+    ``key`` must have the same type in both tables.
+    """
+    size = measured_bytes(lookup)
+    if size <= MAX_BROADCAST_BYTES:
+        return lookup_join(rows, lookup, [key], source_partition(), how, size)
+    candidates, others = _sieved(rows, lookup, key)
+    joined = lookup_join(candidates, lookup, [key], source_partition(), how, size)
+    return joined.unionByName(others, allowMissingColumns=True) if how in ("left", "anti") else joined
+
+
 def source_partition() -> Column:
     """A ``row_id`` for rows that may be exact copies: the partition they are in, whatever its order."""
     return F.spark_partition_id()
@@ -98,7 +112,7 @@ def split_by_keys(
 
     if size <= MAX_BROADCAST_BYTES:
         return exactly(keyed, "semi"), exactly(keyed, "anti")
-    candidates, others = _sieved(keyed, wanted)
+    candidates, others = _sieved(keyed, wanted, "_key")
     return exactly(candidates, "semi"), others.drop("_key").unionByName(regroup(exactly(candidates, "anti")))
 
 
@@ -136,10 +150,10 @@ def as_of_join(
     )
 
 
-def _sieved(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose ``_key`` may be among the keys, and all the others. A key sets four bits of one word."""
-    word = F.pmod(F.xxhash64("_key"), F.lit(BLOOM_WORDS))
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64(_key), {at}) & 63))" for at in (40, 46, 52, 58)))
+def _sieved(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be among the keys, and all the others. A key sets four bits of one word."""
+    word = F.pmod(F.xxhash64(key), F.lit(BLOOM_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {at}) & 63))" for at in (40, 46, 52, 58)))
     bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     probed = rows.withColumn("_word", word).join(F.broadcast(bloom), "_word", "left")
     passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
