@@ -14,9 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 from loanlake.functions.names import quoted
 from loanlake.months import EVERY_MONTH, Period
 from loanlake.operators.dedup import first_row_per_key, ranked
+from loanlake.operators.joins import split_by_keys
 from loanlake.plans import bronze, gold, silver
 from loanlake.policy import STANDARD_RULE, LabelRule
-from loanlake.sources.feeds import CLICKSTREAM, CUSTOMER_MONTH, FEATURE_FEEDS, LOANS, Feed
+from loanlake.sources.feeds import CLICKSTREAM, CUSTOMER_MONTH, FEATURE_FEEDS, FEEDS, LOANS, Feed
 from loanlake.sources.lake import Lake
 from loanlake.sources.storage import staged
 from loanlake.sources.tables import Batch
@@ -48,8 +49,9 @@ def stream_feature_store(
     """Keep the feature store current from the four feeds, whether a label or its features come first.
 
     A table of arrivals keeps the best row of each feed for every customer and month, so it grows with the keys and not
-    with the batches. The labelled customer-months that a batch names are worked out again from it and upserted into
-    the store. A replayed batch changes neither table. The feeds form a single stream, and so a single writer.
+    with the batches. Only rows that have a rival are ranked and merged; the others are appended. The labelled
+    customer-months that a batch names are worked out again from it and upserted into the store. A replayed batch
+    changes neither table. The feeds form a single stream, and so a single writer.
     """
     labels = gold.labels(silver.loans(bronze.raw_loans(sources[LOANS], months)), rule)
     features = {feed: _cleaned(sources[feed], feed, months).dropna(subset="customer_id") for feed in FEATURE_FEEDS}
@@ -58,11 +60,15 @@ def stream_feature_store(
     tagged = [rows.withColumn("_feed", F.lit(feed.name)) for feed, rows in {LOANS: labels, **features}.items()]
     best_of_each_feed = partial(first_row_per_key, keys=[*CUSTOMER_MONTH, "_feed"], prefer=gold.LABEL_PREFERENCE)
 
-    def upsert(arrived: DataFrame, _: Batch) -> None:
-        keys = _keys(arrived)
-        lake.feature_arrivals.merge(keys, lambda stored: best_of_each_feed(_both(stored, arrived)))
-        with staged(_store_rows(lake.feature_arrivals.rows_of(keys), columns).dropna(subset="label")) as revised:
-            lake.features.merge(revised.select(*CUSTOMER_MONTH), lambda _: revised)
+    def upsert(arrived: DataFrame, batch: Batch) -> None:
+        arrivals = lake.feature_arrivals
+        arrivals.recover()
+        with staged(_keys_to_revise(arrivals.rows_near(arrived), arrived)) as keys:
+            contested, labelled = (keys.where(flag).select(*CUSTOMER_MONTH) for flag in ("contested", "labelled"))
+            rivals, unrivalled = split_by_keys(arrived, contested)
+            arrivals.merge(contested, lambda stored: best_of_each_feed(_both(stored, rivals)))
+            arrivals.append_once(unrivalled, batch)
+            lake.features.merge(labelled, lambda _: _store_rows(arrivals.rows_of(labelled), columns))
 
     return [start(lake.feature_arrivals.declare(reduce(_both, tagged)), upsert, lake, "feature_store", every)]
 
@@ -75,6 +81,16 @@ def _keys(rows: DataFrame) -> DataFrame:
     return rows.select(*CUSTOMER_MONTH).distinct()
 
 
+def _keys_to_revise(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The customer-months of a batch that are ``labelled``, or ``contested`` by several rows of one feed."""
+    names = (*CUSTOMER_MONTH, "_feed")
+    seen = _both(stored.select(*names), arrived.select(*names, F.lit(True).alias("arrived")))
+    counts = {feed: F.count_if(F.col("_feed") == feed.name) for feed in FEEDS}
+    flags = (F.greatest(*counts.values()) > 1).alias("contested"), (counts[LOANS] > 0).alias("labelled")
+    keys = seen.groupBy(*CUSTOMER_MONTH).agg(F.bool_or("arrived").alias("arrived"), *flags)
+    return keys.where("arrived AND (contested OR labelled)").drop("arrived")
+
+
 def _both(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.unionByName(second, allowMissingColumns=True)
 

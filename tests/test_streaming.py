@@ -230,3 +230,15 @@ def test_one_failing_stream_stops_the_others(inbox, tmp_path):
     with pytest.raises(StreamingQueryException, match="made-up failure"):
         wait_for(queries)
     assert not any(query.isActive for query in queries)
+
+
+def test_a_feature_row_without_a_rival_revises_the_store_and_rewrites_no_arrivals(spark, tmp_path, lake):
+    inboxes = {feed: Inbox(spark, tmp_path, feed) for feed in FEEDS}
+    start = partial(features.stream_feature_store, {feed: inboxes[feed].stream for feed in FEEDS}, lake, SUMMER)
+    inboxes[LOANS].deliver(loan())
+    wait_for(start())
+    earlier = files_in(lake.feature_arrivals.path)
+    inboxes[CLICKSTREAM].deliver(clicks(fe_1=7))
+    wait_for(start())
+    assert earlier < files_in(lake.feature_arrivals.path)
+    assert listed(lake.features.read(), "customer_id", "label", "fe_1") == [("C1", 0, 7)]
