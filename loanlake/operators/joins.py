@@ -20,6 +20,10 @@ ROW_OVERHEAD_BYTES = 80
 # A Bloom filter is a table of at most this many 64-bit words. With 8 million keys, 1 other row in 200 passes it.
 BLOOM_WORDS = 1 << 21
 
+# Its words pass through the driver, so fewer keys get fewer: one for about four keys, which is just as selective.
+KEY_BYTES_PER_BLOOM_WORD = 512
+MIN_BLOOM_WORDS = 1 << 12
+
 _PIECE, _PIECES, _ROWS = "_piece", "_pieces", "_rows"
 
 
@@ -81,7 +85,7 @@ def sparse_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     size = measured_bytes(lookup)
     if size <= MAX_BROADCAST_BYTES:
         return lookup_join(rows, lookup, [key], source_partition(), how, size)
-    candidates, others = _sieved(rows, lookup, key)
+    candidates, others = _sieved(rows, lookup, key, size)
     joined = lookup_join(candidates, lookup, [key], source_partition(), how, size)
     return joined.unionByName(others, allowMissingColumns=True) if how in ("left", "anti") else joined
 
@@ -112,7 +116,7 @@ def split_by_keys(
 
     if size <= MAX_BROADCAST_BYTES:
         return exactly(keyed, "semi"), exactly(keyed, "anti")
-    candidates, others = _sieved(keyed, wanted, "_key")
+    candidates, others = _sieved(keyed, wanted, "_key", size)
     return exactly(candidates, "semi"), others.drop("_key").unionByName(regroup(exactly(candidates, "anti")))
 
 
@@ -150,9 +154,10 @@ def as_of_join(
     )
 
 
-def _sieved(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def _sieved(rows: DataFrame, keys: DataFrame, key: str, key_bytes: int) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``key`` may be among the keys, and all the others. A key sets four bits of one word."""
-    word = F.pmod(F.xxhash64(key), F.lit(BLOOM_WORDS))
+    words = min(max(key_bytes // KEY_BYTES_PER_BLOOM_WORD, MIN_BLOOM_WORDS), BLOOM_WORDS)
+    word = F.pmod(F.xxhash64(key), F.lit(words))
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {at}) & 63))" for at in (40, 46, 52, 58)))
     bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     probed = rows.withColumn("_word", word).join(F.broadcast(bloom), "_word", "left")

@@ -113,22 +113,23 @@ class Table:
     def append_once(self, rows: DataFrame, batch: Batch) -> None:
         """Add a stream's batch unless it is in already. Its files are staged, and then moved in one by one."""
         self.recover()
-        marks = storage.read_note(self.spark, self._batches_note) or {}
+        marks = self._marks()
         if marks.get(batch.stream) != batch.mark:
-            rows = self._gather(self._filed(self.declare(rows)))
-            with storage.staging_folder(self.spark, self._staging_area) as folder:
-                self._writer(rows).save(folder)
-                self._commit(folder, marks=marks | {batch.stream: batch.mark})
+            self._move_in(rows, marks | {batch.stream: batch.mark})
 
     def merge(self, keys: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of the distinct ``keys`` by ``resolve`` of those rows. Doing so twice must do no harm.
 
         The table must be declared, and the keys must include the columns that it is partitioned and bucketed by.
         Only the partitions that they fall in are read and rewritten, and the other rows there are not shuffled.
+        If nothing is stored there yet, no keys are matched and the new rows are written only once.
         """
         self.recover()
         if partitions := self._partitions_of(keys):
             stored = self._load_partitions(partitions)
+            if not self._file_count(stored, partitions):
+                self._move_in(resolve(stored.limit(0)), self._marks())
+                return
             matched, others = split_by_keys(stored, keys, lambda rows: self._gather(self._filed(rows)).drop(BUCKET))
             resolved = self._filed(self.declare(resolve(matched)))
             if self._is_fragmented(stored, partitions):
@@ -154,6 +155,16 @@ class Table:
             log.warning("%s: finishing an interrupted write", self.path)
             self._finish(pending)
 
+    def _marks(self) -> dict[str, str]:
+        """The mark of the last batch that each stream has added."""
+        return storage.read_note(self.spark, self._batches_note) or {}
+
+    def _move_in(self, rows: DataFrame, marks: dict[str, str]) -> None:
+        rows = self._gather(self._filed(self.declare(rows)))
+        with storage.staging_folder(self.spark, self._staging_area) as folder:
+            self._writer(rows).save(folder)
+            self._commit(folder, marks=marks)
+
     def _stage_and_publish(self, rows: DataFrame, partitions: Collection[str] | None) -> None:
         # An overwrite is not atomic, and these rows cannot be computed again once it has begun.
         # They are therefore staged beside the table, and a note points to them until the overwrite is through.
@@ -226,9 +237,12 @@ class Table:
             found = {f"{parent}/{name}" for parent, names in below for name in names if "=" in name}
         return found
 
-    def _is_fragmented(self, stored: DataFrame, partitions: Collection[str]) -> bool:
+    def _file_count(self, stored: DataFrame, partitions: Collection[str]) -> int:
         depth = self._depth()
-        files = sum("/".join(path.split("/")[-depth - 1 : -1]) in partitions for path in stored.inputFiles())
+        return sum("/".join(path.split("/")[-depth - 1 : -1]) in partitions for path in stored.inputFiles())
+
+    def _is_fragmented(self, stored: DataFrame, partitions: Collection[str]) -> bool:
+        files = self._file_count(stored, partitions)
         return files > MAX_SMALL_FILES * len(partitions) and files > 2 * stored.rdd.getNumPartitions()
 
     def _load(self, folders: list[str], partitions: Collection[str] | None = None) -> DataFrame:

@@ -275,3 +275,21 @@ def test_a_cluster_must_name_its_shared_folder():
         storage.shared_folder(cluster)
     cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared/"
     assert storage.work_folder(cluster, "lake").startswith("hdfs:///shared/lake-")
+
+
+def test_a_merge_into_a_new_month_matches_no_keys_and_forgets_no_batch(spark, bucketed, monkeypatch):
+    appended, merged = table(spark, SCHEMA, [("7", JULY, 1)]), table(spark, SCHEMA, [("7", AUGUST, 2)])
+    bucketed.append_once(appended, Batch("stream", "0"))
+    monkeypatch.setattr(F, "broadcast", Mock(wraps=F.broadcast))
+    bucketed.merge(merged.drop("size"), lambda rows: rows.union(merged))
+    F.broadcast.assert_not_called()
+    bucketed.append_once(appended, Batch("stream", "0"))
+    assert bag(bucketed.read(), "snapshot_date", "size") == {(JULY, 0): 100, (JULY, 1): 1, (AUGUST, 2): 1}
+
+
+def test_a_bloom_filter_has_far_fewer_rows_than_it_has_keys(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(F, "broadcast", Mock(wraps=F.broadcast))
+    matched, others = joins.split_by_keys(spark.range(100_000), spark.range(40_000))
+    assert (matched.count(), others.count()) == (40_000, 60_000)
+    assert max(call.args[0].count() for call in F.broadcast.call_args_list) < 10_000
