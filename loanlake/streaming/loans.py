@@ -69,8 +69,9 @@ def stream_corrected_labels(
     restated = messages.select(F.struct("*").alias("message"))
 
     def update(arrived: DataFrame, batch: Batch) -> None:
-        _add_snapshots(lake, months, rule, arrived.dropna(subset="snapshot").select("snapshot.*"), batch)
+        # Restatements go first, as their merge would otherwise rewrite the snapshots that were just added.
         apply_restatements(arrived.dropna(subset="message").select("message.*"), lake, months, rule)
+        _add_snapshots(lake, months, rule, arrived.dropna(subset="snapshot").select("snapshot.*"), batch)
 
     return [start(snapshots.unionByName(restated, allowMissingColumns=True), update, lake, "corrected_labels", every)]
 

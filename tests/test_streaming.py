@@ -4,6 +4,7 @@ from collections.abc import Callable
 from datetime import date
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -242,3 +243,13 @@ def test_a_feature_row_without_a_rival_revises_the_store_and_rewrites_no_arrival
     wait_for(start())
     assert earlier < files_in(lake.feature_arrivals.path)
     assert listed(lake.features.read(), "customer_id", "label", "fe_1") == [("C1", 0, 7)]
+
+
+def test_snapshots_are_not_rewritten_for_the_corrections_of_their_own_batch(spark, tmp_path, inbox, lake, monkeypatch):
+    monkeypatch.setattr(lake.loans, "_publish", Mock(wraps=lake.loans._publish))
+    inbox.deliver(loan("L1"), loan("L1"), loan("L2"))
+    message_table(spark, message(1, 1, loan("L1", overdue_amt=100))).write.parquet(f"{tmp_path}/messages")
+    messages = read_arrivals(spark, f"{tmp_path}/messages", RESTATEMENT_SCHEMA, "parquet")
+    wait_for(loans.stream_corrected_labels(inbox.stream, messages, lake))
+    assert listed(lake.labels.read(), "loan_id", "label", "restatement_id") == [("L1", 1, 1), ("L2", 0, None)]
+    lake.loans._publish.assert_not_called()
