@@ -7,9 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from loanlake.months import Months, Period
+from loanlake.operators.joins import measured_bytes, sieve_by_keys
 from loanlake.plans import bronze, gold, silver
 from loanlake.policy import STANDARD_RULE, LabelRule
-from loanlake.sources.feeds import FEATURE_FEEDS, LOANS, Feed
+from loanlake.sources.feeds import CUSTOMER_MONTH, FEATURE_FEEDS, LOANS, Feed
 from loanlake.sources.lake import Lake
 from loanlake.sources.tables import MonthlyTable, RowCounts
 
@@ -61,7 +62,10 @@ def build_feature_store(lake: Lake, labels: MonthlyTable, months: Months) -> Row
     for table in map(lake.silver, FEATURE_FEEDS):
         if absent := table.unwritten_months(labelled):
             log.warning("%s has no rows for %s; its features will be null", table.path, ", ".join(map(str, absent)))
-    tables = {feed: lake.silver(feed).read(labelled) for feed in FEATURE_FEEDS}
+    # Most customer-months have no label, so their features are dropped before the joins would shuffle them.
+    keys = gold.customer_labels(loan_labels).select(*CUSTOMER_MONTH)
+    key_bytes = measured_bytes(keys)
+    tables = {feed: sieve_by_keys(lake.silver(feed).read(labelled), keys, key_bytes) for feed in FEATURE_FEEDS}
     return lake.features.replace_months(gold.feature_store(loan_labels, tables), labelled)
 
 

@@ -100,6 +100,11 @@ def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return split_by_keys(rows, keys)[("semi", "anti").index(how)]
 
 
+def sieve_by_keys(rows: DataFrame, keys: DataFrame, key_bytes: int) -> DataFrame:
+    """The ``rows`` of the ``keys`` and a few others, without a shuffle. ``key_bytes`` is the keys' measured size."""
+    return _sieved(*_keyed(rows, keys), "_key", key_bytes)[0].drop("_key")
+
+
 def split_by_keys(
     rows: DataFrame, keys: DataFrame, regroup: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> tuple[DataFrame, DataFrame]:
@@ -108,8 +113,7 @@ def split_by_keys(
     The others stay where they are. Keys too many to broadcast are first matched through a Bloom filter of bounded size,
     and only the rows that pass it are shuffled. ``regroup`` is applied to the few of them that then prove to be others.
     """
-    key = F.struct(*(named(name).cast(rows.schema[name].dataType).alias(name) for name in keys.columns)).alias("_key")
-    keyed, wanted, size = rows.select("*", key), keys.select(key), measured_bytes(keys)
+    (keyed, wanted), size = _keyed(rows, keys), measured_bytes(keys)
 
     def exactly(candidates: DataFrame, how: str) -> DataFrame:
         return lookup_join(candidates, wanted, ["_key"], source_partition(), how, size).drop("_key")
@@ -154,6 +158,12 @@ def as_of_join(
     )
 
 
+def _keyed(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with their key as one struct ``_key``, and the keys in that form."""
+    key = F.struct(*(named(name).cast(rows.schema[name].dataType).alias(name) for name in keys.columns)).alias("_key")
+    return rows.select("*", key), keys.select(key)
+
+
 def _sieved(rows: DataFrame, keys: DataFrame, key: str, key_bytes: int) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``key`` may be among the keys, and all the others. A key sets four bits of one word."""
     words = min(max(key_bytes // KEY_BYTES_PER_BLOOM_WORD, MIN_BLOOM_WORDS), BLOOM_WORDS)

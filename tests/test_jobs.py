@@ -3,6 +3,7 @@
 import logging
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -10,6 +11,7 @@ from loanlake.catalog import QUERIES
 from loanlake.functions.names import SchemaError
 from loanlake.jobs import corrections, features, history, labels, steps
 from loanlake.jobs.ledger import Ledger
+from loanlake.plans import gold
 from loanlake.plans.label_versions import known_at
 from loanlake.plans.layers import Layers
 from loanlake.policy import LabelRule
@@ -273,3 +275,15 @@ def test_a_rerun_corrects_its_own_month_only(spark, book, labelled_lake):
     assert listed(lake.loans.read([JULY]), "loan_id", "overdue_amt") == [("L1", 300), ("L4", 0)]
     assert labels_of(lake) == [("L1", JULY, 1), ("L2", AUGUST, 1), ("L4", JULY, 0)]
     assert files_in(lake.loans.path, AUGUST) == august_files
+
+
+def test_features_without_a_label_are_dropped_before_they_are_joined(spark, lake, monkeypatch):
+    lake.labels.replace_months(table(spark, gold.LABEL_SCHEMA, [("L1", "C7", 1, "30dpd_6mob", JULY)]), [JULY])
+    for feed, name in {CLICKSTREAM: "fe_1", ATTRIBUTES: "age", FINANCIALS: "annual_income"}.items():
+        schema = f"customer_id string, snapshot_date date, {name} double"
+        rows = table(spark, schema, [(f"C{number}", JULY, float(number)) for number in range(100)])
+        lake.silver(feed).replace_months(rows, [JULY])
+    monkeypatch.setattr(gold, "feature_store", Mock(wraps=gold.feature_store))
+    steps.build_feature_store(lake, lake.labels, [JULY])
+    assert listed(lake.features.read(), "customer_id", "fe_1", "age", "annual_income") == [("C7", 7, 7, 7)]
+    assert [rows.count() for rows in gold.feature_store.call_args.args[1].values()] == [1, 1, 1]
