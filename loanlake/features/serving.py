@@ -16,21 +16,17 @@ from loanlake.sources.lake import Lake
 def newest_features(silver: Mapping[Feed, DataFrame], served: DataFrame | None = None) -> DataFrame:
     """Per customer and feed, the latest whole row among ``silver`` and what is already ``served``.
 
-    All inputs are stacked and reduced in one aggregation. Each feed's columns are decided by that feed's
-    own date, so an update from one feed keeps the others, and old or repeated months change nothing.
+    Each feed's columns are decided by that feed's own date, so an update from one feed keeps the others, and old or
+    repeated months change nothing. The feeds are reduced apart and then joined one to one, so that no task sorts
+    every month of a feed with room for the columns of all.
     """
     parts = [] if served is None else [served]
     parts += [dated_by_feed(table, feed) for feed, table in silver.items()]
     groups = _column_groups(parts)
     check_distinct_columns(groups)
-    newest = [F.max_by(F.struct(*map(named, groups[feed])), feed.date_column).alias(feed.name) for feed in groups]
-    return (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-        .where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(*newest)
-        .select("customer_id", *(f"{feed.name}.*" for feed in groups))
-    )
+    newest = (_newest_of_feed(parts, feed, names) for feed, names in groups.items())
+    joined = reduce(lambda left, right: left.join(right, "customer_id", "full"), newest)
+    return joined.select("customer_id", *(f"{feed.name}.*" for feed in groups))
 
 
 def update_serving_table(silver: Mapping[Feed, DataFrame], lake: Lake) -> None:
@@ -38,6 +34,21 @@ def update_serving_table(silver: Mapping[Feed, DataFrame], lake: Lake) -> None:
     lake.latest_features.rewrite(partial(newest_features, silver))
 
 
+def _newest_of_feed(parts: list[DataFrame], feed: Feed, names: list[str]) -> DataFrame:
+    """Each customer's latest values of the columns ``names``, as a struct that is named after the feed."""
+    shares = (
+        part.select("customer_id", *(named(name) for name in names if name in part.columns))
+        for part in parts
+        if feed.date_column in part.columns
+    )
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), shares)
+        .where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.max_by(F.struct(*map(named, names)), feed.date_column).alias(feed.name))
+    )
+
+
 def _column_groups(parts: list[DataFrame]) -> dict[Feed, list[str]]:
     """Each feed's columns: in every part, its date and those that follow up to the next feed's date."""
     starts = {feed.date_column: feed for feed in FEATURE_FEEDS}

@@ -12,7 +12,7 @@ from loanlake.months import month_range
 from loanlake.plans import silver
 from loanlake.portfolio import arrears, curves, outcomes, panel, rolls
 from loanlake.sources.feeds import ATTRIBUTES, CLICKSTREAM, FINANCIALS
-from tests.rows import AUGUST, JULY, JUNE, listed, loan, loan_feed, table
+from tests.rows import AUGUST, JULY, JUNE, listed, loan, loan_feed, plan_of, table
 
 KEYS = "customer_id string, snapshot_date date"
 YEAR = month_range("2023-01-01", "2023-12-01")
@@ -165,3 +165,12 @@ def test_customers_link_through_others_but_not_through_placeholders(spark):
     ]
     groups = links.customer_groups(table(spark, "customer_id string, tax_ref string, device_ref string", rows))
     assert listed(groups) == [("A", "A", 3), ("B", "A", 3), ("C", "A", 3), ("D", "D", 1), ("E", "E", 1)]
+
+
+def test_the_newest_row_of_each_feed_is_found_without_the_columns_of_the_others(spark):
+    keys = "customer_id string, snapshot_date date"
+    clicked = table(spark, f"{keys}, fe_1 int", [("A", JUNE, 1), ("A", JULY, None), ("B", JUNE, 2), (None, JULY, 3)])
+    described = table(spark, f"{keys}, age int", [("A", JUNE, 30), ("C", AUGUST, 40)])
+    newest = serving.newest_features({CLICKSTREAM: clicked, ATTRIBUTES: described})
+    assert max(step.count("max_by(") for step in plan_of(newest).splitlines()) == 1
+    assert listed(newest) == [("A", JULY, None, JUNE, 30), ("B", JUNE, 2, None, None), ("C", None, None, AUGUST, 40)]
