@@ -17,6 +17,10 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A task writes to this many folders at once, and sorts what is left of its rows only if it meets more.
+MAX_OPEN_FILES = 32
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def start(
     rows: DataFrame,
@@ -31,12 +35,12 @@ def start(
     A batch is computed once, however often ``handle`` reads it. With ``every``, such as ``"10 minutes"``, the stream
     runs until it is stopped. Without, it works through what has arrived and then ends, which suits a scheduler.
     """
-    state = lake.stream_state(name)
+    state, session = lake.stream_state(name), _batch_session(lake.spark)
 
     def each_batch(batch: DataFrame, number: int) -> None:
         # Spark's id for the stream is part of the mark, because a stream with new state counts from 0 again.
         stream_id = read_note(lake.spark, f"{state}/metadata")["id"]
-        with staged(batch, lake.spark) as arrived:
+        with staged(batch, session) as arrived:
             handle(arrived, Batch(name, f"{stream_id}/{number}"))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -69,3 +73,14 @@ def wait_for(queries: list[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def _batch_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session in which a task writes each row straight to its folder, instead of sorting them all first.
+
+    The session's own choice of open files is respected. It is copied rather than changed for a while, because a write
+    in another thread would fail if the setting were taken back between its planning and its tasks.
+    """
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set(_OPEN_FILES, spark.conf.get(_OPEN_FILES, str(MAX_OPEN_FILES)))
+    return session

@@ -71,6 +71,14 @@ def forget_last_commit(lake) -> None:
         (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
+def write_plans(spark, table) -> list[str]:
+    """The plans of the writes to a table or to the staging folders beside it."""
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = (runs.apply(place).physicalPlanDescription() for place in range(runs.size()))
+    return [plan for plan in plans if f"Arguments: file:{table.path}" in plan]
+
+
 @pytest.fixture
 def inbox(spark, tmp_path) -> Inbox:
     return Inbox(spark, tmp_path, LOANS)
@@ -253,3 +261,14 @@ def test_snapshots_are_not_rewritten_for_the_corrections_of_their_own_batch(spar
     wait_for(loans.stream_corrected_labels(inbox.stream, messages, lake))
     assert listed(lake.labels.read(), "loan_id", "label", "restatement_id") == [("L1", 1, 1), ("L2", 0, None)]
     lake.loans._publish.assert_not_called()
+
+
+def test_arriving_rows_reach_their_months_without_a_sort(spark, inbox, lake):
+    inbox.deliver(*(loan(f"L{number // 2}", month) for number in range(20) for month in SUMMER))
+    wait_for(loans.stream_bronze(inbox.stream, lake, SUMMER))
+    landed = lake.bronze(LOANS)
+    (plan,) = write_plans(spark, landed)
+    assert "Sort" not in plan
+    assert bag(landed.read()) == bag(bronze.normalized(inbox.as_batch(), LOANS, SUMMER))
+    assert len(files_in(landed.path)) == len(SUMMER)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
