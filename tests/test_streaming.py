@@ -272,3 +272,16 @@ def test_arriving_rows_reach_their_months_without_a_sort(spark, inbox, lake):
     assert bag(landed.read()) == bag(bronze.normalized(inbox.as_batch(), LOANS, SUMMER))
     assert len(files_in(landed.path)) == len(SUMMER)
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_loans_and_labels_are_not_sorted_up_front_and_may_fill_more_folders_than_stay_open(spark, inbox, lake):
+    year = [date(2023, month, 1) for month in range(1, 13)]
+    loan_ids = [None, *(f"L{number // 2}" for number in range(60))]
+    inbox.deliver(*(loan(loan_id, month) for loan_id in loan_ids for month in year))
+    wait_for(loans.stream_labels(inbox.stream, lake, year))
+    expected = silver.loans(bronze.raw_loans(inbox.as_batch(), year))
+    for table, rows in ((lake.loans, expected), (lake.labels, gold.labels(expected))):
+        (plan,) = write_plans(spark, table)
+        assert "Sort" not in plan
+        assert bag(table.read()) == bag(rows)
+        assert len(files_in(table.path)) == len(year) * lake.buckets
