@@ -76,7 +76,7 @@ def write_plans(spark, table) -> list[str]:
     spark._jsc.sc().listenerBus().waitUntilEmpty()
     runs = spark._jsparkSession.sharedState().statusStore().executionsList()
     plans = (runs.apply(place).physicalPlanDescription() for place in range(runs.size()))
-    return [plan for plan in plans if f"Arguments: file:{table.path}" in plan]
+    return [plan for plan in plans if plan and f"Arguments: file:{table.path}" in plan]
 
 
 @pytest.fixture
