@@ -26,6 +26,9 @@ CATEGORY_PRIOR_LOANS = 20
 # Lies below every real value, so that one split sets the missing ones apart.
 _MISSING = -1e30
 
+# Further digits depend on the order in which the scorecard's sums were added up, and trees would split on them.
+_LOG_ODDS_DECIMALS = 9
+
 _ROWS_PER_TASK = 200_000
 
 
@@ -46,7 +49,8 @@ class Challenger:
 
     def with_inputs(self, applications: DataFrame) -> DataFrame:
         """Add ``features``, the vector that the forest takes."""
-        features = [self.scorecard.log_odds(), *(F.coalesce(name, F.lit(_MISSING)) for name in self.numeric)]
+        log_odds = F.round(self.scorecard.log_odds(), _LOG_ODDS_DECIMALS)
+        features = [log_odds, *(F.coalesce(name, F.lit(_MISSING)) for name in self.numeric)]
         rows = applications
         for name, risks in self.categories.items():
             rows = lookup_join(rows, risks.toDF(name, f"_{name}_risk"), [name], F.col("loan_id"), "left")
