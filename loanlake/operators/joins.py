@@ -1,6 +1,7 @@
 """Joins from many rows to few, in which one key may hold a large share of the many."""
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,9 +25,20 @@ BLOOM_WORDS = 1 << 21
 KEY_BYTES_PER_BLOOM_WORD = 512
 MIN_BLOOM_WORDS = 1 << 12
 
+# A column of this name beside some keys is no part of them. It says how many rows each key has at most.
+KEY_ROWS = "_key_rows"
+
 _PIECE, _PIECES, _ROWS = "_piece", "_pieces", "_rows"
 
 
+@dataclass(frozen=True)
+class Measured:
+    """Rows whose :func:`row_bytes` have been summed already, so that no job needs to."""
+
+    rows: DataFrame
+    size: int
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -51,11 +63,17 @@ def salted_join(
     return dealt.join(copied, [*keys, _PIECE], how).drop(_PIECE)
 
 
-def measured_bytes(rows: DataFrame) -> int:
-    """About how much memory a flat table takes as the build side of a join. This runs a job."""
-    cells = F.concat_ws("", *(named(name).cast("string") for name in rows.columns))
-    fixed = ROW_OVERHEAD_BYTES + 16 * len(rows.columns)
-    return rows.agg(F.sum(F.octet_length(cells) + fixed)).first()[0] or 0
+def row_bytes(columns: Sequence[str]) -> Column:
+    """About how much memory a row of flat ``columns`` takes on the build side of a join."""
+    cells = F.concat_ws("", *(named(name).cast("string") for name in columns))
+    return F.octet_length(cells) + (ROW_OVERHEAD_BYTES + 16 * len(columns))
+
+
+def measured_bytes(rows: DataFrame | Measured) -> int:
+    """About how much memory a flat table takes as the build side of a join. Unless that is known, this runs a job."""
+    if isinstance(rows, Measured):
+        return rows.size
+    return rows.agg(F.sum(row_bytes(rows.columns))).first()[0] or 0
 
 
 def lookup_join(
@@ -65,6 +83,7 @@ def lookup_join(
     row_id: Column,
     how: str = "inner",
     lookup_bytes: int | None = None,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Join to a table that is usually small: by broadcast if it proves to be, else by a salted shuffle.
 
@@ -73,7 +92,7 @@ def lookup_join(
     size = measured_bytes(lookup) if lookup_bytes is None else lookup_bytes
     if size <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, row_id, how)
+    return salted_join(rows, lookup, keys, row_id, how, counted_in=counted_in)
 
 
 def sparse_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -95,7 +114,7 @@ def source_partition() -> Column:
     return F.spark_partition_id()
 
 
-def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+def filter_by_keys(rows: DataFrame, keys: DataFrame | Measured, how: str) -> DataFrame:
     """The ``rows`` whose key is (``"semi"``) or is not (``"anti"``) among the ``keys``; see :func:`split_by_keys`."""
     return split_by_keys(rows, keys)[("semi", "anti").index(how)]
 
@@ -106,17 +125,19 @@ def sieve_by_keys(rows: DataFrame, keys: DataFrame, key_bytes: int) -> DataFrame
 
 
 def split_by_keys(
-    rows: DataFrame, keys: DataFrame, regroup: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    rows: DataFrame, keys: DataFrame | Measured, regroup: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> tuple[DataFrame, DataFrame]:
     """The ``rows``, read from files, whose key is among the distinct ``keys``, and the others. Null equals null.
 
     The others stay where they are. Keys too many to broadcast are first matched through a Bloom filter of bounded size,
     and only the rows that pass it are shuffled. ``regroup`` is applied to the few of them that then prove to be others.
+    If the keys have ``KEY_ROWS``, the rows are not read to find the heavy ones.
     """
-    (keyed, wanted), size = _keyed(rows, keys), measured_bytes(keys)
+    keyed, wanted = _keyed(rows, keys.rows if isinstance(keys, Measured) else keys)
+    size, counted_in = measured_bytes(keys), KEY_ROWS if KEY_ROWS in wanted.columns else None
 
     def exactly(candidates: DataFrame, how: str) -> DataFrame:
-        return lookup_join(candidates, wanted, ["_key"], source_partition(), how, size).drop("_key")
+        return lookup_join(candidates, wanted, ["_key"], source_partition(), how, size, counted_in).drop("_key")
 
     if size <= MAX_BROADCAST_BYTES:
         return exactly(keyed, "semi"), exactly(keyed, "anti")
@@ -160,8 +181,9 @@ def as_of_join(
 
 def _keyed(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows with their key as one struct ``_key``, and the keys in that form."""
-    key = F.struct(*(named(name).cast(rows.schema[name].dataType).alias(name) for name in keys.columns)).alias("_key")
-    return rows.select("*", key), keys.select(key)
+    names = [name for name in keys.columns if name != KEY_ROWS]
+    key = F.struct(*(named(name).cast(rows.schema[name].dataType).alias(name) for name in names)).alias("_key")
+    return rows.select("*", key), keys.select(key, *(name for name in keys.columns if name == KEY_ROWS))
 
 
 def _sieved(rows: DataFrame, keys: DataFrame, key: str, key_bytes: int) -> tuple[DataFrame, DataFrame]:

@@ -3,11 +3,12 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
 
@@ -97,6 +98,12 @@ def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[Data
         yield _written(rows, folder, reader or rows.sparkSession)
 
 
+def observed(rows: DataFrame, metric: Column) -> tuple[DataFrame, Callable[[], Any]]:
+    """The same rows, and a function that gives ``metric``, an aggregated array or struct, once they are written."""
+    seen = Observation()
+    return rows.observe(seen, F.to_json(metric).alias("metric")), lambda: json.loads(seen.get["metric"])
+
+
 def work_table(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 

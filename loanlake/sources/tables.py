@@ -2,7 +2,9 @@
 
 import json
 import logging
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
@@ -12,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from loanlake.functions.names import SchemaError, find_column
 from loanlake.months import EVERY_MONTH, MONTH, Months, OpenRange, Period, in_months
-from loanlake.operators.joins import split_by_keys
+from loanlake.operators.joins import KEY_ROWS, Measured, row_bytes, split_by_keys
 from loanlake.sources import storage
 from loanlake.sources.feeds import CSV_DIALECT
 
@@ -33,11 +35,25 @@ class Buckets(NamedTuple):
     count: int
 
 
+Layout = tuple[tuple[str, ...], Buckets | None]
+
+
+@dataclass(frozen=True)
+class Keys(Measured):
+    """Measured keys, with the partitions that they fall in for some layouts of a table; see :func:`staged_keys`."""
+
+    partitions: Mapping[Layout, set[str]]
+
+
 class Batch(NamedTuple):
-    """A stream's name, and a mark that is the same only when the stream repeats a batch."""
+    """A stream's name, and a mark that is the same only when the stream repeats a batch.
+
+    If the stream has a target table, ``partitions`` are those of it that the batch's rows belong in.
+    """
 
     stream: str
     mark: str
+    partitions: Collection[str] | None = None
 
 
 class Table:
@@ -68,13 +84,22 @@ class Table:
     def read(self) -> DataFrame:
         return self._load([self.path])
 
-    def rows_of(self, keys: DataFrame) -> DataFrame:
+    def rows_of(self, keys: DataFrame | Keys) -> DataFrame:
         """The rows of the distinct ``keys``, from only the partitions that can hold them."""
         return split_by_keys(self.rows_near(keys), keys)[0]
 
-    def rows_near(self, rows: DataFrame) -> DataFrame:
-        """Everything in the partitions that ``rows`` belong in."""
-        return self._load_partitions(self._partitions_of(rows))
+    def rows_near(self, rows: DataFrame | Keys, partitions: Collection[str] | None = None) -> DataFrame:
+        """Everything in the partitions that ``rows`` belong in. Naming these ``partitions`` saves a pass over them."""
+        return self._load_partitions(self._partitions_of(rows) if partitions is None else partitions)
+
+    def layout(self) -> Layout:
+        """What decides a row's partition."""
+        return self.partition_columns, self._buckets()
+
+    def with_partition(self, rows: DataFrame, name: str) -> DataFrame:
+        """The rows with a column ``name`` for the partition that each belongs in."""
+        filed = self._filed(rows)
+        return filed.withColumn(name, self._partition(filed)).drop(BUCKET)
 
     def declare(self, rows: DataFrame) -> DataFrame:
         """Add any new columns of ``rows`` to the table, and return the rows in the table's column order."""
@@ -117,7 +142,7 @@ class Table:
         if marks.get(batch.stream) != batch.mark:
             self._move_in(rows, marks | {batch.stream: batch.mark})
 
-    def merge(self, keys: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(self, keys: DataFrame | Keys, resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of the distinct ``keys`` by ``resolve`` of those rows. Doing so twice must do no harm.
 
         The table must be declared, and the keys must include the columns that it is partitioned and bucketed by.
@@ -225,7 +250,10 @@ class Table:
         names = self._folder_columns(filed)
         return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in names))
 
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
+    def _partitions_of(self, rows: DataFrame | Keys) -> set[str]:
+        if isinstance(rows, Keys):
+            noted = rows.partitions.get(self.layout())
+            return self._partitions_of(rows.rows) if noted is None else noted
         filed = self._filed(rows)
         return {partition for (partition,) in filed.select(self._partition(filed)).distinct().collect()}
 
@@ -350,6 +378,35 @@ class DefinitionTable(Table):
         self._replace_partitions(rows, named & self._stored_partitions(_top_folders(named)))
 
 
+@contextmanager
+def staged_keys(
+    rows: DataFrame, key: Sequence[str], tables: Iterable[Table] = (), where: Sequence[str] = ("true",)
+) -> Iterator[tuple[DataFrame, list[Keys]]]:
+    """The staged ``rows``, and for each condition of ``where`` the ``key`` columns of those that meet it.
+
+    The write notes how large the keys are and where in ``tables`` they belong, so no lookup reads them to find out.
+    If the rows have ``KEY_ROWS``, the keys keep that column.
+    """
+    counts = [name for name in rows.columns if name == KEY_ROWS]
+    layouts = {table.layout(): table for table in tables}
+    names = [f"_partition{place}" for place in range(len(layouts))]
+    for name, table in zip(names, layouts.values()):
+        rows = table.with_partition(rows, name)
+
+    def metrics(condition: str) -> Column:
+        size = F.coalesce(F.sum(F.when(F.expr(condition), row_bytes(key))), F.lit(0))
+        partitions = (F.collect_set(F.when(F.expr(condition), F.col(name))).alias(name) for name in names)
+        return F.struct(size.alias("size"), *partitions)
+
+    def keys(chosen: DataFrame, noted: dict) -> Keys:
+        partitions = {layout: set(noted[name]) for layout, name in zip(layouts, names)}
+        return Keys(chosen.select(*key, *counts), noted["size"], partitions)
+
+    rows, notes = storage.observed(rows, F.array(*map(metrics, where)))
+    with storage.staged(rows.drop(*names)) as written:
+        yield written, [keys(written.where(condition), noted) for condition, noted in zip(where, notes())]
+
+
 def describe_counts(counts: RowCounts) -> str:
     by_month = ", ".join(f"{month:%Y-%m}: {count}" for month, count in counts.items())
     return f"{sum(counts.values())} rows ({by_month})"

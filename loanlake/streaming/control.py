@@ -4,11 +4,12 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanlake.sources.lake import Lake
-from loanlake.sources.storage import read_note, staged
-from loanlake.sources.tables import Batch
+from loanlake.sources.storage import observed, read_note, staged
+from loanlake.sources.tables import Batch, Table
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -29,19 +30,22 @@ def start(
     name: str,
     every: str | None,
     mode: str = "append",
+    target: Table | None = None,
 ) -> StreamingQuery:
     """Start a stream that gives each batch to ``handle`` and keeps its progress in the lake under ``name``.
 
     A batch is computed once, however often ``handle`` reads it. With ``every``, such as ``"10 minutes"``, the stream
     runs until it is stopped. Without, it works through what has arrived and then ends, which suits a scheduler.
+    With a ``target``, the pass that computes a batch also notes the partitions of that table that its rows belong in.
     """
     state, session = lake.stream_state(name), _batch_session(lake.spark)
 
     def each_batch(batch: DataFrame, number: int) -> None:
         # Spark's id for the stream is part of the mark, because a stream with new state counts from 0 again.
         stream_id = read_note(lake.spark, f"{state}/metadata")["id"]
+        batch, partitions = _noting_partitions(batch, target)
         with staged(batch, session) as arrived:
-            handle(arrived, Batch(name, f"{stream_id}/{number}"))
+            handle(arrived, Batch(name, f"{stream_id}/{number}", partitions()))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(each_batch)
@@ -75,6 +79,13 @@ def wait_for(queries: list[StreamingQuery]) -> None:
             query.stop()
 
 
+def _noting_partitions(rows: DataFrame, target: Table | None) -> tuple[DataFrame, Callable[[], list[str] | None]]:
+    if target is None:
+        return rows, lambda: None
+    rows, partitions = observed(target.with_partition(rows, "_partition"), F.collect_set("_partition"))
+    return rows.drop("_partition"), partitions
+
+
 def _batch_session(spark: SparkSession) -> SparkSession:
     """A copy of the session in which a task writes each row straight to its folder, instead of sorting them all first.
 

@@ -4,6 +4,7 @@ Any customer-month can be revised at any time, so what is known about it lives i
 grow with the lake, rather than in a state store on the executors.
 """
 
+import operator
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
@@ -14,13 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 from loanlake.functions.names import quoted
 from loanlake.months import EVERY_MONTH, Period
 from loanlake.operators.dedup import first_row_per_key, ranked
-from loanlake.operators.joins import split_by_keys
+from loanlake.operators.joins import KEY_ROWS, split_by_keys
 from loanlake.plans import bronze, gold, silver
 from loanlake.policy import STANDARD_RULE, LabelRule
 from loanlake.sources.feeds import CLICKSTREAM, CUSTOMER_MONTH, FEATURE_FEEDS, FEEDS, LOANS, Feed
 from loanlake.sources.lake import Lake
-from loanlake.sources.storage import staged
-from loanlake.sources.tables import Batch
+from loanlake.sources.tables import Batch, staged_keys
 from loanlake.streaming.control import start
 
 
@@ -59,18 +59,19 @@ def stream_feature_store(
     lake.features.declare(gold.feature_store(labels, features))
     tagged = [rows.withColumn("_feed", F.lit(feed.name)) for feed, rows in {LOANS: labels, **features}.items()]
     best_of_each_feed = partial(first_row_per_key, keys=[*CUSTOMER_MONTH, "_feed"], prefer=gold.LABEL_PREFERENCE)
+    arrivals = lake.feature_arrivals
 
     def upsert(arrived: DataFrame, batch: Batch) -> None:
-        arrivals = lake.feature_arrivals
         arrivals.recover()
-        with staged(_keys_to_revise(arrivals.rows_near(arrived), arrived)) as keys:
-            contested, labelled = (keys.where(flag).select(*CUSTOMER_MONTH) for flag in ("contested", "labelled"))
+        revised = _keys_to_revise(arrivals.rows_near(arrived, batch.partitions), arrived)
+        with staged_keys(revised, CUSTOMER_MONTH, [arrivals, lake.features], ["contested", "labelled"]) as (_, keys):
+            contested, labelled = keys
             rivals, unrivalled = split_by_keys(arrived, contested)
             arrivals.merge(contested, lambda stored: best_of_each_feed(_both(stored, rivals)))
             arrivals.append_once(unrivalled, batch)
             lake.features.merge(labelled, lambda _: _store_rows(arrivals.rows_of(labelled), columns))
 
-    return [start(lake.feature_arrivals.declare(reduce(_both, tagged)), upsert, lake, "feature_store", every)]
+    return [start(arrivals.declare(reduce(_both, tagged)), upsert, lake, "feature_store", every, target=arrivals)]
 
 
 def _cleaned(source: DataFrame, feed: Feed, months: Period) -> DataFrame:
@@ -82,12 +83,16 @@ def _keys(rows: DataFrame) -> DataFrame:
 
 
 def _keys_to_revise(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The customer-months of a batch that are ``labelled``, or ``contested`` by several rows of one feed."""
+    """The customer-months of a batch that are ``labelled``, or ``contested`` by several rows of one feed.
+
+    Each comes with its number of rows. Any other key has at most one row per feed, and so cannot skew a join.
+    """
     names = (*CUSTOMER_MONTH, "_feed")
     seen = _both(stored.select(*names), arrived.select(*names, F.lit(True).alias("arrived")))
     counts = {feed: F.count_if(F.col("_feed") == feed.name) for feed in FEEDS}
     flags = (F.greatest(*counts.values()) > 1).alias("contested"), (counts[LOANS] > 0).alias("labelled")
-    keys = seen.groupBy(*CUSTOMER_MONTH).agg(F.bool_or("arrived").alias("arrived"), *flags)
+    rows = reduce(operator.add, counts.values()).alias(KEY_ROWS)
+    keys = seen.groupBy(*CUSTOMER_MONTH).agg(F.bool_or("arrived").alias("arrived"), *flags, rows)
     return keys.where("arrived AND (contested OR labelled)").drop("arrived")
 
 

@@ -2,7 +2,8 @@
 
 import csv
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
@@ -102,5 +103,20 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the plan of each query of the block that scanned Parquet files."""
+
+    def finished() -> dict:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return {run.executionId(): run for run in map(runs.apply, range(runs.size()))}
+
+    plans, earlier = [], finished()
+    yield plans
+    described = (run.physicalPlanDescription() for number, run in finished().items() if number not in earlier)
+    plans += [plan for plan in described if plan and "Scan parquet" in plan]
+
+
 def _as_text(row: dict) -> dict:
     return {name: None if cell is None else str(cell) for name, cell in row.items()}

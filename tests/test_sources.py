@@ -12,8 +12,8 @@ from loanlake.months import month_range
 from loanlake.operators import joins
 from loanlake.sources import storage
 from loanlake.sources.feeds import read_csv
-from loanlake.sources.tables import MAX_SMALL_FILES, Batch, Buckets, MonthlyTable, Table
-from tests.rows import AUGUST, JULY, JUNE, SUMMER, bag, files_in, listed, plan_of, table
+from loanlake.sources.tables import MAX_SMALL_FILES, Batch, Buckets, MonthlyTable, Table, staged_keys
+from tests.rows import AUGUST, JULY, JUNE, SUMMER, bag, files_in, listed, plan_of, recorded_plans, table
 
 SCHEMA = "id string, snapshot_date date, size int"
 
@@ -293,3 +293,28 @@ def test_a_bloom_filter_has_far_fewer_rows_than_it_has_keys(spark, monkeypatch):
     matched, others = joins.split_by_keys(spark.range(100_000), spark.range(40_000))
     assert (matched.count(), others.count()) == (40_000, 60_000)
     assert max(call.args[0].count() for call in F.broadcast.call_args_list) < 10_000
+
+
+@pytest.mark.parametrize("names", [[], [None, "", "7", "7", "b"]], ids=["empty", "odd"])
+def test_staged_keys_are_not_read_to_find_their_size_and_partitions(spark, stored, bucketed, names):
+    rows = table(spark, SCHEMA, [(name, month, month.month) for name in names for month in (JUNE, JULY)])
+    with staged_keys(rows, ["id", "snapshot_date"], [stored, bucketed], ["size = 7", "size < 0"]) as (_, key_sets):
+        for keys in key_sets:
+            with recorded_plans(spark) as plans:
+                size, found = joins.measured_bytes(keys), [monthly.rows_of(keys) for monthly in (stored, bucketed)]
+            assert not plans and size == joins.measured_bytes(keys.rows)
+            assert list(map(bag, found)) == [bag(monthly.rows_of(keys.rows)) for monthly in (stored, bucketed)]
+
+
+def test_staged_keys_also_serve_a_table_with_other_buckets(spark, stored, bucketed):
+    with staged_keys(key_of(spark, "7"), ["id", "snapshot_date"], [stored]) as (_, [keys]):
+        assert listed(bucketed.rows_of(keys)) == [("7", JULY, 0)]
+
+
+def test_keys_that_know_their_rows_are_cut_into_pieces_without_a_count(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    rows = spark.range(50_000).selectExpr("if(id < 30000, NULL, id) AS id")
+    keys = table(spark, f"id bigint, {joins.KEY_ROWS} bigint", [(None, 30_000), (40_000, 1), (-1, 50_000)])
+    matched, others = joins.split_by_keys(rows, keys)
+    assert bag(matched) == {(None,): 30_000, (40_000,): 1} and others.count() == 19_999
+    assert "explode" in plan_of(matched) and "count(1)" not in plan_of(matched)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from loanlake.jobs import corrections, labels
+from loanlake.operators import joins
 from loanlake.plans import bronze, gold, silver
 from loanlake.portfolio.curves import bad_rate_curve
 from loanlake.sources.feeds import (
@@ -40,6 +41,7 @@ from tests.rows import (
     loan_feed,
     message,
     message_table,
+    recorded_plans,
     write_csv,
 )
 
@@ -285,3 +287,22 @@ def test_loans_and_labels_are_not_sorted_up_front_and_may_fill_more_folders_than
         assert "Sort" not in plan
         assert bag(table.read()) == bag(rows)
         assert len(files_in(table.path)) == len(year) * lake.buckets
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0], ids=["few_keys", "many_keys"])
+def test_a_batch_of_features_is_read_only_in_order_to_write(spark, tmp_path, lake, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    inboxes = {feed: Inbox(spark, tmp_path, feed) for feed in FEEDS}
+    start = partial(features.stream_feature_store, {feed: inboxes[feed].stream for feed in FEEDS}, lake, SUMMER)
+    with recorded_plans(spark) as plans:
+        inboxes[CLICKSTREAM].deliver(clicks(month=None))
+        wait_for(start())
+        inboxes[CLICKSTREAM].deliver(clicks(fe_1=7), clicks(None), clicks("unlabelled", JUNE))
+        wait_for(start())
+        inboxes[LOANS].deliver(loan(), loan(), loan(None, customer_id=None, overdue_amt=100))
+        inboxes[CLICKSTREAM].deliver(clicks(fe_1=None), clicks(fe_1=3))
+        wait_for(start())
+    assert listed(lake.features.read(), "customer_id", "label", "fe_1") == [("C1", 0, 3), (None, 1, None)]
+    assert lake.feature_arrivals.read().count() == 4
+    assert plans and all("WriteFiles" in plan for plan in plans)
+    assert not any("partial_count(1)" in plan for plan in plans)
