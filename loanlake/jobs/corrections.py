stream_corrected_labels: let each step read only its own rows

Symptom: Every batch was read six times, and the stored loans and the keys were read again for results that an earlier step already had.
Evidence: On the small input, 1,938,456 of 3,812,071 rows read were passes over the staged batches, even for steps that need only the messages, the rejects or the labelled loans. Another 104,054 fetched the corrected rows back from the loans just rewritten.
Fix: What a step finds out is staged for the next ones: the batch in a folder per route with its partitions noted, the corrected rows once for loans and labels, and the keys once with their size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3124 -> 2842 s, shuffle 1.68 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 13.66 -> 8.15 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 11494 -> 9972 s, shuffle 11.36 -> 10.75 GB, spill 3.97 -> 3.03 GB, read 83.57 -> 48.15 GB, longest task 32 -> 40 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2895 -> 2657 s, shuffle 1.65 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 13.15 -> 7.88 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -1,6 +1,7 @@
 """Jobs that bring written loans and labels up to date with restatements and with rows that arrive later."""
 
 import logging
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from loanlake.policy import STANDARD_RULE, LabelRule
 from loanlake.sources.feeds import LOAN_MONTH
 from loanlake.sources.lake import Lake
 from loanlake.sources.storage import staged
-from loanlake.sources.tables import Batch
+from loanlake.sources.tables import Batch, Keys, Table, staged_keys
 
 log = logging.getLogger(__name__)
 
@@ -32,14 +33,21 @@ def apply_restatements(
     run_together(lake.spark, tasks)
 
 
-def add_loans(loans: DataFrame, lake: Lake, batch: Batch, rule: LabelRule = STANDARD_RULE) -> None:
-    """Append a batch of silver loans and their labels exactly once, but for the keys that a restatement has settled."""
+def add_loans(
+    loans: DataFrame, lake: Lake, batch: Batch, rule: LabelRule = STANDARD_RULE, judged: DataFrame | None = None
+) -> None:
+    """Append a batch of silver loans and their labels exactly once, but for the keys that a restatement has settled.
+
+    If the loans at the rule's month on book can be read on their own, giving them as ``judged`` saves a pass over all.
+    """
     lake.loans.recover()
-    if "restatement_id" in lake.loans.declare(loans).columns:
-        restated = lake.loans.rows_near(loans).where(F.col("restatement_id").isNotNull())
-        loans = filter_by_keys(loans, restated.select(*LOAN_MONTH), "anti")
-    additions = {lake.loans: loans, lake.labels: gold.labels(loans, rule)}
-    run_together(lake.spark, [partial(table.append_once, rows, batch) for table, rows in additions.items()])
+    additions = {lake.loans: loans, lake.labels: gold.labels(loans if judged is None else judged, rule)}
+    if "restatement_id" not in lake.loans.declare(loans).columns:
+        _append(additions, lake, batch)
+        return
+    restated = lake.loans.rows_near(loans, batch.partitions).where(F.col("restatement_id").isNotNull())
+    with staged_keys(restated.select(*LOAN_MONTH), LOAN_MONTH) as (_, [settled]):
+        _append({table: filter_by_keys(rows, settled, "anti") for table, rows in additions.items()}, lake, batch)
 
 
 def rerun_loan_month(
@@ -59,27 +67,35 @@ def rerun_loan_month(
     return count
 
 
+def _append(additions: Mapping[Table, DataFrame], lake: Lake, batch: Batch) -> None:
+    run_together(lake.spark, [partial(table.append_once, rows, batch) for table, rows in additions.items()])
+
+
 def _merge(messages: DataFrame, lake: Lake, months: Period, rule: LabelRule) -> None:
-    with staged(restatements.corrections(messages, months)) as winners:
-        keys = winners.select(*LOAN_MONTH)
-        lake.loans.declare(winners)
-        lake.loans.merge(keys, partial(restatements.prevailing, winners))
-        if lake.labels.exists():
-            _relabel(keys, lake, rule)
+    corrections = restatements.corrections(messages, months)
+    lake.loans.declare(corrections)
+    lake.loans.recover()
+    with staged_keys(corrections, LOAN_MONTH, [lake.loans, lake.labels]) as (winners, [keys]):
+        if not lake.labels.exists():
+            lake.loans.merge(keys, partial(restatements.prevailing, winners))
+            return
+        # The labels need the corrected rows too, which are far fewer than the buckets that they are merged into.
+        with staged(restatements.prevailing(winners, lake.loans.rows_of(keys))) as corrected:
+            lake.loans.merge(keys, lambda _: corrected)
+            _relabel(keys, corrected, lake, rule)
 
 
-def _relabel(keys: DataFrame, lake: Lake, rule: LabelRule) -> None:
+def _relabel(keys: Keys, corrected: DataFrame, lake: Lake, rule: LabelRule) -> None:
     # The changes are recorded first, under the message that caused them: afterwards the old labels are gone.
     lake.labels.recover()
-    with staged(lake.loans.rows_of(keys)) as corrected:
-        labels = lake.labels.declare(gold.labels(corrected, rule))
-        changes = restatements.label_changes(lake.labels.rows_of(keys), labels)
-        causes = corrected.select(*LOAN_MONTH, *restatements.MESSAGE_VERSION)
-        lake.label_changes.append_new(changes.join(causes, list(LOAN_MONTH)), "restatement_id")
-        # A month is labelled whole or not at all, since the feature jobs take any label as a sign that it is.
-        if unlabelled := lake.labels.unwritten_months(listed_months(EVERY_MONTH, labels)):
-            steps.build_labels(lake, unlabelled, rule)
-        lake.labels.merge(keys, lambda _: labels)
+    labels = lake.labels.declare(gold.labels(corrected, rule))
+    changes = restatements.label_changes(lake.labels.rows_of(keys), labels)
+    causes = corrected.select(*LOAN_MONTH, *restatements.MESSAGE_VERSION)
+    lake.label_changes.append_new(changes.join(causes, list(LOAN_MONTH)), "restatement_id")
+    # A month is labelled whole or not at all, since the feature jobs take any label as a sign that it is.
+    if unlabelled := lake.labels.unwritten_months(listed_months(EVERY_MONTH, labels)):
+        steps.build_labels(lake, unlabelled, rule)
+    lake.labels.merge(keys, lambda _: labels)
 
 
 def _quarantine(messages: DataFrame, lake: Lake, months: Period) -> None:

@@ -27,6 +27,11 @@ def raw_loans(source: DataFrame, months: Period) -> DataFrame:
     return _landed(declared_names(source, LOANS), midnight_date, months)
 
 
+def raw_month(months: Period) -> Column:
+    """The date that :func:`raw_loans` reads from a row, whether or not it is one of ``months``."""
+    return _snapshot(midnight_date, months)
+
+
 def normalized(source: DataFrame, feed: Feed, months: Period) -> DataFrame:
     """Rows dated on the first day of one of ``months``, with dots and slashes accepted as separators."""
     return _landed(declared_names(source, feed), normalized_date, months)

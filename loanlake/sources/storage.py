@@ -98,6 +98,14 @@ def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[Data
         yield _written(rows, folder, reader or rows.sparkSession)
 
 
+@contextmanager
+def staged_by(rows: DataFrame, column: str, reader: SparkSession) -> Iterator[DataFrame]:
+    """Like :func:`staged`, with a folder for each value of ``column``, so that a filter on it reads no other rows."""
+    with staging_folder(rows.sparkSession) as folder:
+        rows.write.parquet(folder, partitionBy=column)
+        yield reader.read.schema(rows.schema).parquet(folder)
+
+
 def observed(rows: DataFrame, metric: Column) -> tuple[DataFrame, Callable[[], Any]]:
     """The same rows, and a function that gives ``metric``, an aggregated array or struct, once they are written."""
     seen = Observation()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanlake.sources.lake import Lake
-from loanlake.sources.storage import observed, read_note, staged
+from loanlake.sources.storage import observed, read_note, staged, staged_by
 from loanlake.sources.tables import Batch, Table
 
 _STATE_ON_DISK = {
@@ -31,12 +31,14 @@ def start(
     every: str | None,
     mode: str = "append",
     target: Table | None = None,
+    split_by: str | None = None,
 ) -> StreamingQuery:
     """Start a stream that gives each batch to ``handle`` and keeps its progress in the lake under ``name``.
 
     A batch is computed once, however often ``handle`` reads it. With ``every``, such as ``"10 minutes"``, the stream
     runs until it is stopped. Without, it works through what has arrived and then ends, which suits a scheduler.
     With a ``target``, the pass that computes a batch also notes the partitions of that table that its rows belong in.
+    ``split_by`` names a column with a few values, whose rows ``handle`` can then read without reading the others.
     """
     state, session = lake.stream_state(name), _batch_session(lake.spark)
 
@@ -44,7 +46,10 @@ def start(
         # Spark's id for the stream is part of the mark, because a stream with new state counts from 0 again.
         stream_id = read_note(lake.spark, f"{state}/metadata")["id"]
         batch, partitions = _noting_partitions(batch, target)
-        with staged(batch, session) as arrived:
+        if split_by:
+            # A batch has its stream's own copy of the session, so no other write sees this setting.
+            batch.sparkSession.conf.set(_OPEN_FILES, session.conf.get(_OPEN_FILES))
+        with staged_by(batch, split_by, session) if split_by else staged(batch, session) as arrived:
             handle(arrived, Batch(name, f"{stream_id}/{number}", partitions()))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

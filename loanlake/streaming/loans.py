@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanlake.functions.delinquency import is_bad
+from loanlake.functions.text import empty_to_null
 from loanlake.jobs.corrections import add_loans, apply_restatements
-from loanlake.months import EVERY_MONTH, MONTH, Period
+from loanlake.months import EVERY_MONTH, MONTH, Period, in_months
 from loanlake.parallel import run_together
 from loanlake.plans import bronze, gold, restatements, silver
 from loanlake.policy import BAD_DPD, STANDARD_RULE, LabelRule
@@ -61,7 +62,7 @@ def stream_corrected_labels(
     """Keep silver loans and labels current while both snapshots and their restatements keep arriving.
 
     A restatement replaces the rows of its loan and month whether it comes before or after them. The two sources form
-    a single stream, and so a single writer.
+    a single stream, and so a single writer. A batch is split as it arrives, so that each step reads only its own rows.
     """
     lake.loans.declare(_silver_loans(source, months))
     lake.labels.declare(gold.labels(lake.loans.declare(restatements.corrections(messages, months)), rule))
@@ -69,11 +70,15 @@ def stream_corrected_labels(
     restated = messages.select(F.struct("*").alias("message"))
 
     def update(arrived: DataFrame, batch: Batch) -> None:
+        def sent(*routes: str) -> DataFrame:
+            return arrived.where(F.col("route").isin(*routes)).select("snapshot.*")
+
         # Restatements go first, as their merge would otherwise rewrite the snapshots that were just added.
-        apply_restatements(arrived.dropna(subset="message").select("message.*"), lake, months, rule)
-        _add_snapshots(lake, months, rule, arrived.dropna(subset="snapshot").select("snapshot.*"), batch)
+        apply_restatements(arrived.where(F.col("route") == "message").select("message.*"), lake, months, rule)
+        _add_snapshots(lake, months, rule, sent("judged", "unjudged"), batch, sent("judged"), sent("rejected"))
 
-    return [start(snapshots.unionByName(restated, allowMissingColumns=True), update, lake, "corrected_labels", every)]
+    routed = _routed(snapshots.unionByName(restated, allowMissingColumns=True), months, rule)
+    return [start(routed, update, lake, "corrected_labels", every, target=lake.loans, split_by="route")]
 
 
 def stream_restatements(
@@ -130,6 +135,31 @@ def _silver_loans(source: DataFrame, months: Period) -> DataFrame:
     return silver.loans(bronze.raw_loans(source, months))
 
 
-def _add_snapshots(lake: Lake, months: Period, rule: LabelRule, arrived: DataFrame, batch: Batch) -> None:
-    reject = partial(lake.quarantine("arriving_loans_raw").append_once, bronze.raw_rejects(arrived, months), batch)
-    run_together(lake.spark, [partial(add_loans, _silver_loans(arrived, months), lake, batch, rule), reject])
+def _routed(arrivals: DataFrame, months: Period, rule: LabelRule) -> DataFrame:
+    """Each message or snapshot with the ``route`` that it takes, and a snapshot with the key that it has in silver."""
+    sent = bronze.declared_names(arrivals.select(F.struct("*").alias("_arrival"), "snapshot.*"), LOANS)
+    dated = sent.withColumn(MONTH, bronze.raw_month(months)).withColumn(MONTH, F.when(in_months(months), F.col(MONTH)))
+    route = (
+        F.when(F.col("_arrival.message").isNotNull(), "message")
+        .when(F.col(MONTH).isNull(), "rejected")
+        .when(silver.loan_casts()["installment_num"] == rule.mob, "judged")
+        .otherwise("unjudged")
+    )
+    loan_id = empty_to_null(F.col("loan_id").cast("string"))
+    return dated.select("_arrival.*", loan_id.alias("loan_id"), MONTH, route.alias("route"))
+
+
+def _add_snapshots(
+    lake: Lake,
+    months: Period,
+    rule: LabelRule,
+    arrived: DataFrame,
+    batch: Batch,
+    judged: DataFrame | None = None,
+    rejected: DataFrame | None = None,
+) -> None:
+    """Labels and quarantine take their rows from ``arrived``, unless these are given as ``judged`` and ``rejected``."""
+    judged, rejected = (arrived if rows is None else rows for rows in (judged, rejected))
+    add = partial(add_loans, _silver_loans(arrived, months), lake, batch, rule, _silver_loans(judged, months))
+    reject = partial(lake.quarantine("arriving_loans_raw").append_once, bronze.raw_rejects(rejected, months), batch)
+    run_together(lake.spark, [add, reject])

@@ -104,8 +104,8 @@ def plan_of(rows: DataFrame) -> str:
 
 
 @contextmanager
-def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
-    """A list that, after the block, holds the plan of each query of the block that scanned Parquet files."""
+def recorded_plans(spark: SparkSession, scan: str = "Scan parquet") -> Iterator[list[str]]:
+    """A list that, after the block, holds the plan of each query of the block that had such a ``scan``."""
 
     def finished() -> dict:
         spark._jsc.sc().listenerBus().waitUntilEmpty()
@@ -115,7 +115,16 @@ def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
     plans, earlier = [], finished()
     yield plans
     described = (run.physicalPlanDescription() for number, run in finished().items() if number not in earlier)
-    plans += [plan for plan in described if plan and "Scan parquet" in plan]
+    plans += [plan for plan in described if plan and scan in plan]
+
+
+def rows_read_by_stage(spark: SparkSession) -> dict[int, int]:
+    """How many rows each of the session's recent stages read from files."""
+    context = spark._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
+    return {stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(stages.size()))}
 
 
 def _as_text(row: dict) -> dict:

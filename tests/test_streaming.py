@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from loanlake.jobs import corrections, labels
 from loanlake.operators import joins
 from loanlake.plans import bronze, gold, silver
+from loanlake.policy import LabelRule
 from loanlake.portfolio.curves import bad_rate_curve
 from loanlake.sources.feeds import (
     ATTRIBUTES,
@@ -23,6 +24,7 @@ from loanlake.sources.feeds import (
     RESTATEMENT_SCHEMA,
     Feed,
     read_arrivals,
+    read_csv,
 )
 from loanlake.streaming import features, loans
 from loanlake.streaming.control import wait_for
@@ -42,6 +44,7 @@ from tests.rows import (
     message,
     message_table,
     recorded_plans,
+    rows_read_by_stage,
     write_csv,
 )
 
@@ -306,3 +309,38 @@ def test_a_batch_of_features_is_read_only_in_order_to_write(spark, tmp_path, lak
     assert lake.feature_arrivals.read().count() == 4
     assert plans and all("WriteFiles" in plan for plan in plans)
     assert not any("partial_count(1)" in plan for plan in plans)
+
+
+def test_each_step_of_the_corrected_labels_reads_only_its_own_rows(spark, tmp_path, inbox, lake):
+    def rows_read_for(*messages: dict) -> int:
+        message_table(spark, *messages).write.parquet(f"{tmp_path}/messages", "append")
+        arriving = read_arrivals(spark, f"{tmp_path}/messages", RESTATEMENT_SCHEMA, "parquet")
+        earlier = rows_read_by_stage(spark)
+        wait_for(loans.stream_corrected_labels(inbox.stream, arriving, lake))
+        return sum(rows for stage, rows in rows_read_by_stage(spark).items() if stage not in earlier)
+
+    # Snapshots are read twice to be staged and added, and twice when a merge stages and publishes their bucket.
+    inbox.deliver(*[loan(installment_num=2)] * 1000, loan("L2", AUGUST))
+    with recorded_plans(spark, "Scan ExistingRDD") as stagings:
+        assert 2000 <= rows_read_for() < 2100
+    assert stagings and not any("Sort" in plan for plan in stagings)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+    assert 2000 <= rows_read_for(*(message(number, 1, loan(f"N{number}")) for number in range(20))) < 2500
+    assert lake.labels.row_counts(SUMMER) == {JUNE: 0, JULY: 20, AUGUST: 1}
+
+
+def test_odd_snapshots_and_messages_reach_the_same_tables_as_in_the_batch_plans(spark, tmp_path, inbox, lake):
+    # The corrupted dates and counts are made up for the test.
+    dates = [JULY, " 2023-7-1 00:00 ", "2023-07-02", "2023.7.1", "2020-01-01", "", None]
+    counts, rule = ["5", "05", "5.9", " 5 ", "6", "five", None], LabelRule(mob=5)
+    odd = [loan(loan_id, day, installment_num=count) for loan_id in ("L1", None) for day in dates for count in counts]
+    inbox.deliver(*odd, *odd, {})
+    message_table(spark, {}, message(1, 1, loan(""))).write.parquet(f"{tmp_path}/messages")
+    messages = read_arrivals(spark, f"{tmp_path}/messages", RESTATEMENT_SCHEMA, "parquet")
+    wait_for(loans.stream_corrected_labels(inbox.stream, messages, lake, SUMMER, rule=rule))
+    sent = read_csv(spark, str(inbox.folder))
+    expected = silver.loans(bronze.raw_loans(sent, SUMMER))
+    assert bag(lake.loans.read(), *expected.columns) == bag(expected)
+    assert bag(lake.labels.read().drop("restatement_id")) == bag(gold.labels(expected, rule))
+    assert bag(lake.quarantine("arriving_loans_raw").read()) == bag(bronze.raw_rejects(sent, SUMMER))
+    assert listed(lake.quarantine("restatements").read(), "reason") == [("missing_loan_id",), ("unreadable_date",)]
