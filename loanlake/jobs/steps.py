@@ -5,13 +5,15 @@ from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from loanlake.months import Months, Period
+from loanlake.months import MONTH, Months, Period, parse_day
 from loanlake.operators.joins import measured_bytes, sieve_by_keys
 from loanlake.plans import bronze, gold, silver
 from loanlake.policy import STANDARD_RULE, LabelRule
 from loanlake.sources.feeds import CUSTOMER_MONTH, FEATURE_FEEDS, LOANS, Feed
 from loanlake.sources.lake import Lake
+from loanlake.sources.storage import observed
 from loanlake.sources.tables import MonthlyTable, RowCounts
 
 log = logging.getLogger(__name__)
@@ -58,20 +60,34 @@ def build_labels(lake: Lake, months: Months, rule: LabelRule = STANDARD_RULE) ->
 
 def build_feature_store(lake: Lake, labels: MonthlyTable, months: Months) -> RowCounts:
     """Attach the silver features to ``labels``. A month without labels is not touched and gets no count."""
-    labelled, loan_labels = labelled_months(labels, months)
+    stored = labels.read(months) if labels.is_written() else _no_labels(labels)
+    customers, dates = observed(gold.customer_labels(stored).select(*CUSTOMER_MONTH), F.collect_set(MONTH))
+    key_bytes = measured_bytes(customers)
+    # The keys' months are the store's own only if it holds them as dates, which another program's may not.
+    found = list(map(parse_day, dates())) if (MONTH, "date") in stored.dtypes else None
+    labelled, loan_labels = labelled_months(labels, months, found)
     for table in map(lake.silver, FEATURE_FEEDS):
         if absent := table.unwritten_months(labelled):
             log.warning("%s has no rows for %s; its features will be null", table.path, ", ".join(map(str, absent)))
     # Most customer-months have no label, so their features are dropped before the joins would shuffle them.
-    keys = gold.customer_labels(loan_labels).select(*CUSTOMER_MONTH)
-    key_bytes = measured_bytes(keys)
+    # A repeated key sets the same bits of the sieve again, so the keys need not be made distinct for it.
+    keys = loan_labels.select(*CUSTOMER_MONTH)
     tables = {feed: sieve_by_keys(lake.silver(feed).read(labelled), keys, key_bytes) for feed in FEATURE_FEEDS}
     return lake.features.replace_months(gold.feature_store(loan_labels, tables), labelled)
 
 
-def labelled_months(labels: MonthlyTable, months: Months) -> tuple[Months, DataFrame]:
-    """Those of ``months`` that have labels, and these labels. The other months are reported as skipped."""
-    labelled = [month for month, count in labels.row_counts(months).items() if count]
+def labelled_months(labels: MonthlyTable, months: Months, found: Months | None = None) -> tuple[Months, DataFrame]:
+    """Those of ``months`` that have labels, and these labels. The other months are reported as skipped.
+
+    The labels are counted, unless an earlier pass over them has ``found`` their months.
+    """
+    if found is None:
+        found = [month for month, count in labels.row_counts(months).items() if count]
+    labelled = [month for month in months if month in found]
     if skipped := [month for month in months if month not in labelled]:
         log.warning("%s has no labels for %s; skipped", labels.path, ", ".join(map(str, skipped)))
-    return labelled, labels.read(labelled) if labelled else labels.spark.createDataFrame([], gold.LABEL_SCHEMA)
+    return labelled, labels.read(labelled) if labelled else _no_labels(labels)
+
+
+def _no_labels(labels: MonthlyTable) -> DataFrame:
+    return labels.spark.createDataFrame([], gold.LABEL_SCHEMA)

@@ -81,6 +81,10 @@ class Table:
     def exists(self) -> bool:
         return storage.exists(self.spark, self.path)
 
+    def is_written(self) -> bool:
+        """Whether the table holds any data files, as opposed to nothing or just its notes."""
+        return self._has_files()
+
     def read(self) -> DataFrame:
         return self._load([self.path])
 

@@ -31,6 +31,7 @@ from tests.rows import (
     loan_feed,
     message,
     message_table,
+    rows_read_by_stage,
     table,
 )
 
@@ -287,3 +288,17 @@ def test_features_without_a_label_are_dropped_before_they_are_joined(spark, lake
     steps.build_feature_store(lake, lake.labels, [JULY])
     assert listed(lake.features.read(), "customer_id", "fe_1", "age", "annual_income") == [("C7", 7, 7, 7)]
     assert [rows.count() for rows in gold.feature_store.call_args.args[1].values()] == [1, 1, 1]
+
+
+def test_a_catch_up_reads_the_labels_only_to_measure_sieve_and_join(spark, feeds, lake):
+    features.backfill_features(feeds, lake.labels, lake, JUNE, AUGUST)
+    odd = [("L2", "C1", 0), ("L1", "C1", 1), (None, None, 1), (None, "", None)]
+    lake.labels.replace_months(table(spark, gold.LABEL_SCHEMA, [(*row, "rule", JULY) for row in odd] * 250), SUMMER)
+    earlier = rows_read_by_stage(spark)
+    assert features.catch_up_features(lake.labels, lake, JUNE, AUGUST) == {JULY: 3}
+    assert 3000 <= sum(rows for stage, rows in rows_read_by_stage(spark).items() if stage not in earlier) < 3100
+    stored = listed(lake.features.read(), "customer_id", "label", "click_sum")
+    assert stored == [("", None, None), ("C1", 1, 10), (None, 1, None)]
+    assert features.catch_up_features(lake.labels, lake, JULY, JULY) == {}
+    lake.labels.replace_months(table(spark, gold.LABEL_SCHEMA, []), SUMMER)
+    assert features.feature_month(lake.labels, lake, JULY) == 0 and lake.features.read().count() == 3
